@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskmesh.functions.text import fold, trim_white_space
+from riskmesh.functions.text import BLANKS, fold
 
 # The six-hour periods from midnight, each with the word stem that names it in a report.
 DAY_PERIODS = {"MADRUGADA": "MADRUGADA", "MANHA": "MANH", "TARDE": "TARDE", "NOITE": "NOITE"}
@@ -13,36 +13,39 @@ UNCERTAIN = "INCERTO"
 NIGHT_PERIODS = ("NOITE", "MADRUGADA")
 WORKDAY, WEEKEND = "DIA_UTIL", "FIM_DE_SEMANA"
 
-_YEAR, _PART = "((?!0000)[0-9]{4})", "([0-9]{1,2})"
+_YEAR = r"(?!0000)\d{4}"
+
+# A date that fills ten characters may be followed by anything, a shorter one only by blanks.
+_OPENING_DATE = (
+    rf"^{BLANKS}({_YEAR}-\d\d-\d\d|\d\d/\d\d/{_YEAR}"
+    rf"|(?:{_YEAR}-\d\d?-\d\d?|\d\d?/\d\d?/{_YEAR})(?={BLANKS}\z))"
+)
 
 
 def parse_date(text: Column | str) -> Column:
     """The real day that the text opens with, as year-month-day or day/month/year, else null."""
-    opening = F.substring(trim_white_space(text), 1, 10)
-    either_order = rf"(?s)^(?:{_YEAR}-{_PART}-{_PART}|{_PART}/{_PART}/{_YEAR}|.*)\z"
-    return F.regexp_replace(opening, either_order, "$1$6-$2$5-$3$4").try_cast("date")
+    written = F.nullif(F.regexp_extract(text, _OPENING_DATE, 1), F.lit(""))
+    return F.array_join(F.reverse(F.split(written, "/")), "-").try_cast("date")
 
 
 def parse_iso_date(text: Column | str) -> Column:
     """A date written exactly as yyyy-MM-dd, else null."""
-    return F.regexp_extract(text, rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z", 0).try_cast("date")
+    return F.regexp_substr(text, F.lit(rf"^{_YEAR}-\d\d-\d\d\z")).try_cast("date")
 
 
 def day_period(time: Column | str, words: Column | str) -> Column:
     """The earliest period that either the leading digits of `time` or the `words` point to."""
-    hour = F.regexp_extract(time, "[0-9]{1,2}", 0).try_cast("int")
-    by_words = F.lit(len(DAY_PERIODS))
+    hour = F.regexp_substr(time, F.lit(r"\d\d?")).cast("int")
     folded = fold(words)
-    for number, stem in reversed(list(enumerate(DAY_PERIODS.values()))):
-        by_words = F.when(folded.contains(stem), number).otherwise(by_words)
-    return _period_name(F.least((hour / 6).cast("int"), by_words))
+    by_words = (F.when(folded.contains(stem), n) for n, stem in enumerate(DAY_PERIODS.values()))
+    return _period_name(F.least((hour / 6).cast("int"), *by_words, F.lit(len(DAY_PERIODS))))
 
 
 def clock_hour(time: Column | str) -> Column:
     """The hour of a time however it is punctuated: `830` gives 8 and `1:30:00` gives 1."""
-    digits = F.regexp_replace(time, "[^0-9]+", "")
-    width = F.when(F.length(digits).isin(3, 5), 1).otherwise(2)
-    hour = F.left(digits, width).try_cast("int")
+    digits = F.regexp_replace(time, r"\D+", "")
+    count = F.length(digits)
+    hour = F.substring(digits, 1, F.when(count.isin(3, 5), 1).when(count > 0, 2)).cast("int")
     return F.when(hour <= 23, hour)
 
 

@@ -16,8 +16,7 @@ def parse_decimal(text: Column | str, separators: str = ".,") -> Column:
 def parse_coordinate(text: Column | str) -> Column:
     """The first number with a fraction in the text, reading its first comma as the point."""
     dotted = F.array_join(F.split(text, ",", 2), ".")
-    number = F.regexp_extract(dotted, r"-?(?<![0-9])[0-9]++\.[0-9]+", 0)
-    return F.when(number != "", number.cast("double"))
+    return F.regexp_substr(dotted, F.lit(r"-?(?<!\d)\d++\.\d+")).cast("double")
 
 
 def round_half_up(value: Column, places: int) -> Column:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 UNKNOWN = "DESCONHECIDO"
 NOT_GIVEN = "NAO INFORMADO"
 
-# The characters with the Unicode White_Space property.
+# The characters with the Unicode White_Space property, and a pattern for any run of them.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
+BLANKS = r"\p{IsWhite_Space}*+"
 
 # Accented capitals of Portuguese and, below each, the letter it folds to.
 ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ"
@@ -56,9 +57,10 @@ MISSING_LABELS = ("NULL", "NAN", "NONE", NOT_GIVEN)
 
 STREET_PREFIX_LENGTH = 10
 
-_NOISE = "[^A-Z0-9_/:.-]+"
-_SEPARATOR = "[^A-Z0-9]"
-_PLACEHOLDER = f"NULL|NAN|0|NAO{_NOISE}INFORMADO"
+# These apply to capitals. Java matches its named classes several times faster than ranges.
+_NOISE = r"[^\w/:.-]+"
+_SEPARATOR = r"\P{Alnum}"
+_PLACEHOLDER = f"{BLANKS}(?:NULL|NAN|0|NAO{_NOISE}INFORMADO){BLANKS}"
 
 
 def trim_white_space(text: Column | str) -> Column:
@@ -66,18 +68,24 @@ def trim_white_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def _is_ascii(text: Column | str) -> Column:
+    """A cheap test that spares most text the slow work on accents."""
+    return F.length(text) == F.octet_length(text)
+
+
 def fold(text: Column | str) -> Column:
-    """Trimmed capitals without Portuguese accents; null reads as `NAO INFORMADO`."""
-    text = F.coalesce(text, F.lit(NOT_GIVEN))
-    capitals = F.upper(trim_white_space(text))
-    # `translate` is slow and has nothing to do on ASCII text.
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, capitals).otherwise(F.translate(capitals, ACCENTED, FOLDS_TO))
+    """Capitals without Portuguese accents."""
+    capitals = F.upper(text)
+    return F.when(_is_ascii(capitals), capitals).otherwise(F.translate(capitals, ACCENTED, FOLDS_TO))
 
 
 def clean_text(text: Column | str) -> Column:
-    """Fold the text and leave one space for each run of characters outside `A-Z0-9_/:.-`."""
-    return F.regexp_replace(fold(text), _NOISE, " ")
+    """Trim and fold the text, and leave one space for each run of characters outside `A-Z0-9_/:.-`.
+
+    Null reads as `NAO INFORMADO`.
+    """
+    cleaned = F.regexp_replace(fold(trim_white_space(text)), _NOISE, " ")
+    return F.coalesce(cleaned, F.lit(NOT_GIVEN))
 
 
 def strip_punctuation(cleaned: Column | str) -> Column:
@@ -87,16 +95,18 @@ def strip_punctuation(cleaned: Column | str) -> Column:
 
 def is_unknown(text: Column | str) -> Column:
     """Whether `place_key` would be unknown, at a fraction of its cost."""
-    return fold(text).rlike(rf"^(?:{_PLACEHOLDER}|{_SEPARATOR}*+(?:{UNKNOWN})?{_SEPARATOR}*+)\z")
+    names_nothing = rf"^(?:{_PLACEHOLDER}|{_SEPARATOR}*+(?:{UNKNOWN})?{_SEPARATOR}*+)\z"
+    return F.isnull(text) | fold(text).rlike(names_nothing)
 
 
 def _words(text: Column | str, rewrites: Mapping[str, str]) -> Column:
     """The text's words with whole-word rewrites applied; empty for a placeholder.
 
     Words are first set two spaces apart, so each owns a space on either side. A plain `replace`
-    then matches whole words only, and is ten times cheaper than a regular expression.
+    then matches whole words only, and is cheaper than a regular expression.
     """
-    spaced = F.regexp_replace(fold(text), rf"^(?:{_PLACEHOLDER})\z|{_SEPARATOR}+", "  ")
+    folded = fold(F.coalesce(text, F.lit("")))
+    spaced = F.regexp_replace(folded, rf"^{_PLACEHOLDER}\z|{_SEPARATOR}+", "  ")
     space = F.lit(" ")
     spaced = F.concat(space, spaced, space)
     for rewrite in rewrites.items():
@@ -131,7 +141,7 @@ def _ascii_spellings() -> str:
         if decomposed.upper() == character:
             continue
         bare = "".join(part for part in decomposed if unicodedata.category(part)[0] != "M")
-        spelling = re.sub(_SEPARATOR, " ", bare.upper())
+        spelling = re.sub("[^A-Z0-9]", " ", bare.upper())
         if spelling.strip():
             pairs.append(f"{character}:{spelling}")
     return ",".join(pairs)
@@ -143,14 +153,14 @@ def label_name(text: Column | str) -> Column:
     Spark has no Unicode normalisation, so characters outside ASCII are spelt from a table that
     is derived from their NFKD decomposition: `º` gives `O`, and a ligature gives its letters.
     """
-    spellings, space = F.str_to_map(F.lit(_ascii_spellings())), F.lit(" ")
-    pieces = F.regexp_extract_all(
-        F.regexp_replace(text, r"\p{M}", ""), F.lit(r"(?s)(\p{ASCII}+|.)")
-    )
-    spelt = F.transform(
-        pieces, lambda piece: F.when(F.ascii(piece) < 0x80, piece).otherwise(spellings[piece])
+    spellings = F.str_to_map(F.lit(_ascii_spellings()))
+    unmarked = F.regexp_replace(text, r"\p{M}", "")
+    pieces = F.transform(
+        F.regexp_extract_all(unmarked, F.lit(r"(?s)(\p{ASCII}+|.)")),
+        lambda piece: F.when(F.ascii(piece) < 0x80, piece).otherwise(spellings[piece]),
     )
-    words = F.regexp_replace(F.upper(F.array_join(spelt, "", " ")), f"{_SEPARATOR}+", space)
+    spelt = F.coalesce(F.when(~_is_ascii(text), F.array_join(pieces, "", " ")), text)
+    words = F.regexp_replace(F.upper(spelt), f"{_SEPARATOR}+", " ")
     given = F.when(~F.upper(text).isin(*MISSING_LABELS), F.trim(words))
     return F.regexp_replace(F.coalesce(given, F.lit("")), "^$", UNKNOWN)
 

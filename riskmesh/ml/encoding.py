@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +13,7 @@ from riskmesh.ml.split import IS_TRAIN
 from riskmesh.operators.joins import lookup_join
 from riskmesh.sources import filesystem
 from riskmesh.sources.lake import Lake
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize_observed
 
 FOLDS = 5
 PRIOR_ROWS = 20
@@ -30,9 +29,7 @@ _TABLE_SCHEMA = """
 
 def category_text(name: str) -> Column:
     """A value of any type as a category, the same whether it came as `6`, `6.0` or `'6'`."""
-    text = f"coalesce(string({name}), '')"
-    bare = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
-    return F.expr(f"if({bare} IN {MISSING_CATEGORIES}, '{UNKNOWN}', {bare})")
+    return F.expr(_category_sql(name))
 
 
 def fold_of(key: str, seed: int) -> Column:
@@ -57,38 +54,32 @@ class CategoryEncoder:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str, fold: Column) -> CategoryEncoder:
         """Learn from the rows that are in a fold, in one aggregation for all features."""
-        pairs = (
-            F.struct(F.lit(name).alias("feature"), category_text(name).alias("category"))
-            for name in features
+        pairs = ", ".join(f"struct('{name}' AS feature, string({name}) AS value)" for name in features)
+        per_fold = (
+            rows.withColumn("fold", fold)
+            .selectExpr(f"{label} AS label", "fold", f"inline(array({pairs}))")
+            .groupBy("feature", "value", "fold")
+            .agg(F.expr("count(*) AS counts"), F.expr("sum(label) AS sums"))
         )
 
-        def without_each_fold(aggregate: str) -> Column:
-            parts = (
-                f"{aggregate} FILTER (WHERE fold NOT IN ({left_out}, {FOLDS}))"
-                for left_out in range(FOLDS + 1)
-            )
-            return F.expr(f"array({', '.join(parts)})")
-
-        totals = materialize(
-            rows.select(label, fold.alias("fold"), F.array(*pairs).alias("pairs"))
-            .select(label, "fold", F.inline("pairs"))
-            .groupBy("feature", "category")
-            .agg(
-                without_each_fold("count(*)").alias("counts"),
-                without_each_fold(f"sum({label})").alias("sums"),
-            )
-        )
+        def without_each_fold(total: str) -> Column:
+            parts = (f"sum(if(fold IN ({k}, {FOLDS}), 0, {total}))" for k in range(FOLDS + 1))
+            return F.expr(f"array({', '.join(parts)}) AS {total}")
+
+        # Every feature covers all rows, so the ratio over all features is the mean label.
         means = (f"try_divide(sum(sums[{k}]), sum(counts[{k}]))" for k in range(FOLDS + 1))
-        per_feature = (
-            totals.groupBy("feature")
-            .agg(F.count("*").alias("categories"), F.expr(f"array({', '.join(means)}) AS priors"))
-            .collect()
+        totals, seen = materialize_observed(
+            per_fold.groupBy("feature", category_text("value").alias("category")).agg(
+                without_each_fold("counts"), without_each_fold("sums")
+            ),
+            f"array({', '.join(means)}) AS _priors",
+            *(f"count_if(feature = '{name}') AS {name}" for name in features),
         )
-        priors = min(per_feature).priors if per_feature else [None] * (FOLDS + 1)
+        priors = list(seen["_priors"])
         smoothed = f"""transform(priors, (prior, k) -> prior + coalesce(
             (try_divide(sums[k], counts[k]) - prior) * counts[k] / (counts[k] + {PRIOR_ROWS}), 0))"""
         table = (
-            totals.withColumn("priors", _constant(priors, "array<double>"))
+            totals.selectExpr("*", f"{_numbers_sql(priors)} AS priors")
             .selectExpr("*", f"{smoothed} AS by_fold")
             .selectExpr(
                 "feature",
@@ -99,7 +90,7 @@ class CategoryEncoder:
                 "by_fold",
             )
         )
-        inline = {row.feature: {} for row in per_feature if row.categories <= _FEW_CATEGORIES}
+        inline = {name: {} for name in features if 0 < seen[name] <= _FEW_CATEGORIES}
         for row in table.where(F.col("feature").isin(*inline)).collect():
             inline[row.feature][row.category] = row.by_fold
         return cls(list(features), table, priors, inline)
@@ -112,19 +103,17 @@ class CategoryEncoder:
     def apply(self, rows: DataFrame, fold: Column | None = None) -> DataFrame:
         """Add the encodings for scoring, or for each row's `fold`. Unseen values get the prior."""
         fold = F.lit(FOLDS) if fold is None else fold
-        priors = _constant(self.priors, "array<double>")
-        encoded, values = rows, {}
+        encoded, values = rows.withColumn("_fold", fold), []
         for name, output in zip(self.features, self.outputs):
-            category = category_text(name)
             if name in self.inline:
-                by_fold = _constant(self.inline[name], "map<string,array<double>>")[category]
+                by_fold = f"{_map_sql(self.inline[name])}[{_category_sql(name)}]"
             else:
                 known = self.table.where(F.col("feature") == name)
                 known = known.selectExpr("category AS _category", f"by_fold AS {output}")
-                encoded = lookup_join(encoded.withColumn("_category", category), known, ["_category"])
-                by_fold = F.col(output)
-            values[output] = F.coalesce(by_fold, priors)[fold]
-        return encoded.withColumns(values).select(*rows.columns, *self.outputs)
+                encoded = encoded.withColumn("_category", category_text(name))
+                encoded, by_fold = lookup_join(encoded, known, ["_category"]), output
+            values.append(f"coalesce({by_fold}, {_numbers_sql(self.priors)})[_fold] AS {output}")
+        return encoded.selectExpr(*rows.columns, *values)
 
     def save(self, lake: Lake, name: str) -> None:
         """Store the encodings under a name in the lake."""
@@ -140,5 +129,18 @@ class CategoryEncoder:
         return cls(table=table, **settings)
 
 
-def _constant(value: object, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value, sort_keys=True)), kind)
+def _category_sql(name: str) -> str:
+    text = f"coalesce(string({name}), '')"
+    bare = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+    return f"if({bare} IN {MISSING_CATEGORIES}, '{UNKNOWN}', {bare})"
+
+
+def _numbers_sql(values: Sequence[float | None]) -> str:
+    literals = ("double(NULL)" if value is None else f"{value!r}D" for value in values)
+    return f"array({', '.join(literals)})"
+
+
+def _map_sql(values: dict[str, list[float]]) -> str:
+    """A map literal. Its keys come from the data, so they are written as bytes, not quoted."""
+    entries = (f"string(X'{key.encode().hex()}'), {_numbers_sql(values[key])}" for key in sorted(values))
+    return f"map({', '.join(entries)})"

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_BYTES_WORTH_A_TASK = 128 << 10
-_BYTES_THAT_FILL_A_CORE = 32 << 20
+from riskmesh.sources.filesystem import row_groups
+
+_BYTES_WORTH_A_TASK = 64 << 10
+_SMALL_SHUFFLE_PER_CORE = 1 << 20
+_SMALL_SCAN_PER_CORE = 32 << 20
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -19,17 +22,23 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a table of a few small files, so that costly row work uses every core.
+def spread(scan: DataFrame, *by: Column | str, fan_out: int = 1) -> DataFrame:
+    """Deal out a small Parquet table, so that costly work on its rows uses every core.
 
-    A large table already has a split for every core and is returned as it is.
+    Spark would give it to one task, and again after each shuffle. Dealing `by` the keys of a
+    following aggregation also saves that shuffle. A large table is returned as it is, and so keeps
+    the partial aggregation that tames its hot keys. `fan_out` is how many rows each will become.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
+    spark, size = scan.sparkSession, estimated_bytes(scan) * fan_out
+    cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if size >= cores * _BYTES_THAT_FILL_A_CORE or len(scan.inputFiles()) >= tasks:
+    if tasks < 2 or size >= cores * (_SMALL_SHUFFLE_PER_CORE if by else _SMALL_SCAN_PER_CORE):
         return scan
-    return scan.repartition(tasks, scan.columns[0])
+    if not by:
+        files = scan.inputFiles()
+        if len(files) >= tasks or sum(row_groups(spark, file) for file in files) >= tasks:
+            return scan
+    return scan.repartition(tasks, *(by or scan.columns[:1]))
 
 
 def where_computed(frame: DataFrame, condition: Column) -> DataFrame:

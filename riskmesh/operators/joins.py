@@ -12,6 +12,9 @@ from riskmesh.operators.frames import estimated_bytes, small_frame
 HOT_KEY_SAMPLE = 0.02
 BLIND_SALTS = 16
 
+# Salts are hashed to tasks, so it takes many of them per task to even out.
+_SALTS_PER_TASK = 32
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows to be broadcast."""
@@ -74,9 +77,9 @@ def salted_join(
 
 
 def _hot_keys(hashes: DataFrame) -> list:
-    """Keys that fill over half a shuffle partition, so at most twice as many as partitions."""
+    """Keys that fill over a quarter of a shuffle partition, so four per partition at most."""
     partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = hashes.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = counts.select("_key", F.ceil(share * (2 * partitions)).alias("_salts"))
-    return salts.where("_salts > 1").collect()
+    salts = counts.select("_key", F.ceil(share * partitions * _SALTS_PER_TASK).alias("_salts"))
+    return salts.where(F.col("_salts") > _SALTS_PER_TASK / 4).collect()

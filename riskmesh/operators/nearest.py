@@ -9,16 +9,18 @@ one, and a crowded patch walks the pyramid only once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmesh.operators.frames import spread
 from riskmesh.operators.joins import broadcast_limit, lookup_join, salted_join
 from riskmesh.session import run_together
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize, materialize_observed
 
 PATCH_M = 250
 _FINEST_BOX_M = 16
-_TOP_LEVEL = 11
+_LEVELS = range(12)
+_ROOT = -1
 _FEW = 48
 _ROW_BYTES = 64
 _PATCH = ("patch_x", "patch_y")
@@ -35,14 +37,14 @@ def nearest_segment(
     from that point. Segments have `x1`, `y1`, `x2`, `y2` and a bigint `target`; the lowest wins a
     tie. Both results are null when there is no segment, or none within `within_m`.
     """
-    points, (pyramid, levels) = run_together(
+    points, (pyramid, sizes) = run_together(
         points.sparkSession, lambda: materialize(points), lambda: _build_pyramid(segments)
     )
     patched = points.selectExpr(
         "*", f"floor(x / {PATCH_M}) AS patch_x", f"floor(y / {PATCH_M}) AS patch_y"
     )
     reach = "double('inf')" if within_m is None else f"double({within_m!r})"
-    shortlists = materialize(_shortlists(patched, pyramid, levels, reach))
+    shortlists = materialize(_shortlists(patched, pyramid, sizes, reach))
     measured = (
         lookup_join(patched, shortlists, _PATCH)
         .selectExpr(
@@ -66,8 +68,8 @@ def _box_id(level: str) -> str:
     return f"shiftleft(bigint({level}), 56) + shiftleft({x}, 28) + {y}"
 
 
-def _build_pyramid(segments: DataFrame) -> tuple[DataFrame, list[Row]]:
-    """All boxes, with the distinct segments as level -1, and the size of each level.
+def _build_pyramid(segments: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """All boxes, with the distinct segments as level -1, and the size of each level to walk.
 
     A segment belongs to the box of its midpoint, and boxes grow to fit their members, so long
     segments need no cutting.
@@ -76,13 +78,14 @@ def _build_pyramid(segments: DataFrame) -> tuple[DataFrame, list[Row]]:
     def finest(a: str, b: str) -> str:
         return f"floor((least(greatest(({a} + {b}) / 2, -3e7), 3e7) + 3e7) / {_FINEST_BOX_M})"
 
-    distinct = materialize(
+    distinct, total = materialize_observed(
         segments.groupBy(*_CORNERS)
         .agg(F.min("target").alias("target"))
-        .selectExpr("*", f"{finest('x1', 'x2')} AS box_x", f"{finest('y1', 'y2')} AS box_y")
+        .selectExpr("*", f"{finest('x1', 'x2')} AS box_x", f"{finest('y1', 'y2')} AS box_y"),
+        "count(*) AS rows",
     )
-    boxes = materialize(
-        distinct.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
+    boxes, seen = materialize_observed(
+        distinct.selectExpr("*", f"explode(sequence(0, {_LEVELS[-1]})) AS level")
         .selectExpr("*", f"{_box_id('level + 1')} AS parent", f"{_box_id('level')} AS id")
         .groupBy("level", "parent", "id")
         .agg(
@@ -90,38 +93,34 @@ def _build_pyramid(segments: DataFrame) -> tuple[DataFrame, list[Row]]:
             F.expr("min(least(y1, y2)) AS y1"),
             F.expr("max(greatest(x1, x2)) AS x2"),
             F.expr("max(greatest(y1, y2)) AS y2"),
-            F.count("*").alias("members"),
-        )
-    )
-    sizes = boxes.groupBy("level").agg(
-        F.count("*").alias("rows"), F.max("members").alias("fullest"), F.sum("members").alias("all")
+            F.expr("count(*) AS members"),
+        ),
+        *(f"count_if(level = {n}) AS rows_{n}" for n in _LEVELS),
+        f"min(if(members > {_FEW}, level, NULL)) AS crowded",
     )
-    sizes = sorted(sizes.collect())
     # Only the levels between the first with few boxes and the last with few members are walked.
-    top = min((size.level for size in sizes if size.rows <= _FEW), default=0)
-    bottom = min(top, max((size.level for size in sizes if size.fullest <= _FEW), default=0))
+    top = min(n for n in _LEVELS if seen[f"rows_{n}"] <= _FEW)
+    bottom = top if seen["crowded"] is None else min(top, max(seen["crowded"] - 1, 0))
     leaves = distinct.selectExpr(
         "-1 AS level", f"{_box_id(str(bottom))} AS parent", "target AS id", *_CORNERS
     )
-    levels = [Row(level=size.level, rows=size.rows) for size in reversed(sizes[bottom : top + 1])]
-    levels.append(Row(level=-1, rows=sizes[0].all if sizes else 0))
-    return boxes.drop("members").unionByName(leaves), levels
+    boxes = boxes.selectExpr("level", f"if(level = {top}, {_ROOT}, parent) parent", "id", *_CORNERS)
+    sizes = {n: seen[f"rows_{n}"] for n in range(top, bottom - 1, -1)}
+    return boxes.union(leaves), sizes | {-1: total["rows"]}
 
 
-def _shortlists(points: DataFrame, pyramid: DataFrame, levels: list[Row], reach: str) -> DataFrame:
+def _shortlists(points: DataFrame, pyramid: DataFrame, sizes: dict[int, int], reach: str) -> DataFrame:
     """For each patch, every segment that may be the nearest to one of its points."""
-    top = pyramid.where(F.col("level") == levels[0].level)
-    roots = sorted({row.parent for row in top.select("parent").take(_FEW)})
     walk = (
-        points.groupBy(*_PATCH)
+        spread(points, *_PATCH, fan_out=4)
+        .groupBy(*_PATCH)
         .agg(*(bound(name) for name in ("x", "y", "stretch") for bound in (F.min, F.max)))
         .toDF(*_PATCH, *_PATCH_EXTENT)
-        .repartition(points.sparkSession.sparkContext.defaultParallelism, *_PATCH)
-        .withColumn("id", F.explode(F.lit(roots).cast("array<bigint>")))
+        .selectExpr("*", f"explode(array({_ROOT}L)) AS id")
     )
-    for level, rows in levels:
+    for level, rows in sizes.items():
         parents = walk.selectExpr(*_PATCH, *_PATCH_EXTENT, "id AS parent")
-        children = pyramid.where(F.col("level") == level)
+        children = pyramid.where(f"level = {level}")
         if rows * _ROW_BYTES <= broadcast_limit(points.sparkSession):
             walk = parents.join(F.broadcast(children), "parent")
         else:

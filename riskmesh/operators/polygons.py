@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.functions import geometry
-from riskmesh.operators.frames import nulls_last
+from riskmesh.operators.frames import spread
 from riskmesh.operators.joins import lookup_join
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize_observed
 
 _TILE = ("level", "tile_x", "tile_y")
 
@@ -32,11 +32,21 @@ class PolygonTiles:
     @classmethod
     def build(cls, polygons: DataFrame, geom: str, prefer: Sequence[str]) -> PolygonTiles:
         """Index polygons. Where several hold a point, the lowest by `prefer` wins, nulls last."""
+        # Copies of one outline are tested once, and counted.
+        outlines = polygons.select(
+            F.sha2(F.col(geom).cast("string"), 256).alias("outline"),
+            F.struct(*prefer).alias("shape"),
+            geom,
+        )
         distinct = (
-            polygons.where(geometry.is_complete(geom))
-            .select(geom, F.struct(*prefer).alias("shape"))
-            .groupBy(geom)
-            .agg(F.count("*").alias("copies"), _best(F.col("shape"), prefer).alias("shape"))
+            spread(outlines, "outline")
+            .groupBy("outline")
+            .agg(
+                F.count("*").alias("copies"),
+                _best("shape", prefer).alias("shape"),
+                F.first(geom).alias(geom),
+            )
+            .where(geometry.is_complete(geom))
         )
         extents = distinct.select(
             "copies", "shape", geometry.ring_edges(geom).alias("edges")
@@ -51,7 +61,7 @@ class PolygonTiles:
         level = f"int(ceil(log(4, greatest(east - west, north - south, 1e-3) / {tiles_across})))"
         in_row = "least(e.y1, e.y2) < (tile_y + 1) * side AND greatest(e.y1, e.y2) >= tile_y * side"
         not_west = "greatest(e.x1, e.x2) >= tile_x * side"
-        tiles = materialize(
+        tiles = (
             extents.withColumn("level", F.expr(level))
             .selectExpr("*", "pow(4, level) AS side")
             .selectExpr("*", "explode(sequence(floor(south / side), floor(north / side))) tile_y")
@@ -59,8 +69,8 @@ class PolygonTiles:
             .selectExpr("*", "explode(sequence(floor(west / side), floor(east / side))) tile_x")
             .selectExpr(*_TILE, "copies", "shape", f"filter(edges, e -> {not_west}) AS edges")
         )
-        levels = sorted(row.level for row in tiles.select("level").distinct().collect())
-        return cls(tiles, levels or [0], prefer)
+        tiles, seen = materialize_observed(tiles, "collect_set(level) AS levels")
+        return cls(tiles, sorted(seen["levels"]) or [0], prefer)
 
     def locate(self, points: DataFrame, lat: str, lon: str) -> DataFrame:
         """Add `containing_shapes`, a count, and the winning `shape` to each of the distinct rows.
@@ -75,10 +85,10 @@ class PolygonTiles:
         )
         return tested.groupBy(*points.columns).agg(
             F.expr("int(sum(if(inside, copies, 0)))").alias("containing_shapes"),
-            _best(F.when(F.col("inside"), F.col("shape")), self.prefer).alias("shape"),
+            _best("shape", self.prefer, among="inside").alias("shape"),
         )
 
 
-def _best(shape: Column, prefer: Sequence[str]) -> Column:
-    rank = F.struct(*(nulls_last(shape[name]) for name in prefer))
-    return F.min_by(shape, F.when(shape.isNotNull(), rank))
+def _best(shape: str, prefer: Sequence[str], among: str = "true") -> Column:
+    rank = ", ".join(f"{shape}.{name} IS NULL, {shape}.{name}" for name in prefer)
+    return F.expr(f"min_by({shape}, struct({rank})) FILTER (WHERE {among})")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskmesh.functions import hexgrid
 from riskmesh.operators.joins import lookup_join
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize, materialize_observed
 
 # Sides of the nested blocks, as powers of two cells. The last one spans the whole grid.
 BLOCK_BITS = (8, 12, 15, hexgrid.AXIS_BITS)
@@ -28,13 +28,14 @@ def with_zone(cells: DataFrame, number: str) -> DataFrame:
     shared_block = F.coalesce(
         *(F.when(hexgrid.block(one, n) == hexgrid.block(other, n), n) for n in BLOCK_BITS)
     )
-    links = materialize(
+    links, seen = materialize_observed(
         cells.select(F.col(number).alias("one"), F.explode(F.lit(forward)).alias("offset"))
         .select(one, (one + F.col("offset")).alias("other"))
         .join(cells.select(F.col(number).alias("other")), "other", "left_semi")
-        .withColumn("bits", shared_block)
+        .withColumn("bits", shared_block),
+        "collect_set(bits) AS bits",
     )
-    for step, (bits,) in enumerate(sorted(links.select("bits").distinct().collect())):
+    for step, bits in enumerate(sorted(seen["bits"])):
         seams = links.where(F.col("bits") == bits).withColumn("block", hexgrid.block(one, bits))
         for end in ("one", "other") if step else ():
             known = zones.select(F.col(number).alias(end), "zone")

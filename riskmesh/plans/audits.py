@@ -42,6 +42,7 @@ def audit_landed_files(files: DataFrame) -> DataFrame:
             F.expr(f"{status} AS status"),
             F.expr("coalesce(sum(records), 0) AS records"),
         )
+        .where("size_bytes IS NOT NULL")
     )
 
 

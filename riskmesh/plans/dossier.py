@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from riskmesh.functions.alerts import ScoreRange
 from riskmesh.functions.numbers import round_half_up
 from riskmesh.ml.boosted import BoostedModel
 from riskmesh.ml.split import IS_VALIDATION
-from riskmesh.operators.frames import first_per_key, union_common
+from riskmesh.operators.frames import first_per_key, spread, union_common
 from riskmesh.operators.ordering import sample_exact
 from riskmesh.plans import training
 from riskmesh.plans.features import LABEL, NUMBER_FEATURES, PLACE_COLUMNS, TRAINING_COLUMNS
@@ -21,7 +22,7 @@ from riskmesh.plans.mesh import AREA
 from riskmesh.session import run_together
 from riskmesh.sources import filesystem
 from riskmesh.sources.lake import Lake
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize, materialize_observed
 
 DOSSIER, AREA_ATTRIBUTION, SUMMARY = "dossier", "area_attribution", "dossier_summary"
 SCORE_RANGE = "models/score_range.json"
@@ -35,6 +36,7 @@ SCENARIOS = {
     "feat_tipo_dia": [dates.WORKDAY, dates.WEEKEND],
     "feat_perfil_vitima": list(offences.PROFILE_RULES.values()),
 }
+SCENARIOS_PER_CELL = math.prod(map(len, SCENARIOS.values()))
 
 # Rows drawn for tools that can explain only a sample.
 SAMPLE_SIZES = {"validation": 3_000, "dossier": 35_000}
@@ -55,14 +57,17 @@ def cell_profiles(table: DataFrame) -> DataFrame:
     return latest.drop("dataocorrencia")
 
 
+def _in_each_scenario(cells: DataFrame) -> DataFrame:
+    for name, choices in SCENARIOS.items():
+        cells = cells.withColumn(name, F.explode(F.lit(choices)))
+    return cells.withColumn("dossier_id", F.concat_ws("|", "cell", *SCENARIOS))
+
+
 def expand_scenarios(profiles: DataFrame, day: date = FORECAST_DAY) -> DataFrame:
     """One row, ready for scoring, for each cell in each of the `SCENARIOS` on the forecast day."""
-    rows = profiles
-    for name, choices in SCENARIOS.items():
-        rows = rows.withColumn(name, F.explode(F.lit(choices)))
+    rows = _in_each_scenario(profiles)
     return rows.withColumns(
         {
-            "dossier_id": F.concat_ws("|", "cell", *SCENARIOS),
             "dataocorrencia": F.lit(day),
             "feat_mes": F.lit(day.month),
             "feat_dia_semana": F.lit(day.isoweekday()),
@@ -75,7 +80,8 @@ def expand_scenarios(profiles: DataFrame, day: date = FORECAST_DAY) -> DataFrame
 def rows_to_score(table: DataFrame, day: date = FORECAST_DAY) -> DataFrame:
     """Past incidents and future scenarios together, told apart by `is_forecast`."""
     history = table.selectExpr("string(row_id) AS dossier_id", "false AS is_forecast", "*")
-    future = expand_scenarios(materialize(cell_profiles(table)), day)
+    profiles = spread(materialize(cell_profiles(table)), fan_out=SCENARIOS_PER_CELL)
+    future = expand_scenarios(profiles, day)
     return union_common(history, future.withColumn("is_forecast", F.lit(True)))
 
 
@@ -86,7 +92,7 @@ def build_dossier(table: DataFrame, lake: Lake, day: date = FORECAST_DAY) -> Sco
     keeps only a row per area, so the dossier itself is written once and never shuffled.
     """
     model, rows = BoostedModel.load(lake, training.RISK_MODEL), rows_to_score(table, day)
-    areas = materialize(
+    areas = (
         model.explain(rows)
         .groupBy(*AREA)
         .agg(
@@ -98,7 +104,8 @@ def build_dossier(table: DataFrame, lake: Lake, day: date = FORECAST_DAY) -> Sco
             F.expr("max(prediction) AS high"),
         )
     )
-    scale, raw = ScoreRange(*areas.agg(F.min("low"), F.max("high")).first()), F.col("raw_score")
+    areas, seen = materialize_observed(areas, "min(low) low", "max(high) high", "count(*) areas")
+    scale, raw = ScoreRange(seen["low"], seen["high"]), F.col("raw_score")
     scored = model.predict(rows, "raw_score").withColumn(RISK, scale.risk(raw))
     dossier, areas = run_together(
         lake.spark,
@@ -110,7 +117,7 @@ def build_dossier(table: DataFrame, lake: Lake, day: date = FORECAST_DAY) -> Sco
         F.expr("count_if(NOT is_forecast) AS history_rows"),
         F.expr("count_if(is_forecast) AS forecast_rows"),
         F.expr("count(*) AS total_rows"),
-        areas.agg(F.count("*")).scalar().alias("areas"),
+        F.lit(seen["areas"]).cast("long").alias("areas"),
         *(round_half_up(F.expr(f"{of}(risk)"), 4).alias(f"{of}_risk") for of in ("min", "mean", "max")),
     )
     return ScoringRun(dossier, areas, lake.write_audit(SUMMARY, summary))
@@ -131,10 +138,12 @@ def explanation_samples(table: DataFrame, seed: int = 42) -> DataFrame:
     def validation_rows() -> DataFrame:
         return training.split(table).where(IS_VALIDATION).selectExpr("string(row_id) dossier_id")
 
+    history = table.selectExpr("string(row_id) AS dossier_id")
+    future = _in_each_scenario(table.select("cell").distinct())
     validation, dossier = run_together(
         table.sparkSession,
         lambda: draw("validation", validation_rows()),
-        lambda: draw("dossier", rows_to_score(table)),
+        lambda: draw("dossier", union_common(history, future)),
     )
     return validation.union(dossier)
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.functions import dates, hexgrid, text
+from riskmesh.operators.joins import lookup_join
 from riskmesh.operators.nearest import nearest_segment
 from riskmesh.operators.radius import sum_within
 from riskmesh.plans import businesses, maps
 from riskmesh.plans import reports as report_plans
 from riskmesh.plans.hotspots import cell_totals
 from riskmesh.plans.mesh import index_boundaries
+from riskmesh.session import run_together
 from riskmesh.sources.scratch import materialize
 
 # Bands of distance to a highway, each with the metres at which it ends.
@@ -21,21 +23,24 @@ BEYOND_ALL_BANDS = "far"
 
 def label_by_boundary(reports: DataFrame, shapes: DataFrame) -> DataFrame:
     """The official neighbourhood around each GPS fix, and whether the stated city agrees."""
-    points = report_plans.with_city(report_plans.gps_reports(reports))
-    located = index_boundaries(shapes).locate(
-        points.select("row_id", "lat", "lon", "city"), "lat", "lon"
+    fixes = report_plans.with_city(report_plans.gps_reports(reports))
+    names = shapes.select(
+        "shape_id",
+        text.label_name("nm_mun").alias("cidade"),
+        text.label_name("nm_bairro").alias("bairro"),
     )
-    has_shape = F.isnotnull("shape")
-    named = located.withColumns(
-        {
-            "cidade": F.when(has_shape, text.label_name("shape.nm_mun")),
-            "bairro": F.when(has_shape, text.label_name("shape.nm_bairro")),
-        }
+    points, boundaries, names = run_together(
+        reports.sparkSession,
+        lambda: materialize(fixes.select("row_id", "lat", "lon", "city")),
+        lambda: index_boundaries(shapes),
+        lambda: materialize(names.withColumn("official", text.place_key("cidade"))),
     )
-    return named.withColumn("official", text.place_key("cidade")).selectExpr(
+    located = boundaries.locate(points, "lat", "lon")
+    located = located.select("row_id", "city", "containing_shapes", "shape.shape_id")
+    return lookup_join(located, names, ["shape_id"]).selectExpr(
         "row_id",
         "containing_shapes",
-        "shape.shape_id",
+        "shape_id",
         "cidade",
         "bairro",
         f"CASE WHEN '{text.UNKNOWN}' NOT IN (city, official) THEN city = official END city_agrees",

@@ -10,13 +10,13 @@ from riskmesh.operators import quality
 from riskmesh.operators.joins import lookup_join
 from riskmesh.plans import reports as report_plans
 from riskmesh.plans.businesses import MACRO_GROUPS
+from riskmesh.plans.geocoding import CLUES
 from riskmesh.plans.incidents import INCIDENT_SCHEMA, INCIDENTS
 from riskmesh.plans.mesh import SOCIAL_FEATURES
 from riskmesh.session import run_together
 from riskmesh.sources.lake import Lake
-from riskmesh.sources.scratch import materialize
 
-TRAINING_TABLE = "training_table"
+TRAINING_TABLE, YEARLY_HISTORY = "training_table", "cell_year_history"
 LABEL = "label_peso_risco"
 
 CATEGORY_FEATURES = [
@@ -47,7 +47,7 @@ REQUIRED_COLUMNS = ("cell", "dataocorrencia", "cidade", "sazon_periodo", LABEL)
 
 
 def describe_incidents(incidents: DataFrame) -> DataFrame:
-    """Reduce incidents to the label and the features that follow from the row alone."""
+    """Reduce incidents, placed or not yet, to the label and the features of the row itself."""
     described = (
         incidents.selectExpr("*", "dataocorrencia AS event_date", "sazon_periodo AS day_period")
         .transform(report_plans.with_clock_period)
@@ -61,8 +61,8 @@ def describe_incidents(incidents: DataFrame) -> DataFrame:
         )
         .withColumnsRenamed({"profile": "feat_perfil_vitima", "severity": LABEL})
     )
-    own_columns = [name for name in TRAINING_COLUMNS if name in described.columns]
-    return described.select(*own_columns, "event_year", "match_stage")
+    wanted = [*TRAINING_COLUMNS, "event_year", "match_stage", "file_path", *CLUES]
+    return described.select(*(name for name in wanted if name in described.columns))
 
 
 def cell_year_history(described: DataFrame) -> DataFrame:
@@ -103,20 +103,15 @@ def join_features(described: DataFrame, universe: DataFrame, history: DataFrame)
     return table.fillna(text.UNKNOWN, "cidade").select(*TRAINING_COLUMNS)
 
 
-def training_table(incidents: DataFrame, universe: DataFrame) -> DataFrame:
-    """One labelled feature row per incident."""
-    described = materialize(describe_incidents(incidents))
-    return join_features(described, universe, materialize(cell_year_history(described)))
-
-
 def build_training_table(universe: DataFrame, lake: Lake) -> DataFrame:
-    """Store the training table of all stored incidents, with audits of its labels and inputs."""
-    incidents, skipped = lake.salvage(INCIDENTS, INCIDENT_SCHEMA)
-    table, _ = run_together(
+    """Store one labelled feature row per stored incident, the yearly history, and their audits."""
+    described, skipped = lake.salvage(INCIDENTS, INCIDENT_SCHEMA, describe_incidents)
+    history, _ = run_together(
         lake.spark,
-        lambda: lake.write(TRAINING_TABLE, training_table(incidents, universe)),
+        lambda: lake.write(YEARLY_HISTORY, cell_year_history(described)),
         lambda: lake.write_audit("skipped_incident_files", skipped),
     )
+    table = lake.write(TRAINING_TABLE, join_features(described, universe, history))
     per_label = table.groupBy(LABEL).agg(F.count("*").alias("rows"))
     figures = per_label.selectExpr(
         "coalesce(sum(rows), 0) AS rows", "sort_array(collect_list(struct(*))) AS labels"

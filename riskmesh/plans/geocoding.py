@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.functions import hexgrid, text
+from riskmesh.operators.frames import where_computed
 from riskmesh.operators.joins import fits_broadcast, lookup_join
 from riskmesh.plans import reports as report_plans
 from riskmesh.sources.scratch import materialize
@@ -15,6 +16,9 @@ from riskmesh.sources.scratch import materialize
 GPS, UNPLACED = "gps", "none"
 ADDRESS_KEYS = ["city", "neighbourhood", "street"]
 
+# All that is needed to place a report.
+CLUES = ["cell_number", *ADDRESS_KEYS, "street_prefix"]
+
 # The address passes in the order they are tried, each with the keys it matches on.
 PASSES = {
     "exact": ["city", "neighbourhood", "street"],
@@ -112,19 +116,21 @@ def _unmatched(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "bigint(NULL) AS address_cell", f"'{UNPLACED}' AS address_stage")
 
 
-def place_reports(reports: DataFrame, geocoder: Geocoder | None) -> DataFrame:
-    """Add `lat`, `lon`, `cell` and `match_stage` to every raw report.
-
-    Only reports without a GPS fix have their address read. Without a geocoder they stay unplaced.
-    """
-    located = report_plans.with_gps(reports)
-    if geocoder is None:
-        matched = _unmatched(located)
-    else:
-        matched = geocoder.match(report_plans.with_address(located, "cell_number IS NULL"))
-    return matched.withColumns(
-        {
-            "cell": hexgrid.to_id(F.coalesce("cell_number", "address_cell")),
-            "match_stage": F.expr(f"if(cell_number IS NULL, address_stage, '{GPS}')"),
-        }
-    ).drop("cell_number", "address_cell", "address_stage")
+def with_clues(reports: DataFrame) -> DataFrame:
+    """Add `lat`, `lon` and the `CLUES` to raw reports. An address is read only without a GPS fix."""
+    return report_plans.with_address(report_plans.with_gps(reports), "cell_number IS NULL")
+
+
+def place(rows: DataFrame, geocoder: Geocoder | None) -> DataFrame:
+    """Turn each row's `CLUES` into its `cell` and `match_stage`. Without a geocoder, by GPS alone."""
+    matched = _unmatched(rows) if geocoder is None else geocoder.match(rows)
+    return matched.select(
+        *(name for name in rows.columns if name not in CLUES),
+        hexgrid.to_id(F.coalesce("cell_number", "address_cell")).alias("cell"),
+        F.expr(f"if(cell_number IS NULL, address_stage, '{GPS}') AS match_stage"),
+    )
+
+
+def keep_placed(rows: DataFrame, geocoder: Geocoder | None) -> DataFrame:
+    """`place`, without the rows that get no cell."""
+    return where_computed(place(rows, geocoder), F.isnotnull("cell"))

@@ -14,7 +14,7 @@ from riskmesh.plans.geocoding import GPS
 from riskmesh.plans.mesh import AREA
 from riskmesh.plans.reports import dated_reports, gps_reports, with_day_period
 from riskmesh.sources.lake import Lake
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize, materialize_observed
 
 SEVERITY_INDEX = "severity_index"
 
@@ -80,9 +80,9 @@ def smooth_over_neighbours(reports: DataFrame) -> DataFrame:
 
 def hotspot_zones(reports: DataFrame, times_the_mean: float = 2.0) -> DataFrame:
     """Cells with at least `times_the_mean` severity, joined into zones of adjacent cells."""
-    cells = materialize(cell_totals(reports).drop("reports"))
-    mean = cells.agg(F.avg("severity_sum")).scalar()
-    zoned = with_zone(cells.where(F.col("severity_sum") >= mean * times_the_mean), "cell_number")
+    cells, seen = materialize_observed(cell_totals(reports), "avg(severity_sum) AS mean")
+    hot = cells.where(F.col("severity_sum") >= F.lit(seen["mean"]) * times_the_mean)
+    zoned = with_zone(hot.drop("reports"), "cell_number")
     zones = zoned.groupBy("zone").agg(
         F.count("*").alias("zone_cells"), F.sum("severity_sum").alias("zone_severity")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskmesh.functions import dates, text
 from riskmesh.functions.numbers import percentage
 from riskmesh.plans import reports as report_plans
-from riskmesh.plans.geocoding import GPS, PASSES, Geocoder, place_reports
+from riskmesh.plans.geocoding import CLUES, GPS, PASSES, Geocoder, keep_placed, with_clues
 from riskmesh.session import run_together
 from riskmesh.sources import workbooks
 from riskmesh.sources.lake import Lake
@@ -38,30 +38,37 @@ INCIDENT_FIELDS = {
 INCIDENT_SCHEMA = ", ".join(map(" ".join, {"row_id": "bigint", **INCIDENT_FIELDS}.items()))
 
 
-def placed_incidents(
-    reports: DataFrame, geocoder: Geocoder | None, keep: Sequence[str] = ("row_id",)
-) -> DataFrame:
-    """The incident fields, all but the report number, of each raw report that can be placed."""
-    placed = report_plans.only_with(place_reports(reports, geocoder), "cell")
-    parsed = report_plans.with_day_period(report_plans.with_event_date(placed))
+def read_incidents(reports: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The incident fields that follow from a raw report alone, and the `CLUES` to its place."""
+    parsed = report_plans.with_day_period(report_plans.with_event_date(with_clues(reports)))
     cleaned = report_plans.clean_fields(parsed.withColumn("offence", text.place_key("rubrica")))
-    sources = {
-        "dataocorrencia": "event_date",
-        "rubrica": "offence",
-        "latitude": "lat",
-        "longitude": "lon",
-        "sazon_periodo": "day_period",
-    }
-    fields = (name for name in INCIDENT_FIELDS if name != "num_bo")
-    return cleaned.selectExpr(*keep, *(f"{sources.get(name, name)} AS {name}" for name in fields))
+    return cleaned.selectExpr(
+        *keep,
+        YEAR,
+        "municipio",
+        "bairro",
+        "logradouro",
+        "event_date AS dataocorrencia",
+        "horaocorrencia",
+        "offence AS rubrica",
+        "lat AS latitude",
+        "lon AS longitude",
+        "descr_tipolocal",
+        "day_period AS sazon_periodo",
+        *CLUES,
+    )
 
 
-def to_incidents(
-    reports: DataFrame, geocoder: Geocoder | None, pepper: str, key: Sequence[str] = ("row_id",)
-) -> DataFrame:
+def draft_incidents(reports: DataFrame, pepper: str, key: Sequence[str] = ("row_id",)) -> DataFrame:
+    """`read_incidents` with the report's pseudonym. No raw number gets past this step."""
+    return report_plans.pseudonymise(read_incidents(reports, [*key, "num_bo"]), pepper)
+
+
+def finish_incidents(drafts: DataFrame, geocoder: Geocoder | None) -> DataFrame:
     """Rows of the incident table. Repeated and undated reports stay; unplaced ones do not."""
-    placed = placed_incidents(reports, geocoder, keep=[*key, "num_bo"])
-    return report_plans.pseudonymise(placed, pepper).select(*key, *INCIDENT_FIELDS)
+    placed = keep_placed(drafts, geocoder)
+    key = [name for name in placed.columns if name not in INCIDENT_FIELDS]
+    return placed.select(*key, *INCIDENT_FIELDS)
 
 
 def store_years(incidents: DataFrame, lake: Lake, years: Sequence[int] | None = None) -> DataFrame:
@@ -86,7 +93,8 @@ def build_incidents(
     """
     chosen = F.lit(True) if years is None else F.col(YEAR).isin(*years)
     reports = reports.where(chosen)
-    stored = store_years(to_incidents(reports, geocoder, pepper, key), lake, years)
+    rows = finish_incidents(draft_incidents(reports, pepper, key), geocoder)
+    stored = store_years(rows, lake, years)
     store_funnel(geocode_funnel(reports, stored.where(chosen)), lake)
     return stored
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskmesh.functions import geometry, hexgrid, text
 from riskmesh.functions.numbers import parse_decimal, percentage
-from riskmesh.operators.frames import first_per_key, nulls_last, small_frame, where_computed
+from riskmesh.operators.frames import first_per_key, nulls_last, small_frame, spread, where_computed
 from riskmesh.operators.joins import lookup_join
 from riskmesh.operators.polygons import PolygonTiles
 from riskmesh.plans import businesses as business_plans
@@ -83,7 +83,8 @@ def describe_cells(faces: DataFrame, boundaries: PolygonTiles) -> DataFrame:
     The cell's first face stands for it. Names come from the boundary around that face, and
     failing that from the face's census sector.
     """
-    cells = faces.groupBy("cell").agg(
+    by_cell = spread(faces, "cell").groupBy("cell")
+    cells = by_cell.agg(
         F.expr("min(struct(face_id, lat, lon, census_city, census_neighbourhood)) AS first"),
         F.expr("count(*) AS faces"),
         F.expr("count(population) AS faces_with_census"),
@@ -113,10 +114,13 @@ class Mesh:
     @classmethod
     def build(cls, faces: DataFrame, census: DataFrame, shapes: DataFrame) -> Mesh:
         """Lay raw street faces, census lines and boundary shapes on the grid."""
+
+        def named_faces() -> DataFrame:
+            named = locate_faces(faces, census).withColumn("rua", text.label_name("street"))
+            return materialize(named.drop("street", "sector"))
+
         located, boundaries = run_together(
-            faces.sparkSession,
-            lambda: materialize(locate_faces(faces, census)),
-            lambda: index_boundaries(shapes),
+            faces.sparkSession, named_faces, lambda: index_boundaries(shapes)
         )
         return cls(located, materialize(describe_cells(located, boundaries)))
 
@@ -129,11 +133,9 @@ class Mesh:
         return self.cells.select("cell", *AREA, "faces", *SOCIAL_FEATURES)
 
     def streets(self) -> DataFrame:
-        """The flat gazetteer: `cidade`, `bairro`, `rua` and `cell`, once per raw spelling."""
-        spellings = self.faces.select("cell", "street").distinct()
-        return lookup_join(spellings, self.names(), ["cell"]).select(
-            *AREA, text.label_name("street").alias("rua"), "cell"
-        )
+        """The flat gazetteer: the `cidade`, `bairro`, `rua` and `cell` of every face."""
+        streets = lookup_join(self.faces.select("cell", "rua"), self.names(), ["cell"])
+        return streets.select(*AREA, "rua", "cell")
 
     def coverage(self) -> DataFrame:
         """One row on the size of the mesh and on how well the census and names cover it."""

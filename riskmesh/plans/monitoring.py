@@ -12,7 +12,7 @@ from riskmesh.operators.frames import where_computed
 from riskmesh.plans import reports as report_plans
 from riskmesh.plans.calendar import CALENDAR_END, CALENDAR_START, calendar_dimension
 from riskmesh.plans.incidents import ALL_YEARS
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize_observed
 
 FIRST_DELIVERY_MONTH = date(2022, 1, 1)
 LATE_AFTER_DAYS = 30
@@ -47,18 +47,18 @@ def monthly_city_trends(
     """Every city's reports in every month up to the latest, against the same month a year before."""
     dated = report_plans.with_event_date(reports)
     in_span = where_computed(dated, F.col("event_date").between(first_month, last_day))
-    monthly = materialize(
+    monthly, seen = materialize_observed(
         report_plans.with_offence(report_plans.with_city(in_span))
         .groupBy("city", F.trunc("event_date", "month").alias("month_start"))
-        .agg(F.count("*").alias("reports"), F.sum("severity").alias("severity_sum"))
+        .agg(F.count("*").alias("reports"), F.sum("severity").alias("severity_sum")),
+        "string(max(month_start)) AS latest",
     )
-    latest = monthly.agg(F.max("month_start")).scalar()
     # A city's map has one entry per month of the span at most.
     by_month = "map_from_entries(collect_list(struct(month_start, struct(reports, severity_sum))))"
     return (
         monthly.groupBy("city")
         .agg(F.expr(f"{by_month} AS months"))
-        .withColumns({"first": F.lit(first_month), "latest": latest})
+        .withColumns({"first": F.lit(first_month), "latest": F.lit(seen["latest"]).cast("date")})
         .selectExpr("*", "explode(sequence(first, latest, INTERVAL 1 MONTH)) AS month_start")
         .selectExpr("*", "add_months(month_start, -12) AS before")
         .selectExpr(
@@ -122,10 +122,11 @@ def busiest_streets(reports: DataFrame, one_in: int = 1000) -> DataFrame:
     Counting per street before the shuffle is as cheap as a sketch here, and leaves no error.
     """
     keyed = report_plans.with_address(reports)
-    counts = materialize(
+    counts, seen = materialize_observed(
         where_computed(keyed, F.expr(f"'{text.UNKNOWN}' NOT IN (city, street)"))
         .groupBy("city", "street")
-        .agg(F.count("*").alias("reports"))
+        .agg(F.count("*").alias("reports")),
+        "sum(reports) AS total",
     )
-    total = counts.agg(F.sum("reports")).scalar()
+    total = F.lit(seen["total"]).cast("long")
     return counts.withColumn("total_rows", total).where(f"reports * {one_in} >= total_rows")

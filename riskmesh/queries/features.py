@@ -2,47 +2,58 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmesh.plans import dossier, features, incidents, training
 from riskmesh.queries.workbench import EXAMPLE_SECRETS, Workbench
 from riskmesh.session import run_together
+from riskmesh.sources.scratch import materialize
+
+
+def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, where and how severe each incident was."""
+    bench = Workbench(spark, data_dir)
+    return materialize(bench.incidents("row_id", "dataocorrencia", "event_year", features.LABEL))
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training table, built from the stored incident table and the mesh."""
     bench = Workbench(spark, data_dir)
-    rows = incidents.to_incidents(bench.reports, bench.geocoder, EXAMPLE_SECRETS.pepper)
-    universe, _ = run_together(
-        spark, lambda: bench.universe, lambda: incidents.store_years(rows, bench.lake)
-    )
+
+    def store_incidents() -> None:
+        draft = partial(incidents.draft_incidents, pepper=EXAMPLE_SECRETS.pepper)
+        incidents.store_years(incidents.finish_incidents(*bench.beside_geocoder(draft)), bench.lake)
+
+    universe, _ = run_together(spark, lambda: bench.universe, store_incidents)
     return features.build_training_table(universe, bench.lake)
 
 
 def check_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release checks of the training table, each with its number of violations."""
-    return features.check_training_table(Workbench(spark, data_dir).training_table)
+    return features.check_training_table(Workbench(spark, data_dir).feature_rows)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's place in time, whether it trains or validates, and its weight."""
-    return training.numbered_split(Workbench(spark, data_dir).stored_incidents)
+    return training.numbered_split(_timeline(spark, data_dir))
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per severity, overall and on each side of the time split."""
-    return training.severity_distribution(Workbench(spark, data_dir).stored_incidents)
+    return training.severity_distribution(_timeline(spark, data_dir))
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that stands for each category when scoring."""
     bench = Workbench(spark, data_dir)
-    return training.encode_categories(bench.stored_incidents, bench.lake)
+    return training.encode_categories(bench.described_incidents, bench.lake)
 
 
 def cell_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's place and features as of its latest incident."""
-    return dossier.cell_profiles(Workbench(spark, data_dir).training_table)
+    return dossier.cell_profiles(Workbench(spark, data_dir).feature_rows)
 
 
 def expand_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +63,11 @@ def expand_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable fixed-size samples of the validation rows and of the dossier."""
-    return dossier.explanation_samples(Workbench(spark, data_dir).training_table)
+    return dossier.explanation_samples(_timeline(spark, data_dir))
 
 
 def baseline_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk and alert levels from last year's mean severity alone: the yardstick for the model."""
-    bench = Workbench(spark, data_dir)
-    rows = features.with_previous_year(bench.stored_incidents, bench.history)
-    return dossier.baseline_risk_report(rows)
+    rows = _timeline(spark, data_dir)
+    history = materialize(features.cell_year_history(rows))
+    return dossier.baseline_risk_report(features.with_previous_year(rows, history))

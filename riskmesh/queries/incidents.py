@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmesh.plans import audits, features, geocoding, hotspots, incidents
+from riskmesh.plans.features import LABEL
 from riskmesh.queries.workbench import EXAMPLE_SECRETS, Workbench
 
 
 def geocode_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's cell, and the pass that found it."""
-    bench = Workbench(spark, data_dir)
-    placed = geocoding.place_reports(bench.reports, bench.geocoder)
-    return placed.select("row_id", "cell", "match_stage")
+    clues, geocoder = Workbench(spark, data_dir).beside_geocoder(
+        lambda reports: geocoding.with_clues(reports).select("row_id", *geocoding.CLUES)
+    )
+    return geocoding.place(clues, geocoder)
 
 
 def build_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +36,16 @@ def replace_incident_years(
 ) -> DataFrame:
     """The incident table as loaded on one day, after some years are rebuilt with late reports."""
     bench = Workbench(spark, data_dir)
+    drafts, geocoder = bench.beside_geocoder(
+        lambda raw: incidents.draft_incidents(raw, EXAMPLE_SECRETS.pepper, ["row_id", "published_at"])
+    )
 
-    def load(reports: DataFrame, years: Sequence[int] | None) -> DataFrame:
-        rows = incidents.to_incidents(reports, bench.geocoder, EXAMPLE_SECRETS.pepper)
+    def load(known: DataFrame, years: Sequence[int] | None) -> DataFrame:
+        rows = incidents.finish_incidents(known.drop("published_at"), geocoder)
         return incidents.store_years(rows, bench.lake, years)
 
-    load(bench.reports.where(F.col("published_at") < F.lit(loaded_on).cast("timestamp_ntz")), None)
-    return load(bench.reports.where(F.col(incidents.YEAR).isin(*years)), years).select(
+    load(drafts.where(F.col("published_at") < F.lit(loaded_on).cast("timestamp_ntz")), None)
+    return load(drafts.where(F.col(incidents.YEAR).isin(*years)), years).select(
         "row_id", "ano_arquivo", "num_bo", "dataocorrencia", "cell", "match_stage", "sazon_periodo"
     )
 
@@ -48,7 +53,10 @@ def replace_incident_years(
 def geocode_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, placed by each pass and kept, per delivery year and overall."""
     bench = Workbench(spark, data_dir)
-    placed = incidents.placed_incidents(bench.reports, bench.geocoder)
+    needed = [incidents.YEAR, "sazon_periodo", *geocoding.CLUES]
+    placed = geocoding.keep_placed(
+        *bench.beside_geocoder(lambda reports: incidents.read_incidents(reports).select(needed))
+    )
     funnel = incidents.geocode_funnel(bench.scan("police_reports"), placed)
     return incidents.store_funnel(funnel, bench.lake)
 
@@ -67,17 +75,19 @@ def unplaced_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_year_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and mean severity per cell and year, beside the year before."""
-    return features.cell_year_history(Workbench(spark, data_dir).incidents)
+    return features.cell_year_history(Workbench(spark, data_dir).incidents("event_year", LABEL))
 
 
 def cell_severity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked and stored severity index, which holds nothing that points to a person."""
     bench = Workbench(spark, data_dir)
-    index = hotspots.severity_index(bench.incidents, bench.mesh.names())
+    described = bench.incidents("event_year", "sazon_periodo", LABEL)
+    index = hotspots.severity_index(described, bench.mesh.names())
     return hotspots.publish_severity_index(index, bench.lake)
 
 
 def neighbourhood_crime_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's neighbourhoods ranked by yearly incidents per thousand homes."""
     bench = Workbench(spark, data_dir)
-    return hotspots.neighbourhood_crime_rates(bench.incidents, bench.mesh.social())
+    described = bench.incidents("event_year", LABEL)
+    return hotspots.neighbourhood_crime_rates(described, bench.mesh.social())

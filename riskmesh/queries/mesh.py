@@ -9,7 +9,6 @@ from riskmesh.plans import businesses, mesh
 from riskmesh.plans.refresh import MESH_TABLES
 from riskmesh.queries.workbench import EXAMPLE_SECRETS, Workbench
 from riskmesh.session import run_together
-from riskmesh.sources.scratch import materialize
 from riskmesh.sources.tables import has_table
 
 
@@ -58,7 +57,7 @@ def cell_business_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = Workbench(spark, data_dir)
     wide, names = run_together(
         spark,
-        lambda: businesses.pivot_divisions(materialize(businesses.count_by_cell(bench.businesses))),
+        lambda: businesses.pivot_divisions(bench.business_counts),
         lambda: bench.mesh.names(),
     )
     return businesses.unpivot_divisions(mesh.store_business_table(wide, names, bench.lake))

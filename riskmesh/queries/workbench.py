@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmesh.functions.privacy import Secrets
 from riskmesh.ml.boosting import BoostingSettings
 from riskmesh.operators.frames import spread
-from riskmesh.plans import businesses, dossier, features, incidents, publishing, training
-from riskmesh.plans.geocoding import Geocoder
+from riskmesh.plans import businesses, dossier, features, publishing, training
+from riskmesh.plans.geocoding import CLUES, Geocoder, keep_placed
+from riskmesh.plans.incidents import read_incidents
 from riskmesh.plans.mesh import Mesh, cell_universe
 from riskmesh.plans.refresh import MESH_TABLES
 from riskmesh.session import run_together
@@ -28,6 +31,16 @@ QUICK_BOOSTING = BoostingSettings(round_limit=150)
 PREVIEW_DATABASE = "riskmesh_preview"
 
 
+class once(cached_property):
+    """A `cached_property` that two threads asking at the same time still compute only once."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)
+
+
 class Workbench:
     """The raw tables of one folder, and all that derives from them."""
 
@@ -46,73 +59,92 @@ class Workbench:
         """The police reports as a stream."""
         return stream_table(self.spark, self.data_dir, "police_reports")
 
-    @cached_property
+    @once
     def lake(self) -> Lake:
         """Where this query's jobs store their output."""
         return Lake.scratch(self.spark)
 
-    @cached_property
+    @once
     def reports(self) -> DataFrame:
         """The raw police reports."""
         return self.table("police_reports")
 
-    @cached_property
+    @once
     def mesh(self) -> Mesh:
         """Located street faces and described cells."""
         return Mesh.build(*map(self.table, MESH_TABLES))
 
-    @cached_property
+    @once
     def geocoder(self) -> Geocoder:
         """The address lookups of the mesh."""
         return Geocoder.build(self.mesh.streets())
 
-    @cached_property
+    @once
     def businesses(self) -> DataFrame:
         """The registry rows that an export would hold."""
         return businesses.locate_businesses(self.scan("company_registry"), self.scan("postcodes"))
 
-    @cached_property
+    @once
+    def business_counts(self) -> DataFrame:
+        """Businesses per cell and industry division."""
+        return materialize(businesses.count_by_cell(self.businesses))
+
+    @once
     def universe(self) -> DataFrame:
         """The features of every cell."""
-        counts = businesses.count_by_cell(self.businesses)
-        return materialize(cell_universe(self.mesh.social(), counts))
+        mesh, counts = run_together(self.spark, lambda: self.mesh, lambda: self.business_counts)
+        return materialize(cell_universe(mesh.social(), counts))
+
+    def beside_geocoder(self, parse: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Geocoder]:
+        """The parsed reports and the geocoder. Neither needs the other, so both are made at once."""
+        parsed, geocoder = run_together(
+            self.spark, lambda: materialize(parse(self.reports)), lambda: self.geocoder
+        )
+        return parsed, geocoder
 
-    @cached_property
-    def incidents(self) -> DataFrame:
-        """The placed reports, with their label and the features of the row itself."""
-        return features.describe_incidents(incidents.placed_incidents(self.reports, self.geocoder))
+    def incidents(self, *columns: str) -> DataFrame:
+        """The placed reports with their `cell`, `match_stage` and these features, by default all."""
 
-    @cached_property
-    def stored_incidents(self) -> DataFrame:
-        """`incidents`, for whatever reads them more than once."""
-        return materialize(self.incidents)
+        def describe(reports: DataFrame) -> DataFrame:
+            described = features.describe_incidents(read_incidents(reports))
+            return described.select(*columns, *CLUES) if columns else described
 
-    @cached_property
+        return keep_placed(*self.beside_geocoder(describe))
+
+    @once
+    def described_incidents(self) -> DataFrame:
+        """All columns of `incidents`, computed once."""
+        return materialize(self.incidents())
+
+    @once
     def history(self) -> DataFrame:
         """Incidents per cell and year."""
-        return materialize(features.cell_year_history(self.stored_incidents))
+        return materialize(features.cell_year_history(self.described_incidents))
 
-    @cached_property
+    @once
+    def feature_rows(self) -> DataFrame:
+        """The rows of the training table."""
+        universe, history = run_together(self.spark, lambda: self.universe, lambda: self.history)
+        return features.join_features(self.described_incidents, universe, history)
+
+    @once
     def training_table(self) -> DataFrame:
         """The stored training table."""
-        _ = self.mesh
-        universe, history = run_together(self.spark, lambda: self.universe, lambda: self.history)
-        table = features.join_features(self.stored_incidents, universe, history)
-        return self.lake.write(features.TRAINING_TABLE, table)
+        return self.lake.write(features.TRAINING_TABLE, self.feature_rows)
 
-    @cached_property
+    @once
     def training_run(self) -> training.TrainingRun:
         """The stored model with its validation results."""
         return training.train_risk_model(self.training_table, self.lake, QUICK_BOOSTING)
 
-    @cached_property
+    @once
     def scoring_run(self) -> dossier.ScoringRun:
         """The stored dossier. It needs the model, but none of the audits of its training."""
         model, _ = training.fit_risk_model(training.split(self.training_table), QUICK_BOOSTING)
         model.save(self.lake, training.RISK_MODEL)
         return dossier.build_dossier(self.training_table, self.lake)
 
-    @cached_property
+    @once
     def report_view(self) -> DataFrame:
         """The published view."""
         scored, areas, _ = self.scoring_run

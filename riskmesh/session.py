@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A refresh compiles several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, so such a stage is faster when it is split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,16 @@ def footprint(spark: SparkSession, path: str) -> list[int] | None:
     return [summary.getFileCount(), summary.getLength()]
 
 
+def row_groups(spark: SparkSession, file_uri: str) -> int:
+    """The number of row groups in a Parquet file, which is how many tasks can read it at once."""
+    jvm = spark._jvm
+    parquet = jvm.org.apache.parquet.hadoop
+    located = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri))
+    file = parquet.util.HadoopInputFile.fromPath(located, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -63,11 +74,8 @@ def move_data_files(spark: SparkSession, source: str, target: str) -> None:
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small piece of metadata as one JSON file."""
     system, located = resolve(spark, path)
-    stream = system.create(located, True)
-    try:
+    with closing(system.create(located, True)) as stream:
         stream.write(json.dumps(document).encode())
-    finally:
-        stream.close()
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
@@ -75,8 +83,5 @@ def read_document(spark: SparkSession, path: str) -> Any:
     system, located = resolve(spark, path)
     if not system.exists(located):
         raise FileNotFoundError(path)
-    stream = system.open(located)
-    try:
+    with closing(system.open(located)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,14 +70,17 @@ class Lake:
                 frame.drop(*by).limit(0).write.parquet(folder, mode="overwrite")
         return self.read(name, frame.schema)
 
-    def salvage(self, name: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    def salvage(
+        self, name: str, schema: str, project: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> tuple[DataFrame, DataFrame]:
         """Read a table by column name despite damaged files: `(rows, skipped files)`.
 
         A file is reported when it gives fewer rows than its footer promises, or none at all.
+        The rows are read once, through `project`, which must keep each with its `file_path`.
         """
         path, file_path = self.path(name), F.col("_metadata.file_path").alias("file_path")
         scan = self.spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
-        rows = materialize(scan.select("*", file_path))
+        rows = materialize(project(scan.select("*", file_path)))
         listed = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         tally = (
             listed.select(file_path, F.lit(0).alias("promised"), F.lit(0).alias("read"))

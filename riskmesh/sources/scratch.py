@@ -11,14 +11,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from riskmesh.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scans: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,7 +63,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once into a scratch table and return a scan of that table."""
+    if frame in _scans:
+        return frame
     spark = frame.sparkSession
     folder = scratch_folder(spark)
     frame.write.parquet(folder, mode="append")
-    return spark.read.schema(frame.schema).parquet(folder)
+    scan = spark.read.schema(frame.schema).parquet(folder)
+    _scans.add(scan)
+    return scan
+
+
+def materialize_observed(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
+    """`materialize`, and take named SQL aggregates of the rows as they are written.
+
+    This saves a pass. The writing tasks end the job, so each counts once even if it is retried.
+    """
+    observation = Observation()
+    scan = materialize(frame.observe(observation, *map(F.expr, aggregates)))
+    return scan, observation.get

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from riskmesh.session import build_session
 from riskmesh.sources.lake import Lake
+from tests.odd_rows import write_odd_tables
 from tests.support import setting
 
 
@@ -20,6 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests run each piece of code briefly, so the optimising compiler would be wasted.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -40,6 +43,12 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(small_dir, tmp_path_factory) -> str:
+    """The small tables with nulls, repeats and awkward rows mixed in."""
+    return write_odd_tables(small_dir, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
