@@ -39,6 +39,12 @@ def project(lat: Column | str, lon: Column | str) -> tuple[Column, Column]:
     return x, y
 
 
+def unproject(x: Column, y: Column) -> tuple[Column, Column]:
+    """The (latitude, longitude) of a point on the plane of the grid; past a pole is the pole."""
+    sine = F.greatest(F.least(y * (_SQUEEZE / EARTH_RADIUS_M), F.lit(1.0)), F.lit(-1.0))
+    return F.degrees(F.asin(sine)), F.degrees(x / (EARTH_RADIUS_M * _SQUEEZE))
+
+
 def cell_number_at(lat: Column | str, lon: Column | str) -> Column:
     """The number of the cell whose centre is nearest to the point.
 
@@ -80,6 +86,15 @@ def centre(number: Column) -> tuple[Column, Column]:
     return (q + r / 2) * CENTRE_SPACING_M, r * (1.5 * EDGE_M)
 
 
+def outline_wkt(x: Column, y: Column) -> Column:
+    """The hexagon around a `centre` as a WKT polygon in degrees, to about a centimetre."""
+    corners = []
+    for angle in map(math.radians, range(30, 390, 60)):
+        lat, lon = unproject(x + EDGE_M * math.cos(angle), y + EDGE_M * math.sin(angle))
+        corners.append(F.format_string("%.7f %.7f", lon, lat))
+    return F.format_string("POLYGON ((%s))", F.concat_ws(", ", *corners, corners[0]))
+
+
 def centre_distance_m(one: Column, other: Column) -> Column:
     """Metres between the centres of two cell numbers."""
     dq, dr = (a - b for a, b in zip(axial(one), axial(other)))

@@ -46,7 +46,7 @@ def find_borders(rows: DataFrame, width: int) -> list[list[float]]:
     """
     step = F.ceil(signed_log(F.col("value")) * _STEPS_PER_LOG_UNIT)
     counted = (
-        rows.selectExpr("posexplode(inputs) AS (feature, value)")
+        rows.selectExpr("posexplode_outer(inputs) AS (feature, value)")
         .where("abs(value) < 1e300")
         .groupBy("feature", step.alias("step"))
         .count()

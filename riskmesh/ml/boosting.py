@@ -25,7 +25,7 @@ from riskmesh.ml.blocks import BINS, Block, BlockTable, find_borders
 from riskmesh.ml.trees import Split, Tree, answers
 from riskmesh.session import run_together
 
-TREES_PER_STRETCH = 25
+TREES_PER_STRETCH = 50
 SPLITS_PER_STRETCH = 14
 
 # The top splits of the latest tree stay in play, and new splits are judged beneath them.

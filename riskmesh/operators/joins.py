@@ -69,8 +69,10 @@ def salted_join(
             for side in (facts, lookup)
         )
     copies = F.coalesce("_salts", F.lit(1))
-    # The row's values separate the rows of one task, and the task number separates exact copies.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), copies)
+    # Its values tell a row from others in its task, and the task number separates exact copies.
+    # A retried task must salt alike, so floats, whose sums can differ in the last bit, stay out.
+    exact = [name for name, kind in facts.dtypes if "double" not in kind and "float" not in kind]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), copies)
     facts = facts.withColumn("_salt", salt).drop("_salts")
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_salts")
     return facts.join(lookup, [*on, "_salt"], how).drop("_salt")

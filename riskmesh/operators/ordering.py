@@ -1,4 +1,4 @@
-"""Whole-table order, samples and medians without moving the table through one task."""
+"""Whole-table order, ranks, samples and medians without moving the table through one task."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmesh.functions.numbers import signed_log
 from riskmesh.operators.frames import small_frame
+from riskmesh.operators.joins import lookup_join
 from riskmesh.sources.scratch import materialize
 
 ROWS_FOR_ONE_TASK = 200_000
@@ -57,34 +59,45 @@ def sample_exact(frame: DataFrame, key: str, size: int, seed: int) -> DataFrame:
             break
         share *= 4
     drawn = candidates.orderBy("_hash", key).limit(size)
+    # This window sees the drawn rows only.
     draw_no = F.row_number().over(Window.orderBy("_hash", key))
     return drawn.withColumn("draw_no", draw_no).drop("_hash")
 
 
-def exact_median(
-    counts: DataFrame, key: str, value: str, weight: str, bucket: Column
-) -> DataFrame:
-    """Each key's `median`, given how often (`weight`) each distinct value occurs.
+def with_rows_before(counts: DataFrame, keys: Sequence[str], value: str, bucket: Column) -> DataFrame:
+    """To the `count` of each distinct value of a key, add the `rows_before` it and `rows_in_all`.
 
-    `bucket` is a non-decreasing function of the value with a bounded number of results. Bucket
-    totals show where the middle lies, so only the values of one or two buckets are ever sorted.
+    `bucket` is a non-decreasing function of the value with a bounded number of results. One
+    window adds up a key's buckets and another the values within a bucket, so neither holds all
+    the values of a key.
     """
-    counts = counts.withColumn("_bucket", bucket)
-    rows, per_key = F.col(weight), Window.partitionBy(key)
-    holds_middle = "_before <= _total / 2 AND _before + {} >= _total / 2".format(weight)
-    middle_buckets = (
-        counts.groupBy(key, "_bucket")
-        .agg(F.sum(weight).alias(weight))
-        .withColumn("_total", F.sum(rows).over(per_key))
-        .withColumn("_before", F.sum(rows).over(per_key.orderBy("_bucket")) - rows)
-        .where(holds_middle)
-        .drop(weight)
+    counts, rows = counts.withColumn("_bucket", bucket), F.col("count")
+    in_key, in_bucket = Window.partitionBy(*keys), Window.partitionBy(*keys, "_bucket")
+    buckets = (
+        counts.groupBy(*keys, "_bucket")
+        .agg(F.sum(rows).alias("count"))
+        .withColumn("rows_before", F.sum(rows).over(in_key.orderBy("_bucket")) - rows)
+        .withColumn("rows_in_all", F.sum(rows).over(in_key))
+        .drop("count")
     )
-    in_bucket = F.sum(rows).over(Window.partitionBy(key, "_bucket").orderBy(value)) - rows
+    before = F.col("rows_before") + F.sum(rows).over(in_bucket.orderBy(value)) - rows
+    return counts.join(buckets, [*keys, "_bucket"]).withColumn("rows_before", before).drop("_bucket")
+
+
+def exact_median(counts: DataFrame, key: str, value: str, bucket: Column) -> DataFrame:
+    """Each key's `median`, from the `count` of each distinct value. See `with_rows_before`."""
     return (
-        counts.join(middle_buckets, [key, "_bucket"])
-        .withColumn("_before", F.col("_before") + in_bucket)
-        .where(holds_middle)
+        with_rows_before(counts, [key], value, bucket)
+        .where("rows_in_all / 2 BETWEEN rows_before AND rows_before + count")
         .groupBy(key)
         .agg(F.avg(value).alias("median"))
     )
+
+
+def with_rank(frame: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:
+    """Rank each key's rows from the greatest `measure` down. Ties share a rank; null has none."""
+    rows = materialize(frame.withColumn("_order", -F.col(measure)))
+    counts = rows.where("_order IS NOT NULL").groupBy(*keys, "_order").count()
+    ranks = with_rows_before(counts, keys, "_order", F.floor(signed_log(F.col("_order")) * 64))
+    ranks = materialize(ranks.selectExpr(*keys, "_order", f"int(rows_before + 1) AS {name}"))
+    return lookup_join(rows, ranks, [*keys, "_order"]).select(*frame.columns, name)

@@ -72,8 +72,8 @@ class PolygonTiles:
         tiles, seen = materialize_observed(tiles, "collect_set(level) AS levels")
         return cls(tiles, sorted(seen["levels"]) or [0], prefer)
 
-    def locate(self, points: DataFrame, lat: str, lon: str) -> DataFrame:
-        """Add `containing_shapes`, a count, and the winning `shape` to each of the distinct rows.
+    def locate(self, points: DataFrame, key: Sequence[str], lat: str, lon: str) -> DataFrame:
+        """Add `containing_shapes`, a count, and the winning `shape` to rows unique in `key`.
 
         Containment follows the even-odd rule over all rings, and boundaries are outside.
         """
@@ -83,7 +83,8 @@ class PolygonTiles:
         tested = lookup_join(probes, self.tiles, _TILE).withColumn(
             "inside", geometry.encloses("edges", lon, lat)
         )
-        return tested.groupBy(*points.columns).agg(
+        return tested.groupBy(*key).agg(
+            *(F.expr(f"first({name}) AS {name}") for name in points.columns if name not in key),
             F.expr("int(sum(if(inside, copies, 0)))").alias("containing_shapes"),
             _best("shape", self.prefer, among="inside").alias("shape"),
         )

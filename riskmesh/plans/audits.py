@@ -46,6 +46,11 @@ def audit_landed_files(files: DataFrame) -> DataFrame:
     )
 
 
+def skipped_deliveries(files: DataFrame) -> DataFrame:
+    """Every file, sheet and archive member that cannot be read, and why: what to ask for again."""
+    return count_records(files, FILE_FORMATS).where("reason IS NOT NULL").drop("records")
+
+
 def raw_report_quality(reports: DataFrame) -> DataFrame:
     """Per delivery year and field: how many values are null, placeholders, unreadable or usable."""
     field = F.col("column_name")
@@ -112,9 +117,7 @@ def geocode_accuracy(reports: DataFrame, geocoder: Geocoder) -> DataFrame:
     errors = materialize(
         matched.groupBy(F.col("address_stage").alias("match_stage"), error.alias("error_m")).count()
     )
-    medians = exact_median(
-        errors.dropna(), "match_stage", "error_m", "count", bucket=F.expr("floor(error_m / 1000)")
-    )
+    medians = exact_median(errors.dropna(), "match_stage", "error_m", F.expr("floor(error_m / 1000)"))
     totals = errors.groupBy("match_stage").agg(
         F.expr("sum(count) AS reports"),
         F.expr("sum(if(error_m = 0, count, 0)) AS same_cell"),
@@ -150,3 +153,35 @@ def unplaced_addresses(reports: DataFrame, geocoder: Geocoder) -> DataFrame:
     return lookup_join(places, cities, ["city"]).selectExpr(
         "city", "neighbourhood", f"{reason} AS reason", "reports", "streets", "severity_sum"
     )
+
+
+def suggest_city_aliases(reports: DataFrame, cell_names: DataFrame) -> DataFrame:
+    """For each spelling of a city that the mesh lacks, the city where most of its GPS fixes lie.
+
+    `votes` of the `located_reports` agree with the suggestion, the lowest name winning a tie, and
+    `reports_without_gps` is how many reports the alias could bring back.
+    """
+    official = materialize(
+        cell_names.select(
+            hexgrid.to_number("cell").alias("cell_number"),
+            text.place_key("cidade").alias("suggested_city"),
+        )
+    ).where(F.col("suggested_city") != text.UNKNOWN)
+    stated = report_plans.with_city(report_plans.with_gps(reports))
+    stated = materialize(stated.groupBy("city", "cell_number").count())
+    known = official.selectExpr("suggested_city AS city").distinct()
+    strange = lookup_join(stated.where(F.col("city") != text.UNKNOWN), known, ["city"], "left_anti")
+    votes = "if(suggested_city IS NULL, NULL, reports)"
+    return (
+        lookup_join(strange, official, ["cell_number"], keys_like=stated)
+        .groupBy("city", "suggested_city")
+        .agg(F.expr("sum(count) reports"), F.expr("sum(if(cell_number IS NULL, count, 0)) no_fix"))
+        .groupBy("city")
+        .agg(
+            F.expr(f"min(struct(-ifnull({votes}, 0), suggested_city AS name)).name suggested_city"),
+            F.expr(f"max({votes}) AS votes"),
+            F.expr(f"sum({votes}) AS located_reports"),
+            F.expr("sum(no_fix) AS reports_without_gps"),
+        )
+        .where("votes IS NOT NULL")
+    )

@@ -35,7 +35,7 @@ def label_by_boundary(reports: DataFrame, shapes: DataFrame) -> DataFrame:
         lambda: index_boundaries(shapes),
         lambda: materialize(names.withColumn("official", text.place_key("cidade"))),
     )
-    located = boundaries.locate(points, "lat", "lon")
+    located = boundaries.locate(points, ["row_id"], "lat", "lon")
     located = located.select("row_id", "city", "containing_shapes", "shape.shape_id")
     return lookup_join(located, names, ["shape_id"]).selectExpr(
         "row_id",

@@ -19,6 +19,10 @@ from riskmesh.sources.lake import Lake
 TRAINING_TABLE, YEARLY_HISTORY = "training_table", "cell_year_history"
 LABEL = "label_peso_risco"
 
+# How the names of the model's features begin, besides `cell`.
+CATEGORY_PREFIXES = ("sazon_", "feat_")
+NUMBER_PREFIXES = ("micro_", "censo_", "macro_", "fs_")
+
 CATEGORY_FEATURES = [
     "cell",
     "sazon_periodo",
@@ -46,6 +50,13 @@ TRAINING_COLUMNS = [
 REQUIRED_COLUMNS = ("cell", "dataocorrencia", "cidade", "sazon_periodo", LABEL)
 
 
+def features_of(table: DataFrame) -> tuple[list[str], list[str]]:
+    """The table's category and number features. A column joins the models by its name alone."""
+    categories = [name for name in table.columns if name.startswith(CATEGORY_PREFIXES)]
+    numbers = [name for name in table.columns if name.startswith(NUMBER_PREFIXES)]
+    return ["cell", *categories], numbers
+
+
 def describe_incidents(incidents: DataFrame) -> DataFrame:
     """Reduce incidents, placed or not yet, to the label and the features of the row itself."""
     described = (

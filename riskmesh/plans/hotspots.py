@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskmesh.functions import hexgrid, text
 from riskmesh.operators import quality
 from riskmesh.operators.joins import lookup_join
+from riskmesh.operators.ordering import with_rank
 from riskmesh.operators.zones import with_zone
 from riskmesh.plans.features import LABEL, severity_checks
 from riskmesh.plans.geocoding import GPS
@@ -39,6 +40,7 @@ def top_risk_cells(reports: DataFrame, top: int = 20) -> DataFrame:
         .groupBy("cell_number", "event_year", "day_period")
         .agg(F.count("*").alias("incidents"), F.sum("severity").alias("severity_sum"))
     )
+    # A cell has five groups a year at most, and only the top groups are ranked.
     year_before = Window.partitionBy("cell_number").orderBy("event_year").rangeBetween(-1, -1)
     order = [F.desc("severity_sum"), "cell_number", "event_year", "day_period"]
     return (
@@ -143,10 +145,12 @@ def neighbourhood_crime_rates(described: DataFrame, social: DataFrame) -> DataFr
         .agg(F.sum("incidents").alias("incidents"), F.sum("severity_sum").alias("severity_sum"))
     )
     homes = social.groupBy(*AREA).agg(F.sum("micro_populacao_faces").alias("homes"))
-    in_city = Window.partitionBy("cidade", "event_year").orderBy(F.desc("per_1000_homes"))
-    return (
-        per_area.join(homes, AREA)
-        .select(*AREA, "event_year", "homes", "incidents", "severity_sum")
-        .withColumn("per_1000_homes", F.expr("CASE WHEN homes > 0 THEN 1000 * incidents / homes END"))
-        .withColumn("city_rank", F.when(F.isnotnull("per_1000_homes"), F.rank().over(in_city)))
+    rates = per_area.join(homes, AREA).selectExpr(
+        *AREA,
+        "event_year",
+        "homes",
+        "incidents",
+        "severity_sum",
+        "CASE WHEN homes > 0 THEN 1000 * incidents / homes END AS per_1000_homes",
     )
+    return with_rank(rates, ["cidade", "event_year"], "per_1000_homes", "city_rank")

@@ -12,7 +12,7 @@ from riskmesh.functions.numbers import percentage
 from riskmesh.plans import reports as report_plans
 from riskmesh.plans.geocoding import CLUES, GPS, PASSES, Geocoder, keep_placed, with_clues
 from riskmesh.session import run_together
-from riskmesh.sources import workbooks
+from riskmesh.sources import filesystem, workbooks
 from riskmesh.sources.lake import Lake
 
 INCIDENTS, FUNNEL = "incidents", "geocode_funnel"
@@ -91,6 +91,8 @@ def build_incidents(
 
     Other years keep their files, so late reports are picked up by loading just their years again.
     """
+    if years is None and filesystem.exists(lake.spark, lake.path(INCIDENTS)):
+        years = [row[YEAR] for row in reports.select(YEAR).distinct().collect()]
     chosen = F.lit(True) if years is None else F.col(YEAR).isin(*years)
     reports = reports.where(chosen)
     rows = finish_incidents(draft_incidents(reports, pepper, key), geocoder)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskmesh.functions import geometry
 from riskmesh.functions.geometry import Box
 from riskmesh.functions.hexgrid import EARTH_RADIUS_M
-from riskmesh.operators.frames import small_frame, where_computed
+from riskmesh.operators.frames import where_computed
 from riskmesh.operators.joins import lookup_join
 from riskmesh.operators.nearest import nearest_segment
 from riskmesh.sources.lake import Lake
@@ -57,9 +57,9 @@ def list_elements(nodes: DataFrame, way_nodes: DataFrame) -> DataFrame:
     )
 
 
-def describe_columns(table: DataFrame) -> DataFrame:
+def describe_columns(table: DataFrame) -> list[Row]:
     """The name and type of each column."""
-    return small_frame(table.sparkSession, table.dtypes, "name string, type string").coalesce(1)
+    return [Row(name=name, type=kind) for name, kind in table.dtypes]
 
 
 def profile_features(features: DataFrame, examples: int = 10) -> DataFrame:

@@ -27,7 +27,9 @@ from riskmesh.sources.landing import decode
 from riskmesh.sources.scratch import materialize
 from riskmesh.sources.shapefiles import read_layers
 
-GAZETTEER, CELL_SOCIAL, CELL_BUSINESS = "gazetteer", "cell_social", "cell_business"
+GAZETTEER, STREET_CELLS = "gazetteer", "street_cells"
+CELL_SOCIAL, CELL_BUSINESS = "cell_social", "cell_business"
+STORED_TABLES = (GAZETTEER, STREET_CELLS, CELL_SOCIAL, CELL_BUSINESS)
 COVERAGE = "mesh_coverage"
 
 SECTOR_CODE_LENGTH = 15
@@ -92,7 +94,8 @@ def describe_cells(faces: DataFrame, boundaries: PolygonTiles) -> DataFrame:
         F.expr("coalesce(avg(population), 0) AS censo_media_v0001"),
         F.expr("coalesce(avg(income), 0) AS censo_media_v0002"),
     )
-    return boundaries.locate(cells.select("*", "first.*").drop("first"), "lat", "lon").select(
+    points = cells.select("*", "first.*").drop("first")
+    return boundaries.locate(points, ["cell"], "lat", "lon").select(
         "cell",
         "face_id",
         text.label_name(F.expr("coalesce(shape.nm_mun, census_city)")).alias("cidade"),
@@ -220,15 +223,19 @@ def build_mesh(
     mesh, wide = run_together(
         lake.spark, lambda: Mesh.build(faces, census, shapes), count_businesses
     )
+
+    def store_gazetteer() -> None:
+        lake.write(GAZETTEER, nest_gazetteer(lake.write(STREET_CELLS, mesh.streets().distinct())))
+
+    status = F.lit("complete" if businesses is not None else "without_businesses")
     coverage, *_ = run_together(
         lake.spark,
-        lambda: materialize(mesh.coverage()),
-        lambda: lake.write(GAZETTEER, nest_gazetteer(mesh.streets())),
+        lambda: mesh.coverage().withColumn("status", status).collect(),
+        store_gazetteer,
         lambda: lake.write(CELL_SOCIAL, mesh.social()),
         lambda: store_business_table(wide, mesh.names(), lake),
     )
-    status = "complete" if businesses is not None else "without_businesses"
-    lake.write_audit(COVERAGE, coverage.withColumn("status", F.lit(status)))
+    lake.write_figures(COVERAGE, coverage)
     return summarise_stored(lake)
 
 
@@ -264,7 +271,9 @@ def build_mesh_from_files(files: DataFrame, lake: Lake) -> DataFrame:
 
 
 def stored_streets(lake: Lake) -> DataFrame:
-    """The stored gazetteer, flattened."""
+    """The stored gazetteer, flat. Jobs read its flat copy, in which a large city is many rows."""
+    if lake.has(STREET_CELLS):
+        return lake.read(STREET_CELLS)
     return flatten_gazetteer(lake.read(GAZETTEER))
 
 
@@ -285,3 +294,13 @@ def summarise_stored(lake: Lake) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
     return lake.read(CELL_SOCIAL).drop("faces").join(totals, "cell", "full").fillna(0, measures)
+
+
+def cell_outlines(cells: DataFrame) -> DataFrame:
+    """Add each cell's centre and its hexagon as WKT, so that any map tool can draw the grid."""
+    x, y = hexgrid.centre(hexgrid.to_number("cell"))
+    centred = cells.withColumns({"x": x, "y": y})
+    x, y = F.col("x"), F.col("y")
+    lat, lon = hexgrid.unproject(x, y)
+    drawn = {"centre_lat": lat, "centre_lon": lon, "outline_wkt": hexgrid.outline_wkt(x, y)}
+    return centred.withColumns(drawn).drop("x", "y")

@@ -74,10 +74,11 @@ def monthly_city_trends(
     )
 
 
-def estimate_city_coverage(reports: DataFrame, precision_bits: int = 13) -> DataFrame:
+def estimate_city_coverage(reports: DataFrame, size_bits: int = 13) -> DataFrame:
     """Distinct reports, cells and streets per city, yearly and overall, to about one percent.
 
-    Rows are read once into HyperLogLog sketches per year, which are then merged for the total.
+    Rows are read once into a sketch per year, and those are merged for the total. A sketch keeps
+    the 2**`size_bits` lowest hashes, so smaller counts are exact and repeats change nothing.
     """
     keyed = report_plans.with_address(report_plans.with_gps(reports))
     number = F.concat_ws("/", "ano_arquivo", text.clean_text("num_bo"))
@@ -91,7 +92,7 @@ def estimate_city_coverage(reports: DataFrame, precision_bits: int = 13) -> Data
         .groupBy("city", "ano_arquivo")
         .agg(
             F.count("*").alias("raw_rows"),
-            *(F.hll_sketch_agg(name, precision_bits).alias(name) for name in counted),
+            *(F.theta_sketch_agg(name, size_bits).alias(name) for name in counted),
         )
     )
     return (
@@ -99,7 +100,7 @@ def estimate_city_coverage(reports: DataFrame, precision_bits: int = 13) -> Data
         .groupBy("city", "scope")
         .agg(
             F.sum("raw_rows").alias("raw_rows"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(F.theta_sketch_estimate(F.theta_union_agg(name, size_bits)).alias(name) for name in counted),
         )
     )
 

@@ -84,21 +84,17 @@ def _publish(job: Refresh) -> DataFrame:
 
 STAGES = (
     Stage("export_businesses", [businesses.EXPORT], _export),
-    Stage(
-        "build_mesh",
-        [mesh.GAZETTEER, mesh.CELL_SOCIAL, mesh.CELL_BUSINESS, audit(mesh.COVERAGE)],
-        _mesh,
-    ),
+    Stage("build_mesh", [*mesh.STORED_TABLES, audit(mesh.COVERAGE)], _mesh),
     Stage("build_incidents", [incidents.INCIDENTS, audit(incidents.FUNNEL)], _incidents),
-    Stage("build_training_table", [features.TRAINING_TABLE], _features),
+    Stage("build_training_table", [features.TRAINING_TABLE, features.YEARLY_HISTORY], _features),
     Stage("train_risk_model", [training.RISK_MODEL, audit(training.TRAINING_AUDIT)], _train),
     Stage("build_dossier", [dossier.DOSSIER, dossier.AREA_ATTRIBUTION, dossier.SCORE_RANGE], _score),
     Stage("publish_report_view", [publishing.PUBLISHED], _publish),
 )
 
 
-def run_refresh(job: Refresh, force: bool = False, stages: Sequence[Stage] = STAGES) -> DataFrame:
-    """Run the first unfinished stage and all after it, or all if forced, and return the view.
+def run_refresh(job: Refresh, force: bool = False, stages: Sequence[Stage] = STAGES) -> None:
+    """Run the first unfinished stage and all after it, or all of them if forced.
 
     A stage is finished when it has a receipt and its outputs are as the receipt describes them.
     The receipts of all stages that are due are withdrawn before the first one starts, so neither
@@ -127,8 +123,9 @@ def run_refresh(job: Refresh, force: bool = False, stages: Sequence[Stage] = STA
             outcomes[stage.name] = ("ran", rows)
     finally:
         _record_run(lake, outcomes)
-    # A catalog that lives only as long as its session has forgotten a view that was not redone.
-    return publishing.register_report(lake, job.database)
+    if not due:
+        # A catalog that lives only as long as its session has not seen the view yet.
+        publishing.register_report(lake, job.database)
 
 
 def run_history(lake: Lake) -> DataFrame:

@@ -18,7 +18,7 @@ from riskmesh.ml.linear import LinearModel
 from riskmesh.ml.split import IS_TRAIN, IS_VALIDATION, split_by_time
 from riskmesh.operators.frames import small_frame
 from riskmesh.operators.ordering import with_position
-from riskmesh.plans.features import CATEGORY_FEATURES, LABEL, NUMBER_FEATURES
+from riskmesh.plans.features import LABEL, features_of
 from riskmesh.session import run_together
 from riskmesh.sources.lake import Lake
 
@@ -69,14 +69,15 @@ def severity_distribution(table: DataFrame) -> DataFrame:
 
 def encode_categories(table: DataFrame, lake: Lake, seed: int = BoostingSettings.seed) -> DataFrame:
     """Learn and store the category encodings, and list them for every category in the table."""
-    encoder = CategoryEncoder.fit(split(table), CATEGORY_FEATURES, LABEL, fold_of("row_id", seed))
+    categories, _ = features_of(table)
+    encoder = CategoryEncoder.fit(split(table), categories, LABEL, fold_of("row_id", seed))
     encoder.save(lake, ENCODINGS)
     return CategoryEncoder.load(lake, ENCODINGS).table.drop("by_fold")
 
 
 def fit_risk_model(rows: DataFrame, settings: BoostingSettings) -> tuple[BoostedModel, LearningCurve]:
     """Fit the boosted model to the `split` training table."""
-    return BoostedModel.fit(rows, "row_id", CATEGORY_FEATURES, NUMBER_FEATURES, LABEL, settings)
+    return BoostedModel.fit(rows, "row_id", *features_of(rows), LABEL, settings)
 
 
 def train_risk_model(table: DataFrame, lake: Lake, settings: BoostingSettings) -> TrainingRun:
@@ -125,7 +126,7 @@ def train_risk_model(table: DataFrame, lake: Lake, settings: BoostingSettings) -
 def train_baseline(table: DataFrame, lake: Lake) -> DataFrame:
     """Train and store the log-linear baseline, and return its validation predictions."""
     rows = split(table)
-    model = LinearModel.fit(rows, "row_id", CATEGORY_FEATURES, NUMBER_FEATURES, LABEL)
+    model = LinearModel.fit(rows, "row_id", *features_of(rows), LABEL)
     model.save(lake, BASELINE_MODEL)
     scored = LinearModel.load(lake, BASELINE_MODEL).predict(rows.where(IS_VALIDATION))
     return scored.select("row_id", LABEL, "prediction")

@@ -60,6 +60,11 @@ def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_landed_files(_landing(spark, data_dir))
 
 
+def skipped_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files, sheets and archive members that cannot be read, each with the reason."""
+    return audits.skipped_deliveries(_landing(spark, data_dir))
+
+
 def compact_business_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company shards, typed and compacted into few files."""
     return businesses.compact_shards(_landing(spark, data_dir), Lake.scratch(spark))

@@ -73,6 +73,12 @@ def unplaced_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unplaced_addresses(bench.reports, bench.geocoder)
 
 
+def suggest_city_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official city behind each unknown spelling, going by the reports that have GPS."""
+    bench = Workbench(spark, data_dir)
+    return audits.suggest_city_aliases(bench.reports, bench.mesh.names())
+
+
 def cell_year_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and mean severity per cell and year, beside the year before."""
     return features.cell_year_history(Workbench(spark, data_dir).incidents("event_year", LABEL))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from riskmesh.queries import mesh_sql, reports_sql
-from riskmesh.queries.sql_parts import UNKNOWN, Statement, percent
+from riskmesh.queries.sql_parts import UNKNOWN, Statement, percent, place
 
 ADDRESS_MATCHES = Statement.of(
     "address_matches",
@@ -103,6 +103,23 @@ UNPLACED_ADDRESSES = Statement.of(
     reports_sql.CLASSIFY_OFFENCES,
 )
 
+CITY_ALIAS_SUGGESTIONS = Statement.of(
+    "alias_suggestions",
+    f"""WITH official AS (
+        SELECT cell, {place("cidade")} AS suggested_city FROM cell_labels
+        WHERE suggested_city <> {UNKNOWN})
+    SELECT city, suggested_city, count(suggested_city) AS votes,
+        (sum(count(suggested_city)) OVER spelling)::BIGINT AS located_reports,
+        (sum(count(*) - count(cell)) OVER spelling)::BIGINT AS reports_without_gps
+    FROM addresses LEFT JOIN fixes USING (row_id) LEFT JOIN official USING (cell)
+    WHERE city <> {UNKNOWN} AND city NOT IN (SELECT suggested_city FROM official)
+    GROUP BY city, suggested_city
+    WINDOW spelling AS (PARTITION BY city)
+    QUALIFY votes > 0
+        AND row_number() OVER (PARTITION BY city ORDER BY votes DESC, suggested_city) = 1""",
+    GEOCODE_CASCADE,
+)
+
 DATED_INCIDENTS = Statement.of(
     "dated_incidents",
     """SELECT cell, event_year, t.sazon_periodo, match_stage, label_peso_risco AS severity

@@ -68,6 +68,11 @@ def cell_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workbench(spark, data_dir).universe
 
 
+def cell_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names, centre and hexagon of each cell that has streets, for drawing maps."""
+    return mesh.cell_outlines(Workbench(spark, data_dir).mesh.names())
+
+
 def mesh_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the mesh, and how well the census and names cover it."""
     bench = Workbench(spark, data_dir)

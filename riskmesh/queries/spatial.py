@@ -22,7 +22,7 @@ def profile_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the map extract holds per geometry kind. Its columns are listed in an audit."""
     bench = Workbench(spark, data_dir)
     features = spark.read.parquet(table_path(bench.data_dir, "map_features"))
-    bench.lake.write_audit("map_feature_columns", maps.describe_columns(features))
+    bench.lake.write_figures("map_feature_columns", maps.describe_columns(features))
     return maps.profile_features(features)
 
 

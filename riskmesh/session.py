@@ -43,7 +43,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The tail of one job then overlaps with the others instead of leaving executors idle. The
     caller's job group and tags carry over, so cancelling the caller cancels all of them.
     """
-    inherit = inheritable_thread_target(spark)
+    # One wrapper per action, since each holds its own copy of the caller's properties.
+    actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(MOST_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in actions]
         return [future.result() for future in running]

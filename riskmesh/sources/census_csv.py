@@ -42,7 +42,7 @@ CENSUS_FILES = FileFormat(
     "census",
     f"record_no bigint, {' string, '.join(CENSUS_COLUMNS)} string, absent_columns array<string>",
     partial(single_files, folder="census", rest=r"[^/]*\.csv"),
-    lambda content: [Part(None, partial(_records, content))],
+    lambda content: [Part.of_rows(None, _records, content)],
 )
 
 

@@ -49,7 +49,7 @@ def _features(archive: zipfile.ZipFile, member: str) -> Iterator[tuple]:
 def _open(content: bytes) -> list[Part]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     members = sorted({name for name in archive.namelist() if name.endswith(".json")})
-    return [Part(member, partial(_features, archive, member)) for member in members]
+    return [Part.of_rows(member, _features, archive, member) for member in members]
 
 
 FACE_ARCHIVES = FileFormat(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,6 +100,11 @@ class Lake:
         figures.write.json(path, mode="overwrite", ignoreNullFields=False)
         return self.spark.read.schema(figures.schema).json(path)
 
+    def write_figures(self, name: str, figures: Iterable[Row]) -> None:
+        """Overwrite a JSON audit with a few rows that are already at hand."""
+        document = [row.asDict(recursive=True) for row in figures]
+        filesystem.write_document(self.spark, self.path(f"{audit(name)}/figures.json"), document)
+
     def read_audit(self, name: str) -> DataFrame:
         """Scan a stored audit."""
         return self.spark.read.json(self.path(audit(name)))

@@ -6,11 +6,11 @@ only turns bytes into rows of raw values; choosing, typing and filtering them is
 
 from __future__ import annotations
 
-import itertools
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,14 +27,23 @@ _BYTES_PER_TASK = 32 << 20
 _BYTES_PER_SHARE = 1 << 20
 _MOST_SHARES = 16
 _MOST_TASKS = 200_000
-_ROWS_PER_BATCH = 10_000
+_CHUNK_ROWS = 10_000
+_SKIP_SCHEMA = "file_path string, part string, reason string"
 
 
 class Part(NamedTuple):
-    """A piece of a file that is read whole or not at all. Without a name it is the file itself."""
+    """A piece of a file that is read whole or not at all. Without a name it is the file itself.
+
+    `read` gives the part's rows in chunks, each a sequence of columns.
+    """
 
     name: str | None
-    read: Callable[[], Iterable[tuple]]
+    read: Callable[[], Iterable[Sequence]]
+
+    @classmethod
+    def of_rows(cls, name: str | None, rows: Callable[..., Iterable[tuple]], *args: object) -> Part:
+        """The part whose rows are `rows(*args)`."""
+        return cls(name, lambda: (list(zip(*chunk)) for chunk in batched(rows(*args), _CHUNK_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -94,26 +103,31 @@ def single_files(files: DataFrame, folder: str, rest: str) -> DataFrame:
     return files.where(named(folder, rest)).selectExpr("file_path", "array(content) AS contents")
 
 
-def decode(files: DataFrame, file_format: FileFormat) -> Decoded:
-    """Decode all files of one format, once. Bad input is reported and costs no other rows."""
-    struct = StructType.fromDDL(f"file_path string, part string, reason string, {file_format.schema}")
+def decode_lazily(files: DataFrame, file_format: FileFormat) -> DataFrame:
+    """The rows of a landing or a stream of them, mixed with a row for each skip: one with a `reason`."""
+    struct = StructType.fromDDL(f"{_SKIP_SCHEMA}, {file_format.schema}")
     schema, open_file = to_arrow_schema(struct), file_format.open
-    no_values = (None,) * (len(schema) - 3)
 
-    def to_batches(lead: tuple, rows: Iterable[tuple]) -> list[pa.RecordBatch]:
+    def to_batches(path: str, chunks: Iterable[Sequence]) -> list[pa.RecordBatch]:
+        sized = ((len(columns[0]), columns) for columns in chunks)
         return [
-            pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))
-            for chunk in itertools.batched((lead + row for row in rows), _ROWS_PER_BATCH)
+            pa.record_batch([[path] * rows, [None] * rows, [None] * rows, *columns], schema=schema)
+            for rows, columns in sized
         ]
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in _each_file(batches):
             path = file["file_path"]
-            parts = _read_parts(file, open_file, lambda rows: to_batches((path, None, None), rows))
-            for name, reason, decoded in parts:
-                yield from to_batches((path, name, reason), [no_values]) if reason else decoded
+            for part, reason, decoded in _read_parts(file, open_file, partial(to_batches, path)):
+                skip = {"file_path": path, "part": part, "reason": reason}
+                yield from [pa.RecordBatch.from_pylist([skip], schema)] if reason else decoded
+
+    return _deal_out(files, [file_format]).mapInArrow(decode_files, struct)
 
-    output = materialize(_deal_out(files, [file_format]).mapInArrow(decode_files, struct))
+
+def decode(files: DataFrame, file_format: FileFormat) -> Decoded:
+    """Decode all files of one format, once. Bad input is reported and costs no other rows."""
+    output = materialize(decode_lazily(files, file_format))
     return Decoded(
         output.where("reason IS NULL").drop("part", "reason"),
         output.where("reason IS NOT NULL").select("file_path", "part", "reason"),
@@ -122,17 +136,19 @@ def decode(files: DataFrame, file_format: FileFormat) -> Decoded:
 
 def count_records(files: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
     """The `file_kind` of every file of these formats, and each part's `records` or `reason`."""
-    struct = StructType.fromDDL(
-        "file_path string, file_kind string, part string, reason string, records bigint"
-    )
+    struct = StructType.fromDDL(f"file_kind string, {_SKIP_SCHEMA}, records bigint")
     row_type = pa.struct(to_arrow_schema(struct))
     openers = {file_format.kind: file_format.open for file_format in formats}
 
+    def count(chunks: Iterable[Sequence]) -> int:
+        return sum(len(columns[0]) for columns in chunks)
+
     def count_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in _each_file(batches):
-            parts = _read_parts(file, openers[file["kind"]], lambda rows: sum(1 for _ in rows))
-            counts = [(file["file_path"], file["kind"], *part) for part in [(None, None, 0), *parts]]
-            yield pa.RecordBatch.from_struct_array(pa.array(counts, row_type))
+            # The first entry accounts for a file that has no parts.
+            parts = [(None, None, 0), *_read_parts(file, openers[file["kind"]], count)]
+            rows = [(file["kind"], file["file_path"], *part) for part in parts]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return _deal_out(files, formats).mapInArrow(count_files, struct)
 
@@ -145,9 +161,7 @@ def _deal_out(files: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
     chosen = reduce(
         DataFrame.union, (one.select(files).withColumn("kind", F.lit(one.kind)) for one in formats)
     )
-    # A micro-batch has no files of its own to measure.
-    size = estimated_bytes(files)
-    tasks = size // _BYTES_PER_TASK if size < 1 << 56 else 0
+    tasks = 0 if files.isStreaming else estimated_bytes(files) // _BYTES_PER_TASK
     tasks = min(max(tasks, files.sparkSession.sparkContext.defaultParallelism), _MOST_TASKS)
     shares = f"least(coalesce(length(contents[0]), 0) DIV {_BYTES_PER_SHARE} + 1, {_MOST_SHARES})"
     return (
@@ -169,7 +183,7 @@ def _read_parts(file: dict, open_file: Callable, consume: Callable) -> Iterator[
     if reason and file["share"] == 0:
         yield None, reason, None
     for part in (parts or [])[file["share"] :: file["shares"]]:
-        yield part.name, *_attempt(lambda: consume(part.read()))
+        yield part.name, *_attempt(lambda read=part.read: consume(read()))
 
 
 def _attempt(action: Callable) -> tuple:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import struct
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,7 +99,7 @@ def _open(shp: bytes | None, dbf: bytes | None) -> list[Part]:
     fields, attributes = _attribute_records(memoryview(dbf))
     paired = itertools.zip_longest(_shape_records(memoryview(shp)), attributes, fillvalue=b"")
     runs = itertools.batched(enumerate(paired, 1), _RECORDS_PER_PART)
-    return [Part(None, partial(_rows, fields, run)) for run in runs]
+    return [Part.of_rows(None, _rows, fields, run) for run in runs]
 
 
 LAYERS = FileFormat(

@@ -46,7 +46,7 @@ def _sheet_rows(workbook: Workbook, sheet: str) -> Iterator[tuple]:
 def _open(content: bytes) -> list[Part]:
     workbook = Workbook(content)
     return [
-        Part(sheet, partial(_sheet_rows, workbook, sheet))
+        Part.of_rows(sheet, _sheet_rows, workbook, sheet)
         for sheet in workbook.sheets
         if not any(word in sheet.upper() for word in NON_DATA_SHEETS)
     ]

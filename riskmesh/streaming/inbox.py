@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from riskmesh.sources.business_shards import TYPED_SCHEMA, read_businesses
+from riskmesh.sources import business_shards as shards
 from riskmesh.sources.lake import Lake
-from riskmesh.sources.landing import stream_folder
+from riskmesh.sources.landing import decode_lazily, stream_folder
 from riskmesh.streaming.sinks import Appended, append_stream
 
 DRAINED = "businesses_drained"
 
 
 def drain_business_inbox(landing_folder: str, lake: Lake, files_per_batch: int = 100) -> DataFrame:
-    """Type and compact the shards that are waiting, one output file per batch, and stop.
+    """Type the shards that are waiting, append them as few large files, and stop.
 
     The shards stay where they are: the checkpoint remembers which are done. Unreadable ones are
     listed in their batch's audit. Returns all rows drained so far.
     """
+    # At most one entry for each file of a batch.
+    unreadable = F.expr("collect_list(if(reason IS NULL, NULL, struct(file_path, reason))) AS files")
 
-    def compact(files: DataFrame) -> Appended:
-        rows, skipped = read_businesses(files)
-        return Appended(rows.coalesce(1), audit=lambda _: skipped.coalesce(1))
+    def compact(batch: DataFrame) -> Appended:
+        skipped = Observation()
+        rows = shards.only_located(batch.hint("rebalance").observe(skipped, unreadable))
+        return Appended(rows, audit=lambda _: skipped.get["files"])
 
     files = stream_folder(lake.spark, landing_folder, "*.parquet", files_per_batch)
-    append_stream(files, compact, lake, DRAINED)
-    return lake.read(DRAINED, f"file_path string, {TYPED_SCHEMA}")
+    typed = shards.with_types(decode_lazily(files, shards.BUSINESS_SHARDS))
+    append_stream(typed, compact, lake, DRAINED)
+    return lake.read(DRAINED, f"file_path string, {shards.TYPED_SCHEMA}")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from riskmesh.sources import filesystem
 from riskmesh.sources.lake import Lake
@@ -18,10 +18,10 @@ from riskmesh.sources.upserts import KeyedTable
 
 
 class Appended(NamedTuple):
-    """The rows that a batch adds, and how to derive its audit from them once they are written."""
+    """The rows that a batch adds, and how to get the few rows of its audit once they are stored."""
 
     rows: DataFrame
-    audit: Callable[[DataFrame], DataFrame] | None = None
+    audit: Callable[[DataFrame], list[Row]] | None = None
 
 
 def batch_audit(table: str) -> str:
@@ -51,7 +51,7 @@ def append_stream(
                 rows.write.parquet(staged, "overwrite", list(partition_by), compression="zstd")
                 if audit:
                     figures = audit(lake.spark.read.schema(rows.schema).parquet(staged))
-                    lake.write_audit(f"{batch_audit(table)}/batch={batch_id}", figures)
+                    lake.write_figures(f"{batch_audit(table)}/batch={batch_id}", figures)
             filesystem.write_document(lake.spark, f"{staged}/_SEALED", {})
         filesystem.move_data_files(lake.spark, staged, lake.path(table))
 

@@ -234,6 +234,20 @@ def test_the_audit_accounts_for_every_file(spark, folder):
         assert size == len(LANDING[path])
 
 
+def test_all_that_cannot_be_read_is_listed(spark, folder):
+    skipped = files.skipped_deliveries(spark, folder).collect()
+    assert sorted((row.file_path, row.part, row.reason.split(":")[0]) for row in skipped) == [
+        ("businesses/1/cut.parquet", None, "ArrowInvalid"),
+        ("faces/a.zip", "x/2.json", "JSONDecodeError"),
+        ("faces/cut.zip", None, "BadZipFile"),
+        ("layers/alone.shp", None, "FileNotFoundError"),
+        ("layers/cut.shp", None, "ValueError"),
+        ("layers/orphan.shp", None, "FileNotFoundError"),
+        ("reports/2023/inline.xlsx", "cut", "ParseError"),
+        ("reports/2024/cut.xlsx", None, "BadZipFile"),
+    ]
+
+
 def test_a_real_folder_reads_like_the_table(spark, tmp_path):
     contents = {path: data for path, data in LANDING.items() if data}
     for path, data in contents.items():

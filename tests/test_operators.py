@@ -82,8 +82,8 @@ def test_exact_median(spark, chance):
     groups = [[chance.randrange(60) / 2 for _ in range(size)] for size in (1, 2, 3, 4, 50, 51)]
     groups += [[1.0, 1.0, 29.0, 29.0], [7.0] * 9 + [0.0]]
     counts = [(key, *pair) for key, group in enumerate(groups) for pair in Counter(group).items()]
-    frame = small_frame(spark, counts, "key int, value double, n bigint")
-    medians = ordering.exact_median(frame, "key", "value", "n", F.expr("floor(value / 4)"))
+    frame = small_frame(spark, counts, "key int, value double, count bigint")
+    medians = ordering.exact_median(frame, "key", "value", F.expr("floor(value / 4)"))
     assert dict(medians.collect()) == dict(enumerate(map(statistics.median, groups)))
 
 
@@ -112,7 +112,7 @@ def test_polygons_exclude_holes_and_boundaries(spark, either_join):
     tiles = PolygonTiles.build(
         small_frame(spark, shapes, f"name string, g {GEOMETRY_TYPE}"), "g", ["name"]
     )
-    found = tiles.locate(small_frame(spark, expected, "x double, y double"), "y", "x")
+    found = tiles.locate(small_frame(spark, expected, "x double, y double"), ["x", "y"], "y", "x")
     found = found.select("x", "y", "containing_shapes", "shape.name").collect()
     assert {row[:2]: row[2:] for row in found} == expected
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+
 import pytest
 
+from riskmesh.functions import hexgrid
 from riskmesh.queries import (
     features,
     features_sql,
@@ -18,7 +22,7 @@ from riskmesh.queries import (
     streams,
 )
 from riskmesh.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, evaluate, read_rows, rows_of, run_sql, write_tables
 
 STATEMENTS = {
     reports.clean_report_text: reports_sql.CLEAN_REPORT_TEXT,
@@ -53,6 +57,7 @@ STATEMENTS = {
     incidents.geocode_funnel: incidents_sql.GEOCODE_FUNNEL,
     incidents.geocode_accuracy: incidents_sql.GEOCODE_ACCURACY,
     incidents.unplaced_addresses: incidents_sql.UNPLACED_ADDRESSES,
+    incidents.suggest_city_aliases: incidents_sql.CITY_ALIAS_SUGGESTIONS,
     incidents.cell_year_history: incidents_sql.CELL_YEAR_HISTORY,
     incidents.cell_severity_index: incidents_sql.CELL_SEVERITY_INDEX,
     incidents.neighbourhood_crime_rates: incidents_sql.NEIGHBOURHOOD_CRIME_RATES,
@@ -162,3 +167,16 @@ def test_map_profile_counts_every_kind_and_draws_examples_from_it(spark, odd_dir
         assert len(row.examples) == min(10, row.with_other_tags)
         for example in row.examples:
             tagged.remove((row.kind, example))
+
+
+def test_a_point_just_inside_an_outline_is_in_that_cell_and_one_just_outside_is_not(spark, odd_dir):
+    outlines, points, cells = mesh.cell_outlines(spark, odd_dir).collect(), [], []
+    assert len(outlines) == len(run_sql(mesh_sql.LABEL_CELLS, odd_dir))
+    for cell, _, _, lat, lon, wkt in outlines:
+        corners = [tuple(map(float, pair)) for pair in re.findall(r"(-?[\d.]+) (-?[\d.]+)", wkt)]
+        assert len(set(corners)) == 6 and corners[0] == corners[-1]
+        for (x, y), reach in itertools.product(corners, (0.999, 1.001)):
+            points.append((lat + (y - lat) * reach, lon + (x - lon) * reach))
+            cells.append((cell, reach < 1))
+    found = evaluate(spark, hexgrid.cell_at("lat", "lon"), points, "lat double, lon double")
+    assert all((here == cell) == inside for here, (cell, inside) in zip(found, cells))
