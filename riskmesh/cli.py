@@ -108,7 +108,9 @@ def _stream(lake: Lake, args: Namespace) -> None:
         streams.ingest_incidents(reports, _geocoder(lake, args), lake, pepper, args.interval)
     else:
         universe, history = mesh.stored_universe(lake), lake.read(features.YEARLY_HISTORY)
-        streams.score_reports(reports, _geocoder(lake, args), universe, history, lake, args.interval)
+        streams.score_reports(
+            reports, _geocoder(lake, args), universe, history, lake, args.interval
+        )
 
 
 def _parser() -> ArgumentParser:

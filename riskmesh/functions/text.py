@@ -76,7 +76,8 @@ def _is_ascii(text: Column | str) -> Column:
 def fold(text: Column | str) -> Column:
     """Capitals without Portuguese accents."""
     capitals = F.upper(text)
-    return F.when(_is_ascii(capitals), capitals).otherwise(F.translate(capitals, ACCENTED, FOLDS_TO))
+    folded = F.translate(capitals, ACCENTED, FOLDS_TO)
+    return F.when(_is_ascii(capitals), capitals).otherwise(folded)
 
 
 def clean_text(text: Column | str) -> Column:
@@ -99,32 +100,37 @@ def is_unknown(text: Column | str) -> Column:
     return F.isnull(text) | fold(text).rlike(names_nothing)
 
 
-def _words(text: Column | str, rewrites: Mapping[str, str]) -> Column:
-    """The text's words with whole-word rewrites applied; empty for a placeholder.
+def _rewrite_words(words: Column, rewrites: Mapping[str, str]) -> Column:
+    """Replace whole words and phrases in single-spaced text.
 
-    Words are first set two spaces apart, so each owns a space on either side. A plain `replace`
-    then matches whole words only, and is cheaper than a regular expression.
+    Words are first set two spaces apart, so each owns a space on either side, and a plain
+    `replace` matches whole words only, even adjacent ones.
     """
-    folded = fold(F.coalesce(text, F.lit("")))
-    spaced = F.regexp_replace(folded, rf"^{_PLACEHOLDER}\z|{_SEPARATOR}+", "  ")
-    space = F.lit(" ")
-    spaced = F.concat(space, spaced, space)
+    one, two = F.lit(" "), F.lit("  ")
+    spaced = F.concat(one, F.replace(words, one, two), one)
     for rewrite in rewrites.items():
         short, full = (F.lit(f" {phrase.replace(' ', '  ')} ") for phrase in rewrite)
         spaced = F.replace(spaced, short, full)
-    return F.replace(F.trim(spaced), F.lit("  "), space)
+    return F.replace(F.trim(spaced), two, one)
 
 
 def place_key(text: Column | str, aliases: Mapping[str, str] = CITY_ALIASES) -> Column:
     """The matching key of a city or neighbourhood; `DESCONHECIDO` when it names nothing."""
-    return F.regexp_replace(_words(text, aliases), "^$", UNKNOWN)
+    words = F.trim(F.regexp_replace(fold(text), f"{_SEPARATOR}+", " "))
+    openings = "|".join(sorted({alias.split()[0] for alias in aliases}))
+    return (
+        F.when(is_unknown(text) | F.isnull(words), UNKNOWN)
+        .when(words.rlike(f"(?:^| )(?:{openings})(?: |$)"), _rewrite_words(words, aliases))
+        .otherwise(words)
+    )
 
 
-def street_key(text: Column | str, aliases: Mapping[str, str] = CITY_ALIASES) -> Column:
-    """The matching key of a street: abbreviations spelt out and its leading type dropped."""
-    words = _words(text, {**aliases, **STREET_ABBREVIATIONS})
-    known = F.regexp_replace(words, f"^(?:.*(?:{WITHHELD_STREETS}).*)?$", UNKNOWN)
-    return F.regexp_replace(known, f"^(?:{STREET_TYPES}) ", "")
+def street_key(place: Column) -> Column:
+    """A street's `place_key` with its abbreviations spelt out and its leading type dropped."""
+    in_full = F.str_to_map(F.lit(",".join(map(":".join, STREET_ABBREVIATIONS.items()))))
+    words = F.transform(F.split(place, " "), lambda word: F.coalesce(in_full[word], word))
+    name = F.regexp_replace(F.array_join(words, " "), f"^(?:{STREET_TYPES}) ", "")
+    return F.when(place.rlike(WITHHELD_STREETS), UNKNOWN).otherwise(name)
 
 
 def street_prefix(street: Column, length: int = STREET_PREFIX_LENGTH) -> Column:

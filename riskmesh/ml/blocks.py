@@ -113,11 +113,11 @@ class BlockTable:
 
     def rewrite(self, change: Callable[[Block], Block]) -> None:
         """Replace every block, through a stored table, so that lineage does not grow."""
-        changed = materialize(
-            self._blocks.mapInArrow(
-                lambda batches: (_encode(change(block)) for block in _decode(batches)), _BLOCK_SCHEMA
-            )
-        )
+
+        def change_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_encode(change(block)) for block in _decode(batches))
+
+        changed = materialize(self._blocks.mapInArrow(change_all, _BLOCK_SCHEMA))
         self._blocks.unpersist()
         self._cache(changed)
 

@@ -81,7 +81,9 @@ class LearningCurve(NamedTuple):
     best_round: int
 
 
-def boost(rows: DataFrame, width: int, settings: BoostingSettings) -> tuple[Ensemble, LearningCurve]:
+def boost(
+    rows: DataFrame, width: int, settings: BoostingSettings
+) -> tuple[Ensemble, LearningCurve]:
     """Fit rows of `trains`, `label`, `weight` and `width` numeric `inputs`.
 
     Rows that do not train only decide when to stop and how many trees to keep.
@@ -110,7 +112,8 @@ def boost(rows: DataFrame, width: int, settings: BoostingSettings) -> tuple[Ense
             for _ in range(min(TREES_PER_STRETCH, settings.round_limit - len(trees))):
                 trees.append(stretch.grow())
                 deviances.append(max(stretch.loss() + totals.saturated, 0.0) * 2 / totals.weight)
-    return Ensemble(borders, start, trees[:best]), LearningCurve(deviances[:last], errors[:last], best)
+    curve = LearningCurve(deviances[:last], errors[:last], best)
+    return Ensemble(borders, start, trees[:best]), curve
 
 
 def _totals(rows: DataFrame, power: float) -> Row:
@@ -166,17 +169,22 @@ class _Passes:
         slots = BINS << len(regions)
         size = unjudged + self._width * 2 * slots
 
+        def histograms(block: Block) -> np.ndarray:
+            terms, offsets = loss_terms(block), answers(block.bins, regions) * BINS
+            sums = [np.bincount(offsets + bins, t, slots) for bins in block.bins for t in terms]
+            return np.ravel(sums)
+
+        def error(block: Block) -> float:
+            return _on_grid(abs(np.exp(block.margin) - block.label), largest_error).sum()
+
         def measure(block: Block) -> np.ndarray:
             block, result = _after(block, judged), np.zeros(size)
             if block.trains:
-                terms, region = loss_terms(_after(block, fresh)), answers(block.bins, regions) * BINS
-                result[unjudged:] = np.ravel(
-                    [np.bincount(region + bins, term, slots) for bins in block.bins for term in terms]
-                )
-                return result
-            for index, tree in enumerate(fresh):
-                block = _after(block, [tree])
-                result[index] = _on_grid(abs(np.exp(block.margin) - block.label), largest_error).sum()
+                result[unjudged:] = histograms(_after(block, fresh))
+            else:
+                for index, tree in enumerate(fresh):
+                    block = _after(block, [tree])
+                    result[index] = error(block)
             return result
 
         errors, sums = np.split(self._blocks.total(measure, size), [unjudged])

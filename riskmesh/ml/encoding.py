@@ -52,9 +52,13 @@ class CategoryEncoder:
     inline: dict[str, dict[str, list[float]]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], label: str, fold: Column) -> CategoryEncoder:
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], label: str, fold: Column
+    ) -> CategoryEncoder:
         """Learn from the rows that are in a fold, in one aggregation for all features."""
-        pairs = ", ".join(f"struct('{name}' AS feature, string({name}) AS value)" for name in features)
+        pairs = ", ".join(
+            f"struct('{name}' AS feature, string({name}) AS value)" for name in features
+        )
         per_fold = (
             rows.withColumn("fold", fold)
             .selectExpr(f"{label} AS label", "fold", f"inline(array({pairs}))")
@@ -76,8 +80,9 @@ class CategoryEncoder:
             *(f"count_if(feature = '{name}') AS {name}" for name in features),
         )
         priors = list(seen["_priors"])
-        smoothed = f"""transform(priors, (prior, k) -> prior + coalesce(
-            (try_divide(sums[k], counts[k]) - prior) * counts[k] / (counts[k] + {PRIOR_ROWS}), 0))"""
+        trust = f"counts[k] / (counts[k] + {PRIOR_ROWS})"
+        shift = f"coalesce((try_divide(sums[k], counts[k]) - prior) * {trust}, 0)"
+        smoothed = f"transform(priors, (prior, k) -> prior + {shift})"
         table = (
             totals.selectExpr("*", f"{_numbers_sql(priors)} AS priors")
             .selectExpr("*", f"{smoothed} AS by_fold")
@@ -142,5 +147,7 @@ def _numbers_sql(values: Sequence[float | None]) -> str:
 
 def _map_sql(values: dict[str, list[float]]) -> str:
     """A map literal. Its keys come from the data, so they are written as bytes, not quoted."""
-    entries = (f"string(X'{key.encode().hex()}'), {_numbers_sql(values[key])}" for key in sorted(values))
+    entries = (
+        f"string(X'{key.encode().hex()}'), {_numbers_sql(values[key])}" for key in sorted(values)
+    )
     return f"map({', '.join(entries)})"

@@ -65,7 +65,9 @@ class LinearModel:
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the predicted label, as plain column arithmetic."""
         terms = _terms(self.encoder, self.numbers)
-        margin = " + ".join(f"({self.coefficients[name]!r}D) * {term}" for name, term in terms.items())
+        margin = " + ".join(
+            f"({self.coefficients[name]!r}D) * {term}" for name, term in terms.items()
+        )
         return self.encoder.apply(rows).selectExpr(
             *rows.columns, f"exp({self.intercept!r}D + {margin}) AS {output}"
         )

@@ -24,8 +24,9 @@ def feature_importance(explained: DataFrame) -> DataFrame:
         for name in explained.columns
         if name.startswith(SHAP_PREFIX)
     )
+    ranked = f"sort_array(array({impacts}))"
     return (
-        explained.selectExpr(f"sort_array(array({impacts})) AS ranked", "count(*) AS explained_rows")
+        explained.selectExpr(f"{ranked} AS ranked", "count(*) AS explained_rows")
         .selectExpr("posexplode(ranked) AS (place, item)", "explained_rows")
         .selectExpr(
             "item.feature",

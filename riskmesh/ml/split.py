@@ -47,8 +47,9 @@ def split_by_time(
         .first()
     )
     greatest_label = max(value or 0.0 for value in [top, *(one.top for one in days[:whole_days])])
-    last_row = F.struct(*(F.lit(last[name]).cast(table.schema[name].dataType) for name in tie_breaks))
-    trains = (day_number < cut.day) | ((day_number == cut.day) & (F.struct(*tie_breaks) <= last_row))
+    last_row = (F.lit(last[name]).cast(table.schema[name].dataType) for name in tie_breaks)
+    before_cut = F.struct(*tie_breaks) <= F.struct(*last_row)
+    trains = (day_number < cut.day) | ((day_number == cut.day) & before_cut)
     return table.withColumns(
         {
             "subset": F.when(trains, TRAIN).otherwise(VALIDATION),

@@ -17,7 +17,7 @@ Split = tuple[int, int]
 
 
 def to_bins(values: np.ndarray, borders: Sequence[Sequence[float]]) -> np.ndarray:
-    """Turn `values[row, feature]` into `bins[feature, row]`. A missing value gets the lowest bin."""
+    """Turn `values[row, feature]` into `bins[feature, row]`. A missing value is in bin 0."""
     columns = np.where(np.isnan(values), -np.inf, values).T
     return np.array([np.searchsorted(*pair) for pair in zip(borders, columns)], np.uint8)
 

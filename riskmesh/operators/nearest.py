@@ -109,7 +109,9 @@ def _build_pyramid(segments: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     return boxes.union(leaves), sizes | {-1: total["rows"]}
 
 
-def _shortlists(points: DataFrame, pyramid: DataFrame, sizes: dict[int, int], reach: str) -> DataFrame:
+def _shortlists(
+    points: DataFrame, pyramid: DataFrame, sizes: dict[int, int], reach: str
+) -> DataFrame:
     """For each patch, every segment that may be the nearest to one of its points."""
     walk = (
         spread(points, *_PATCH, fan_out=4)

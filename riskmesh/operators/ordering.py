@@ -64,7 +64,9 @@ def sample_exact(frame: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     return drawn.withColumn("draw_no", draw_no).drop("_hash")
 
 
-def with_rows_before(counts: DataFrame, keys: Sequence[str], value: str, bucket: Column) -> DataFrame:
+def with_rows_before(
+    counts: DataFrame, keys: Sequence[str], value: str, bucket: Column
+) -> DataFrame:
     """To the `count` of each distinct value of a key, add the `rows_before` it and `rows_in_all`.
 
     `bucket` is a non-decreasing function of the value with a bounded number of results. One
@@ -81,7 +83,8 @@ def with_rows_before(counts: DataFrame, keys: Sequence[str], value: str, bucket:
         .drop("count")
     )
     before = F.col("rows_before") + F.sum(rows).over(in_bucket.orderBy(value)) - rows
-    return counts.join(buckets, [*keys, "_bucket"]).withColumn("rows_before", before).drop("_bucket")
+    placed = counts.join(buckets, [*keys, "_bucket"])
+    return placed.withColumn("rows_before", before).drop("_bucket")
 
 
 def exact_median(counts: DataFrame, key: str, value: str, bucket: Column) -> DataFrame:

@@ -117,7 +117,9 @@ def geocode_accuracy(reports: DataFrame, geocoder: Geocoder) -> DataFrame:
     errors = materialize(
         matched.groupBy(F.col("address_stage").alias("match_stage"), error.alias("error_m")).count()
     )
-    medians = exact_median(errors.dropna(), "match_stage", "error_m", F.expr("floor(error_m / 1000)"))
+    medians = exact_median(
+        errors.dropna(), "match_stage", "error_m", F.expr("floor(error_m / 1000)")
+    )
     totals = errors.groupBy("match_stage").agg(
         F.expr("sum(count) AS reports"),
         F.expr("sum(if(error_m = 0, count, 0)) AS same_cell"),
@@ -127,7 +129,7 @@ def geocode_accuracy(reports: DataFrame, geocoder: Geocoder) -> DataFrame:
 
 
 def unplaced_addresses(reports: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """The places whose reports got no cell and why, as a work list for aliases and the gazetteer."""
+    """The places whose reports got no cell and why: a work list of aliases and gaps."""
     without_gps = where_computed(report_plans.with_gps(reports), F.isnull("cell_number"))
     addresses = (
         report_plans.with_offence(report_plans.with_address(without_gps))

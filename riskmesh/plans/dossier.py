@@ -118,7 +118,9 @@ def build_dossier(table: DataFrame, lake: Lake, day: date = FORECAST_DAY) -> Sco
         F.expr("count_if(is_forecast) AS forecast_rows"),
         F.expr("count(*) AS total_rows"),
         F.lit(seen["areas"]).cast("long").alias("areas"),
-        *(round_half_up(F.expr(f"{of}(risk)"), 4).alias(f"{of}_risk") for of in ("min", "mean", "max")),
+        round_half_up(F.min("risk"), 4).alias("min_risk"),
+        round_half_up(F.avg("risk"), 4).alias("mean_risk"),
+        round_half_up(F.max("risk"), 4).alias("max_risk"),
     )
     return ScoringRun(dossier, areas, lake.write_audit(SUMMARY, summary))
 

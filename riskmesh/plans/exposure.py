@@ -54,18 +54,24 @@ def risk_by_highway_distance(reports: DataFrame, features: DataFrame) -> DataFra
         .groupBy("lat", "lon", "profile")
         .agg(F.count("*").alias("reports"), F.sum("severity").alias("severity"))
     )
-    bands = " ".join(f"WHEN distance_m < {end} THEN '{name}'" for name, end in HIGHWAY_BANDS.items())
+    highways, reach_m = maps.select_highways(features), max(HIGHWAY_BANDS.values())
+    bands = (F.when(F.col("distance_m") < end, name) for name, end in HIGHWAY_BANDS.items())
     return (
-        maps.with_highway_distance(spots, maps.select_highways(features), max(HIGHWAY_BANDS.values()))
+        maps.with_highway_distance(spots, highways, reach_m)
         .groupBy(
-            F.expr(f"CASE {bands} ELSE '{BEYOND_ALL_BANDS}' END").alias("band"),
+            F.coalesce(*bands, F.lit(BEYOND_ALL_BANDS)).alias("band"),
             F.col("profile").alias("feat_perfil_vitima"),
         )
-        .agg(F.expr("sum(reports) AS reports"), F.expr("sum(severity) / sum(reports) mean_severity"))
+        .agg(
+            F.expr("sum(reports) AS reports"),
+            F.expr("sum(severity) / sum(reports) AS mean_severity"),
+        )
     )
 
 
-def poi_crime_exposure(reports: DataFrame, features: DataFrame, radius_m: float = 250.0) -> DataFrame:
+def poi_crime_exposure(
+    reports: DataFrame, features: DataFrame, radius_m: float = 250.0
+) -> DataFrame:
     """The reports, those at night, and their severity within reach of each point of interest."""
     timed = report_plans.with_day_period(report_plans.gps_reports(reports))
     events = report_plans.with_clock_period(timed).selectExpr(

@@ -146,10 +146,9 @@ def check_training_table(table: DataFrame) -> DataFrame:
         *quality.forbidden(table),
         quality.cell_format("cell"),
     ]
-    checked = {"cell": "string", LABEL: "double"}
-    table = table.withColumns(
-        {name: F.lit(None).cast(kind) for name, kind in checked.items() if name not in table.columns}
-    )
+    for name, kind in (("cell", "string"), (LABEL, "double")):
+        if name not in table.columns:
+            table = table.withColumn(name, F.lit(None).cast(kind))
     cells = table.groupBy("cell").agg(
         F.sum(LABEL).alias("indice_gravidade"), F.count("*").alias("rows")
     )

@@ -86,16 +86,16 @@ class Geocoder:
         """Add `address_cell` and `address_stage` from the first pass that knows the row's keys.
 
         A gazetteer within the broadcast limit is matched in place. With a larger one, rows without
-        keys bypass the joins, and the three passes run on distinct addresses, so each remaining
+        a city bypass the joins, and the three passes run on distinct addresses, so each remaining
         row is shuffled once rather than three times.
         """
         if addresses.isStreaming or fits_broadcast(self.entries):
             return self._run_passes(addresses)
         addresses = materialize(addresses)
-        keyed = addresses.where("city IS NOT NULL")
+        keyed = addresses.where(F.col("city") != text.UNKNOWN)
         distinct = materialize(keyed.select(*ADDRESS_KEYS, "street_prefix").distinct())
         answers = materialize(self._run_passes(distinct).drop("street_prefix"))
-        unkeyed = _unmatched(addresses.where("city IS NULL"))
+        unkeyed = _unmatched(addresses.where(F.col("city") == text.UNKNOWN))
         return lookup_join(keyed, answers, ADDRESS_KEYS).unionByName(unkeyed)
 
     def _run_passes(self, addresses: DataFrame) -> DataFrame:
@@ -117,12 +117,12 @@ def _unmatched(rows: DataFrame) -> DataFrame:
 
 
 def with_clues(reports: DataFrame) -> DataFrame:
-    """Add `lat`, `lon` and the `CLUES` to raw reports. An address is read only without a GPS fix."""
+    """Add `lat`, `lon` and the `CLUES` to raw reports. Only those without GPS need an address."""
     return report_plans.with_address(report_plans.with_gps(reports), "cell_number IS NULL")
 
 
 def place(rows: DataFrame, geocoder: Geocoder | None) -> DataFrame:
-    """Turn each row's `CLUES` into its `cell` and `match_stage`. Without a geocoder, by GPS alone."""
+    """Turn each row's `CLUES` into its `cell` and `match_stage`. No geocoder means GPS only."""
     matched = _unmatched(rows) if geocoder is None else geocoder.match(rows)
     return matched.select(
         *(name for name in rows.columns if name not in CLUES),

@@ -112,9 +112,10 @@ def ingest_workbooks(
     if years is not None:
         files = files.where(workbooks.delivery_year().isin(*years))
     reports, skipped = workbooks.read_reports(files)
+    key = [*workbooks.SHEET, "row_no"]
     stored, _ = run_together(
         lake.spark,
-        lambda: build_incidents(reports, geocoder, lake, pepper, years, [*workbooks.SHEET, "row_no"]),
+        lambda: build_incidents(reports, geocoder, lake, pepper, years, key),
         lambda: lake.write_audit("skipped_workbooks", skipped),
     )
     return stored

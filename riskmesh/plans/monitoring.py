@@ -44,7 +44,7 @@ def daily_city_counts(reports: DataFrame) -> DataFrame:
 def monthly_city_trends(
     reports: DataFrame, first_month: date = FIRST_DELIVERY_MONTH, last_day: date = CALENDAR_END
 ) -> DataFrame:
-    """Every city's reports in every month up to the latest, against the same month a year before."""
+    """Every city's reports in every month up to the latest, against those a year before."""
     dated = report_plans.with_event_date(reports)
     in_span = where_computed(dated, F.col("event_date").between(first_month, last_day))
     monthly, seen = materialize_observed(
@@ -100,15 +100,18 @@ def estimate_city_coverage(reports: DataFrame, size_bits: int = 13) -> DataFrame
         .groupBy("city", "scope")
         .agg(
             F.sum("raw_rows").alias("raw_rows"),
-            *(F.theta_sketch_estimate(F.theta_union_agg(name, size_bits)).alias(name) for name in counted),
+            *(F.theta_union_agg(name, size_bits).alias(name) for name in counted),
         )
+        .withColumns({name: F.theta_sketch_estimate(name) for name in counted})
     )
 
 
 def estimate_reporting_delay(reports: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quantiles of the days from crime to registration, off by at most 1/`accuracy` in rank."""
     dated = report_plans.only_with(report_plans.with_both_dates(reports), "occurred", "registered")
-    quantiles = F.percentile_approx(F.datediff("registered", "occurred"), [0.5, 0.9, 0.99], accuracy)
+    quantiles = F.percentile_approx(
+        F.datediff("registered", "occurred"), [0.5, 0.9, 0.99], accuracy
+    )
     return (
         report_plans.with_offence(dated)
         .groupBy("ano_arquivo", F.col("severity").alias("label_peso_risco"))

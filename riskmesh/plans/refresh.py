@@ -88,7 +88,9 @@ STAGES = (
     Stage("build_incidents", [incidents.INCIDENTS, audit(incidents.FUNNEL)], _incidents),
     Stage("build_training_table", [features.TRAINING_TABLE, features.YEARLY_HISTORY], _features),
     Stage("train_risk_model", [training.RISK_MODEL, audit(training.TRAINING_AUDIT)], _train),
-    Stage("build_dossier", [dossier.DOSSIER, dossier.AREA_ATTRIBUTION, dossier.SCORE_RANGE], _score),
+    Stage(
+        "build_dossier", [dossier.DOSSIER, dossier.AREA_ATTRIBUTION, dossier.SCORE_RANGE], _score
+    ),
     Stage("publish_report_view", [publishing.PUBLISHED], _publish),
 )
 

@@ -44,14 +44,16 @@ def with_city(reports: DataFrame) -> DataFrame:
 
 
 def with_address(reports: DataFrame, only_where: str = "true") -> DataFrame:
-    """Add the `city`, `neighbourhood`, `street` and `street_prefix` keys to the rows that need them."""
-    keys = {
-        "city": text.place_key("municipio"),
-        "neighbourhood": text.place_key("bairro"),
-        "street": text.street_key("logradouro"),
+    """Add the `city`, `neighbourhood`, `street` and `street_prefix` keys.
+
+    Rows that fail `only_where` are spared the work and get unknown keys.
+    """
+    fields = {"city": "municipio", "neighbourhood": "bairro", "street": "logradouro"}
+    places = {
+        key: text.place_key(F.expr(f"if({only_where}, {field}, NULL)"))
+        for key, field in fields.items()
     }
-    needed = F.expr(only_where)
-    keyed = reports.withColumns({name: F.when(needed, key) for name, key in keys.items()})
+    keyed = reports.withColumns(places).withColumn("street", text.street_key(F.col("street")))
     return keyed.withColumn("street_prefix", text.street_prefix(F.col("street")))
 
 

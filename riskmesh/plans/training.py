@@ -27,6 +27,9 @@ ENCODINGS = "models/category_encodings"
 VALIDATION_ROWS = "validation_predictions"
 TRAINING_AUDIT, IMPORTANCE, CURVE = "training", "feature_importance", "learning_curve"
 
+CURVE_SCHEMA = """
+    round_no int, round_limit int, train_deviance double, validation_mae double, is_best boolean"""
+
 DAY, TIE_BREAKS = "dataocorrencia", ("cell", "row_id")
 FIRST_BACKTEST_YEAR = 2023
 LEAST_BACKTEST_HISTORY = 100
@@ -75,7 +78,9 @@ def encode_categories(table: DataFrame, lake: Lake, seed: int = BoostingSettings
     return CategoryEncoder.load(lake, ENCODINGS).table.drop("by_fold")
 
 
-def fit_risk_model(rows: DataFrame, settings: BoostingSettings) -> tuple[BoostedModel, LearningCurve]:
+def fit_risk_model(
+    rows: DataFrame, settings: BoostingSettings
+) -> tuple[BoostedModel, LearningCurve]:
     """Fit the boosted model to the `split` training table."""
     return BoostedModel.fit(rows, "row_id", *features_of(rows), LABEL, settings)
 
@@ -112,7 +117,7 @@ def train_risk_model(table: DataFrame, lake: Lake, settings: BoostingSettings) -
             (number, settings.round_limit, *errors, number == curve.best_round)
             for number, errors in enumerate(zip(curve.train_deviance, curve.validation_mae), 1)
         ),
-        "round_no int, round_limit int, train_deviance double, validation_mae double, is_best boolean",
+        CURVE_SCHEMA,
     )
     audits = run_together(
         lake.spark,

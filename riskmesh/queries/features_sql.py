@@ -25,7 +25,8 @@ TRAINING_TABLE = Statement.of(
 
 TRAINING_TABLE_CHECKS = Statement.of(
     "checks",
-    """WITH cells AS (SELECT sum(label_peso_risco) AS total, count(*) AS n FROM training GROUP BY cell)
+    """WITH cells AS (
+        SELECT sum(label_peso_risco) AS total, count(*) AS n FROM training GROUP BY cell)
     SELECT *, violations = 0 AS passed
     FROM (
         SELECT 'required' AS check_name, subject, violations
@@ -41,9 +42,11 @@ TRAINING_TABLE_CHECKS = Statement.of(
         SELECT 'format', 'cell', count(*) FROM training
         WHERE regexp_full_match(cell, '[0-9a-f]{15}') IS NOT TRUE
         UNION ALL
-        SELECT 'non_negative', 'indice_gravidade', count(*) FROM cells WHERE (total >= 0) IS NOT TRUE
+        SELECT 'non_negative', 'indice_gravidade', count(*) FROM cells
+        WHERE (total >= 0) IS NOT TRUE
         UNION ALL
-        SELECT 'covers_count', 'indice_gravidade', count(*) FROM cells WHERE (total >= n) IS NOT TRUE
+        SELECT 'covers_count', 'indice_gravidade', count(*) FROM cells
+        WHERE (total >= n) IS NOT TRUE
     )""",
     TRAINING_TABLE,
 )
@@ -56,7 +59,8 @@ TEMPORAL_SPLIT = Statement.of(
         SELECT *, row_position <= 85 * count(*) OVER () // 100 AS trains
         FROM (
             SELECT row_id, label_peso_risco,
-                row_number() OVER (ORDER BY dataocorrencia NULLS FIRST, cell, row_id) AS row_position
+                row_number() OVER (ORDER BY dataocorrencia NULLS FIRST, cell, row_id)
+                    AS row_position
             FROM incident_table JOIN offences USING (row_id)))""",
     incidents_sql.INCIDENT_TABLE,
 )

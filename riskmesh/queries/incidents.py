@@ -36,8 +36,9 @@ def replace_incident_years(
 ) -> DataFrame:
     """The incident table as loaded on one day, after some years are rebuilt with late reports."""
     bench = Workbench(spark, data_dir)
+    key = ["row_id", "published_at"]
     drafts, geocoder = bench.beside_geocoder(
-        lambda raw: incidents.draft_incidents(raw, EXAMPLE_SECRETS.pepper, ["row_id", "published_at"])
+        lambda reports: incidents.draft_incidents(reports, EXAMPLE_SECRETS.pepper, key)
     )
 
     def load(known: DataFrame, years: Sequence[int] | None) -> DataFrame:

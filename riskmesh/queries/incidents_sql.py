@@ -135,7 +135,8 @@ CELL_YEAR_HISTORY = Statement.of(
         SELECT cell, event_year, count(*) AS incidents, avg(severity) AS mean_severity
         FROM dated_incidents GROUP BY ALL)
     SELECT y.*, p.incidents AS prior_incidents, p.mean_severity AS prior_mean_severity
-    FROM yearly AS y LEFT JOIN yearly AS p ON p.cell = y.cell AND p.event_year = y.event_year - 1""",
+    FROM yearly AS y
+    LEFT JOIN yearly AS p ON p.cell = y.cell AND p.event_year = y.event_year - 1""",
     DATED_INCIDENTS,
 )
 

@@ -82,7 +82,9 @@ def mesh_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_mesh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole mesh, stored and then summarised per cell."""
     bench = Workbench(spark, data_dir)
-    delivered = (has_table(spark, bench.data_dir, name) for name in ("company_registry", "postcodes"))
+    delivered = (
+        has_table(spark, bench.data_dir, name) for name in ("company_registry", "postcodes")
+    )
     companies = bench.businesses if all(delivered) else None
     return mesh.build_mesh(*map(bench.table, MESH_TABLES), companies, bench.lake)
 

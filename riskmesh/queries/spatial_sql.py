@@ -178,7 +178,8 @@ CELL_TOTALS = Statement.of(
 
 HOTSPOT_CLUSTERS = Statement.of(
     "hotspots",
-    f"""WITH RECURSIVE hot AS (FROM cell_totals QUALIFY severity_sum >= 2 * avg(severity_sum) OVER ()),
+    f"""WITH RECURSIVE hot AS (
+        FROM cell_totals QUALIFY severity_sum >= 2 * avg(severity_sum) OVER ()),
     links AS (
         SELECT a.cell AS one, b.cell AS other
         FROM hot AS a, {_STEPS}, hot AS b WHERE b.q = a.q + dq AND b.r = a.r + dr),

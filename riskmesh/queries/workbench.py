@@ -95,15 +95,17 @@ class Workbench:
         mesh, counts = run_together(self.spark, lambda: self.mesh, lambda: self.business_counts)
         return materialize(cell_universe(mesh.social(), counts))
 
-    def beside_geocoder(self, parse: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Geocoder]:
-        """The parsed reports and the geocoder. Neither needs the other, so both are made at once."""
+    def beside_geocoder(
+        self, parse: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, Geocoder]:
+        """The parsed reports and the geocoder. Neither needs the other, so they overlap."""
         parsed, geocoder = run_together(
             self.spark, lambda: materialize(parse(self.reports)), lambda: self.geocoder
         )
         return parsed, geocoder
 
     def incidents(self, *columns: str) -> DataFrame:
-        """The placed reports with their `cell`, `match_stage` and these features, by default all."""
+        """The placed reports with `cell`, `match_stage` and these features, by default all."""
 
         def describe(reports: DataFrame) -> DataFrame:
             described = features.describe_incidents(read_incidents(reports))

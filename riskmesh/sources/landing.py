@@ -104,7 +104,7 @@ def single_files(files: DataFrame, folder: str, rest: str) -> DataFrame:
 
 
 def decode_lazily(files: DataFrame, file_format: FileFormat) -> DataFrame:
-    """The rows of a landing or a stream of them, mixed with a row for each skip: one with a `reason`."""
+    """The rows of a landing, which may be a stream, and for each skip a row with a `reason`."""
     struct = StructType.fromDDL(f"{_SKIP_SCHEMA}, {file_format.schema}")
     schema, open_file = to_arrow_schema(struct), file_format.open
 

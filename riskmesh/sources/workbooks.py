@@ -76,7 +76,9 @@ def find_headers(sheets: Decoded) -> Decoded:
         f"WHEN title RLIKE '{pattern}' AND NOT array_contains(taken, '{name}') THEN '{name}'"
         for name, pattern in reversed(HEADER_PATTERNS.items())
     )
-    fields = ", ".join(f"'{name}', int(array_position(taken, '{name}'))" for name in HEADER_PATTERNS)
+    fields = ", ".join(
+        f"'{name}', int(array_position(taken, '{name}'))" for name in HEADER_PATTERNS
+    )
     columns = rf"""aggregate(
         transform(cells, cell -> regexp_replace(upper(cell), r'[^\p{{L}}\p{{N}}_]', '')),
         cast(array() AS array<string>),

@@ -20,7 +20,9 @@ def drain_business_inbox(landing_folder: str, lake: Lake, files_per_batch: int =
     listed in their batch's audit. Returns all rows drained so far.
     """
     # At most one entry for each file of a batch.
-    unreadable = F.expr("collect_list(if(reason IS NULL, NULL, struct(file_path, reason))) AS files")
+    unreadable = F.expr(
+        "collect_list(if(reason IS NULL, NULL, struct(file_path, reason))) AS files"
+    )
 
     def compact(batch: DataFrame) -> Appended:
         skipped = Observation()

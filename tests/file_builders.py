@@ -37,7 +37,9 @@ def archive(members: dict[str, str | bytes]) -> bytes:
     return buffer.getvalue()
 
 
-def workbook(sheets: dict[str, list[list]], inline: bool = False, broken: str | None = None) -> bytes:
+def workbook(
+    sheets: dict[str, list[list]], inline: bool = False, broken: str | None = None
+) -> bytes:
     """Sheets of rows of cells; None leaves a cell out. The `broken` sheet is cut short."""
     strings = []
 
@@ -63,9 +65,10 @@ def workbook(sheets: dict[str, list[list]], inline: bool = False, broken: str |
         members[f"xl/{target}"] = text[:-20] if name == broken else text
         names += f'<sheet name="{name}" r:id="link{index}"/>'
         links += f'<Relationship Id="link{index}" Target="{"/xl/" * inline}{target}"/>'
+    book = f'<workbook {_MAIN} xmlns:r="links"><sheets>{names}</sheets></workbook>'
     return archive(
         {
-            "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="links"><sheets>{names}</sheets></workbook>',
+            "xl/workbook.xml": book,
             "xl/_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
             "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(strings)}</sst>",
             "xl/styles.xml": _STYLES,
@@ -102,7 +105,9 @@ def shp(geometries: list[dict | None]) -> bytes:
 
 
 def dbf(names: list[str], records: list[tuple], width: int = 80) -> bytes:
-    header = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(names), 1 + width * len(names))
+    header = struct.pack(
+        "<B3xIHH20x", 3, len(records), 33 + 32 * len(names), 1 + width * len(names)
+    )
     fields = b"".join(struct.pack("11sc4xB15x", name.encode(), b"C", width) for name in names)
     rows = (b" " + b"".join((text or "").encode().ljust(width) for text in row) for row in records)
     return header + fields + b"\r" + b"".join(rows) + b"\x1a"

@@ -84,7 +84,9 @@ CHANGES = {
         *(
             {field: text, "latitude": None}
             for text in ODD_TEXTS
-            for field in ("num_bo", "municipio", "bairro", "logradouro", "rubrica", "periodo_nativo")
+            for field in (
+                "num_bo", "municipio", "bairro", "logradouro", "rubrica", "periodo_nativo"
+            )
         ),
         *({"dataocorrencia": text, "dataregistro": None} for text in ODD_DATES),
         *({"horaocorrencia": text} for text in ODD_TIMES),

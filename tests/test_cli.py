@@ -17,7 +17,9 @@ def run(lake, monkeypatch):
     # Made-up secrets.
     monkeypatch.setenv(cli.PEPPER_VARIABLE, "made-up-pepper")
     monkeypatch.setenv(cli.SALT_VARIABLE, "made-up-salt")
-    return lambda command, source: cli.main([*command.split(), "--input", source, "--output", lake.root])
+    return lambda command, source: cli.main(
+        [*command.split(), "--input", source, "--output", lake.root]
+    )
 
 
 def test_a_refresh_leaves_all_that_live_scoring_needs(spark, run, lake, small_dir):
@@ -25,7 +27,9 @@ def test_a_refresh_leaves_all_that_live_scoring_needs(spark, run, lake, small_di
     run("stream live_scores", small_dir)
     history = spark.table("from_command_line.risk_report").where("NOT is_forecast")
     live = lake.read(reports.LIVE_SCORES).selectExpr("string(row_id)", "risco_predito_ia")
-    assert sorted(live.collect()) == sorted(history.select("dossier_id", "risco_predito_ia").collect())
+    assert sorted(live.collect()) == sorted(
+        history.select("dossier_id", "risco_predito_ia").collect()
+    )
 
 
 @pytest.mark.parametrize(

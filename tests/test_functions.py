@@ -59,7 +59,7 @@ def test_street_keys_and_prefixes(spark):
         "Vedação de endereço": UNKNOWN,
         None: UNKNOWN,
     }
-    check(spark, text.street_key("v"), cases)
+    check(spark, text.street_key(text.place_key("v")), cases)
     prefixes = {"BRIGADEIRO FARIA LIMA": "BRIGADEIRO", "DA PAZ": "DAPAZ", UNKNOWN: None}
     check(spark, text.street_prefix(F.col("v")), prefixes)
 
@@ -180,7 +180,9 @@ def test_calibration(spark):
     raw = F.col("v")
     spread = {1.0: 0.5, 2.0: 5.25, 3.0: 10.0, 1.5: 2.88, 9.0: 10.0, None: None}
     check(spark, alerts.ScoreRange(1.0, 3.0).risk(raw), spread, "v double")
-    check(spark, alerts.ScoreRange(3.0, 3.0).risk(raw), {3.0: 3.0, 12.0: 10.0, 0.1: 0.5}, "v double")
+    check(
+        spark, alerts.ScoreRange(3.0, 3.0).risk(raw), {3.0: 3.0, 12.0: 10.0, 0.1: 0.5}, "v double"
+    )
 
 
 def test_dashboard_labels(spark):

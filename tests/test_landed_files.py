@@ -40,8 +40,12 @@ CELLS = [
     [Number("59", build.CUSTOM_DATE), Number("3", build.CUSTOM_NUMBER), *[None] * 24, "far"],
 ]
 HEADERS = {
-    "plain": [["Nº", "num_bo", "Cidade da rua", "Município", "Rua"], ["x", "1", "st", "city"], ["x"]],
-    "titled": [["Relatório"], [], ["Bairro"], ["Coordenada_X", "Período", "Periodo"], ["-1", "n", "y"]],
+    "plain": [
+        ["Nº", "num_bo", "Cidade da rua", "Município", "Rua"], ["x", "1", "st", "city"], ["x"]
+    ],
+    "titled": [
+        ["Relatório"], [], ["Bairro"], ["Coordenada_X", "Período", "Periodo"], ["-1", "n", "y"]
+    ],
     "buried": [["title"]] * 21 + [["LATITUDE"], ["-2"]],
 }
 SHARD = build.shard(
@@ -51,15 +55,14 @@ SHARD = build.shard(
         {"lon": "-46,5°", "lat": "-23.25", "cep": "03", "data_inicio_atividade": None},
     ]
 )
+QUOTED_CSV = ' nm_mun ;x;CD_SETOR;cd_setor\r\n"São; ""P""\n";1; 7 ;8;9\r\n\r\n""\r\n'
 LANDING = {
     "reports/2023/shared.xlsx": build.workbook({"Capa": [["x"]], "data": CELLS}),
     "reports/2023/inline.xlsx": build.workbook({"data": CELLS, "cut": CELLS}, True, broken="cut"),
     "reports/2024/headers.xlsx": build.workbook(HEADERS),
     "reports/2024/cut.xlsx": build.workbook(HEADERS)[:300],
     "reports/24/misplaced.xlsx": build.workbook(HEADERS),
-    "census/latin.csv": ' nm_mun ;x;CD_SETOR;cd_setor\r\n"São; ""P""\n";1; 7 ;8;9\r\n\r\n""\r\n'.encode(
-        "latin-1"
-    ),
+    "census/latin.csv": QUOTED_CSV.encode("latin-1"),
     "census/marked.csv": "V0001|V0002|a,b\n1,5|é".encode("utf-8-sig"),
     "census/empty.csv": b"",
     "faces/a.zip": build.archive(
@@ -76,14 +79,18 @@ LANDING = {
     ),
     "faces/cut.zip": b"PK",
     "layers/a.b.shp": build.shp([POLYGON, None, POINT]),
-    "layers/a.b.dbf": build.dbf(["x", "NM_MUN", "fclass"], [("", " Sé ", ""), ("",) * 3, ("",) * 2 + ("bar",)]),
+    "layers/a.b.dbf": build.dbf(
+        ["x", "NM_MUN", "fclass"], [("", " Sé ", ""), ("", "", ""), ("", "", "bar")]
+    ),
     "layers/cut.shp": build.shp([POINT, POINT])[:-28],
     "layers/cut.dbf": build.dbf(["fclass"], [("bar",), ("bar",)]),
     "layers/alone.shp": build.shp([POINT]),
     "layers/orphan.dbf": build.dbf(["fclass"], [("bar",)]),
     "businesses/1/a.parquet": SHARD,
     "businesses/2/deep/again.parquet": SHARD,
-    "businesses/numbers.parquet": build.shard([{"lat": 1e-7, "lon": 2.0}, {"lat": None, "lon": 2.0}]),
+    "businesses/numbers.parquet": build.shard(
+        [{"lat": 1e-7, "lon": 2.0}, {"lat": None, "lon": 2.0}]
+    ),
     "businesses/1/cut.parquet": SHARD[:-9],
     "businesses/1/b.parquet.tmp": SHARD,
 }
@@ -91,7 +98,9 @@ LANDING = {
 
 def landed(contents: dict[str, bytes]) -> list[dict]:
     at = datetime(2025, 1, 1)
-    return [{"file_path": path, "landed_at": at, "content": data} for path, data in contents.items()]
+    return [
+        {"file_path": path, "landed_at": at, "content": data} for path, data in contents.items()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -162,7 +171,9 @@ def test_an_absent_census_column_differs_from_an_empty_field(spark, folder):
 
 
 def test_face_archives(spark, folder):
-    rows = sorted(tuple(row.values())[1:] for row in rows_of(files.read_face_archives(spark, folder)))
+    rows = sorted(
+        tuple(row.values())[1:] for row in rows_of(files.read_face_archives(spark, folder))
+    )
     assert rows == [
         ("x/1.json", 1, "1P", None, "Sé", 3.0, LINE),
         ("x/1.json", 2, None, None, None, 2.5, LINES),
@@ -181,7 +192,9 @@ def test_tasks_that_share_a_large_file_read_each_part_once(spark, monkeypatch):
 
 
 def test_shapefile_layers(spark, folder):
-    rows = sorted(tuple(row.values()) for row in rows_of(files.read_shapefile_layers(spark, folder)))
+    rows = sorted(
+        tuple(row.values()) for row in rows_of(files.read_shapefile_layers(spark, folder))
+    )
     assert rows == [
         ("layers/a.b", 1, " Sé", None, None, POLYGON),
         ("layers/a.b", 2, None, None, None, None),
@@ -270,7 +283,9 @@ def test_the_mesh_from_files_equals_the_mesh_from_the_same_tables(spark, small_d
         "layers/all.dbf": build.dbf(["NM_MUN", "NM_BAIRRO"], names),
         "businesses/all.parquet": build.shard(run_sql(mesh_sql.EXPORT_BUSINESSES, small_dir)),
     }
-    built = files.build_mesh_from_files(spark, write_tables(tmp_path, landed_files=landed(contents)))
+    built = files.build_mesh_from_files(
+        spark, write_tables(tmp_path, landed_files=landed(contents))
+    )
     assert_same_rows(built, run_sql(mesh_sql.MESH_SUMMARY, small_dir))
 
 

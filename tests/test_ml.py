@@ -68,7 +68,9 @@ def test_the_split_cuts_inside_a_crowded_day(spark, monkeypatch, size, trains):
 
 def test_category_text(spark):
     values = ["6.0", "6.05", "a.0.0", None, "", "nan", "<NA>"]
-    assert evaluate(spark, category_text("v"), values) == ["6", "6.05", "a.0", *["DESCONHECIDO"] * 4]
+    assert evaluate(spark, category_text("v"), values) == [
+        "6", "6.05", "a.0", *["DESCONHECIDO"] * 4
+    ]
 
 
 def test_no_row_is_encoded_with_its_own_label_or_a_validation_label(planted):
@@ -102,18 +104,23 @@ def test_the_model_does_not_depend_on_how_the_work_is_divided(planted, fitted, m
 def test_every_leaf_is_the_newton_step_over_all_its_training_rows(planted, fitted):
     model, curve = fitted
     rows = model.encoder.apply(planted.where(IS_TRAIN), fold_of("id", SETTINGS.seed)).toPandas()
-    bins = to_bins(rows[model.encoder.outputs + model.numbers].to_numpy(float), model.ensemble.borders)
+    bins = to_bins(
+        rows[model.encoder.outputs + model.numbers].to_numpy(float), model.ensemble.borders
+    )
     y, w, p = rows["label"].to_numpy(), rows["weight"].to_numpy(), SETTINGS.power
     mu = np.full(len(y), np.average(y, weights=w))
     for tree, reported in zip(model.ensemble.trees, curve.train_deviance):
         leaf, leaves = answers(bins, tree.splits), 2**SETTINGS.depth
         slope = np.bincount(leaf, w * (mu ** (2 - p) - y * mu ** (1 - p)), leaves)
-        bend = np.bincount(leaf, w * ((2 - p) * mu ** (2 - p) + (p - 1) * y * mu ** (1 - p)), leaves)
+        bend = np.bincount(
+            leaf, w * ((2 - p) * mu ** (2 - p) + (p - 1) * y * mu ** (1 - p)), leaves
+        )
         step = -SETTINGS.rate * slope / (bend + SETTINGS.leaf_penalty)
         assert tree.values == pytest.approx(step, abs=1e-8)
         assert tree.rows == np.bincount(leaf, minlength=leaves).tolist()
         mu *= np.exp(step[leaf])
-        deviance = y ** (2 - p) / (1 - p) / (2 - p) - y * mu ** (1 - p) / (1 - p) + mu ** (2 - p) / (2 - p)
+        loss = mu ** (2 - p) / (2 - p) - y * mu ** (1 - p) / (1 - p)
+        deviance = loss + y ** (2 - p) / (1 - p) / (2 - p)
         assert reported == pytest.approx(2 * np.average(deviance, weights=w))
 
 
@@ -127,7 +134,9 @@ def test_training_stops_when_patience_runs_out(planted):
 def test_rows_with_nothing_to_learn_give_a_constant(planted):
     rows = planted.where("id IN (0, 5999)").withColumn("label", F.lit(2.0))
     model, _ = BoostedModel.fit(rows, *FEATURES, BoostingSettings(round_limit=3))
-    for row in model.explain(rows).select("prediction", "base_value", *model.shap_columns).collect():
+    for row in model.explain(rows).select(
+        "prediction", "base_value", *model.shap_columns
+    ).collect():
         assert row == pytest.approx((2.0, math.log(2.0), 0, 0, 0, 0, 0))
     assert LinearModel.fit(rows, *FEATURES).predict(rows).first().prediction == pytest.approx(2.0)
 
@@ -136,7 +145,9 @@ def test_a_reloaded_model_explains_even_null_and_unseen_input(spark, fitted, lak
     fitted[0].save(lake, "model")
     model = BoostedModel.load(lake, "model")
     odd = [("night", 3, 0.1, 0.0, 1), (None,) * 5, ("dusk", -1, math.inf, math.nan, 9)]
-    rows = small_frame(spark, odd, "shift string, spot int, size double, noise double, constant int")
+    rows = small_frame(
+        spark, odd, "shift string, spot int, size double, noise double, constant int"
+    )
     for row, before in zip(model.explain(rows).collect(), fitted[0].predict(rows).collect()):
         assert 0 < row.prediction == before.prediction < 20
         total = row.base_value + sum(row[name] for name in model.shap_columns)
@@ -164,5 +175,7 @@ def test_shapley_values_equal_the_average_over_all_orders_of_features():
     assert tree.mean() == pytest.approx(expectation(0, ()))
     for (feature, values), leaf in itertools.product(tree.shapley_values().items(), range(32)):
         earlier = [order[: order.index(feature)] for order in orders]
-        gains = [expectation(leaf, (*known, feature)) - expectation(leaf, known) for known in earlier]
+        gains = [
+            expectation(leaf, (*known, feature)) - expectation(leaf, known) for known in earlier
+        ]
         assert values[leaf] == pytest.approx(np.mean(gains))

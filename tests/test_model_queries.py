@@ -43,7 +43,8 @@ def table(medium_dir):
 
 
 def errors(labels, predictions) -> tuple[float, float]:
-    return (labels - predictions).abs().mean(), 1 - ((labels - predictions) ** 2).mean() / labels.var(ddof=0)
+    misses = labels - predictions
+    return misses.abs().mean(), 1 - (misses**2).mean() / labels.var(ddof=0)
 
 
 def to_cents(value: Decimal) -> float:
@@ -85,7 +86,9 @@ def test_contributions_add_up_and_rank_the_features(result):
 
 
 def test_the_dossier_holds_history_and_scenarios_on_one_scale(bench, result):
-    dossier = models.build_dossier(bench.spark, bench.data_dir).drop("raw_score", "risco_predito_ia")
+    dossier = models.build_dossier(bench.spark, bench.data_dir).drop(
+        "raw_score", "risco_predito_ia"
+    )
     history = run_sql(features_sql.TRAINING_TABLE, bench.data_dir)
     history = [{"dossier_id": str(row.pop("row_id")), **row} for row in history]
     future = run_sql(features_sql.SCENARIOS, bench.data_dir)
@@ -138,8 +141,12 @@ def test_publishing_again_without_broadcasts_gives_the_same_view(bench, lake, no
     for _ in range(2):
         view = publishing.publish_report(*bench.scoring_run[:2], lake, "published_twice")
     assert_same_rows(view, expected)
-    stored = [one for one in bench.spark.catalog.listTables("published_twice") if not one.isTemporary]
-    assert sorted(one.name for one in stored) == ["area_attribution", "calendar", "dossier", "risk_report"]
+    stored = [
+        one for one in bench.spark.catalog.listTables("published_twice") if not one.isTemporary
+    ]
+    assert sorted(one.name for one in stored) == [
+        "area_attribution", "calendar", "dossier", "risk_report"
+    ]
 
 
 def test_the_quality_matrix_counts_the_view(result, table):
@@ -151,7 +158,9 @@ def test_the_quality_matrix_counts_the_view(result, table):
     for key, rows in groups:
         verdicts = ("ALTA PRECISÃO", "FALSO POSITIVO", "FALSO NEGATIVO")
         counts = [(rows.qualidade_predicao == verdict).sum() for verdict in verdicts]
-        assert list(matrix.loc[key]) == pytest.approx([len(rows), *counts, rows.risco_predito_ia.mean()])
+        assert list(matrix.loc[key]) == pytest.approx(
+            [len(rows), *counts, rows.risco_predito_ia.mean()]
+        )
 
 
 def test_the_alert_board_counts_the_forecasts(result):
@@ -171,7 +180,8 @@ def test_the_stream_scores_each_report_as_the_dossier_does(result):
     live = result(streams.stream_risk_scoring).sort_values("row_id", ignore_index=True)
     levels = result(models.publish_report_view)[["dossier_id", "nivel_alerta"]]
     batch = result(models.build_dossier).query("not is_forecast").merge(levels)
-    batch = batch.assign(row_id=batch.dossier_id.astype(int)).sort_values("row_id", ignore_index=True)
+    batch = batch.assign(row_id=batch.dossier_id.astype(int))
+    batch = batch.sort_values("row_id", ignore_index=True)
     pd.testing.assert_frame_equal(live, batch[live.columns], check_exact=True)
 
 
@@ -180,6 +190,7 @@ def test_the_backtest_beats_a_constant_on_unseen_years(result, table):
     years, tests = dated.dataocorrencia.map(lambda day: day.year), result(models.backtest_by_year)
     assert sorted(tests.test_year) == sorted(set(years[years >= 2023]))
     for test in tests.itertuples():
-        earlier, unseen = dated[LABEL][years < test.test_year], dated[LABEL][years == test.test_year]
+        earlier = dated[LABEL][years < test.test_year]
+        unseen = dated[LABEL][years == test.test_year]
         assert (test.earlier_rows, test.test_rows) == (len(earlier), len(unseen))
         assert test.mae < test.baseline_mae == pytest.approx(errors(unseen, earlier.mean())[0])

@@ -74,7 +74,9 @@ def test_sample_is_the_lowest_hashes(spark, monkeypatch, size):
     monkeypatch.setattr(ordering, "ROWS_FOR_ONE_TASK", 10)
     rows = spark.range(5000).selectExpr("string(id) AS id")
     lowest = sorted(map(str, range(5000)), key=lambda n: hashlib.md5(f"42{n}".encode()).digest())
-    drawn = sorted(ordering.sample_exact(rows, "id", size, 42).collect(), key=lambda row: row.draw_no)
+    drawn = sorted(
+        ordering.sample_exact(rows, "id", size, 42).collect(), key=lambda row: row.draw_no
+    )
     assert drawn == list(zip(lowest, range(1, size + 1)))
 
 
@@ -107,7 +109,9 @@ def test_polygons_exclude_holes_and_boundaries(spark, either_join):
         (20.7, 0.7): (1, "round"),
         (19.001, 0.0): (1, "round"),
     }
-    outside = [(1.5, 1.5), (1, 1.5), (0, 0), (2, 4), (0, 2), (6, 1), (8.5, 0.5), (7, 1), (20.8, 0.7)]
+    outside = [
+        (1.5, 1.5), (1, 1.5), (0, 0), (2, 4), (0, 2), (6, 1), (8.5, 0.5), (7, 1), (20.8, 0.7)
+    ]
     expected |= dict.fromkeys(outside, (0, None))
     tiles = PolygonTiles.build(
         small_frame(spark, shapes, f"name string, g {GEOMETRY_TYPE}"), "g", ["name"]
@@ -158,7 +162,9 @@ def test_points_stay_when_there_are_no_segments(spark):
 
 def test_sums_within_a_radius_reach_across_the_date_line_and_the_pole(spark, chance, either_join):
     def somewhere() -> tuple:
-        lat, lon, width = chance.choice([(-23.5, -46.6, 0.004), (-40, 180, 0.004), (-89.996, 0, 180)])
+        lat, lon, width = chance.choice(
+            [(-23.5, -46.6, 0.004), (-40, 180, 0.004), (-89.996, 0, 180)]
+        )
         lon += chance.uniform(-width, width)
         return lat + chance.uniform(-0.004, 0.004), (lon + 180) % 360 - 180
 
@@ -224,6 +230,7 @@ def test_checks_count_nulls_and_absent_columns_as_violations(spark):
         *quality.forbidden(table, ["NOME", "CPF"]),
         quality.cell_format("cell"),
     ]
-    assert [row.violations for row in quality.run_checks(table, checks).collect()] == [1, 3, 1, 0, 2]
+    results = quality.run_checks(table, checks).collect()
+    assert [row.violations for row in results] == [1, 3, 1, 0, 2]
     with pytest.raises(quality.QualityError, match="format cell: 2"):
         quality.enforce(table, checks)

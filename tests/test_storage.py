@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -54,7 +53,9 @@ def test_a_finished_export_is_kept_and_a_half_written_one_redone(spark, small_di
 
 
 def test_reloading_years_replaces_them_whole_and_leaves_the_rest(spark, lake):
-    load(spark, lake, numbered_reports(*({"ano_arquivo": year, **FIX} for year in range(2022, 2025))))
+    load(
+        spark, lake, numbered_reports(*({"ano_arquivo": year, **FIX} for year in range(2022, 2025)))
+    )
     untouched = data_files(lake, "incidents/ano_arquivo=2022")
     late = numbered_reports({"ano_arquivo": 2022, **FIX}, {"ano_arquivo": 2023}, FIX, first_id=10)
     for _ in range(2):
@@ -79,14 +80,16 @@ def test_a_load_that_fails_leaves_the_stored_year_alone(spark, lake):
 
 
 def test_damaged_files_are_skipped_and_reported(spark, lake):
-    load(spark, lake, numbered_reports(FIX, {"ano_arquivo": 2023, **FIX}, {"ano_arquivo": 2022, **FIX}))
+    reports = ({"ano_arquivo": year, **FIX} for year in (2024, 2023, 2022))
+    load(spark, lake, numbered_reports(*reports))
     no_footer, bad_pages, _ = data_files(lake, incidents.INCIDENTS)
     no_footer.write_bytes(no_footer.read_bytes()[:50])
     bad_pages.write_bytes(b"PAR1" + b"\xff" * 96 + bad_pages.read_bytes()[100:])
     bad_pages.with_name(f".{bad_pages.name}.crc").unlink()
     rows, skipped = lake.salvage(incidents.INCIDENTS, "absent string, row_id bigint")
     assert rows.select("absent", "row_id").collect() == [(None, 1)]
-    assert sorted(row.file_path for row in skipped.collect()) == [f"file:{no_footer}", f"file:{bad_pages}"]
+    reported = sorted(row.file_path for row in skipped.collect())
+    assert reported == [f"file:{no_footer}", f"file:{bad_pages}"]
 
 
 def test_a_keyed_table_survives_stopped_and_repeated_merges(spark, lake):
@@ -97,7 +100,9 @@ def test_a_keyed_table_survives_stopped_and_repeated_merges(spark, lake):
         changes = {version: version, 0: -version}
         batch = small_frame(spark, changes.items(), table.schema)
         with pytest.raises(Exception, match="stop"):
-            table.merge(batch.repartition(1).withColumn("value", F.expr("int(raise_error('stop'))")))
+            table.merge(
+                batch.repartition(1).withColumn("value", F.expr("int(raise_error('stop'))"))
+            )
         assert dict(table.read().collect()) == expected
         table.merge(batch, version)
         table.merge(batch.withColumn("value", F.lit(99)), version)
@@ -114,8 +119,12 @@ def test_extracts_merge_in_any_order_and_any_number_of_times(spark, odd_dir, lak
     assert lake.read_audit("registry_extracts").agg(F.sum("rows_without_number")).first()[0] > 0
 
 
-def test_the_mesh_is_built_without_companies_but_not_without_faces(spark, small_dir, lake, tmp_path):
-    built = mesh.build_mesh(*(read_table(spark, small_dir, name) for name in MESH_TABLES), None, lake)
+def test_the_mesh_is_built_without_companies_but_not_without_faces(
+    spark, small_dir, lake, tmp_path
+):
+    built = mesh.build_mesh(
+        *(read_table(spark, small_dir, name) for name in MESH_TABLES), None, lake
+    )
     assert built.agg(F.min("streets"), F.max("businesses")).first() == (1, 0)
     assert lake.read_audit(mesh.COVERAGE).first().status == "without_businesses"
     assert_same_rows(mesh.stored_streets(lake), run_sql(mesh_sql.STREET_CELLS, small_dir))

@@ -30,7 +30,7 @@ def geocoder(spark, small_dir):
 
 @pytest.fixture
 def feed(spark, small_dir, tmp_path):
-    """Deliver the reports shuffled, in three files, and crash once just after a batch is written."""
+    """Deliver the reports shuffled, in three files, and crash once after writing a batch."""
 
     def run(job, writer, step: str):
         rows, folder = read_rows(small_dir, "police_reports"), tmp_path / "police_reports.parquet"
@@ -69,12 +69,16 @@ def test_incidents_arrive_exactly_once(feed, geocoder, lake, small_dir):
 
 
 def test_late_reports_correct_the_history_of_their_cell(feed, geocoder, lake, small_dir):
-    table = feed(lambda stream: reports.maintain_cell_history(stream, geocoder, lake), KeyedTable, "merge")
+    table = feed(
+        lambda stream: reports.maintain_cell_history(stream, geocoder, lake), KeyedTable, "merge"
+    )
     assert_same_rows(table, run_sql(incidents_sql.CELL_YEAR_HISTORY, small_dir))
 
 
 def test_daily_counts_count_no_report_twice(feed, lake, small_dir):
-    table = feed(lambda stream: reports.maintain_daily_city_counts(stream, lake), KeyedTable, "merge")
+    table = feed(
+        lambda stream: reports.maintain_daily_city_counts(stream, lake), KeyedTable, "merge"
+    )
     assert_same_rows(table, run_sql(reports_sql.DAILY_CITY_COUNTS, small_dir))
 
 
@@ -83,7 +87,9 @@ def test_the_inbox_takes_each_file_once_and_leaves_it_in_place(lake, tmp_path):
     waiting.mkdir(parents=True)
 
     def drain() -> tuple[list[str], list[Path]]:
-        rows = inbox.drain_business_inbox(str(tmp_path / "landing"), lake, files_per_batch=2).collect()
+        rows = inbox.drain_business_inbox(
+            str(tmp_path / "landing"), lake, files_per_batch=2
+        ).collect()
         written = sorted(Path(lake.path(inbox.DRAINED)).glob("*.parquet"))
         return sorted(row.file_path.removeprefix("businesses/batch/") for row in rows), written
 
