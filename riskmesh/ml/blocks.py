@@ -1,85 +1,46 @@
-"""Training rows as cached blocks of binned features, and sums over all of those blocks."""
+"""Training rows as cached blocks of arrays, and sums over all of those blocks."""
 
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskmesh.functions.numbers import signed_log
-from riskmesh.ml.trees import to_bins
+from riskmesh.ml.binning import to_steps
 from riskmesh.sources.scratch import materialize
 
-BINS = 64
-
-_STEPS_PER_LOG_UNIT = 512
 _FAN_IN = 64
-_BLOCK_SCHEMA = "trains boolean, bins binary, numbers binary"
+_BLOCK_SCHEMA = "trains boolean, steps binary, numbers binary"
 
 
 class Block(NamedTuple):
-    """Some training rows, or some validation rows. `margin` is the log of their prediction."""
+    """One Arrow batch's training or validation rows. `margin` is what trees have added."""
 
     trains: bool
-    bins: np.ndarray
+    steps: np.ndarray
     label: np.ndarray
     weight: np.ndarray
     margin: np.ndarray
 
 
-def to_matrix(inputs: pa.Array, width: int) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix, with NaN for null."""
-    return inputs.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
-def find_borders(rows: DataFrame, width: int) -> list[list[float]]:
-    """Quantile bin borders for each of the `inputs`; the first one sets missing values apart.
-
-    Values are counted in fixed steps on a logarithmic scale. That bounds what is collected, and
-    unlike a quantile sketch it gives the same borders however the rows are partitioned.
-    """
-    step = F.ceil(signed_log(F.col("value")) * _STEPS_PER_LOG_UNIT)
-    counted = (
-        rows.selectExpr("posexplode_outer(inputs) AS (feature, value)")
-        .where("abs(value) < 1e300")
-        .groupBy("feature", step.alias("step"))
-        .count()
-        .toArrow()
-        .sort_by("step")
-    )
-    feature_of, all_steps, all_counts = (column.to_numpy() for column in counted.columns)
-    borders = []
-    for feature in range(width):
-        steps, counts = all_steps[feature_of == feature], all_counts[feature_of == feature]
-        between = (steps[:-1] + steps[1:] - 1) / (2 * _STEPS_PER_LOG_UNIT)
-        if len(between) > BINS - 2:
-            quantiles = np.arange(1, BINS - 1) / (BINS - 1) * counts.sum()
-            reached = np.searchsorted(counts.cumsum(), quantiles)
-            between = between[np.unique(np.minimum(reached, len(between) - 1))]
-        values = np.sign(between) * np.expm1(np.abs(between))
-        borders.append([-sys.float_info.max, *values.tolist()])
-    return borders
-
-
 class BlockTable:
     """Blocks cached across the cluster. Those of a lost executor are rebuilt from stored tables."""
 
-    def __init__(self, rows: DataFrame, borders: list[list[float]], margin: float) -> None:
-        """Pack rows of `trains`, `inputs`, `label` and `weight`, all starting at one margin."""
+    def __init__(self, rows: DataFrame, width: int) -> None:
+        """Pack rows of `trains`, `label`, `weight` and `width` numeric `inputs`."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                bins = to_bins(to_matrix(batch["inputs"], len(borders)), borders)
-                numbers = np.array([batch["label"], batch["weight"], np.full(len(batch), margin)])
+                steps = to_steps(batch["inputs"], width)
+                numbers = np.array([batch["label"], batch["weight"], np.zeros(len(batch))])
                 trains = batch["trains"].to_numpy(zero_copy_only=False)
-                for side in set(trains.tolist()):
-                    yield _encode(Block(side, bins[:, trains == side], *numbers[:, trains == side]))
+                for side in np.unique(trains).tolist():
+                    chosen = trains == side
+                    yield _encode(Block(side, steps[:, chosen], *numbers[:, chosen]))
 
         self._cache(rows.mapInArrow(pack, _BLOCK_SCHEMA))
 
@@ -127,15 +88,15 @@ class BlockTable:
 
 
 def _encode(block: Block) -> pa.RecordBatch:
-    numbers = np.array([block.label, block.weight, block.margin])
+    steps, numbers = block.steps, np.array([block.label, block.weight, block.margin])
     return pa.record_batch(
-        {"trains": [block.trains], "bins": [block.bins.tobytes()], "numbers": [numbers.tobytes()]}
+        {"trains": [block.trains], "steps": [steps.tobytes()], "numbers": [numbers.tobytes()]}
     )
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for trains, bins, numbers in zip(*batch.columns):
+        for trains, steps, numbers in zip(*batch.columns):
             numbers = np.frombuffer(numbers.as_buffer()).reshape(3, -1)
-            bins = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, numbers.shape[1])
-            yield Block(trains.as_py(), bins, *numbers)
+            steps = np.frombuffer(steps.as_buffer(), np.uint16).reshape(-1, numbers.shape[1])
+            yield Block(trains.as_py(), steps, *numbers)

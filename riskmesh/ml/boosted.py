@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmesh.ml.blocks import to_matrix
-from riskmesh.ml.boosting import BoostingSettings, Ensemble, LearningCurve, boost
+from riskmesh.ml.binning import to_bins, to_steps
+from riskmesh.ml.boosting import BoostingSettings, LearningCurve, boost
 from riskmesh.ml.encoding import CategoryEncoder, fold_of
 from riskmesh.ml.split import IS_TRAIN
-from riskmesh.ml.trees import Tree, answers, to_bins
+from riskmesh.ml.trees import Ensemble, Tree, answers
 from riskmesh.sources import filesystem
 from riskmesh.sources.lake import Lake
 
@@ -76,7 +76,7 @@ class BoostedModel:
 
         @F.arrow_udf("double")
         def predict_batch(inputs: pa.Array) -> pa.Array:
-            return pa.array(_predictions(ensemble, _bins(ensemble, inputs)))
+            return pa.array(ensemble.predict(_bins(ensemble, inputs)))
 
         prediction = predict_batch(_inputs(self.encoder, self.numbers))
         return self.encoder.apply(rows).select(*rows.columns, prediction.alias(output))
@@ -94,7 +94,7 @@ class BoostedModel:
                 leaves = answers(bins, tree.splits)
                 for feature, in_leaf in values.items():
                     contributions[feature] += in_leaf[leaves]
-            return pa.StructArray.from_arrays([_predictions(ensemble, bins), *contributions], names)
+            return pa.StructArray.from_arrays([ensemble.predict(bins), *contributions], names)
 
         explained = explain_batch(_inputs(self.encoder, self.numbers))
         return (
@@ -128,9 +128,4 @@ def _inputs(encoder: CategoryEncoder, numbers: Sequence[str]) -> Column:
 
 
 def _bins(ensemble: Ensemble, inputs: pa.Array) -> np.ndarray:
-    return to_bins(to_matrix(inputs, len(ensemble.borders)), ensemble.borders)
-
-
-def _predictions(ensemble: Ensemble, bins: np.ndarray) -> np.ndarray:
-    start = np.full(bins.shape[1], ensemble.start)
-    return np.exp(sum((tree.predict(bins) for tree in ensemble.trees), start))
+    return to_bins(to_steps(inputs, len(ensemble.borders)), ensemble.borders)

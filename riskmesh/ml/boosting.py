@@ -1,35 +1,38 @@
-"""Gradient boosting under Tweedie loss, which MLlib's boosted trees do not offer.
+"""Gradient boosting (Friedman 2001) under Tweedie loss, which MLlib's boosted trees do not offer.
 
 Growing trees level by level would scan the data six times per tree. Here it is scanned twice per
 *stretch* of trees:
 
 1. One aggregation builds histograms of the loss, from which a few promising splits are picked.
-2. Another totals the loss for every combination of answers to those splits.
+   They are taken on both sides of several *probe* splits, so that interactions show.
+2. Another totals the loss terms for every combination of answers to those splits.
 
-A row's loss has two terms, `w * y * exp((1 - p) * m)` and `w * exp((2 - p) * m)` at margin `m`.
 A tree made of the picked splits moves all rows of a combination by the same amount, which just
-scales both totals. So the whole stretch is grown from that one small table, and each leaf value
-is still the exact Newton step over all training rows (Friedman 2001; Yang, Qian and Zou 2018).
+scales their totals. So the whole stretch is grown from that one small table, and each leaf value
+is still the exact Newton step over all training rows.
 """
 
 from __future__ import annotations
 
 import math
+import random
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from riskmesh.ml.blocks import BINS, Block, BlockTable, find_borders
-from riskmesh.ml.trees import Split, Tree, answers
-from riskmesh.session import run_together
+from riskmesh.ml.aggregations import settle, take_combinations, take_histograms, take_totals
+from riskmesh.ml.binning import BINS
+from riskmesh.ml.blocks import BlockTable
+from riskmesh.ml.trees import Ensemble, Split, Tree
+from riskmesh.ml.tweedie import TweedieLoss
 
 TREES_PER_STRETCH = 50
 SPLITS_PER_STRETCH = 14
 
-# The top splits of the latest tree stay in play, and new splits are judged beneath them.
-_KEPT_SPLITS = 3
 _TREES_BETWEEN_REWRITES = 250
 
 
@@ -51,27 +54,6 @@ class BoostingSettings:
         if min(self.round_limit, self.patience, self.depth, self.rate, self.leaf_penalty) <= 0:
             raise ValueError("rounds, patience, depth, rate and leaf penalty must be positive")
 
-    def scaling(self, margin: np.ndarray) -> np.ndarray:
-        """What adding `margin` multiplies each of the two loss terms by."""
-        return np.exp(np.multiply.outer([1 - self.power, 2 - self.power], margin))
-
-    def newton_step(self, terms: np.ndarray) -> np.ndarray:
-        """The penalised Newton step of groups of rows, from their two loss terms."""
-        curvature = (self.power - 1) * terms[0] + (2 - self.power) * terms[1]
-        return (terms[0] - terms[1]) / (curvature + self.leaf_penalty)
-
-    def gain(self, terms: np.ndarray) -> np.ndarray:
-        """How much that step lowers the loss, up to a constant factor."""
-        return (terms[0] - terms[1]) * self.newton_step(terms)
-
-
-class Ensemble(NamedTuple):
-    """The log of a prediction is `start` plus one leaf of every tree."""
-
-    borders: list[list[float]]
-    start: float
-    trees: list[Tree]
-
 
 class LearningCurve(NamedTuple):
     """The errors after each round that was run, and the round, from 1, that was kept."""
@@ -88,42 +70,35 @@ def boost(
 
     Rows that do not train only decide when to stop and how many trees to keep.
     """
-    totals, borders = run_together(
-        rows.sparkSession,
-        lambda: _totals(rows, settings.power),
-        lambda: find_borders(rows.where("trains"), width),
-    )
-    if not totals.weighted_labels:
-        raise ValueError("there are no training rows with a positive label")
-    start = math.log(totals.weighted_labels / totals.weight)
-    trees, deviances, errors = [], [], []
-    with BlockTable(rows, borders, start) as blocks:
-        passes = _Passes(blocks, width, totals, settings)
+    loss = TweedieLoss(settings.power, settings.leaf_penalty)
+    chance = random.Random(settings.seed)
+    trees, latest, deviances, errors = [], [], [], []
+    with BlockTable(rows, width) as blocks:
+        totals = take_totals(blocks, width, loss)
+        unsettled = Ensemble(totals.borders, math.log(totals.mean_label), [])
         while True:
-            kept = trees[-1].splits[:_KEPT_SPLITS] if trees else []
-            histograms, new_errors = passes.histograms(trees, kept, len(trees) - len(errors))
-            errors += new_errors
+            probes = _probes(totals.borders, latest, chance)
+            histograms, new_errors = take_histograms(
+                blocks, totals, loss, unsettled, latest, probes
+            )
+            trees, errors = trees + latest, errors + new_errors
             best = _best_round(errors, settings.patience)
             last = min(settings.round_limit, best + settings.patience)
             if len(trees) >= last:
-                break
-            splits = _promising_splits(histograms, kept, settings)
-            stretch = _Stretch(splits, passes.combinations(trees, splits), settings)
-            for _ in range(min(TREES_PER_STRETCH, settings.round_limit - len(trees))):
-                trees.append(stretch.grow())
-                deviances.append(max(stretch.loss() + totals.saturated, 0.0) * 2 / totals.weight)
-    curve = LearningCurve(deviances[:last], errors[:last], best)
-    return Ensemble(borders, start, trees[:best]), curve
-
-
-def _totals(rows: DataFrame, power: float) -> Row:
-    saturated = f"weight * pow(label, {2 - power}D) / ({(1 - power) * (2 - power)}D)"
-    return rows.selectExpr(
-        "sum(weight) FILTER (WHERE trains) AS weight",
-        "sum(weight * label) FILTER (WHERE trains) AS weighted_labels",
-        f"sum({saturated}) FILTER (WHERE trains) AS saturated",
-        "count_if(NOT trains) AS validation_rows",
-    ).first()
+                curve = LearningCurve(deviances[:last], errors[:last], best)
+                return unsettled._replace(trees=trees[:best]), curve
+
+            unsettled = unsettled._replace(trees=unsettled.trees + latest)
+            if len(unsettled.trees) >= _TREES_BETWEEN_REWRITES:
+                settle(blocks, unsettled)
+                unsettled = unsettled._replace(trees=[])
+            splits = _promising_splits(histograms, probes, loss)
+            table = take_combinations(blocks, totals, loss, unsettled, splits)
+            count = min(TREES_PER_STRETCH, settings.round_limit - len(trees))
+            latest = []
+            for tree, loss_left in islice(_grow_trees(splits, table, loss, settings), count):
+                latest.append(tree)
+                deviances.append(2 * max(loss_left - totals.least_loss, 0) / totals.weight)
 
 
 def _best_round(errors: list[float], patience: int) -> int:
@@ -135,128 +110,58 @@ def _best_round(errors: list[float], patience: int) -> int:
     return best + 1
 
 
-def _on_grid(values: np.ndarray, largest_sum: float) -> np.ndarray:
-    """Round so finely that nothing of note is lost, yet sums come out the same in any order."""
-    unit = 2.0 ** (math.ceil(math.log2(largest_sum)) - 52)
-    return np.rint(values / unit) * unit
-
-
-class _Passes:
-    """The two aggregations over all rows. Their results have a fixed size."""
-
-    def __init__(self, blocks: BlockTable, width: int, totals: Row, settings: BoostingSettings):
-        self._blocks, self._width, self._settled = blocks, width, 0
-        self._validation_rows = max(totals.validation_rows, 1)
-        per_row = 8 * max(totals.weighted_labels / totals.weight, 1.0)
-        self._largest_error = per_row * self._validation_rows
-
-        def loss_terms(block: Block) -> np.ndarray:
-            terms = settings.scaling(block.margin) * [block.weight * block.label, block.weight]
-            return _on_grid(terms, per_row * totals.weight)
-
-        self._loss_terms = loss_terms
-
-    def histograms(
-        self, trees: list[Tree], regions: list[Split], unjudged: int
-    ) -> tuple[np.ndarray, list[float]]:
-        """Loss terms by `[feature, term, region, bin]`, and the last trees' validation errors."""
-        judged, fresh = trees[self._settled : len(trees) - unjudged], trees[len(trees) - unjudged :]
-        if len(judged) >= _TREES_BETWEEN_REWRITES:
-            settling, judged = judged, []
-            self._blocks.rewrite(lambda block: _after(block, settling))
-            self._settled += len(settling)
-        loss_terms, largest_error = self._loss_terms, self._largest_error
-        slots = BINS << len(regions)
-        size = unjudged + self._width * 2 * slots
-
-        def histograms(block: Block) -> np.ndarray:
-            terms, offsets = loss_terms(block), answers(block.bins, regions) * BINS
-            sums = [np.bincount(offsets + bins, t, slots) for bins in block.bins for t in terms]
-            return np.ravel(sums)
-
-        def error(block: Block) -> float:
-            return _on_grid(abs(np.exp(block.margin) - block.label), largest_error).sum()
-
-        def measure(block: Block) -> np.ndarray:
-            block, result = _after(block, judged), np.zeros(size)
-            if block.trains:
-                result[unjudged:] = histograms(_after(block, fresh))
-            else:
-                for index, tree in enumerate(fresh):
-                    block = _after(block, [tree])
-                    result[index] = error(block)
-            return result
-
-        errors, sums = np.split(self._blocks.total(measure, size), [unjudged])
-        return sums.reshape(self._width, 2, -1, BINS), (errors / self._validation_rows).tolist()
-
-    def combinations(self, trees: list[Tree], splits: list[Split]) -> np.ndarray:
-        """The two loss terms and the row count for each combination of answers to the splits."""
-        recent, loss_terms, size = trees[self._settled :], self._loss_terms, 1 << len(splits)
-
-        def measure(block: Block) -> np.ndarray | None:
-            if not block.trains:
-                return None
-            codes, terms = answers(block.bins, splits), loss_terms(_after(block, recent))
-            return np.ravel([np.bincount(codes, weights, size) for weights in (*terms, None)])
-
-        return self._blocks.total(measure, 3 * size).reshape(3, size)
-
-
-def _after(block: Block, trees: list[Tree]) -> Block:
-    return block._replace(margin=sum((tree.predict(block.bins) for tree in trees), block.margin))
+def _probes(borders: list[list[int]], latest: list[Tree], chance: random.Random) -> list[Split]:
+    """The splits of the latest tree, and one somewhere in the middle half of every feature."""
+    middles = (len(ends) * chance.uniform(0.25, 0.75) for ends in borders)
+    per_feature = [(feature, max(int(middle), 1)) for feature, middle in enumerate(middles)]
+    return (latest[-1].splits if latest else []) + per_feature
 
 
 def _promising_splits(
-    histograms: np.ndarray, kept: list[Split], settings: BoostingSettings
+    histograms: np.ndarray, probes: list[Split], loss: TweedieLoss
 ) -> list[Split]:
-    """Fill up the kept splits, always with the best cut of any range of bins not yet cut."""
+    """Keep taking the best cut of any range of bins not yet cut, with the probe that it needs."""
+
+    def gains(sums: np.ndarray) -> np.ndarray:
+        left = sums.cumsum(axis=-1)
+        whole = left[..., -1:]
+        return loss.gain(left) + loss.gain(whole - left) - loss.gain(whole)
 
     def best_cut(feature: int, low: int, high: int) -> tuple:
-        running = histograms[feature, :, :, low:high].cumsum(axis=-1)
-        whole = running[..., -1:]
-        gains = settings.gain(running) + settings.gain(whole - running) - settings.gain(whole)
-        gains = gains.sum(axis=0)
-        return gains.max(), feature, low, low + int(gains.argmax()), high
-
-    splits = list(kept)
-    cuts = [best_cut(feature, 0, BINS) for feature in range(len(histograms))]
+        sums = histograms[feature, ..., low:high]
+        with_probe, alone = gains(sums).sum(axis=1), gains(sums[:, 0].sum(axis=1))
+        probe, at = map(int, np.unravel_index(with_probe.argmax(), with_probe.shape))
+        needs = [probes[probe]] if with_probe[probe, at] > 2 * alone[at] else []
+        return with_probe[probe, at], feature, low, low + at, high, needs
+
+    splits, cuts = [], [best_cut(feature, 0, BINS) for feature in range(len(histograms))]
     while len(splits) < SPLITS_PER_STRETCH and max(cuts)[0] > 0:
         cuts.sort()
-        _, feature, low, above, high = cuts.pop()
+        _, feature, low, above, high, needs = cuts.pop()
         cuts += [best_cut(feature, low, above + 1), best_cut(feature, above + 1, high)]
-        if (feature, above) not in splits:
-            splits.append((feature, above))
-    return splits
-
-
-class _Stretch:
-    """The loss terms of every combination of answers that occurs, kept current as trees grow."""
-
-    def __init__(self, splits: list[Split], totals: np.ndarray, settings: BoostingSettings):
-        codes = np.flatnonzero(totals[2])
-        self._terms, self._rows, self._settings = totals[:2, codes], totals[2, codes], settings
-        self._answers = {split: codes >> bit & 1 for bit, split in enumerate(reversed(splits))}
-
-    def grow(self) -> Tree:
-        """Add the next tree, choosing for each level the split that lowers the loss most."""
-        settings, chosen, leaf = self._settings, [], np.zeros(len(self._rows), np.intp)
-        for level in range(1, min(settings.depth, len(self._answers)) + 1):
-            gains = {
-                split: settings.gain(self._per_leaf(2 * leaf + answer, level)).sum()
-                for split, answer in self._answers.items()
-                if split not in chosen
-            }
+        splits = list(dict.fromkeys([*splits, (feature, above), *needs]))
+    return splits[:SPLITS_PER_STRETCH]
+
+
+def _grow_trees(
+    splits: list[Split], table: np.ndarray, loss: TweedieLoss, settings: BoostingSettings
+) -> Iterator[tuple[Tree, float]]:
+    """Tree after tree with the loss it leaves; each level takes the split that gains most."""
+    codes = np.flatnonzero(table[2])
+    terms, rows = table[:2, codes], table[2, codes]
+    answer_to = {split: codes >> bit & 1 for bit, split in enumerate(reversed(splits))}
+
+    def per_leaf(leaf: np.ndarray, depth: int) -> np.ndarray:
+        return np.array([np.bincount(leaf, term, 1 << depth) for term in terms])
+
+    while True:
+        chosen, leaf = [], np.zeros(len(codes), np.intp)
+        for depth in range(1, min(settings.depth, len(splits)) + 1):
+            deeper = {split: 2 * leaf + answer_to[split] for split in splits if split not in chosen}
+            gains = {split: loss.gain(per_leaf(deeper[split], depth)).sum() for split in deeper}
             chosen.append(max(gains, key=gains.get))
-            leaf = 2 * leaf + self._answers[chosen[-1]]
-        values = settings.rate * settings.newton_step(self._per_leaf(leaf, len(chosen)))
-        self._terms = self._terms * settings.scaling(values[leaf])
-        return Tree(chosen, values.tolist(), np.bincount(leaf, self._rows, len(values)).tolist())
-
-    def loss(self) -> float:
-        """The weighted Tweedie loss of all training rows, up to a constant."""
-        (first, second), power = self._terms.sum(axis=1), self._settings.power
-        return float(first / (power - 1) + second / (2 - power))
-
-    def _per_leaf(self, leaf: np.ndarray, depth: int) -> np.ndarray:
-        return np.array([np.bincount(leaf, term, 1 << depth) for term in self._terms])
+            leaf = deeper[chosen[-1]]
+        values = settings.rate * loss.newton_step(per_leaf(leaf, len(chosen)))
+        terms = terms * loss.scaling(values[leaf])
+        tree = Tree(chosen, values.tolist(), np.bincount(leaf, rows, len(values)).tolist())
+        yield tree, loss.value(terms)

@@ -16,12 +16,6 @@ import numpy as np
 Split = tuple[int, int]
 
 
-def to_bins(values: np.ndarray, borders: Sequence[Sequence[float]]) -> np.ndarray:
-    """Turn `values[row, feature]` into `bins[feature, row]`. A missing value is in bin 0."""
-    columns = np.where(np.isnan(values), -np.inf, values).T
-    return np.array([np.searchsorted(*pair) for pair in zip(borders, columns)], np.uint8)
-
-
 def answers(bins: np.ndarray, splits: Sequence[Split]) -> np.ndarray:
     """Each row's answers to up to 16 questions as one number, the first in the highest bit."""
     code = np.zeros(bins.shape[1], np.uint16)
@@ -69,3 +63,19 @@ class Tree(NamedTuple):
             feature: chance[member[~has].sum(axis=1)] @ (worth[has] - worth[~has])
             for feature, has in zip(features, member.T)
         }
+
+
+class Ensemble(NamedTuple):
+    """The log of a prediction is `start` plus one leaf of every tree."""
+
+    borders: list[list[int]]
+    start: float
+    trees: list[Tree]
+
+    def add_trees(self, bins: np.ndarray, margin: np.ndarray) -> np.ndarray:
+        """`margin` plus what the trees add to each row."""
+        return sum((tree.predict(bins) for tree in self.trees), margin)
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's prediction on the scale of the label."""
+        return np.exp(self.start + self.add_trees(bins, np.zeros(bins.shape[1])))

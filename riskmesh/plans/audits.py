@@ -157,33 +157,36 @@ def unplaced_addresses(reports: DataFrame, geocoder: Geocoder) -> DataFrame:
     )
 
 
-def suggest_city_aliases(reports: DataFrame, cell_names: DataFrame) -> DataFrame:
-    """For each spelling of a city that the mesh lacks, the city where most of its GPS fixes lie.
+def suggest_place_aliases(reports: DataFrame, cell_names: DataFrame) -> DataFrame:
+    """For each stated neighbourhood that the mesh lacks, the one where most of its GPS fixes lie.
 
-    `votes` of the `located_reports` agree with the suggestion, the lowest name winning a tie, and
-    `reports_without_gps` is how many reports the alias could bring back.
+    `votes` of the `located_reports` agree with the suggestion, the lowest name winning a tie.
+    `reports_without_gps` is how many reports depend on the name alone.
     """
-    official = materialize(
-        cell_names.select(
-            hexgrid.to_number("cell").alias("cell_number"),
-            text.place_key("cidade").alias("suggested_city"),
-        )
-    ).where(F.col("suggested_city") != text.UNKNOWN)
-    stated = report_plans.with_city(report_plans.with_gps(reports))
-    stated = materialize(stated.groupBy("city", "cell_number").count())
-    known = official.selectExpr("suggested_city AS city").distinct()
-    strange = lookup_join(stated.where(F.col("city") != text.UNKNOWN), known, ["city"], "left_anti")
-    votes = "if(suggested_city IS NULL, NULL, reports)"
+    place, is_named = ["city", "neighbourhood"], f"'{text.UNKNOWN}' NOT IN (city, neighbourhood)"
+    keys = {"city": text.place_key("cidade"), "neighbourhood": text.place_key("bairro")}
+    official = cell_names.withColumns({"cell_number": hexgrid.to_number("cell"), **keys})
+    stated = report_plans.with_address(report_plans.with_gps(reports))
+    official, stated = (
+        materialize(rows).where(is_named)
+        for rows in (official, stated.groupBy(*place, "cell_number").count())
+    )
+    strange = lookup_join(stated, official.select(place).distinct(), place, "left_anti")
+    areas = official.selectExpr("cell_number", "struct(city, neighbourhood) AS area")
     return (
-        lookup_join(strange, official, ["cell_number"], keys_like=stated)
-        .groupBy("city", "suggested_city")
-        .agg(F.expr("sum(count) reports"), F.expr("sum(if(cell_number IS NULL, count, 0)) no_fix"))
-        .groupBy("city")
+        lookup_join(strange, areas, ["cell_number"], keys_like=stated)
+        .groupBy(*place, "area")
+        .agg(
+            F.expr("sum(if(area IS NULL, 0, count)) AS votes"),
+            F.expr("sum(if(cell_number IS NULL, count, 0)) AS without_gps"),
+        )
+        .groupBy(*place)
         .agg(
-            F.expr(f"min(struct(-ifnull({votes}, 0), suggested_city AS name)).name suggested_city"),
-            F.expr(f"max({votes}) AS votes"),
-            F.expr(f"sum({votes}) AS located_reports"),
-            F.expr("sum(no_fix) AS reports_without_gps"),
+            F.expr("min_by(area, struct(-votes, area)).city AS suggested_city"),
+            F.expr("min_by(area, struct(-votes, area)).neighbourhood AS suggested_neighbourhood"),
+            F.expr("max(votes) AS votes"),
+            F.expr("sum(votes) AS located_reports"),
+            F.expr("sum(without_gps) AS reports_without_gps"),
         )
-        .where("votes IS NOT NULL")
+        .where("votes > 0")
     )

@@ -89,7 +89,7 @@ def build_dossier(table: DataFrame, lake: Lake, day: date = FORECAST_DAY) -> Sco
     """Score history and scenarios with the stored model, and explain the scores by area.
 
     Calibration needs the range of all scores first. That comes out of the explaining pass, which
-    keeps only a row per area, so the dossier itself is written once and never shuffled.
+    keeps only a row per area, so the dossier itself is written only once.
     """
     model, rows = BoostedModel.load(lake, training.RISK_MODEL), rows_to_score(table, day)
     areas = (

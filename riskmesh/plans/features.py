@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskmesh.functions import offences, text
 from riskmesh.operators import quality
-from riskmesh.operators.joins import lookup_join
+from riskmesh.operators.joins import fits_broadcast, lookup_join
 from riskmesh.plans import reports as report_plans
 from riskmesh.plans.businesses import MACRO_GROUPS
 from riskmesh.plans.geocoding import CLUES
@@ -96,22 +96,35 @@ def cell_year_history(described: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_year(described: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the count and mean severity of the cell's incidents in the year before; else null."""
-    previous_year = history.where("prior_incidents IS NOT NULL").selectExpr(
+def _previous_years(history: DataFrame) -> DataFrame:
+    return history.where("prior_incidents IS NOT NULL").selectExpr(
         "cell",
         "event_year",
         "prior_incidents AS fs_vol_crimes_ano_ant",
         "prior_mean_severity AS fs_risco_medio_ano_ant",
     )
-    return lookup_join(described, previous_year, ["cell", "event_year"])
+
+
+def with_previous_year(described: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the count and mean severity of the cell's incidents in the year before; else null."""
+    return lookup_join(described, _previous_years(history), ["cell", "event_year"])
 
 
 def join_features(described: DataFrame, universe: DataFrame, history: DataFrame) -> DataFrame:
-    """Complete described incidents with their cell's previous year and its features."""
-    table = with_previous_year(described, history)
-    table = lookup_join(table, universe.drop("bairro"), ["cell"], keys_like=described)
-    return table.fillna(text.UNKNOWN, "cidade").select(*TRAINING_COLUMNS)
+    """Complete described incidents with their cell's previous year and its features.
+
+    When neither can be broadcast, the years are first folded into the row of their cell, so that
+    the incidents are shuffled once instead of twice.
+    """
+    cells = universe.drop("bairro")
+    if fits_broadcast(cells) or fits_broadcast(history):
+        table = lookup_join(with_previous_year(described, history), cells, ["cell"])
+    else:
+        by_year = "map_from_entries(collect_list(struct(event_year, struct(* EXCEPT (cell)))))"
+        years = _previous_years(history).groupBy("cell").agg(F.expr(f"{by_year} AS years"))
+        table = lookup_join(described, cells.join(years, "cell", "full"), ["cell"])
+        table = table.selectExpr("*", "years[event_year] AS previous").select("*", "previous.*")
+    return table.select(*TRAINING_COLUMNS).fillna(text.UNKNOWN, "cidade")
 
 
 def build_training_table(universe: DataFrame, lake: Lake) -> DataFrame:

@@ -51,13 +51,14 @@ def register_report(lake: Lake, database: str = DEFAULT_DATABASE) -> DataFrame:
         "replace(feat_contexto_critico, '_', ' ') AS rubrica_cenario",
         *(name for name in attributions.columns if name.startswith(SHAP_PREFIX)),
     ]
-    # Spark broadcasts a small area table by itself. A large one is salted against a crowded area.
+    # The calendar has a fixed size. The area table grows: Spark broadcasts it while it is small,
+    # and beyond that it is salted against a crowded area.
     same_area = "d.cidade = a.cidade AND d.bairro = a.bairro"
     if not fits_broadcast(attributions):
         areas = f"(SELECT *, explode(sequence(0L, {BLIND_SALTS - 1}L)) AS salt FROM {areas})"
         same_area += f" AND pmod(xxhash64(d.dossier_id), {BLIND_SALTS}) = a.salt"
     query = f"""
-        SELECT
+        SELECT /*+ BROADCAST(c) */
             d.* EXCEPT (dataocorrencia),
             d.dataocorrencia AS data_fato,
             c.* EXCEPT (data_base),

@@ -74,10 +74,10 @@ def unplaced_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unplaced_addresses(bench.reports, bench.geocoder)
 
 
-def suggest_city_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The official city behind each unknown spelling, going by the reports that have GPS."""
+def suggest_place_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official neighbourhood behind each unknown spelling, going by GPS fixes."""
     bench = Workbench(spark, data_dir)
-    return audits.suggest_city_aliases(bench.reports, bench.mesh.names())
+    return audits.suggest_place_aliases(bench.reports, bench.mesh.names())
 
 
 def cell_year_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,20 +103,23 @@ UNPLACED_ADDRESSES = Statement.of(
     reports_sql.CLASSIFY_OFFENCES,
 )
 
-CITY_ALIAS_SUGGESTIONS = Statement.of(
+PLACE_ALIAS_SUGGESTIONS = Statement.of(
     "alias_suggestions",
     f"""WITH official AS (
-        SELECT cell, {place("cidade")} AS suggested_city FROM cell_labels
-        WHERE suggested_city <> {UNKNOWN})
-    SELECT city, suggested_city, count(suggested_city) AS votes,
+        SELECT cell, {place("cidade")} AS suggested_city,
+            {place("bairro")} AS suggested_neighbourhood
+        FROM cell_labels WHERE {UNKNOWN} NOT IN (suggested_city, suggested_neighbourhood))
+    SELECT city, neighbourhood, suggested_city, suggested_neighbourhood,
+        count(suggested_city) AS votes,
         (sum(count(suggested_city)) OVER spelling)::BIGINT AS located_reports,
         (sum(count(*) - count(cell)) OVER spelling)::BIGINT AS reports_without_gps
-    FROM addresses LEFT JOIN fixes USING (row_id) LEFT JOIN official USING (cell)
-    WHERE city <> {UNKNOWN} AND city NOT IN (SELECT suggested_city FROM official)
-    GROUP BY city, suggested_city
-    WINDOW spelling AS (PARTITION BY city)
-    QUALIFY votes > 0
-        AND row_number() OVER (PARTITION BY city ORDER BY votes DESC, suggested_city) = 1""",
+    FROM addresses ANTI JOIN by_neighbourhood USING (city, neighbourhood)
+    LEFT JOIN fixes USING (row_id) LEFT JOIN official USING (cell)
+    WHERE {UNKNOWN} NOT IN (city, neighbourhood)
+    GROUP BY city, neighbourhood, suggested_city, suggested_neighbourhood
+    WINDOW spelling AS (PARTITION BY city, neighbourhood)
+    QUALIFY votes > 0 AND row_number() OVER (
+        spelling ORDER BY votes DESC, suggested_city, suggested_neighbourhood) = 1""",
     GEOCODE_CASCADE,
 )
 

@@ -7,17 +7,19 @@ import math
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskmesh.ml import blocks, boosting
+from riskmesh.ml.binning import to_bins, to_steps
 from riskmesh.ml.boosted import BoostedModel
 from riskmesh.ml.boosting import BoostingSettings
 from riskmesh.ml.encoding import CategoryEncoder, category_text, fold_of
 from riskmesh.ml.linear import LinearModel
 from riskmesh.ml.metrics import regression_metrics
 from riskmesh.ml.split import IS_TRAIN, IS_VALIDATION, split_by_time
-from riskmesh.ml.trees import Tree, answers, to_bins
+from riskmesh.ml.trees import Tree, answers
 from riskmesh.operators import ordering
 from riskmesh.operators.frames import small_frame
 from riskmesh.sources.scratch import materialize
@@ -104,9 +106,8 @@ def test_the_model_does_not_depend_on_how_the_work_is_divided(planted, fitted, m
 def test_every_leaf_is_the_newton_step_over_all_its_training_rows(planted, fitted):
     model, curve = fitted
     rows = model.encoder.apply(planted.where(IS_TRAIN), fold_of("id", SETTINGS.seed)).toPandas()
-    bins = to_bins(
-        rows[model.encoder.outputs + model.numbers].to_numpy(float), model.ensemble.borders
-    )
+    inputs = pa.array(list(rows[model.encoder.outputs + model.numbers].to_numpy(float)))
+    bins = to_bins(to_steps(inputs, len(model.features)), model.ensemble.borders)
     y, w, p = rows["label"].to_numpy(), rows["weight"].to_numpy(), SETTINGS.power
     mu = np.full(len(y), np.average(y, weights=w))
     for tree, reported in zip(model.ensemble.trees, curve.train_deviance):

@@ -57,7 +57,7 @@ STATEMENTS = {
     incidents.geocode_funnel: incidents_sql.GEOCODE_FUNNEL,
     incidents.geocode_accuracy: incidents_sql.GEOCODE_ACCURACY,
     incidents.unplaced_addresses: incidents_sql.UNPLACED_ADDRESSES,
-    incidents.suggest_city_aliases: incidents_sql.CITY_ALIAS_SUGGESTIONS,
+    incidents.suggest_place_aliases: incidents_sql.PLACE_ALIAS_SUGGESTIONS,
     incidents.cell_year_history: incidents_sql.CELL_YEAR_HISTORY,
     incidents.cell_severity_index: incidents_sql.CELL_SEVERITY_INDEX,
     incidents.neighbourhood_crime_rates: incidents_sql.NEIGHBOURHOOD_CRIME_RATES,
