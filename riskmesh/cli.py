@@ -20,6 +20,7 @@ from riskmesh.sources.landing import read_folder
 from riskmesh.sources.tables import read_table, stream_table
 from riskmesh.streaming import inbox
 from riskmesh.streaming import reports as streams
+from riskmesh.streaming.sinks import StreamOptions
 
 # Secrets come from the environment, because arguments show in process lists and cluster pages.
 PEPPER_VARIABLE, SALT_VARIABLE = "RISKMESH_PEPPER", "RISKMESH_SALT"
@@ -99,18 +100,17 @@ def _drain_inbox(lake: Lake, args: Namespace) -> None:
 
 def _stream(lake: Lake, args: Namespace) -> None:
     reports = stream_table(lake.spark, args.input, "police_reports")
+    options = StreamOptions(args.interval, args.state_partitions)
     if args.table == streams.DAILY_CITY_COUNTS:
-        streams.maintain_daily_city_counts(reports, lake, args.interval)
+        streams.maintain_daily_city_counts(reports, lake, options)
     elif args.table == streams.CELL_HISTORY:
-        streams.maintain_cell_history(reports, _geocoder(lake, args), lake, args.interval)
+        streams.maintain_cell_history(reports, _geocoder(lake, args), lake, options)
     elif args.table == incidents.INCIDENTS:
         pepper = _secret(PEPPER_VARIABLE)
-        streams.ingest_incidents(reports, _geocoder(lake, args), lake, pepper, args.interval)
+        streams.ingest_incidents(reports, _geocoder(lake, args), lake, pepper, options)
     else:
         universe, history = mesh.stored_universe(lake), lake.read(features.YEARLY_HISTORY)
-        streams.score_reports(
-            reports, _geocoder(lake, args), universe, history, lake, args.interval
-        )
+        streams.score_reports(reports, _geocoder(lake, args), universe, history, lake, options)
 
 
 def _parser() -> ArgumentParser:
@@ -140,6 +140,7 @@ def _parser() -> ArgumentParser:
     live = [incidents.INCIDENTS, streams.CELL_HISTORY, streams.DAILY_CITY_COUNTS]
     stream.add_argument("table", choices=[*live, streams.LIVE_SCORES])
     stream.add_argument("--interval", help="keep polling, e.g. '5 minutes', instead of stopping")
+    stream.add_argument("--state-partitions", type=int, help="fixed by the first run")
     for command in (full, export):
         command.add_argument("--force", action="store_true", help="redo finished work")
     for command in (load, workbooks):

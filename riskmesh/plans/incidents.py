@@ -11,9 +11,9 @@ from riskmesh.functions import dates, text
 from riskmesh.functions.numbers import percentage
 from riskmesh.plans import reports as report_plans
 from riskmesh.plans.geocoding import CLUES, GPS, PASSES, Geocoder, keep_placed, with_clues
-from riskmesh.session import run_together
 from riskmesh.sources import filesystem, workbooks
 from riskmesh.sources.lake import Lake
+from riskmesh.sources.scratch import scratch_scope
 
 INCIDENTS, FUNNEL = "incidents", "geocode_funnel"
 YEAR = "ano_arquivo"
@@ -79,26 +79,39 @@ def store_years(incidents: DataFrame, lake: Lake, years: Sequence[int] | None =
     return lake.replace_partitions(INCIDENTS, incidents, [YEAR], years)
 
 
+def load_drafts(
+    drafts: DataFrame, geocoder: Geocoder | None, lake: Lake, years: Sequence[int] | None = None
+) -> DataFrame:
+    """Place and store the drafts of the chosen years, audit the load and return the whole table."""
+    if years is None and filesystem.exists(lake.spark, lake.path(INCIDENTS)):
+        years = [row[YEAR] for row in drafts.select(YEAR).distinct().collect()]
+    if years is not None:
+        drafts = drafts.where(F.col(YEAR).isin(*years))
+    stored = store_years(finish_incidents(drafts, geocoder), lake, years)
+    loaded = stored if years is None else stored.where(F.col(YEAR).isin(*years))
+    store_funnel(geocode_funnel(drafts, loaded), lake)
+    return stored
+
+
 def build_incidents(
     reports: DataFrame,
     geocoder: Geocoder | None,
     lake: Lake,
     pepper: str,
     years: Sequence[int] | None = None,
-    key: Sequence[str] = ("row_id",),
 ) -> DataFrame:
-    """Load the chosen delivery years, by default all, audit the load and return the whole table.
+    """Load the raw reports of the chosen delivery years, by default all, into the incident table.
 
     Other years keep their files, so late reports are picked up by loading just their years again.
     """
-    if years is None and filesystem.exists(lake.spark, lake.path(INCIDENTS)):
-        years = [row[YEAR] for row in reports.select(YEAR).distinct().collect()]
-    chosen = F.lit(True) if years is None else F.col(YEAR).isin(*years)
-    reports = reports.where(chosen)
-    rows = finish_incidents(draft_incidents(reports, pepper, key), geocoder)
-    stored = store_years(rows, lake, years)
-    store_funnel(geocode_funnel(reports, stored.where(chosen)), lake)
-    return stored
+    return load_drafts(draft_incidents(reports, pepper), geocoder, lake, years)
+
+
+def draft_workbooks(files: DataFrame, lake: Lake, pepper: str) -> DataFrame:
+    """`draft_incidents` of the rows of landed workbooks. What is skipped goes to an audit."""
+    reports, skipped = workbooks.read_reports(files)
+    lake.write_audit("skipped_workbooks", skipped)
+    return draft_incidents(reports, pepper, key=[*workbooks.SHEET, "row_no"])
 
 
 def ingest_workbooks(
@@ -108,17 +121,14 @@ def ingest_workbooks(
     pepper: str,
     years: Sequence[int] | None = None,
 ) -> DataFrame:
-    """`build_incidents` from landed workbooks. Those of other years are not even opened."""
+    """`build_incidents` from landed workbooks. Those of other years are not even opened.
+
+    Decoded sheets hold raw report numbers, so their scratch tables go as soon as the load ends.
+    """
     if years is not None:
         files = files.where(workbooks.delivery_year().isin(*years))
-    reports, skipped = workbooks.read_reports(files)
-    key = [*workbooks.SHEET, "row_no"]
-    stored, _ = run_together(
-        lake.spark,
-        lambda: build_incidents(reports, geocoder, lake, pepper, years, key),
-        lambda: lake.write_audit("skipped_workbooks", skipped),
-    )
-    return stored
+    with scratch_scope(lake.spark):
+        return load_drafts(draft_workbooks(files, lake, pepper), geocoder, lake, years)
 
 
 def geocode_funnel(reports: DataFrame, incidents: DataFrame) -> DataFrame:

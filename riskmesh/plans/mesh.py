@@ -241,33 +241,35 @@ def build_mesh(
 
 def build_mesh_from_files(files: DataFrame, lake: Lake) -> DataFrame:
     """`build_mesh` straight from landed files. Skipped files are reported in an audit."""
-    census, faces, layers, businesses = deliveries = run_together(
+    folders = ("census", "faces", "layers", "businesses")
+    landed = files.selectExpr(
+        *(f"count_if(file_path LIKE '{at}/%') {at}" for at in folders)
+    ).first()
+    if absent := [folder for folder in folders[:-1] if not landed[folder]]:
+        raise FileNotFoundError(f"nothing has landed under {', '.join(absent)}")
+
+    deliveries = run_together(
         lake.spark,
         lambda: decode(files, CENSUS_FILES),
         lambda: read_faces(files),
         lambda: read_layers(files),
         lambda: read_businesses(files),
     )
-    inputs = {
-        "street faces": faces.rows.withColumn(
-            "face_id", F.struct("file_path", "member", "feature_no")
-        ),
-        "census": fill_absent_columns(census.rows),
-        "boundaries": layers.rows.where("geom.kind = 'POLYGON'").withColumn(
-            "shape_id", F.struct("layer", "record_no")
-        ),
-    }
-    skipped = reduce(DataFrame.union, (delivery.skipped for delivery in deliveries))
-    _, no_businesses, *empty = run_together(
+    (census, faces, layers, businesses), skipped = zip(*deliveries)
+    faces = faces.withColumn("face_id", F.struct("file_path", "member", "feature_no"))
+    layers = layers.withColumn("shape_id", F.struct("layer", "record_no"))
+    summary, _ = run_together(
         lake.spark,
-        lambda: lake.write_audit("skipped_mesh_files", skipped),
-        businesses.rows.isEmpty,
-        *(rows.isEmpty for rows in inputs.values()),
+        lambda: build_mesh(
+            faces,
+            fill_absent_columns(census),
+            layers.where("geom.kind = 'POLYGON'"),
+            businesses if landed.businesses else None,
+            lake,
+        ),
+        lambda: lake.write_audit("skipped_mesh_files", reduce(DataFrame.union, skipped)),
     )
-    if any(empty):
-        absent = ", ".join(name for name, is_empty in zip(inputs, empty) if is_empty)
-        raise FileNotFoundError(f"the landing has no readable {absent}")
-    return build_mesh(*inputs.values(), None if no_businesses else businesses.rows, lake)
+    return summary
 
 
 def stored_streets(lake: Lake) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmesh.plans import audits, businesses, incidents, mesh
 from riskmesh.queries.workbench import EXAMPLE_SECRETS, Workbench
+from riskmesh.session import run_together
 from riskmesh.sources import face_archives, shapefiles, workbooks
 from riskmesh.sources.census_csv import CENSUS_FILES
 from riskmesh.sources.lake import Lake
 from riskmesh.sources.landing import Decoded, decode
+from riskmesh.sources.scratch import materialize, scratch_scope
 from riskmesh.sources.tables import read_table
 
 
@@ -78,5 +80,11 @@ def build_mesh_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_incident_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table loaded from the landed workbooks."""
     bench = Workbench(spark, data_dir)
-    files = bench.scan("landed_files")
-    return incidents.ingest_workbooks(files, bench.geocoder, bench.lake, EXAMPLE_SECRETS.pepper)
+    files, lake = bench.scan("landed_files"), bench.lake
+    with scratch_scope(spark):
+        drafts, geocoder = run_together(
+            spark,
+            lambda: materialize(incidents.draft_workbooks(files, lake, EXAMPLE_SECRETS.pepper)),
+            lambda: bench.geocoder,
+        )
+        return incidents.load_drafts(drafts, geocoder, lake)

@@ -23,9 +23,10 @@ def geocode_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored incident table of all reports that can be placed."""
     bench = Workbench(spark, data_dir)
-    return incidents.build_incidents(
-        bench.reports, bench.geocoder, bench.lake, EXAMPLE_SECRETS.pepper
+    drafts, geocoder = bench.beside_geocoder(
+        lambda reports: incidents.draft_incidents(reports, EXAMPLE_SECRETS.pepper)
     )
+    return incidents.load_drafts(drafts, geocoder, bench.lake)
 
 
 def replace_incident_years(

@@ -5,16 +5,13 @@ Training is deterministic, so these queries agree with one another although each
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmesh.ml.boosted import SHAP_PREFIX
-from riskmesh.plans import features, incidents, publishing, refresh, training
+from riskmesh.plans import publishing, training
 from riskmesh.plans.dossier import RISK
 from riskmesh.plans.features import LABEL
-from riskmesh.queries.workbench import EXAMPLE_SECRETS, PREVIEW_DATABASE, QUICK_BOOSTING, Workbench
-from riskmesh.sources.lake import Lake
+from riskmesh.queries.workbench import QUICK_BOOSTING, Workbench
 
 DASHBOARD_COLUMNS = (
     "dossier_id",
@@ -102,25 +99,3 @@ def prediction_quality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbourhood_alert_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast alerts of each neighbourhood and scenario."""
     return publishing.alert_board(Workbench(spark, data_dir).report_view)
-
-
-def rehearse_refresh_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run history of a recovery drill: a refresh that is stopped, resumed, and run again."""
-
-    def stop_midway(job: refresh.Refresh) -> DataFrame:
-        unfinished = job.lake.read(incidents.INCIDENTS).select("row_id")
-        job.lake.write(features.TRAINING_TABLE, unfinished)
-        raise InterruptedError("stopped for the drill")
-
-    job = refresh.Refresh(
-        str(data_dir), Lake.scratch(spark), EXAMPLE_SECRETS, QUICK_BOOSTING, PREVIEW_DATABASE
-    )
-    stopping = [
-        stage._replace(run=stop_midway) if features.TRAINING_TABLE in stage.outputs else stage
-        for stage in refresh.STAGES
-    ]
-    with suppress(InterruptedError):
-        refresh.run_refresh(job, stages=stopping)
-    refresh.run_refresh(job)
-    refresh.run_refresh(job)
-    return refresh.run_history(job.lake)

@@ -1,12 +1,12 @@
 """Writing a stream to a lake table exactly once, by appending or by upserting.
 
-Both sinks process what is waiting and then stop, unless given an interval to keep polling at.
-Their checkpoints lie in the lake under `streams/<table>`, so the next run carries on from there.
+Checkpoints lie in the lake under `streams/<table>`, so the next run carries on from there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -16,6 +16,24 @@ from riskmesh.sources.lake import Lake
 from riskmesh.sources.scratch import scratch_scope
 from riskmesh.sources.upserts import KeyedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
+
+class StreamOptions(NamedTuple):
+    """How a stream runs.
+
+    It polls at every `interval`, or without one processes what is waiting and stops. Its state is
+    spread over `state_partitions`, by default the session's shuffle partitions; Spark cannot
+    adapt that number, and keeps the one from the first run.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
+
+
+DRAIN = StreamOptions()
+
 
 class Appended(NamedTuple):
     """The rows that a batch adds, and how to get the few rows of its audit once they are stored."""
@@ -35,7 +53,7 @@ def append_stream(
     lake: Lake,
     table: str,
     partition_by: Sequence[str] = (),
-    interval: str | None = None,
+    options: StreamOptions = DRAIN,
 ) -> None:
     """Append each processed batch to a plain Parquet table, which batch jobs may write to as well.
 
@@ -56,29 +74,37 @@ def append_stream(
         filesystem.move_data_files(lake.spark, staged, lake.path(table))
 
     filesystem.make_folder(lake.spark, lake.path(table))
-    _run(stream, append, "append", lake, table, interval)
+    _run(stream, append, "append", lake, table, options)
 
 
 def upsert_stream(
-    totals: DataFrame, lake: Lake, table: str, keys: Sequence[str], interval: str | None = None
+    totals: DataFrame, lake: Lake, table: str, keys: Sequence[str], options: StreamOptions = DRAIN
 ) -> DataFrame:
     """Upsert the rows of a streaming aggregate that each batch changes, and return the table."""
     stored = KeyedTable(lake, table, totals.schema.toDDL(), keys)
-    _run(totals, stored.merge, "update", lake, table, interval)
+    _run(totals, stored.merge, "update", lake, table, options)
     return stored.read()
 
 
 def _run(
-    stream: DataFrame, sink: Callable, mode: str, lake: Lake, table: str, interval: str | None
+    stream: DataFrame, sink: Callable, mode: str, lake: Lake, table: str, options: StreamOptions
 ) -> None:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(sink)
         .option("checkpointLocation", lake.path(f"streams/{table}/checkpoint"))
         .trigger(**trigger)
-        .start()
     )
+    # A stream takes its own copy of the session's settings as it starts.
+    settings = stream.sparkSession.conf
+    with _starting:
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, options.state_partitions or usual)
+        try:
+            query = writer.start()
+        finally:
+            settings.set(_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:

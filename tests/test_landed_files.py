@@ -291,7 +291,7 @@ def test_the_mesh_from_files_equals_the_mesh_from_the_same_tables(spark, small_d
 
 def test_a_mesh_needs_census_faces_and_boundaries(spark, lake):
     only_faces = raw_table(spark, "landed_files", landed({"faces/a.zip": LANDING["faces/a.zip"]}))
-    with pytest.raises(FileNotFoundError, match="census, boundaries"):
+    with pytest.raises(FileNotFoundError, match="census, layers"):
         mesh.build_mesh_from_files(only_faces, lake)
 
 

@@ -21,6 +21,7 @@ from riskmesh.queries import (
     spatial_sql,
     streams,
 )
+from riskmesh.queries.workbench import Workbench
 from riskmesh.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, evaluate, read_rows, rows_of, run_sql, write_tables
 
@@ -94,8 +95,21 @@ def each(*queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def built_once(spark, odd_dir) -> dict:
+    bench = Workbench(spark, odd_dir)
+    return {"mesh": bench.mesh, "geocoder": bench.geocoder}
+
+
+@pytest.fixture
+def shared_mesh(built_once, monkeypatch) -> None:
+    """Spare each query from building the same mesh and geocoder again."""
+    for name, value in built_once.items():
+        monkeypatch.setattr(Workbench, name, value)
+
+
 @each(*STATEMENTS)
-def test_query_matches_its_statement(spark, odd_dir, query):
+def test_query_matches_its_statement(spark, odd_dir, shared_mesh, query):
     expected = run_sql(STATEMENTS[query], odd_dir)
     assert expected
     assert_same_rows(query(spark, odd_dir), expected)

@@ -9,9 +9,7 @@ import pytest
 
 from riskmesh.functions.privacy import Secrets
 from riskmesh.plans import publishing, refresh
-from riskmesh.queries import features_sql, mesh_sql, models
 from riskmesh.sources import filesystem
-from tests.support import run_sql
 
 
 @pytest.fixture
@@ -63,21 +61,3 @@ def test_inputs_are_checked_before_any_stage_starts(job, tmp_path):
     with pytest.raises(FileNotFoundError, match="police_reports"):
         refresh.run_refresh(replace(job, input_folder=str(tmp_path)))
     assert not Path(job.lake.root).exists()
-
-
-def test_a_stopped_refresh_resumes_and_then_has_nothing_to_do(spark, small_dir):
-    counted = (mesh_sql.EXPORT_BUSINESSES, mesh_sql.MESH_SUMMARY)
-    counted += (features_sql.TRAINING_TABLE, features_sql.SCENARIOS)
-    exported, cells, incidents, futures = (len(run_sql(one, small_dir)) for one in counted)
-    validating, scored = incidents - incidents * 85 // 100, incidents + futures
-    sizes = [exported, cells, incidents, incidents, validating, scored, scored]
-    runs = {
-        1: ["ran"] * 3 + ["failed"] + ["not_reached"] * 3,
-        2: ["skipped"] * 3 + ["ran"] * 4,
-        3: ["skipped"] * 7,
-    }
-    assert sorted(models.rehearse_refresh_recovery(spark, small_dir).collect()) == sorted(
-        (run_no, stage.name, outcome, size if outcome in ("ran", "skipped") else None)
-        for run_no, run in runs.items()
-        for stage, outcome, size in zip(refresh.STAGES, run, sizes)
-    )
