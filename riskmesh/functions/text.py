@@ -114,17 +114,26 @@ def _rewrite_words(words: Column, rewrites: Mapping[str, str]) -> Column:
     return F.replace(F.trim(spaced), two, one)
 
 
-def place_key(text: Column | str, aliases: Mapping[str, str] = CITY_ALIASES) -> Column:
-    """The matching key of a city or neighbourhood; `DESCONHECIDO` when it names nothing."""
-    words = F.trim(F.regexp_replace(fold(text), f"{_SEPARATOR}+", " "))
+def _key(words: Column, unknown: Column, aliases: Mapping[str, str]) -> Column:
     openings = "|".join(sorted({alias.split()[0] for alias in aliases}))
     return (
-        F.when(is_unknown(text) | F.isnull(words), UNKNOWN)
+        F.when(unknown | F.isnull(words), UNKNOWN)
         .when(words.rlike(f"(?:^| )(?:{openings})(?: |$)"), _rewrite_words(words, aliases))
         .otherwise(words)
     )
 
 
+def place_key(text: Column | str, aliases: Mapping[str, str] = CITY_ALIASES) -> Column:
+    """The matching key of a city or neighbourhood; `DESCONHECIDO` when it names nothing."""
+    words = F.trim(F.regexp_replace(fold(text), f"{_SEPARATOR}+", " "))
+    return _key(words, is_unknown(text), aliases)
+
+
+def label_key(label: str, aliases: Mapping[str, str] = CITY_ALIASES) -> Column:
+    """The `place_key` of a column that is already the output of `label_name`."""
+    return _key(F.col(label), F.col(label).rlike(f"^{_PLACEHOLDER}$"), aliases)
+
+
 def street_key(place: Column) -> Column:
     """A street's `place_key` with its abbreviations spelt out and its leading type dropped."""
     in_full = F.str_to_map(F.lit(",".join(map(":".join, STREET_ABBREVIATIONS.items()))))

@@ -56,45 +56,15 @@ class CategoryEncoder:
         cls, rows: DataFrame, features: Sequence[str], label: str, fold: Column
     ) -> CategoryEncoder:
         """Learn from the rows that are in a fold, in one aggregation for all features."""
-        pairs = ", ".join(
-            f"struct('{name}' AS feature, string({name}) AS value)" for name in features
-        )
-        per_fold = (
-            rows.withColumn("fold", fold)
-            .selectExpr(f"{label} AS label", "fold", f"inline(array({pairs}))")
-            .groupBy("feature", "value", "fold")
-            .agg(F.expr("count(*) AS counts"), F.expr("sum(label) AS sums"))
-        )
-
-        def without_each_fold(total: str) -> Column:
-            parts = (f"sum(if(fold IN ({k}, {FOLDS}), 0, {total}))" for k in range(FOLDS + 1))
-            return F.expr(f"array({', '.join(parts)}) AS {total}")
-
         # Every feature covers all rows, so the ratio over all features is the mean label.
         means = (f"try_divide(sum(sums[{k}]), sum(counts[{k}]))" for k in range(FOLDS + 1))
         totals, seen = materialize_observed(
-            per_fold.groupBy("feature", category_text("value").alias("category")).agg(
-                without_each_fold("counts"), without_each_fold("sums")
-            ),
+            _totals_without_each_fold(rows, features, label, fold),
             f"array({', '.join(means)}) AS _priors",
             *(f"count_if(feature = '{name}') AS {name}" for name in features),
         )
         priors = list(seen["_priors"])
-        trust = f"counts[k] / (counts[k] + {PRIOR_ROWS})"
-        shift = f"coalesce((try_divide(sums[k], counts[k]) - prior) * {trust}, 0)"
-        smoothed = f"transform(priors, (prior, k) -> prior + {shift})"
-        table = (
-            totals.selectExpr("*", f"{_numbers_sql(priors)} AS priors")
-            .selectExpr("*", f"{smoothed} AS by_fold")
-            .selectExpr(
-                "feature",
-                "category",
-                f"counts[{FOLDS}] AS train_rows",
-                f"try_divide(sums[{FOLDS}], counts[{FOLDS}]) AS label_mean",
-                f"by_fold[{FOLDS}] AS encoded",
-                "by_fold",
-            )
-        )
+        table = _smooth(totals, priors)
         inline = {name: {} for name in features if 0 < seen[name] <= _FEW_CATEGORIES}
         for row in table.where(F.col("feature").isin(*inline)).collect():
             inline[row.feature][row.category] = row.by_fold
@@ -134,6 +104,41 @@ class CategoryEncoder:
         return cls(table=table, **settings)
 
 
+def _totals_without_each_fold(
+    rows: DataFrame, features: Sequence[str], label: str, fold: Column
+) -> DataFrame:
+    """Per feature and category, the `counts` and label `sums` of the training rows, as lists."""
+    pairs = ", ".join(f"struct('{name}' AS feature, string({name}) AS value)" for name in features)
+
+    def leaving_out_each(total: str) -> Column:
+        parts = (f"sum(if(fold IN ({k}, {FOLDS}), 0, {total}))" for k in range(FOLDS + 1))
+        return F.expr(f"array({', '.join(parts)}) AS {total}")
+
+    return (
+        rows.withColumn("fold", fold)
+        .selectExpr(f"{label} AS label", "fold", f"inline(array({pairs}))")
+        .groupBy("feature", "value", "fold")
+        .agg(F.expr("count(*) AS counts"), F.expr("sum(label) AS sums"))
+        .groupBy("feature", category_text("value").alias("category"))
+        .agg(leaving_out_each("counts"), leaving_out_each("sums"))
+    )
+
+
+def _smooth(totals: DataFrame, priors: Sequence[float | None]) -> DataFrame:
+    """Pull each mean towards the prior, as if it had been seen in `PRIOR_ROWS` more rows."""
+    trust = f"counts[k] / (counts[k] + {PRIOR_ROWS})"
+    shift = f"coalesce((try_divide(sums[k], counts[k]) - prior) * {trust}, 0)"
+    by_fold = f"transform({_numbers_sql(priors)}, (prior, k) -> prior + {shift})"
+    return totals.selectExpr("*", f"{by_fold} AS by_fold").selectExpr(
+        "feature",
+        "category",
+        f"counts[{FOLDS}] AS train_rows",
+        f"try_divide(sums[{FOLDS}], counts[{FOLDS}]) AS label_mean",
+        f"by_fold[{FOLDS}] AS encoded",
+        "by_fold",
+    )
+
+
 def _category_sql(name: str) -> str:
     text = f"coalesce(string({name}), '')"
     bare = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"

@@ -32,6 +32,7 @@ def split_by_time(
     per_day = table.groupBy(day_number.alias("day")).agg(
         F.count("*").alias("rows"), F.max(label).alias("top")
     )
+    # One small row per calendar day, however large the table is.
     days = sorted(per_day.collect())
     rows_before = [0, *accumulate(one.rows for one in days)]
     train_rows = rows_before[-1] * train_percent // 100

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from riskmesh.sources.filesystem import row_groups
 
 _BYTES_WORTH_A_TASK = 64 << 10
-_SMALL_SHUFFLE_PER_CORE = 1 << 20
+_SMALL_SHUFFLE_PER_CORE = 2 << 20
 _SMALL_SCAN_PER_CORE = 32 << 20
 
 

@@ -9,6 +9,8 @@ one, and a crowded patch walks the pyramid only once.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +19,30 @@ from riskmesh.operators.joins import broadcast_limit, lookup_join, salted_join
 from riskmesh.session import run_together
 from riskmesh.sources.scratch import materialize, materialize_observed
 
-PATCH_M = 250
-_FINEST_BOX_M = 16
-_LEVELS = range(12)
-_ROOT = -1
+# A box of level n gathers the segments whose midpoints share a square of 4**n metres.
+_LEVELS = range(14)
+_SEGMENT_LEVEL = _ROOT = -1
+_HALF_WORLD_M = 3e7
+
+# The walk starts at a level with this few boxes, and ends at one with this few members per box.
 _FEW = 48
+
+# Patches are squares of this level, or of a finer one if a box there has too many members.
+_PATCH_LEVEL = 4
+_TOO_MANY = 1000
+
 _ROW_BYTES = 64
 _PATCH = ("patch_x", "patch_y")
 _PATCH_EXTENT = ("west", "east", "south", "north", "least_stretch", "most_stretch")
 _CORNERS = ("x1", "y1", "x2", "y2")
 
 
+class _Pyramid(NamedTuple):
+    nodes: DataFrame
+    rows_per_level: dict[int, int]
+    patch_m: int
+
+
 def nearest_segment(
     points: DataFrame, segments: DataFrame, within_m: float | None = None
 ) -> DataFrame:
@@ -37,52 +52,51 @@ def nearest_segment(
     from that point. Segments have `x1`, `y1`, `x2`, `y2` and a bigint `target`; the lowest wins a
     tie. Both results are null when there is no segment, or none within `within_m`.
     """
-    points, (pyramid, sizes) = run_together(
+    points, pyramid = run_together(
         points.sparkSession, lambda: materialize(points), lambda: _build_pyramid(segments)
     )
     patched = points.selectExpr(
-        "*", f"floor(x / {PATCH_M}) AS patch_x", f"floor(y / {PATCH_M}) AS patch_y"
+        "*", *(f"floor({axis} / {pyramid.patch_m}) AS patch_{axis}" for axis in "xy")
     )
     reach = "double('inf')" if within_m is None else f"double({within_m!r})"
-    shortlists = materialize(_shortlists(patched, pyramid, sizes, reach))
-    measured = (
-        lookup_join(patched, shortlists, _PATCH)
-        .selectExpr(
-            "*", "(x1 - x) * stretch ax", "y1 - y ay", "(x2 - x1) * stretch dx", "y2 - y1 dy"
-        )
-        .selectExpr(
-            "*", "least(1, greatest(0, try_divide(-(ax * dx + ay * dy), dx * dx + dy * dy))) along"
-        )
-        .selectExpr("*", "sqrt(pow(ax + along * dx, 2) + pow(ay + along * dy, 2)) AS distance_m")
-    )
+    candidates = lookup_join(patched, materialize(_shortlists(patched, pyramid, reach)), _PATCH)
     nearest = F.expr(f"min(struct(distance_m, target)) FILTER (WHERE distance_m <= {reach})")
     return (
-        measured.groupBy(*points.columns)
+        _with_distance(candidates)
+        .groupBy(*points.columns)
         .agg(nearest.alias("nearest"))
         .select(*points.columns, "nearest.*")
     )
 
 
+def _with_distance(pairs: DataFrame) -> DataFrame:
+    """Measure from the point to the spot `along` the segment that is closest to it."""
+    start = ("(x1 - x) * stretch AS ax", "y1 - y AS ay")
+    run = ("(x2 - x1) * stretch AS dx", "y2 - y1 AS dy")
+    along = "least(1, greatest(0, try_divide(-(ax * dx + ay * dy), dx * dx + dy * dy)))"
+    return (
+        pairs.selectExpr("*", *start, *run)
+        .selectExpr("*", f"{along} AS along")
+        .selectExpr("*", "sqrt(pow(ax + along * dx, 2) + pow(ay + along * dy, 2)) AS distance_m")
+    )
+
+
 def _box_id(level: str) -> str:
     x, y = (f"shiftright({axis}, 2 * ({level}))" for axis in ("box_x", "box_y"))
     return f"shiftleft(bigint({level}), 56) + shiftleft({x}, 28) + {y}"
 
 
-def _build_pyramid(segments: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """All boxes, with the distinct segments as level -1, and the size of each level to walk.
-
-    A segment belongs to the box of its midpoint, and boxes grow to fit their members, so long
-    segments need no cutting.
-    """
+def _finest_box(axis: str) -> str:
+    from_edge = f"({axis}1 + {axis}2) / 2 + {_HALF_WORLD_M}"
+    return f"floor(least(greatest({from_edge}, 0), {2 * _HALF_WORLD_M})) AS box_{axis}"
 
-    def finest(a: str, b: str) -> str:
-        return f"floor((least(greatest(({a} + {b}) / 2, -3e7), 3e7) + 3e7) / {_FINEST_BOX_M})"
 
-    distinct, total = materialize_observed(
+def _build_pyramid(segments: DataFrame) -> _Pyramid:
+    """Boxes grow to fit their members, so long segments need no cutting."""
+    distinct = materialize(
         segments.groupBy(*_CORNERS)
         .agg(F.min("target").alias("target"))
-        .selectExpr("*", f"{finest('x1', 'x2')} AS box_x", f"{finest('y1', 'y2')} AS box_y"),
-        "count(*) AS rows",
+        .selectExpr("*", _finest_box("x"), _finest_box("y"))
     )
     boxes, seen = materialize_observed(
         distinct.selectExpr("*", f"explode(sequence(0, {_LEVELS[-1]})) AS level")
@@ -95,23 +109,24 @@ def _build_pyramid(segments: DataFrame) -> tuple[DataFrame, dict[int, int]]:
             F.expr("max(greatest(y1, y2)) AS y2"),
             F.expr("count(*) AS members"),
         ),
-        *(f"count_if(level = {n}) AS rows_{n}" for n in _LEVELS),
-        f"min(if(members > {_FEW}, level, NULL)) AS crowded",
-    )
-    # Only the levels between the first with few boxes and the last with few members are walked.
-    top = min(n for n in _LEVELS if seen[f"rows_{n}"] <= _FEW)
-    bottom = top if seen["crowded"] is None else min(top, max(seen["crowded"] - 1, 0))
-    leaves = distinct.selectExpr(
-        "-1 AS level", f"{_box_id(str(bottom))} AS parent", "target AS id", *_CORNERS
+        *(f"count_if(level = {n}) AS boxes_{n}" for n in _LEVELS),
+        *(f"coalesce(max(if(level = {n}, members, 0)), 0) AS fullest_{n}" for n in _LEVELS),
     )
+
+    def coarsest_with(most_members: int, up_to: int) -> int:
+        return max((n for n in range(up_to + 1) if seen[f"fullest_{n}"] <= most_members), default=0)
+
+    top = min(n for n in _LEVELS if seen[f"boxes_{n}"] <= _FEW)
+    bottom = coarsest_with(_FEW, up_to=top)
     boxes = boxes.selectExpr("level", f"if(level = {top}, {_ROOT}, parent) parent", "id", *_CORNERS)
-    sizes = {n: seen[f"rows_{n}"] for n in range(top, bottom - 1, -1)}
-    return boxes.union(leaves), sizes | {-1: total["rows"]}
+    leaves = distinct.selectExpr(str(_SEGMENT_LEVEL), _box_id(str(bottom)), "target", *_CORNERS)
+    rows = {n: seen[f"boxes_{n}"] for n in range(top, bottom - 1, -1)}
+    # The one box of the last level holds every segment.
+    rows[_SEGMENT_LEVEL] = seen[f"fullest_{_LEVELS[-1]}"]
+    return _Pyramid(boxes.union(leaves), rows, 4 ** coarsest_with(_TOO_MANY, up_to=_PATCH_LEVEL))
 
 
-def _shortlists(
-    points: DataFrame, pyramid: DataFrame, sizes: dict[int, int], reach: str
-) -> DataFrame:
+def _shortlists(points: DataFrame, pyramid: _Pyramid, reach: str) -> DataFrame:
     """For each patch, every segment that may be the nearest to one of its points."""
     walk = (
         spread(points, *_PATCH, fan_out=4)
@@ -120,9 +135,9 @@ def _shortlists(
         .toDF(*_PATCH, *_PATCH_EXTENT)
         .selectExpr("*", f"explode(array({_ROOT}L)) AS id")
     )
-    for level, rows in sizes.items():
+    for level, rows in pyramid.rows_per_level.items():
         parents = walk.selectExpr(*_PATCH, *_PATCH_EXTENT, "id AS parent")
-        children = pyramid.where(f"level = {level}")
+        children = pyramid.nodes.where(f"level = {level}")
         if rows * _ROW_BYTES <= broadcast_limit(points.sparkSession):
             walk = parents.join(F.broadcast(children), "parent")
         else:

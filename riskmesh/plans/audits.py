@@ -164,7 +164,7 @@ def suggest_place_aliases(reports: DataFrame, cell_names: DataFrame) -> DataFram
     `reports_without_gps` is how many reports depend on the name alone.
     """
     place, is_named = ["city", "neighbourhood"], f"'{text.UNKNOWN}' NOT IN (city, neighbourhood)"
-    keys = {"city": text.place_key("cidade"), "neighbourhood": text.place_key("bairro")}
+    keys = {"city": text.label_key("cidade"), "neighbourhood": text.label_key("bairro")}
     official = cell_names.withColumns({"cell_number": hexgrid.to_number("cell"), **keys})
     stated = report_plans.with_address(report_plans.with_gps(reports))
     official, stated = (

@@ -33,7 +33,7 @@ def label_by_boundary(reports: DataFrame, shapes: DataFrame) -> DataFrame:
         reports.sparkSession,
         lambda: materialize(fixes.select("row_id", "lat", "lon", "city")),
         lambda: index_boundaries(shapes),
-        lambda: materialize(names.withColumn("official", text.place_key("cidade"))),
+        lambda: materialize(names.withColumn("official", text.label_key("cidade"))),
     )
     located = boundaries.locate(points, ["row_id"], "lat", "lon")
     located = located.select("row_id", "city", "containing_shapes", "shape.shape_id")

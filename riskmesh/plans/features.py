@@ -120,6 +120,7 @@ def join_features(described: DataFrame, universe: DataFrame, history: DataFrame)
     if fits_broadcast(cells) or fits_broadcast(history):
         table = lookup_join(with_previous_year(described, history), cells, ["cell"])
     else:
+        # A cell's map has one entry per calendar year at most.
         by_year = "map_from_entries(collect_list(struct(event_year, struct(* EXCEPT (cell)))))"
         years = _previous_years(history).groupBy("cell").agg(F.expr(f"{by_year} AS years"))
         table = lookup_join(described, cells.join(years, "cell", "full"), ["cell"])

@@ -38,10 +38,14 @@ class Geocoder:
         """Key a flat gazetteer by the same rules as the addresses of reports."""
         lowest_cell = F.min(hexgrid.to_number("cell")).alias("cell_number")
         entries = streets.groupBy("cidade", "bairro", "rua").agg(lowest_cell)
-        keyed = report_plans.with_address(
-            entries.withColumnsRenamed({"cidade": "municipio", "rua": "logradouro"})
+        keyed = entries.select(
+            text.label_key("cidade").alias("city"),
+            text.label_key("bairro").alias("neighbourhood"),
+            text.street_key(text.label_key("rua")).alias("street"),
+            "cell_number",
         )
-        return cls(materialize(keyed.select(*ADDRESS_KEYS, "street_prefix", "cell_number")))
+        prefix = text.street_prefix(F.col("street"))
+        return cls(materialize(keyed.withColumn("street_prefix", prefix)))
 
     def _knowing(self, *keys: str) -> DataFrame:
         return self.entries.where(" AND ".join(f"{key} != '{text.UNKNOWN}'" for key in keys))

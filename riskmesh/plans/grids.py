@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.functions import geometry, hexgrid
-from riskmesh.operators.frames import where_computed
 from riskmesh.operators.joins import lookup_join
 from riskmesh.plans import maps
 from riskmesh.sources.lake import Lake
@@ -20,7 +19,7 @@ JOBS_YEAR = 2021
 def sector_centroids(sectors: DataFrame, state: str = STATE_CODE) -> DataFrame:
     """The centre of area and the cell of each of the state's sectors that has a shape."""
     return (
-        where_computed(sectors.where(F.col("id_uf") == state), geometry.is_complete("geometria"))
+        sectors.where((F.col("id_uf") == state) & geometry.is_complete("geometria"))
         .withColumn("edges", geometry.ring_edges("geometria"))
         .select("id_setor", F.inline(F.array(geometry.area_centroid("edges"))).alias("lon", "lat"))
         .withColumn("cell", hexgrid.cell_at("lat", "lon"))

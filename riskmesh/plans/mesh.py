@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskmesh.functions import geometry, hexgrid, text
 from riskmesh.functions.numbers import parse_decimal, percentage
-from riskmesh.operators.frames import first_per_key, nulls_last, small_frame, spread, where_computed
+from riskmesh.operators.frames import first_per_key, nulls_last, small_frame, spread
 from riskmesh.operators.joins import lookup_join
 from riskmesh.operators.polygons import PolygonTiles
 from riskmesh.plans import businesses as business_plans
@@ -56,7 +56,7 @@ def locate_faces(faces: DataFrame, census: DataFrame) -> DataFrame:
         {"city": "census_city", "neighbourhood": "census_neighbourhood"}
     )
     centred = (
-        where_computed(faces, geometry.is_complete("geom"))
+        faces.where(geometry.is_complete("geom"))
         .withColumn("pieces", geometry.segments("geom"))
         .select("*", F.inline(F.array(geometry.line_centroid("pieces"))).alias("lon", "lat"))
         .select(

@@ -27,7 +27,7 @@ def _reported(decoded: Decoded, audit: str) -> DataFrame:
 def read_workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every data sheet, as a list of text cells."""
     sheets = decode(_landing(spark, data_dir), workbooks.WORKBOOKS)
-    return _reported(sheets, "skipped_workbooks").drop("position")
+    return _reported(sheets, "skipped_workbooks").drop("may_be_header")
 
 
 def resolve_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskmesh.operators.frames import estimated_bytes
+from riskmesh.operators.frames import estimated_bytes, first_per_key
+from riskmesh.operators.joins import lookup_join
 from riskmesh.sources import filesystem
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize, materialize_observed
+
+# The most tasks that work on one file. Each gets its own copy of the bytes.
+MOST_SHARES = 16
 
 _BYTES_PER_TASK = 32 << 20
-_BYTES_PER_SHARE = 1 << 20
-_MOST_SHARES = 16
+_BYTES_PER_SHARE = 512 << 10
 _MOST_TASKS = 200_000
 _CHUNK_ROWS = 10_000
 _SKIP_SCHEMA = "file_path string, part string, reason string"
@@ -34,7 +37,8 @@ _SKIP_SCHEMA = "file_path string, part string, reason string"
 class Part(NamedTuple):
     """A piece of a file that is read whole or not at all. Without a name it is the file itself.
 
-    `read` gives the part's rows in chunks, each a sequence of columns.
+    `read` gives the part's rows in chunks, each a sequence of columns. Parts of the same name may
+    be read by different tasks, but stand or fall together.
     """
 
     name: str | None
@@ -103,35 +107,45 @@ def single_files(files: DataFrame, folder: str, rest: str) -> DataFrame:
     return files.where(named(folder, rest)).selectExpr("file_path", "array(content) AS contents")
 
 
-def decode_lazily(files: DataFrame, file_format: FileFormat) -> DataFrame:
-    """The rows of a landing, which may be a stream, and for each skip a row with a `reason`."""
-    struct = StructType.fromDDL(f"{_SKIP_SCHEMA}, {file_format.schema}")
+def decode_lazily(files: DataFrame, file_format: FileFormat, share: bool = False) -> DataFrame:
+    """The rows of a landing, which may be a stream, and for each skip a row with a `reason`.
+
+    Tasks `share` large files only on request, since the caller must then drop the rows of parts
+    whose namesakes failed in other tasks.
+    """
+    struct = StructType.fromDDL(f"{_SKIP_SCHEMA}, shared boolean, {file_format.schema}")
     schema, open_file = to_arrow_schema(struct), file_format.open
 
-    def to_batches(path: str, chunks: Iterable[Sequence]) -> list[pa.RecordBatch]:
-        sized = ((len(columns[0]), columns) for columns in chunks)
-        return [
-            pa.record_batch([[path] * rows, [None] * rows, [None] * rows, *columns], schema=schema)
-            for rows, columns in sized
-        ]
+    def to_batches(file: dict, part: str | None, chunks: Iterable) -> list[pa.RecordBatch]:
+        batches = []
+        for columns in chunks:
+            origin = ([value] * len(columns[0]) for value in (file["file_path"], part, None, None))
+            batches.append(pa.record_batch([*origin, *columns], schema=schema))
+        return batches
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in _each_file(batches):
-            path = file["file_path"]
-            for part, reason, decoded in _read_parts(file, open_file, partial(to_batches, path)):
-                skip = {"file_path": path, "part": part, "reason": reason}
+            for part, reason, decoded in _read_parts(file, open_file, partial(to_batches, file)):
+                skip = file | {"part": part, "reason": reason, "shared": file["shares"] > 1}
                 yield from [pa.RecordBatch.from_pylist([skip], schema)] if reason else decoded
 
-    return _deal_out(files, [file_format]).mapInArrow(decode_files, struct)
+    return _deal_out(files, [file_format], share).mapInArrow(decode_files, struct)
 
 
 def decode(files: DataFrame, file_format: FileFormat) -> Decoded:
     """Decode all files of one format, once. Bad input is reported and costs no other rows."""
-    output = materialize(decode_lazily(files, file_format))
-    return Decoded(
-        output.where("reason IS NULL").drop("part", "reason"),
-        output.where("reason IS NOT NULL").select("file_path", "part", "reason"),
+    output, seen = materialize_observed(
+        decode_lazily(files, file_format, share=True), "bool_or(shared) AS shared_file_failed"
     )
+    rows = output.where("reason IS NULL")
+    skipped = output.where("reason IS NOT NULL").select("file_path", "part", "reason")
+    if seen["shared_file_failed"]:
+        skipped = materialize(first_per_key(skipped, ["file_path", "part"], ["reason"]))
+        origin = F.struct("file_path", "part").alias("origin")
+        rows = lookup_join(
+            rows.select("*", origin), skipped.select(origin), ["origin"], "left_anti"
+        )
+    return Decoded(rows.drop("part", "reason", "shared", "origin"), skipped)
 
 
 def count_records(files: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
@@ -140,7 +154,7 @@ def count_records(files: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
     row_type = pa.struct(to_arrow_schema(struct))
     openers = {file_format.kind: file_format.open for file_format in formats}
 
-    def count(chunks: Iterable[Sequence]) -> int:
+    def count(_: str | None, chunks: Iterable[Sequence]) -> int:
         return sum(len(columns[0]) for columns in chunks)
 
     def count_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,10 +164,15 @@ def count_records(files: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
             rows = [(file["kind"], file["file_path"], *part) for part in parts]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return _deal_out(files, formats).mapInArrow(count_files, struct)
+    return (
+        _deal_out(files, formats, share=True)
+        .mapInArrow(count_files, struct)
+        .groupBy("file_kind", "file_path", "part")
+        .agg(F.expr("min(reason) reason"), F.expr("if(count(reason) = 0, sum(records), 0) records"))
+    )
 
 
-def _deal_out(files: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
+def _deal_out(files: DataFrame, formats: Sequence[FileFormat], share: bool) -> DataFrame:
     """Balance files over tasks, and give a large file to several tasks that share its parts.
 
     Decoding costs far more than moving the compressed bytes, so this shuffle pays for itself.
@@ -163,9 +182,9 @@ def _deal_out(files: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
     )
     tasks = 0 if files.isStreaming else estimated_bytes(files) // _BYTES_PER_TASK
     tasks = min(max(tasks, files.sparkSession.sparkContext.defaultParallelism), _MOST_TASKS)
-    shares = f"least(coalesce(length(contents[0]), 0) DIV {_BYTES_PER_SHARE} + 1, {_MOST_SHARES})"
+    shares = f"least(coalesce(length(contents[0]), 0) DIV {_BYTES_PER_SHARE} + 1, {MOST_SHARES})"
     return (
-        chosen.selectExpr("*", f"{shares} AS shares")
+        chosen.selectExpr("*", f"{shares if share else 1} AS shares")
         .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
         .repartition(tasks, "file_path", "share")
     )
@@ -182,8 +201,10 @@ def _read_parts(file: dict, open_file: Callable, consume: Callable) -> Iterator[
     reason, parts = _attempt(lambda: open_file(*file["contents"]))
     if reason and file["share"] == 0:
         yield None, reason, None
-    for part in (parts or [])[file["share"] :: file["shares"]]:
-        yield part.name, *_attempt(lambda read=part.read: consume(read()))
+    mine = (parts or [])[file["share"] :: file["shares"]]
+    for name, namesakes in groupby(mine, key=lambda part: part.name):
+        chunks = (chunk for part in namesakes for chunk in part.read())
+        yield name, *_attempt(partial(consume, name, chunks))
 
 
 def _attempt(action: Callable) -> tuple:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmesh.operators.frames import first_per_key
 from riskmesh.operators.joins import lookup_join
-from riskmesh.sources.landing import Decoded, FileFormat, Part, decode, single_files
+from riskmesh.sources.landing import MOST_SHARES, Decoded, FileFormat, Part, decode, single_files
 from riskmesh.sources.scratch import materialize
 from riskmesh.sources.xlsx import Workbook
 
@@ -37,25 +37,33 @@ HEADER_SEARCH_ROWS = 20
 
 SHEET = ["file_path", "sheet"]
 
+_BYTES_PER_SPAN = 4 << 20
 
-def _sheet_rows(workbook: Workbook, sheet: str) -> Iterator[tuple]:
-    for position, (row_no, cells) in enumerate(workbook.rows(sheet)):
-        yield sheet, row_no, cells, position
+
+def _sheet_rows(workbook: Workbook, sheet: str, span: range) -> Iterator[tuple]:
+    for position, (row_no, cells) in enumerate(workbook.rows(sheet, span)):
+        yield sheet, row_no, cells, position <= HEADER_SEARCH_ROWS
+
+
+def _spans(size: int) -> list[range]:
+    """Cut a large sheet into a span for each task that may share it."""
+    count = min(size // _BYTES_PER_SPAN + 1, MOST_SHARES)
+    return [range(size * n // count, size * (n + 1) // count) for n in range(count)]
 
 
 def _open(content: bytes) -> list[Part]:
     workbook = Workbook(content)
     return [
-        Part.of_rows(sheet, _sheet_rows, workbook, sheet)
+        Part.of_rows(sheet, _sheet_rows, workbook, sheet, span)
         for sheet in workbook.sheets
         if not any(word in sheet.upper() for word in NON_DATA_SHEETS)
+        for span in _spans(workbook.size(sheet))
     ]
 
 
-# The unit of work is a sheet, which the format limits to about a million rows.
 WORKBOOKS = FileFormat(
     "workbook",
-    "sheet string, row_no int, cells array<string>, position int",
+    "sheet string, row_no int, cells array<string>, may_be_header boolean",
     partial(single_files, folder="reports", rest=r"[0-9]{4}/[^/]*\.xlsx"),
     _open,
 )
@@ -85,9 +93,13 @@ def find_headers(sheets: Decoded) -> Decoded:
         (taken, title) -> concat(taken, array(CASE {claim} ELSE '' END)),
         taken -> named_struct({fields}))"""
     names_any = " OR ".join(f"columns.{name} > 0" for name in HEADER_PATTERNS)
+    # The window sees only the first few rows of each span.
+    in_sheet = Window.partitionBy(*SHEET).orderBy("header_row")
     candidates = (
-        sheets.rows.where(F.col("position") <= HEADER_SEARCH_ROWS)
-        .selectExpr(*SHEET, "position", "row_no header_row", "cells titles", f"{columns} columns")
+        sheets.rows.where("may_be_header")
+        .selectExpr(*SHEET, "row_no AS header_row", "cells AS titles", f"{columns} AS columns")
+        .withColumn("position", F.row_number().over(in_sheet) - 1)
+        .where(F.col("position") <= HEADER_SEARCH_ROWS)
         .selectExpr("*", f"if(position = 0, {names_any}, columns.{HEADER_ANCHOR} > 0) AS is_header")
     )
     best = materialize(first_per_key(candidates, SHEET, [~F.col("is_header"), "position"]))

@@ -17,6 +17,9 @@ DATE_FORMATS = (14, 15, 16, 17, 22)
 TIME_FORMATS = (18, 19, 20, 21, 45, 46, 47)
 
 _SECONDS_PER_DAY = 86_400
+_LOOKAHEAD_BYTES = 1 << 16
+_ROOT_TAG = re.compile(rb"<(\w+:|)worksheet\b[^>]*>")
+_NUMBERED_ROW = re.compile(rb"<(?:\w+:)?row\b[^>]*\sr=")
 
 
 class Workbook:
@@ -38,10 +41,15 @@ class Workbook:
         self._strings = list(map(_rich_text, self._parse_optional("xl/sharedStrings.xml")))
         self._styles = self._parse_optional("xl/styles.xml")
 
-    def rows(self, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
-        """Stream `(row number, cells from column A)` for each row that has a cell."""
+    def size(self, sheet: str) -> int:
+        """The length of a sheet's XML; 0 if the workbook lacks it."""
+        member = self._archive.NameToInfo.get(self.sheets[sheet])
+        return member.file_size if member else 0
+
+    def rows(self, sheet: str, span: range) -> Iterator[tuple[int, list[str | None]]]:
+        """`(row number, cells from column A)` of the rows with a cell in a `span` of the XML."""
         row_no = 0
-        for _, row in ElementTree.iterparse(self._archive.open(self.sheets[sheet])):
+        for _, row in ElementTree.iterparse(io.BytesIO(self._excerpt(sheet, span))):
             if not row.tag.endswith("row"):
                 continue
             namespace, row_no = row.tag.removesuffix("row"), int(row.get("r", row_no + 1))
@@ -53,6 +61,27 @@ class Workbook:
             if cells:
                 yield row_no, [cells.get(number) for number in range(1, max(cells) + 1)]
 
+    def _excerpt(self, sheet: str, span: range) -> bytes:
+        """A span as a document of its own, both ends moved on to the next row that has a number.
+
+        Adjacent spans thus share no row and miss none, like the splits of a text file.
+        """
+        with self._archive.open(self.sheets[sheet]) as xml:
+            root = _ROOT_TAG.search(xml.read(_LOOKAHEAD_BYTES))
+            xml.seek(span.start)
+            text = xml.read(len(span))
+            while not (end := _NUMBERED_ROW.search(text, len(span))):
+                if not (more := xml.read(len(text) - len(span) + _LOOKAHEAD_BYTES)):
+                    break
+                text += more
+        if end:
+            text = text[: end.start()] + b"</%ssheetData></%sworksheet>" % (root[1], root[1])
+        if span.start == 0:
+            return text
+        if start := _NUMBERED_ROW.search(text):
+            return b"%s<%ssheetData>%s" % (root[0], root[1], text[start.start() :])
+        return b"<nothing/>"
+
     def _text(self, cell: Element, namespace: str) -> str | None:
         kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
         if kind == "inlineStr":

@@ -49,6 +49,12 @@ def test_place_keys(spark):
     check(spark, text.is_unknown("v"), {value: key == UNKNOWN for value, key in cases.items()})
 
 
+def test_the_key_of_a_label_is_its_place_key(spark):
+    labels = ["S CAETANO", "S A", "0", "NULL", "NAO INFORMADO", "NAN 1", UNKNOWN]
+    keys = evaluate(spark, text.place_key("v"), labels)
+    assert evaluate(spark, text.label_key("v"), labels) == keys
+
+
 def test_street_keys_and_prefixes(spark):
     cases = {
         "Av. Sto. Amaro": "SANTO AMARO",

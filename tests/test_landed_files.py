@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from riskmesh.plans import businesses, incidents, mesh
+from riskmesh.plans import audits, businesses, incidents, mesh
 from riskmesh.queries import files, incidents_sql, mesh_sql
 from riskmesh.sources import face_archives, landing, workbooks
 from riskmesh.sources.census_csv import CENSUS_FILES, fill_absent_columns
@@ -191,6 +191,30 @@ def test_tasks_that_share_a_large_file_read_each_part_once(spark, monkeypatch):
     assert skipped.count() == 1
 
 
+@pytest.mark.parametrize("bytes_per_share", [2_000, 1 << 30])
+def test_a_large_sheet_is_read_in_spans_but_whole_or_not_at_all(
+    spark, monkeypatch, bytes_per_share
+):
+    monkeypatch.setattr(landing, "_BYTES_PER_SHARE", bytes_per_share)
+    monkeypatch.setattr(workbooks, "_BYTES_PER_SPAN", 100)
+    numbers = [[str(number)] for number in range(400)]
+    sheets = {
+        "long": [["title"], ["LATITUDE"], *numbers],
+        "short": [["LATITUDE"], ["x" * 999]],
+        "late header": [*numbers[:30], ["LATITUDE"], *numbers],
+        "bad cell": [["LATITUDE"], *numbers, [Number("<")], *numbers],
+    }
+    content = build.workbook(sheets, inline=True)
+    table = raw_table(spark, "landed_files", landed({"reports/2024/large.xlsx": content}))
+    rows, skipped = workbooks.read_reports(table)
+    assert sorted(rows.select("sheet", "row_no", "latitude").collect()) == [
+        *(("long", number + 3, str(number)) for number in range(400)),
+        ("short", 2, "x" * 999),
+    ]
+    assert sorted(row.part for row in skipped.collect()) == ["bad cell", "late header"]
+    assert audits.audit_landed_files(table).first()[3:] == ("partial", 402 + 2 + 431)
+
+
 def test_shapefile_layers(spark, folder):
     rows = sorted(
         tuple(row.values()) for row in rows_of(files.read_shapefile_layers(spark, folder))

@@ -9,6 +9,7 @@ import statistics
 from collections import Counter
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,16 @@ def test_nearest_segment_is_exact_at_any_distance(spark, chance, within_m, reque
             assert (row.distance_m, row.target) == (pytest.approx(distance, abs=1e-6), target)
 
 
+def test_nearest_is_exact_when_both_sides_crowd_into_one_square(spark):
+    points, sites = np.random.default_rng(4).uniform(0, 120, (2, 4000, 2))
+    found = nearest_segment(
+        small_frame(spark, [(n, *point, 1.0) for n, point in enumerate(points)], POINTS),
+        small_frame(spark, [(n, *site, *site) for n, site in enumerate(sites)], SEGMENTS),
+    )
+    expected = [np.hypot(*(sites - point).T).argmin() for point in points]
+    assert [row.target for row in sorted(found.collect())] == expected
+
+
 def test_points_stay_when_there_are_no_segments(spark):
     points = small_frame(spark, [(1, 0.0, 0.0, 1.0)], POINTS)
     found = nearest_segment(points, small_frame(spark, [], SEGMENTS))
