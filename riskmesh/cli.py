@@ -1,4 +1,4 @@
-"""The command line: one sub-command per job, each reading `--input` and writing to `--output`."""
+"""The command line: one sub-command per job, all working on the lake given as `--output`."""
 
 from __future__ import annotations
 
@@ -6,13 +6,25 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from riskmesh.functions.privacy import Secrets
 from riskmesh.ml.boosting import BoostingSettings
 from riskmesh.operators.frames import spread
-from riskmesh.plans import businesses, features, grids, incidents, maps, mesh, publishing, refresh
+from riskmesh.plans import (
+    businesses,
+    dossier,
+    features,
+    grids,
+    incidents,
+    maps,
+    mesh,
+    publishing,
+    refresh,
+    training,
+)
 from riskmesh.plans.geocoding import Geocoder
 from riskmesh.session import build_session
 from riskmesh.sources.lake import Lake
@@ -50,12 +62,13 @@ def _geocoder(lake: Lake, args: Namespace) -> Geocoder | None:
 
 def _refresh(lake: Lake, args: Namespace) -> None:
     boosting = BoostingSettings(round_limit=args.round_limit)
-    job = refresh.Refresh(args.input, lake, _secrets(), boosting, args.database)
-    refresh.run_refresh(job, args.force)
+    job = refresh.Refresh(args.input, lake, _secrets(), boosting, args.database, args.forecast_day)
+    stages = refresh.STAGES_FROM_FILES if args.from_files else refresh.STAGES
+    refresh.run_refresh(job, args.force, stages)
 
 
 def _export_businesses(lake: Lake, args: Namespace) -> None:
-    tables = (_table(lake, args, name) for name in ("company_registry", "postcodes"))
+    tables = (_table(lake, args, name) for name in refresh.COMPANY_TABLES)
     businesses.export_businesses(*tables, lake, _secrets(), args.force)
 
 
@@ -63,11 +76,35 @@ def _merge_registry(lake: Lake, args: Namespace) -> None:
     businesses.merge_extracts(_table(lake, args, "company_registry"), lake, _secrets())
 
 
+def _mesh(lake: Lake, args: Namespace) -> None:
+    tables = (_table(lake, args, name) for name in refresh.MESH_TABLES)
+    exported = businesses.read_export(lake) if lake.has(businesses.EXPORT) else None
+    mesh.build_mesh(*tables, exported, lake)
+
+
 def _load_incidents(lake: Lake, args: Namespace) -> None:
     pepper, reports = _secret(PEPPER_VARIABLE), _table(lake, args, "police_reports")
     incidents.build_incidents(reports, _geocoder(lake, args), lake, pepper, args.years)
 
 
+def _features(lake: Lake, _: Namespace) -> None:
+    features.build_training_table(mesh.stored_universe(lake), lake)
+
+
+def _train(lake: Lake, args: Namespace) -> None:
+    settings = BoostingSettings(round_limit=args.round_limit)
+    training.train_risk_model(lake.read(features.TRAINING_TABLE), lake, settings)
+
+
+def _score(lake: Lake, args: Namespace) -> None:
+    dossier.build_dossier(lake.read(features.TRAINING_TABLE), lake, args.forecast_day)
+
+
+def _publish(lake: Lake, args: Namespace) -> None:
+    scored, areas = lake.read(dossier.DOSSIER), lake.read(dossier.AREA_ATTRIBUTION)
+    publishing.publish_report(scored, areas, lake, args.database)
+
+
 def _side_grids(lake: Lake, args: Namespace) -> None:
     names = ("sector_shapes", "employers", "map_features")
     for name in names:
@@ -116,37 +153,50 @@ def _stream(lake: Lake, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("riskmesh", description="Crime-risk mapping on a hexagonal grid.")
     commands = parser.add_subparsers(required=True, metavar="job")
+    tables, landing = "folder of raw tables", "landing folder"
 
-    def add(run: Callable, summary: str, source: str = "folder of raw tables") -> ArgumentParser:
-        command = commands.add_parser(run.__name__[1:].replace("_", "-"), help=summary)
-        command.add_argument("--input", required=True, help=source)
+    def add(name: str, run: Callable, summary: str, source: str | None = None) -> ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        if source:
+            command.add_argument("--input", required=True, help=source)
         command.add_argument("--output", required=True, help="root folder of the lake")
         command.set_defaults(run=run)
         return command
 
-    full = add(_refresh, "go from raw tables to the report view, skipping finished stages")
-    full.add_argument("--round-limit", type=int, default=BoostingSettings.round_limit)
-    full.add_argument("--database", default=publishing.DEFAULT_DATABASE)
-    export = add(_export_businesses, "export located, pseudonymised companies")
-    add(_merge_registry, "merge registry extracts into one row per company")
-    load = add(_load_incidents, "load report rows into the incident table")
-    add(_side_grids, "build the grids of residents, jobs and points of interest")
-    add(_clip_map, "cut the map extract down to the state")
-    workbooks = add(_load_workbooks, "load workbooks into the incident table", "landing folder")
-    add(_mesh_from_files, "build the mesh from landed files", "landing folder")
-    add(_compact_shards, "compact all company shards", "landing folder")
-    add(_drain_inbox, "compact the company shards that are new", "landing folder")
-    stream = add(_stream, "keep a table current as reports arrive")
+    full = add("refresh", _refresh, "run every unfinished stage up to the report view", tables)
+    export = add("export-businesses", _export_businesses, "export located companies", tables)
+    add("merge-registry", _merge_registry, "merge extracts into one row per company", tables)
+    add("compact-shards", _compact_shards, "compact all company shards", landing)
+    add("drain-inbox", _drain_inbox, "compact the company shards that are new", landing)
+    add("mesh", _mesh, "build the mesh, with the lake's company export if any", tables)
+    add("mesh-from-files", _mesh_from_files, "build the mesh from landed files", landing)
+    load = add("load-incidents", _load_incidents, "load report rows as incidents", tables)
+    workbooks = add("load-workbooks", _load_workbooks, "load workbooks as incidents", landing)
+    add("features", _features, "build the training table")
+    train = add("train", _train, "train, validate and store the model")
+    score = add("score", _score, "score history and scenarios with the stored model")
+    publish = add("publish", _publish, "publish the dossier as catalog tables and a view")
+    add("side-grids", _side_grids, "build the grids of residents, jobs and amenities", tables)
+    add("clip-map", _clip_map, "cut the map extract down to the state", tables)
+    stream = add("stream", _stream, "keep a table current as reports arrive", tables)
+
+    full.add_argument("--from-files", action="store_true", help="the input is a landing folder")
     live = [incidents.INCIDENTS, streams.CELL_HISTORY, streams.DAILY_CITY_COUNTS]
     stream.add_argument("table", choices=[*live, streams.LIVE_SCORES])
     stream.add_argument("--interval", help="keep polling, e.g. '5 minutes', instead of stopping")
     stream.add_argument("--state-partitions", type=int, help="fixed by the first run")
-    for command in (full, export):
-        command.add_argument("--force", action="store_true", help="redo finished work")
-    for command in (load, workbooks):
-        command.add_argument("--years", type=int, nargs="+", help="delivery years; default all")
-    for command in (load, workbooks, stream):
-        command.add_argument("--gps-only", action="store_true", help="do not match addresses")
+    for job in (full, export):
+        job.add_argument("--force", action="store_true", help="redo finished work")
+    for job in (full, train):
+        job.add_argument("--round-limit", type=int, default=BoostingSettings.round_limit)
+    for job in (full, score):
+        job.add_argument("--forecast-day", type=date.fromisoformat, default=dossier.FORECAST_DAY)
+    for job in (full, publish):
+        job.add_argument("--database", default=publishing.DEFAULT_DATABASE)
+    for job in (load, workbooks):
+        job.add_argument("--years", type=int, nargs="+", help="delivery years; default all")
+    for job in (load, workbooks, stream):
+        job.add_argument("--gps-only", action="store_true", help="do not match addresses")
     return parser
 
 

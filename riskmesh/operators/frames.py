@@ -25,8 +25,8 @@ def estimated_bytes(frame: DataFrame) -> int:
 def spread(scan: DataFrame, *by: Column | str, fan_out: int = 1) -> DataFrame:
     """Deal out a small Parquet table, so that costly work on its rows uses every core.
 
-    Spark would give it to one task, and again after each shuffle. Dealing `by` the keys of a
-    following aggregation also saves that shuffle. A large table is returned as it is, and so keeps
+    Spark sizes tasks by bytes and would give such a table to just one. Dealing `by` the keys of a
+    following aggregation keeps that parallel too. A large table is returned as it is, and so keeps
     the partial aggregation that tames its hot keys. `fan_out` is how many rows each will become.
     """
     spark, size = scan.sparkSession, estimated_bytes(scan) * fan_out
@@ -38,7 +38,7 @@ def spread(scan: DataFrame, *by: Column | str, fan_out: int = 1) -> DataFrame:
         files = scan.inputFiles()
         if len(files) >= tasks or sum(row_groups(spark, file) for file in files) >= tasks:
             return scan
-    return scan.repartition(tasks, *(by or scan.columns[:1]))
+    return scan.repartition(tasks, *(by or ["_metadata.row_index"]))
 
 
 def where_computed(frame: DataFrame, condition: Column) -> DataFrame:

@@ -108,10 +108,15 @@ def build_incidents(
 
 
 def draft_workbooks(files: DataFrame, lake: Lake, pepper: str) -> DataFrame:
-    """`draft_incidents` of the rows of landed workbooks. What is skipped goes to an audit."""
+    """`draft_incidents` of the rows of landed workbooks. What is skipped goes to an audit.
+
+    A sheet row has no load position, so its `row_id` is a hash of where it was found.
+    """
     reports, skipped = workbooks.read_reports(files)
     lake.write_audit("skipped_workbooks", skipped)
-    return draft_incidents(reports, pepper, key=[*workbooks.SHEET, "row_no"])
+    origin = [*workbooks.SHEET, "row_no"]
+    numbered = reports.withColumn("row_id", F.xxhash64(*origin))
+    return draft_incidents(numbered, pepper, key=["row_id", *origin])
 
 
 def ingest_workbooks(

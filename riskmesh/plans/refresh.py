@@ -1,4 +1,4 @@
-"""The full refresh: raw tables to the report view, redoing only what is not finished."""
+"""The full refresh: from raw input to the report view, redoing only what is not finished."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,13 @@ from riskmesh.plans import businesses, dossier, features, incidents, mesh, publi
 from riskmesh.plans.geocoding import Geocoder
 from riskmesh.sources import filesystem
 from riskmesh.sources.lake import Lake, audit
+from riskmesh.sources.landing import read_folder
 from riskmesh.sources.scratch import scratch_scope, shared_folder
-from riskmesh.sources.tables import has_table, read_table
+from riskmesh.sources.tables import read_table
 
 RUNS, RECEIPTS = "refresh/runs", "refresh/receipts"
 MESH_TABLES = ("street_faces", "census_aggregates", "neighbourhood_shapes")
-REQUIRED_TABLES = ("police_reports", *MESH_TABLES, "company_registry", "postcodes")
+COMPANY_TABLES = ("company_registry", "postcodes")
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,7 @@ class Refresh:
     secrets: Secrets
     boosting: BoostingSettings = BoostingSettings()
     database: str = publishing.DEFAULT_DATABASE
+    forecast_day: date = dossier.FORECAST_DAY
 
     def table(self, name: str) -> DataFrame:
         """One of the raw tables."""
@@ -43,15 +46,16 @@ class Refresh:
 
 
 class Stage(NamedTuple):
-    """A job, the outputs it leaves in the lake, and the function that runs it."""
+    """A job, what it needs in the input folder, and what it leaves in the lake."""
 
     name: str
     outputs: Sequence[str]
     run: Callable[[Refresh], DataFrame]
+    inputs: Sequence[str] = ()
 
 
 def _export(job: Refresh) -> DataFrame:
-    registry, postcodes = job.table("company_registry"), job.table("postcodes")
+    registry, postcodes = map(job.table, COMPANY_TABLES)
     return businesses.export_businesses(registry, postcodes, job.lake, job.secrets, force=True)
 
 
@@ -64,6 +68,16 @@ def _incidents(job: Refresh) -> DataFrame:
     return incidents.build_incidents(reports, geocoder, job.lake, job.secrets.pepper)
 
 
+def _mesh_from_files(job: Refresh) -> DataFrame:
+    return mesh.build_mesh_from_files(read_folder(job.lake.spark, job.input_folder), job.lake)
+
+
+def _incidents_from_files(job: Refresh) -> DataFrame:
+    files = read_folder(job.lake.spark, job.input_folder)
+    geocoder = Geocoder.build(mesh.stored_streets(job.lake))
+    return incidents.ingest_workbooks(files, geocoder, job.lake, job.secrets.pepper)
+
+
 def _features(job: Refresh) -> DataFrame:
     return features.build_training_table(mesh.stored_universe(job.lake), job.lake)
 
@@ -74,7 +88,8 @@ def _train(job: Refresh) -> DataFrame:
 
 
 def _score(job: Refresh) -> DataFrame:
-    return dossier.build_dossier(job.lake.read(features.TRAINING_TABLE), job.lake).dossier
+    table = job.lake.read(features.TRAINING_TABLE)
+    return dossier.build_dossier(table, job.lake, job.forecast_day).dossier
 
 
 def _publish(job: Refresh) -> DataFrame:
@@ -82,18 +97,35 @@ def _publish(job: Refresh) -> DataFrame:
     return publishing.publish_report(scored, areas, job.lake, job.database)
 
 
-STAGES = (
-    Stage("export_businesses", [businesses.EXPORT], _export),
-    Stage("build_mesh", [*mesh.STORED_TABLES, audit(mesh.COVERAGE)], _mesh),
-    Stage("build_incidents", [incidents.INCIDENTS, audit(incidents.FUNNEL)], _incidents),
+def _files_of(*tables: str) -> list[str]:
+    return [f"{name}.parquet" for name in tables]
+
+
+_MESH_OUTPUTS = [*mesh.STORED_TABLES, audit(mesh.COVERAGE)]
+_INCIDENT_OUTPUTS = [incidents.INCIDENTS, audit(incidents.FUNNEL)]
+_DOSSIER_OUTPUTS = [dossier.DOSSIER, dossier.AREA_ATTRIBUTION, dossier.SCORE_RANGE]
+_MODEL_STAGES = (
     Stage("build_training_table", [features.TRAINING_TABLE, features.YEARLY_HISTORY], _features),
     Stage("train_risk_model", [training.RISK_MODEL, audit(training.TRAINING_AUDIT)], _train),
-    Stage(
-        "build_dossier", [dossier.DOSSIER, dossier.AREA_ATTRIBUTION, dossier.SCORE_RANGE], _score
-    ),
+    Stage("build_dossier", _DOSSIER_OUTPUTS, _score),
     Stage("publish_report_view", [publishing.PUBLISHED], _publish),
 )
 
+# The stages when the input folder holds the raw tables.
+STAGES = (
+    Stage("export_businesses", [businesses.EXPORT], _export, _files_of(*COMPANY_TABLES)),
+    Stage("build_mesh", _MESH_OUTPUTS, _mesh, _files_of(*MESH_TABLES)),
+    Stage("build_incidents", _INCIDENT_OUTPUTS, _incidents, _files_of("police_reports")),
+    *_MODEL_STAGES,
+)
+
+# The stages when it is the landing folder.
+STAGES_FROM_FILES = (
+    Stage("build_mesh_from_files", _MESH_OUTPUTS, _mesh_from_files, ["census", "faces", "layers"]),
+    Stage("ingest_incident_workbooks", _INCIDENT_OUTPUTS, _incidents_from_files, ["reports"]),
+    *_MODEL_STAGES,
+)
+
 
 def run_refresh(job: Refresh, force: bool = False, stages: Sequence[Stage] = STAGES) -> None:
     """Run the first unfinished stage and all after it, or all of them if forced.
@@ -104,9 +136,9 @@ def run_refresh(job: Refresh, force: bool = False, stages: Sequence[Stage] = STA
     """
     lake = job.lake
     shared_folder(lake.spark)
-    absent = [name for name in REQUIRED_TABLES if not has_table(lake.spark, job.input_folder, name)]
-    if absent:
-        raise FileNotFoundError(f"{job.input_folder} lacks {', '.join(absent)}")
+    needed = [f"{job.input_folder}/{name}" for stage in stages for name in stage.inputs]
+    if absent := [path for path in needed if not filesystem.exists(lake.spark, path)]:
+        raise FileNotFoundError(", ".join(absent))
 
     outcomes = {stage.name: ("not_reached", None) for stage in stages}
     due = list(stages)

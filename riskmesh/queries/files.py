@@ -87,4 +87,4 @@ def ingest_incident_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: materialize(incidents.draft_workbooks(files, lake, EXAMPLE_SECRETS.pepper)),
             lambda: bench.geocoder,
         )
-        return incidents.load_drafts(drafts, geocoder, lake)
+        return incidents.load_drafts(drafts, geocoder, lake).drop("row_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmesh.functions import hexgrid
 from riskmesh.plans import businesses, mesh
-from riskmesh.plans.refresh import MESH_TABLES
+from riskmesh.plans.refresh import COMPANY_TABLES, MESH_TABLES
 from riskmesh.queries.workbench import EXAMPLE_SECRETS, Workbench
 from riskmesh.session import run_together
 from riskmesh.sources.tables import has_table
@@ -82,9 +82,7 @@ def mesh_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_mesh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole mesh, stored and then summarised per cell."""
     bench = Workbench(spark, data_dir)
-    delivered = (
-        has_table(spark, bench.data_dir, name) for name in ("company_registry", "postcodes")
-    )
+    delivered = (has_table(spark, bench.data_dir, name) for name in COMPANY_TABLES)
     companies = bench.businesses if all(delivered) else None
     return mesh.build_mesh(*map(bench.table, MESH_TABLES), companies, bench.lake)
 

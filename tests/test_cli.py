@@ -17,9 +17,13 @@ def run(lake, monkeypatch):
     # Made-up secrets.
     monkeypatch.setenv(cli.PEPPER_VARIABLE, "made-up-pepper")
     monkeypatch.setenv(cli.SALT_VARIABLE, "made-up-salt")
-    return lambda command, source: cli.main(
-        [*command.split(), "--input", source, "--output", lake.root]
-    )
+
+    def run_job(command: str, source: str | None = None) -> None:
+        cli.main(
+            [*command.split(), "--output", lake.root, *(["--input", source] if source else [])]
+        )
+
+    return run_job
 
 
 def test_a_refresh_leaves_all_that_live_scoring_needs(spark, run, lake, small_dir):
@@ -48,13 +52,36 @@ def test_a_job_on_raw_tables_stores_its_output(run, lake, small_dir, command, ou
     assert not lake.read(output).isEmpty()
 
 
-def test_jobs_on_a_landing_folder(run, lake, small_dir, tmp_path):
+def test_stages_can_be_run_one_by_one(spark, run, small_dir):
+    for command in ("mesh", "load-incidents"):
+        run(command, small_dir)
+    for command in ("features", "train --round-limit 5", "score --forecast-day 2027-01-03"):
+        run(command)
+    run("publish --database one_by_one")
+    forecasts = spark.table("one_by_one.risk_report").where("is_forecast")
+    days = forecasts.selectExpr("string(data_fato)", "feat_dia_semana", "nome_mes_pt").distinct()
+    assert days.collect() == [("2027-01-03", 7, "Janeiro")]
+
+
+@pytest.fixture
+def landing(small_dir, tmp_path) -> str:
     for file in read_rows(small_dir, "landed_files"):
         path = Path(tmp_path, "landing", file["file_path"])
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["content"])
+    return str(tmp_path / "landing")
+
+
+def test_landed_files_reach_the_report_view(spark, run, lake, landing):
+    run("refresh --from-files --round-limit 5 --database from_files", landing)
+    history = spark.table("from_files.risk_report").where("NOT is_forecast")
+    scored = history.where("risco_predito_ia BETWEEN 0.5 AND 10").select("dossier_id").distinct()
+    assert scored.count() == lake.read(incidents.INCIDENTS).count() > 1
+
+
+def test_jobs_on_a_landing_folder(run, lake, landing):
     for command in ("mesh-from-files", "load-workbooks", "compact-shards", "drain-inbox"):
-        run(command, str(tmp_path / "landing"))
+        run(command, landing)
     assert lake.has(mesh.GAZETTEER) and not lake.read(incidents.INCIDENTS).isEmpty()
     assert lake.read(inbox.DRAINED).count() == lake.read(businesses.COMPACTED).count() > 0
 

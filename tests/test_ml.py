@@ -103,6 +103,15 @@ def test_the_model_does_not_depend_on_how_the_work_is_divided(planted, fitted, m
     assert curve.validation_mae == fitted[1].validation_mae
 
 
+def test_training_survives_the_loss_of_its_cache(spark, planted, fitted, monkeypatch):
+    def lose_cache_first(*args, take=boosting.take_combinations):
+        spark.catalog.clearCache()
+        return take(*args)
+
+    monkeypatch.setattr(boosting, "take_combinations", lose_cache_first)
+    assert BoostedModel.fit(planted, *FEATURES, SETTINGS)[0].ensemble == fitted[0].ensemble
+
+
 def test_every_leaf_is_the_newton_step_over_all_its_training_rows(planted, fitted):
     model, curve = fitted
     rows = model.encoder.apply(planted.where(IS_TRAIN), fold_of("id", SETTINGS.seed)).toPandas()

@@ -132,6 +132,11 @@ def test_the_mesh_is_built_without_companies_but_not_without_faces(
         mesh_queries.build_mesh(spark, str(tmp_path))
 
 
+def test_a_lake_with_only_the_nested_gazetteer_still_gives_its_streets(spark, small_dir, lake):
+    lake.write(mesh.GAZETTEER, mesh_queries.build_gazetteer(spark, small_dir))
+    assert_same_rows(mesh.stored_streets(lake), run_sql(mesh_sql.STREET_CELLS, small_dir))
+
+
 def test_clipping_a_clipped_extract_changes_nothing(spark, small_dir, lake, tmp_path):
     extract = (read_table(spark, small_dir, name) for name in ("map_nodes", "way_nodes"))
     once = maps.clip_extract(*extract, lake)
