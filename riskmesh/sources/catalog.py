@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from riskmesh.sources.filesystem import absolute
+
 
 def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -11,7 +13,7 @@ def _quoted(*parts: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+    escaped = absolute(spark, location).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{escaped}'")
 
 
@@ -25,7 +27,7 @@ def replace_table(spark: SparkSession, database: str, name: str, path: str) -> s
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path, "parquet")
+    spark.catalog.createTable(table, absolute(spark, path), "parquet")
     return table
 
 

@@ -15,6 +15,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, located = resolve(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, located = resolve(spark, path)

@@ -91,8 +91,7 @@ def stream_folder(spark: SparkSession, folder: str, names: str, files_per_batch:
 
 
 def _relative_to(files: DataFrame, folder: str) -> DataFrame:
-    system, located = filesystem.resolve(files.sparkSession, folder)
-    root = re.escape(system.makeQualified(located).toString().rstrip("/"))
+    root = re.escape(filesystem.absolute(files.sparkSession, folder).rstrip("/"))
     return files.select(F.regexp_replace("path", f"^{root}/", "").alias("file_path"), "content")
 
 

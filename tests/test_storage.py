@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,7 +18,7 @@ from riskmesh.plans import businesses, hotspots, incidents, maps, mesh
 from riskmesh.plans.refresh import MESH_TABLES
 from riskmesh.queries import mesh as mesh_queries
 from riskmesh.queries import mesh_sql
-from riskmesh.sources import scratch
+from riskmesh.sources import catalog, scratch
 from riskmesh.sources.lake import Lake
 from riskmesh.sources.tables import read_table
 from riskmesh.sources.upserts import KeyedTable
@@ -156,6 +157,21 @@ def test_an_index_that_fails_its_checks_is_not_stored(spark, lake):
     assert not lake.has(hotspots.SEVERITY_INDEX)
 
 
+def test_a_table_can_be_named_by_a_relative_path(spark, tmp_path):
+    lake = Lake(spark, os.path.relpath(tmp_path))
+    lake.write("numbers", spark.range(3))
+    catalog.create_database(spark, "relative", lake.root)
+    name = catalog.replace_table(spark, "relative", "numbers", lake.path("numbers"))
+    assert spark.table(name).count() == 3
+
+
+def test_a_managed_table_is_never_dropped(spark, lake):
+    catalog.create_database(spark, "managed", lake.root)
+    spark.range(3).write.saveAsTable("managed.numbers")
+    with pytest.raises(ValueError, match="not an external table"):
+        catalog.replace_table(spark, "managed", "numbers", lake.path("other"))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     outside = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
