@@ -1,9 +1,16 @@
-"""Totals of the events within a great-circle radius of each site."""
+"""Totals of the events within a great-circle radius of each site.
+
+Points are set on the sphere in three dimensions and joined by the cube of space they are in, which
+needs no special case at the poles or the date line. Events are totalled in ever smaller cubes. A
+cube wholly within the radius is added as one row, and only those on the rim are opened, so a
+crowded square does not pair each of its events with each of its sites.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +18,15 @@ from pyspark.sql import functions as F
 from riskmesh.functions.hexgrid import EARTH_RADIUS_M
 from riskmesh.operators.joins import lookup_join
 from riskmesh.session import run_together
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize, materialize_observed
 
 _AXES = ("x", "y", "z")
 _CUBE = [f"cube_{axis}" for axis in _AXES]
-_CLUMP = [f"clump_{axis}" for axis in _AXES]
 _SITE = ["lat", "lon", *(f"site_{axis}" for axis in _AXES)]
-_CLUMPS_PER_CUBE_SIDE = 16
+
+# Each step cuts a cube's side by this much, until the rim's cubes hold few spots on average.
+_CUTS = 16
+_FEW_SPOTS = 32
 
 
 def sum_within(
@@ -25,53 +34,42 @@ def sum_within(
 ) -> DataFrame:
     """Add to each site the sum of every measure over the events within `radius_m`; 0 if none.
 
-    Both sides have `lat` and `lon`. Points are set on the sphere in three dimensions and joined
-    by the cube of space they are in, which needs no special case at the poles or the date line.
-    Events are first totalled in small clumps. A clump wholly within the radius is added as one
-    row, and only those on the rim are opened, so a crowded square does not pair each of its
-    events with each of its sites.
+    Both sides have `lat` and `lon`.
     """
     chord = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
-    clump_m = 2 * chord / _CLUMPS_PER_CUBE_SIDE
     sums = [F.sum(name).alias(name) for name in measures]
 
-    def cube(position: str) -> str:
-        return f"floor(floor(({position}) / {clump_m!r}D) / {_CLUMPS_PER_CUBE_SIDE})"
-
     def within(offset: str) -> str:
         squares = (f"pow({offset.format(a=axis)}, 2)" for axis in _AXES)
         return f"{' + '.join(squares)} <= {chord**2!r}D"
 
-    spots = _in_space(events.groupBy("lat", "lon").agg(*sums), "").selectExpr(
-        *_AXES, *measures, *(f"floor({axis} / {clump_m!r}D) AS clump_{axis}" for axis in _AXES)
-    )
-    reaches = _in_space(sites.select("lat", "lon").distinct(), "site_")
-    for axis in _AXES:
-        first, last = (cube(f"site_{axis} {sign} {chord!r}D") for sign in "-+")
-        reaches = reaches.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
-    spots, reaches = run_together(
-        sites.sparkSession, lambda: materialize(spots), lambda: materialize(reaches)
-    )
+    is_near = within("{a} - site_{a}")
+    is_touched = within("greatest(0, min_{a} - site_{a}, site_{a} - max_{a})")
+    is_covered = within("greatest(max_{a} - site_{a}, site_{a} - min_{a})")
 
-    extent = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES]
-    clumps = (
-        spots.groupBy(*_CLUMP)
-        .agg(*sums, *extent)
-        .selectExpr("*", *(f"floor(clump_{a} / {_CLUMPS_PER_CUBE_SIDE}) cube_{a}" for a in _AXES))
+    spots = _in_space(events.groupBy("lat", "lon").agg(*sums)).drop("lat", "lon")
+    spots, unopened = run_together(
+        sites.sparkSession, lambda: materialize(spots), lambda: materialize(_reaches(sites, chord))
     )
-    nearest_corner = within("greatest(0, min_{a} - site_{a}, site_{a} - max_{a})")
-    furthest_corner = within("greatest(max_{a} - site_{a}, site_{a} - min_{a})")
-    touched = lookup_join(clumps, reaches, _CUBE, "inner").where(nearest_corner)
-    rim = materialize(touched.where(f"NOT ({furthest_corner})").select(*_CLUMP, *_SITE))
-    opened = lookup_join(spots, rim, _CLUMP, "inner").where(within("{a} - site_{a}"))
-    whole = touched.where(furthest_corner)
-
-    parts = whole.select("lat", "lon", *measures).union(opened.select("lat", "lon", *measures))
-    totals = materialize(parts.groupBy("lat", "lon").agg(*sums))
+    parts, side, crowding = [], 2 * chord, math.inf
+    while crowding > _FEW_SPOTS:
+        clumps = _clumps(spots, sums, side / _CUTS)
+        touched = lookup_join(_in_cubes(clumps, "min_", side), unopened, _CUBE, "inner")
+        touched, side = touched.where(is_touched), side / _CUTS
+        parts.append(touched.where(is_covered))
+        rim = _in_cubes(touched.where(f"NOT ({is_covered})"), "min_", side)
+        unopened, seen = materialize_observed(
+            rim.select(*_CUBE, *_SITE, "spots"), "avg(spots) mean"
+        )
+        unopened, crowding = unopened.drop("spots"), seen["mean"] or 0
+    parts.append(lookup_join(_in_cubes(spots, "", side), unopened, _CUBE, "inner").where(is_near))
+
+    found = reduce(DataFrame.union, (part.select("lat", "lon", *measures) for part in parts))
+    totals = materialize(found.groupBy("lat", "lon").agg(*sums))
     return lookup_join(sites, totals, ["lat", "lon"]).fillna(0, list(measures))
 
 
-def _in_space(points: DataFrame, prefix: str) -> DataFrame:
+def _in_space(points: DataFrame, prefix: str = "") -> DataFrame:
     ring = f"{EARTH_RADIUS_M}D * cos(radians(lat))"
     return points.selectExpr(
         "*",
@@ -79,3 +77,22 @@ def _in_space(points: DataFrame, prefix: str) -> DataFrame:
         f"{ring} * sin(radians(lon)) AS {prefix}y",
         f"{EARTH_RADIUS_M}D * sin(radians(lat)) AS {prefix}z",
     )
+
+
+def _in_cubes(rows: DataFrame, prefix: str, side: float) -> DataFrame:
+    return rows.withColumns({f"cube_{a}": F.expr(f"floor({prefix}{a} / {side!r}D)") for a in _AXES})
+
+
+def _reaches(sites: DataFrame, chord: float) -> DataFrame:
+    """Each distinct site with the cubes, as wide as its circle, that the circle may reach into."""
+    reaches = _in_space(sites.select("lat", "lon").distinct(), "site_")
+    for axis in _AXES:
+        first, last = (f"floor((site_{axis} {sign} {chord!r}D) / {2 * chord!r}D)" for sign in "-+")
+        reaches = reaches.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
+    return reaches
+
+
+def _clumps(spots: DataFrame, sums: list, side: float) -> DataFrame:
+    """The totals, number and extent of the spots in each cube."""
+    extent = (F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES)
+    return _in_cubes(spots, "", side).groupBy(*_CUBE).agg(*sums, F.expr("count(*) spots"), *extent)

@@ -18,6 +18,7 @@ from riskmesh.operators.joins import lookup_join
 from riskmesh.session import run_together
 from riskmesh.sources.business_shards import BUSINESS_COLUMNS, BUSINESS_SHARDS, read_businesses
 from riskmesh.sources.lake import Lake
+from riskmesh.sources.scratch import materialize, scratch_scope
 from riskmesh.sources.upserts import KeyedTable
 
 EXPORT, COMPACTED, COMPANIES = "business_export", "businesses_compacted", "companies"
@@ -199,11 +200,18 @@ def merge_extracts(registry: DataFrame, lake: Lake, secrets: Secrets) -> DataFra
     extracts = registry.groupBy("data_extracao").agg(
         F.count("*").alias("rows"), F.count_if(F.isnull("cnpj")).alias("rows_without_number")
     )
-    days = lake.write_audit("registry_extracts", extracts).select("data_extracao").collect()
     companies = pseudonymise(registry.where("cnpj IS NOT NULL"), secrets).select(*COMPANY_COLUMNS)
     table = KeyedTable(lake, COMPANIES, companies.schema.toDDL(), ["id_protegido"], _newest_first())
-    for (day,) in sorted(days):
-        table.merge(companies.where(F.col("data_extracao") == day))
+    with scratch_scope(lake.spark):
+        # Laid out by extract, the registry is scanned once rather than once for each of them.
+        by_extract, audited = run_together(
+            lake.spark,
+            lambda: materialize(companies, partition_by=["data_extracao"]),
+            lambda: sorted(lake.write_audit("registry_extracts", extracts).collect()),
+        )
+        for extract in audited:
+            rows = by_extract.where(F.col("data_extracao") == extract.data_extracao)
+            table.merge(rows.select(*COMPANY_COLUMNS))
     return table.read()
 
 

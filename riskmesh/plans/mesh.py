@@ -32,6 +32,9 @@ CELL_SOCIAL, CELL_BUSINESS = "cell_social", "cell_business"
 STORED_TABLES = (GAZETTEER, STREET_CELLS, CELL_SOCIAL, CELL_BUSINESS)
 COVERAGE = "mesh_coverage"
 
+# A row has to fit in one task. One of this many street cells takes some tens of megabytes.
+MOST_ENTRIES_PER_STORED_ROW = 1_000_000
+
 SECTOR_CODE_LENGTH = 15
 AREA = ["cidade", "bairro"]
 SOCIAL_FEATURES = ["micro_populacao_faces", "censo_media_v0001", "censo_media_v0002"]
@@ -164,18 +167,25 @@ class Mesh:
         ).drop("named")
 
 
-def nest_gazetteer(streets: DataFrame) -> DataFrame:
+def nest_gazetteer(streets: DataFrame, entries_per_row: int | None = None) -> DataFrame:
     """One row per city: its neighbourhoods, their streets and each street's cells, all sorted.
 
     Every level is made distinct first, so a row grows with a city's map and not with its faces.
+    With `entries_per_row`, the streets of a city that has more are dealt over several rows.
     """
+    part = "0"
+    if entries_per_row:
+        streets = lookup_join(streets, streets.groupBy("cidade").count(), ["cidade"])
+        part = f"pmod(xxhash64(bairro, rua), ceil(count / {entries_per_row}))"
     return (
-        streets.groupBy(*AREA, "rua")
+        streets.selectExpr("*", f"{part} AS part")
+        .groupBy(*AREA, "part", "rua")
         .agg(F.expr("sort_array(collect_set(cell)) AS cells"))
-        .groupBy(*AREA)
+        .groupBy(*AREA, "part")
         .agg(F.expr("sort_array(collect_list(struct(rua, cells))) AS logradouros"))
-        .groupBy("cidade")
+        .groupBy("cidade", "part")
         .agg(F.expr("sort_array(collect_list(struct(bairro, logradouros))) AS bairros"))
+        .drop("part")
     )
 
 
@@ -225,7 +235,8 @@ def build_mesh(
     )
 
     def store_gazetteer() -> None:
-        lake.write(GAZETTEER, nest_gazetteer(lake.write(STREET_CELLS, mesh.streets().distinct())))
+        streets = lake.write(STREET_CELLS, mesh.streets().distinct())
+        lake.write(GAZETTEER, nest_gazetteer(streets, MOST_ENTRIES_PER_STORED_ROW))
 
     status = F.lit("complete" if businesses is not None else "without_businesses")
     coverage, *_ = run_together(

@@ -6,12 +6,13 @@ import csv
 import io
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.functions.text import UNKNOWN
-from riskmesh.sources.landing import FileFormat, Part, single_files
+from riskmesh.sources.landing import MOST_SHARES, FileFormat, Part, single_files
 
 CENSUS_COLUMNS = ("cd_setor", "nm_mun", "nm_bairro", "nm_subdist", "nm_distr", "v0001", "v0002")
 
@@ -21,28 +22,41 @@ DELIMITERS = ";,\t|"
 # What the mesh assumes when a file has no such column at all.
 ABSENT_COLUMN_VALUES = {"nm_mun": UNKNOWN, "v0001": "0", "v0002": "0"}
 
+_BYTES_PER_STRIPE = 4 << 20
 
-def _records(content: bytes) -> Iterator[tuple]:
+
+def _encoding(content: bytes) -> str:
     try:
-        text = content.decode("utf-8-sig")
+        content.decode("utf-8")
     except UnicodeDecodeError:
-        text = content.decode("latin-1")
-    delimiter = max(DELIMITERS, key=text.partition("\n")[0].count)
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    lines = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
+        return "latin-1"
+    return "utf-8-sig"
+
+
+def _records(content: bytes, stripe: int, stripes: int) -> Iterator[tuple]:
+    """Every `stripes`-th record. A quoted field may span lines, so all of them must be scanned."""
+    first_line = io.BytesIO(content).readline().decode("latin-1")
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    text = io.TextIOWrapper(io.BytesIO(content), _encoding(content), newline="")
+    lines = csv.reader(text, delimiter=max(DELIMITERS, key=first_line.count))
     header = [title.strip().lower() for title in next(lines, [])]
     places = [header.index(name) if name in header else -1 for name in CENSUS_COLUMNS]
     absent = [name for name in CENSUS_COLUMNS if name not in header]
-    for record_no, fields in enumerate(filter(None, lines), 1):
+    for record_no, fields in islice(enumerate(filter(None, lines), 1), stripe, None, stripes):
         values = (fields[place] if 0 <= place < len(fields) else "" for place in places)
         yield record_no, *(value or None for value in values), absent
 
 
+def _open(content: bytes) -> list[Part]:
+    stripes = min(len(content) // _BYTES_PER_STRIPE + 1, MOST_SHARES)
+    return [Part.of_rows(None, _records, content, stripe, stripes) for stripe in range(stripes)]
+
+
 CENSUS_FILES = FileFormat(
     "census",
     f"record_no bigint, {' string, '.join(CENSUS_COLUMNS)} string, absent_columns array<string>",
     partial(single_files, folder="census", rest=r"[^/]*\.csv"),
-    lambda content: [Part.of_rows(None, _records, content)],
+    _open,
 )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakSet
@@ -61,13 +61,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.cancelDeleteOnExit(located)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the frame once into a scratch table and return a scan of that table."""
-    if frame in _scans:
+    if frame in _scans and not partition_by:
         return frame
     spark = frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.parquet(folder, mode="append")
+    frame.write.parquet(folder, mode="append", partitionBy=list(partition_by))
     scan = spark.read.schema(frame.schema).parquet(folder)
     _scans.add(scan)
     return scan

@@ -12,7 +12,7 @@ import pytest
 
 from riskmesh.plans import audits, businesses, incidents, mesh
 from riskmesh.queries import files, incidents_sql, mesh_sql
-from riskmesh.sources import face_archives, landing, workbooks
+from riskmesh.sources import census_csv, face_archives, landing, workbooks
 from riskmesh.sources.census_csv import CENSUS_FILES, fill_absent_columns
 from riskmesh.sources.tables import REPORT_FIELDS, read_table
 from tests import file_builders as build
@@ -164,6 +164,15 @@ def test_census_files(spark, folder):
     ]
 
 
+def test_tasks_that_share_a_census_file_number_its_records_alike(spark, monkeypatch):
+    monkeypatch.setattr(landing, "_BYTES_PER_SHARE", 300)
+    monkeypatch.setattr(census_csv, "_BYTES_PER_STRIPE", 200)
+    content = "cd_setor\n" + "".join(f'"{number}\n"\n\n' for number in range(1, 201))
+    table = raw_table(spark, "landed_files", landed({"census/large.csv": content.encode()}))
+    rows = landing.decode(table, CENSUS_FILES).rows.select("record_no", "cd_setor").collect()
+    assert sorted(rows) == [(number, f"{number}\n") for number in range(1, 201)]
+
+
 def test_an_absent_census_column_differs_from_an_empty_field(spark, folder):
     records = landing.decode(read_table(spark, folder, "landed_files"), CENSUS_FILES).rows
     filled = sorted(fill_absent_columns(records).collect())

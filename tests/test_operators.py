@@ -196,6 +196,21 @@ def test_sums_within_a_radius_reach_across_the_date_line_and_the_pole(spark, cha
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_sums_within_a_radius_are_exact_when_a_crowd_stands_on_the_rim(spark):
+    chance = np.random.default_rng(6)
+    events = chance.uniform(0, 0.0003, (20_000, 2))
+    sites = chance.uniform(0, 0.0003, (30, 2)) + (0.00225, 0)
+    found = sum_within(
+        small_frame(spark, sites, "lat double, lon double"),
+        small_frame(spark, events, "lat double, lon double").withColumn("n", F.lit(1)),
+        ["n"],
+        250.0,
+    )
+    # So near the equator, distances on the sphere and on the plane differ by under a micrometre.
+    counts = [(np.hypot(*np.radians(events - site).T) * 6_371_007 <= 250).sum() for site in sites]
+    assert sorted(found.collect()) == sorted((*site, count) for site, count in zip(sites, counts))
+
+
 def test_zones_follow_chains_across_every_seam(spark, chance):
     def number(q: int, r: int) -> int:
         return int(f"a9{(q + 2**25) * 2**26 + r + 2**25:013x}", 16)

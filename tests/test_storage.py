@@ -138,6 +138,15 @@ def test_a_lake_with_only_the_nested_gazetteer_still_gives_its_streets(spark, sm
     assert_same_rows(mesh.stored_streets(lake), run_sql(mesh_sql.STREET_CELLS, small_dir))
 
 
+def test_a_city_too_large_for_one_row_is_dealt_over_several(spark):
+    streets = spark.range(900).selectExpr(
+        "if(id < 5, 'SMALL', 'LARGE') cidade", "'B' bairro", "string(id % 300) rua", "hex(id) cell"
+    )
+    nested = mesh.nest_gazetteer(streets, entries_per_row=300)
+    assert dict(nested.groupBy("cidade").count().collect()) == {"SMALL": 1, "LARGE": 3}
+    assert_same_rows(mesh.flatten_gazetteer(nested), streets)
+
+
 def test_clipping_a_clipped_extract_changes_nothing(spark, small_dir, lake, tmp_path):
     extract = (read_table(spark, small_dir, name) for name in ("map_nodes", "way_nodes"))
     once = maps.clip_extract(*extract, lake)
