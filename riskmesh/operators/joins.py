@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskmesh.operators.frames import estimated_bytes, small_frame
+from riskmesh.sources.scratch import materialize_observed
 
 HOT_KEY_SAMPLE = 0.02
 BLIND_SALTS = 16
 
 # Salts are hashed to tasks, so it takes many of them per task to even out.
 _SALTS_PER_TASK = 32
+_LEADING_COLUMNS = 3
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -56,32 +58,50 @@ def salted_join(
     cheaper frame with the same keys, or else of the facts; the sample affects balance, never the
     result. A stream cannot be sampled, so all of its keys get a fixed number of salts.
     """
-    key_hash = F.xxhash64(*on)
-    if facts.isStreaming:
-        facts, lookup = (side.withColumn("_salts", F.lit(BLIND_SALTS)) for side in (facts, lookup))
-    else:
-        hot = _hot_keys((facts if keys_like is None else keys_like).select(key_hash.alias("_key")))
+    hot = [] if facts.isStreaming else _hot_keys(facts if keys_like is None else keys_like, on)
+    if not hot and not facts.isStreaming:
+        return facts.join(lookup, list(on), how)
+
+    def with_salt_count(side: DataFrame) -> DataFrame:
         if not hot:
-            return facts.join(lookup, list(on), how)
-        salts = F.broadcast(small_frame(facts.sparkSession, hot, "_key bigint, _salts bigint"))
-        facts, lookup = (
-            side.withColumn("_key", key_hash).join(salts, "_key", "left").drop("_key")
-            for side in (facts, lookup)
-        )
-    copies = F.coalesce("_salts", F.lit(1))
-    # Its values tell a row from others in its task, and the task number separates exact copies.
-    # A retried task must salt alike, so floats, whose sums can differ in the last bit, stay out.
-    exact = [name for name, kind in facts.dtypes if "double" not in kind and "float" not in kind]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), copies)
-    facts = facts.withColumn("_salt", salt).drop("_salts")
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_salts")
-    return facts.join(lookup, [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(hashes: DataFrame) -> list:
+            return side.withColumn("_salts", F.lit(BLIND_SALTS))
+        counts = small_frame(side.sparkSession, (key[:2] for key in hot), "_key long, _salts long")
+        keyed = side.withColumn("_key", F.xxhash64(*on))
+        return keyed.join(F.broadcast(counts), "_key", "left").drop("_key").fillna(1, "_salts")
+
+    if any(key.all_copies for key in hot):
+        # Only counting tells copies apart. Sorting first makes a retried task count alike.
+        in_order = facts.sortWithinPartitions(*facts.columns)
+        facts = in_order.withColumn("_salt", F.monotonically_increasing_id())
+    else:
+        facts = facts.withColumn("_salt", F.xxhash64(F.spark_partition_id(), _row_hash(facts, on)))
+    facts = with_salt_count(facts).withColumn("_salt", F.expr("pmod(_salt, _salts)"))
+    lookup = with_salt_count(lookup).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
+    return facts.drop("_salts").join(lookup.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def _row_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Tells rows of one key apart by their leading columns, where ids stand.
+
+    A retried task must hash alike, so floats, whose sums can differ slightly, are left out.
+    """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return F.xxhash64(F.lit(0), *[name for name in exact if name not in on][:_LEADING_COLUMNS])
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[Row]:
     """Keys that fill over a quarter of a shuffle partition, so four per partition at most."""
-    partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = hashes.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key").count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = counts.select("_key", F.ceil(share * partitions * _SALTS_PER_TASK).alias("_salts"))
-    return salts.where(F.col("_salts") > _SALTS_PER_TASK / 4).collect()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_hash = _row_hash(rows, on)
+    keys, seen = materialize_observed(
+        rows.sample(fraction=HOT_KEY_SAMPLE, seed=1)
+        .groupBy(F.xxhash64(*on).alias("key"))
+        .agg(F.count("*").alias("rows"), (F.min(row_hash) == F.max(row_hash)).alias("alike")),
+        "coalesce(sum(rows), 1) AS rows",
+    )
+    salts = f"ceil(rows / {seen['rows']} * {partitions * _SALTS_PER_TASK})"
+    return (
+        keys.selectExpr("key", f"{salts} AS salts", "alike AND rows > 1 AS all_copies")
+        .where(F.col("salts") > _SALTS_PER_TASK / 4)
+        .collect()
+    )

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from riskmesh.operators.joins import lookup_join
 from riskmesh.plans import incidents, maps
 from riskmesh.queries import features, spatial
 from riskmesh.sources.tables import read_table
@@ -59,6 +60,12 @@ def test_examples_are_cut_down_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_copies_are_sorted_before_they_are_counted_into_salts(spark, no_broadcast, plan_of):
+    copies = spark.range(9000).selectExpr("id % 2 AS key")
+    plan = plan_of(lookup_join(copies, spark.range(5).toDF("key"), ["key"]), "simple")
+    assert re.search(r"monotonically_increasing_id.*\n.*Sort \[key", plan)
+
+
 def test_parsing_reports_generates_no_method_too_long_to_compile(spark, small_dir, plan_of):
     parsed = incidents.read_incidents(read_table(spark, small_dir, "police_reports"))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(parsed, "codegen"))
