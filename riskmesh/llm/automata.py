@@ -24,6 +24,9 @@ _CLASSES = (
 )
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
 
+# How many sightings a prior may be worth.
+_STRENGTHS = [4.0**power for power in range(-1, 8)]
+
 
 class Automaton(NamedTuple):
     """Per state, the log2 chance and next state of each character, and the log2 chance to end."""
@@ -49,7 +52,7 @@ class _State:
     following: dict[str, _State] = field(default_factory=dict)
 
 
-def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Automaton:
+def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Automaton:
     """Learn a format. A lower `significance` merges more states, and so generalises further."""
     examples = sorted(filter(None, examples))
     margin = math.sqrt(math.log(2 / significance) / 2)
@@ -60,13 +63,15 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Auto
         level = []
         for parent, character in sorted(arcs, key=lambda arc: -arc[0].counts[arc[1]]):
             state = parent.following[character]
-            if twin := next((kept for kept in level if _compatible(kept, state, margin)), None):
+            # A rarely visited state is compatible with any other, so its siblings are tried first.
+            others = sorted(level, key=lambda kept: kept not in parent.following.values())
+            if twin := next((kept for kept in others if _compatible(kept, state, margin)), None):
                 parent.following[character] = twin
                 _fold(twin, state)
             else:
                 level.append(state)
 
-    overall = _spread_over_classes(Counter("".join(examples)))
+    overall = _by_class(Counter("".join(examples)))
     numbers = {state: number for number, state in enumerate(states)}
     return Automaton(
         [_smoothed_moves(state, overall, numbers) for state in states],
@@ -97,15 +102,20 @@ def _compatible(one: _State, other: _State, margin: float) -> bool:
         bound = margin * (one.visits**-0.5 + other.visits**-0.5)
         if bound >= 1:
             continue
-        characters = one.counts.keys() | other.counts.keys()
-        events = [(one.ends, other.ends), *((one.counts[c], other.counts[c]) for c in characters)]
-        if any(abs(mine / one.visits - theirs / other.visits) > bound for mine, theirs in events):
+        mine, theirs = _shares(one), _shares(other)
+        if any(abs(mine[event] - theirs[event]) > bound for event in mine | theirs):
             return False
         shared = one.following.keys() & other.following.keys()
         pending += [(one.following[character], other.following[character]) for character in shared]
     return True
 
 
+def _shares(state: _State) -> Counter:
+    """How often a state is followed by each character, by each class, and by the end."""
+    events = {**state.counts, **_by_class(state.counts), "": state.ends}
+    return Counter({event: count / state.visits for event, count in events.items()})
+
+
 def _fold(kept: _State, merged: _State) -> None:
     """Add one subtree's counts to another's."""
     pending = [(kept, merged)]
@@ -119,31 +129,43 @@ def _fold(kept: _State, merged: _State) -> None:
                 pending.append((kept.following[character], state))
 
 
-def _spread_over_classes(counts: Counter) -> Counter:
-    """The distribution in which each character shares its count evenly with its class."""
-    spread, total = Counter(), counts.total()
+def _by_class(counts: Counter) -> Counter:
+    classes = Counter()
     for character, count in counts.items():
-        members = _CLASS_OF.get(character, character)
-        spread.update(dict.fromkeys(members, count / total / len(members)))
-    return spread
+        classes[_CLASS_OF.get(character, character)] += count
+    return classes
+
+
+def _smoothed(counts: Counter, prior: dict[str, float]) -> dict[str, float]:
+    """Pull counts towards a prior, as strongly as best predicts each sighting from all the others."""
+    seen = counts.total()
+
+    def held_out(strength: float) -> float:
+        return sum(
+            count * math.log((count - 1 + strength * prior[key]) / (seen - 1 + strength))
+            for key, count in counts.items()
+        )
+
+    strength = max(_STRENGTHS, key=held_out)
+    return {key: (counts[key] + strength * prior[key]) / (seen + strength) for key in prior}
 
 
 def _smoothed_moves(state: _State, overall: Counter, numbers: dict[_State, int]) -> dict:
-    """Witten-Bell smoothing: towards the state's own classes first, then those of the format.
+    """Characters lean on the state's classes, and those on the classes of the whole format.
 
-    A character that the state never saw leads where most others do.
+    A fixed character thus stays all but certain, while a random one is not fitted to its sample. A
+    character that the state never saw leads where most others do.
     """
     if not state.counts:
         return {}
-    seen, kinds = state.counts.total(), len(state.counts)
-    classes = len({_CLASS_OF.get(character, character) for character in state.counts})
-    local, traffic = _spread_over_classes(state.counts), Counter()
+    anywhere = {members: count / overall.total() for members, count in overall.items()}
+    classes = _smoothed(_by_class(state.counts), anywhere)
+    evenly = {one: chance / len(members) for members, chance in classes.items() for one in members}
+    traffic, goes_on = Counter(), state.counts.total() / state.visits
     for character, count in state.counts.items():
         traffic[state.following[character]] += count
     usual = max(traffic, key=traffic.get)
-    moves = {}
-    for character, anywhere in overall.items():
-        by_class = (seen * local[character] + classes * anywhere) / (seen + classes)
-        chance = (state.counts[character] + kinds * by_class) / (seen + kinds) * seen / state.visits
-        moves[character] = math.log2(chance), numbers[state.following.get(character, usual)]
-    return moves
+    return {
+        character: (math.log2(chance * goes_on), numbers[state.following.get(character, usual)])
+        for character, chance in _smoothed(state.counts, evenly).items()
+    }

@@ -142,6 +142,9 @@ class _Background:
         return sum(math.log2(self._chance(*pair)) for pair in pairwise(f" {value} "))
 
     def _chance(self, first: str, second: str) -> float:
-        # A tenth is spread evenly, so that a pair's rarity cannot grow with the corpus.
-        seen = (self._pairs.get(first + second, 0) + 1) / (self._firsts[first] + _SYMBOLS)
+        """The candidate's own pair is left out of the counts, and one of every pair is added.
+
+        A tenth is spread evenly, so that a pair's rarity cannot grow with the corpus.
+        """
+        seen = self._pairs.get(first + second, 1) / (self._firsts[first] - 1 + _SYMBOLS)
         return 0.9 * seen + 0.1 / _SYMBOLS
