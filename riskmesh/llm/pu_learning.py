@@ -11,9 +11,9 @@ from collections.abc import Callable
 
 import numpy as np
 
-_STEPS = 400
+_STEPS = 300
 _STEP_SIZE = 0.1
-_RIDGE = 1e-5
+_RIDGE = 0.1
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -25,7 +25,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of positives among the unlabelled rows, by the best bin (Garg et al., 2021).
 
     Rows are ranked by a model that tells the two samples apart and has not seen them. Above some
-    rank nearly all are positive, and there the ratio of the two samples' shares is the prior.
+    rank nearly all are positive, and there the ratio of the two samples' shares is the prior. Too
+    high a prior hides negatives, while a low one does no harm, so a small sample's is shaded down.
     """
     if min(len(positive), len(unlabelled)) < 2:
         return 1.0
@@ -38,7 +39,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     mixed_above = 1 - np.searchsorted(mixed, known) / len(mixed)
     doubt = 1.5 * (len(known) ** -0.5 + len(mixed) ** -0.5)
     best = np.argmin((mixed_above + doubt) / known_above)
-    return float(min(mixed_above[best] / known_above[best], 1.0))
+    return float(min(mixed_above[best] / known_above[best], 1.0) * (1 - len(known) ** -0.5 / 2))
 
 
 def non_negative_risk(
@@ -59,6 +60,7 @@ def fit_weights(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> n
     return _descend(
         lambda weights: non_negative_risk(weights, positive, unlabelled, prior)[1],
         _tell_apart(positive, unlabelled),
+        len(positive),
     )
 
 
@@ -69,14 +71,14 @@ def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
         up = sigmoid(-positive @ weights) @ positive / len(positive)
         return sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - up
 
-    return _descend(slope, np.zeros(positive.shape[1]))
+    return _descend(slope, np.zeros(positive.shape[1]), len(positive))
 
 
-def _descend(slope_at: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Adam (Kingma and Ba, 2015) on the whole sample, with a light ridge penalty."""
+def _descend(slope_at: Callable, weights: np.ndarray, rows: int) -> np.ndarray:
+    """Adam (Kingma and Ba, 2015) on the whole sample, with a ridge that fades with its rows."""
     mean = square = np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
-        slope = slope_at(weights) + _RIDGE * weights
+        slope = slope_at(weights) + _RIDGE / rows * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         spread = np.sqrt(square / (1 - 0.999**step)) + 1e-4
         weights = weights - _STEP_SIZE * mean / (1 - 0.9**step) / spread

@@ -71,8 +71,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents whose `doc_id` is in `trusted`, against the corpus as a whole.
 
-    At most `sample_rows` trusted and as many unlabelled documents are drawn by a hash of their id,
-    so reruns agree. Rows without an id are not drawn, and a repeated id is drawn once at most.
+    The trusted documents should be a fair sample of the good ones, since what they lack is learnt
+    as bad. At most `sample_rows` of them and as many unlabelled ones are drawn by a hash of their
+    id, so reruns agree. Rows without an id are not drawn, and a repeated id is drawn once at most.
     With no trusted document in the corpus nothing can be learnt, and every score is 0.5.
     """
     texts = texts_of(one_row_per_id(documents))
@@ -125,7 +126,7 @@ def _fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
         zeros = np.zeros(len(MEASURES))
         return QualityModel(zeros, zeros, zeros + 1, np.zeros(2 * len(MEASURES) + 1), math.nan)
     low, high = np.quantile(positive, _USUAL_RANGE, axis=0)
-    scale = (high - low) / 4 + 0.01
+    scale = (high - low) / 4 + 0.1
     positive, unlabelled = (_excess(rows, low, high, scale) for rows in (positive, unlabelled))
     prior = pu_learning.estimate_prior(positive, unlabelled)
     weights = pu_learning.fit_weights(positive, unlabelled, prior)
