@@ -28,11 +28,11 @@ _ROLES = {opening: role for role, (opening, _) in MARKERS.items()}
 
 
 class MarkedTurn(NamedTuple):
-    """A turn in the template, and where in it the escaped text lies."""
+    """Where the escaped text lies in a turn's markup."""
 
-    markup: str
     start: int
     end: int
+    markup: str
 
 
 def escape(text: str) -> str:
@@ -49,7 +49,7 @@ def mark_turn(role: str, text: str) -> MarkedTurn:
     """Put one turn into the template. A line break follows it, so no token spans two turns."""
     opening, closing = MARKERS.get(role) or (f"{ROLE_START}{escape(role)}{ROLE_END}", TURN_END)
     body = escape(text)
-    return MarkedTurn(f"{opening}{body}{closing}\n", len(opening), len(opening) + len(body))
+    return MarkedTurn(len(opening), len(opening) + len(body), f"{opening}{body}{closing}\n")
 
 
 def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:

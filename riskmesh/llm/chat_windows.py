@@ -45,23 +45,20 @@ def format_conversations(
     """
     tokenizer = SharedTokenizer(conversations.sparkSession, tokenizer_path)
 
-    def tokens_in(text: str) -> int:
-        return len(tokenizer.encode(text)) // ID_BYTES
-
     def format_chapters(rows: Iterator[tuple]) -> Iterator[tuple]:
-        header = tokens_in(HEADER)
-        for (conv_id, chapter), turns in groupby(rows, itemgetter(0, 1)):
-            _, _, carried, roles, texts = zip(*turns)
-            marked = list(map(mark_turn, roles, texts))
-            tokens = [tokens_in(turn.markup) for turn in marked]
+        header = len(tokenizer.library.encode(HEADER, add_special_tokens=False))
+        marked = ((*keys, role, *mark_turn(role, text)) for *keys, role, text in rows)
+        for (conv_id, chapter), turns in groupby(tokenizer.with_ids(marked), itemgetter(0, 1)):
+            _, _, carried, roles, starts, ends, markups, ids = zip(*turns)
+            tokens = [len(of_turn) // ID_BYTES for of_turn in ids]
             first = sum(map(bool, carried))
             has_system = carried[0] == "system" or chapter == 0 and roles[0] == "system"
             spans = plan_windows(tokens, has_system, first, budget - header, history_turns)
             for repeated, own in spans:
                 shown = [*repeated, *own]
-                parts = [HEADER, *(marked[turn].markup for turn in shown)]
+                parts = [HEADER, *(markups[turn] for turn in shown)]
                 targets = [
-                    (offset + marked[turn].start, offset + marked[turn].end)
+                    (offset + starts[turn], offset + ends[turn])
                     for turn, offset in zip(shown, accumulate(map(len, parts)))
                     if turn in own and roles[turn] == "assistant"
                 ]

@@ -60,8 +60,8 @@ def write_token_files(
     bits = bits_for(max(tokenizer.vocabulary_size, end_id + 1))
 
     def encode_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for shard, in_shard in groupby(rows, itemgetter(0)):
-            encoded = ((doc_id, tokenizer.encode(text) + end) for _, doc_id, text in in_shard)
+        for shard, in_shard in groupby(tokenizer.with_ids(rows), itemgetter(0)):
+            encoded = ((doc_id, ids + end) for _, doc_id, _, ids in in_shard)
             offset = 0
             for doc_ids, ends, ids in _blocks(encoded, block_ids):
                 bounds = offset, offset + len(ids), doc_ids[0], doc_ids[-1]
@@ -91,7 +91,7 @@ class TokenFiles:
         self.shards = spark.read.schema(SHARD_SCHEMA).parquet(f"{folder}/shards")
 
     def documents(self) -> DataFrame:
-        """`doc_id`, `start` in the stream, `n_tokens`, and `ids` as little-endian 32-bit integers."""
+        """`doc_id`, `start` in the stream, `n_tokens`, and `ids` in the form of `id_bytes`."""
         return self._unpack(self.blocks)
 
     def document(self, doc_id: int) -> DataFrame:
@@ -101,12 +101,13 @@ class TokenFiles:
         return self._unpack(blocks).where(F.col("doc_id") == doc_id)
 
     def ids_between(self, start: int, stop: int) -> np.ndarray:
-        """Fetch a stretch of the stream, such as one training sample, from the blocks it touches."""
+        """Fetch a stretch of the stream, such as a training sample, from the blocks it spans."""
         stretches = [np.empty(0, "<u4")]
-        touched = self.shards.where(f"shard_start < {stop:d} AND shard_start + shard_ids > {start:d}")
+        touched = self.shards.where(f"shard_start < {stop} AND shard_start + shard_ids > {start}")
         for shard, shard_start, _ in sorted(touched.collect()):
             low, high = start - shard_start, stop - shard_start
-            blocks = self.blocks.where(f"shard = {shard} AND offset < {high} AND end_offset > {low}")
+            overlaps = f"shard = {shard} AND offset < {high} AND end_offset > {low}"
+            blocks = self.blocks.where(overlaps)
             for offset, end, packed in sorted(blocks["offset", "end_offset", "packed"].collect()):
                 within = max(low, offset) - offset, min(high, end) - offset
                 stretches.append(unpack_ids(bytes(packed), self.bits, *within))

@@ -2,30 +2,35 @@
 
 The tokenizers in use never let a token run from the end of a word into the white space after it.
 A text's tokens are then those of its words, and a worker need only ask the library about a word
-that it has not met before.
+that it has not met before. A tokenizer that fails a probe of this is refused.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 import struct
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
+from unicodedata import is_normalized
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from riskmesh.llm.corpus import WHITE_SPACE, segments
+from riskmesh.llm.corpus import WHITE_SPACE, in_lots, segments
 
 ID_BYTES = 4
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED_WORD = 48
 
+_LOT_BYTES = 16 << 20
 _SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-_PROBE = "It's 12 o'clock.\n\nTwo  spaces,\ta tab \n and café! "
+_NOT_PLAIN = "\0"
+_PROBE = "It's 12 o'clock.\n\nTwo  spaces,\ta camelCase \n and ΟΔΟΣ, é日本語x?! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,48 +38,50 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def id_bytes(*ids: int) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers, the form in which operators pass them."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class SharedTokenizer:
     """Made on the driver and used in tasks. It adds no tokens and never truncates or pads."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         definition = Path(path).read_text("utf-8")
-        tokenizer = _load(definition)
-        self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
-        self._split = _word_splitter(tokenizer)
+        self.vocabulary_size = max(_Words(definition).library.get_vocab().values()) + 1
         # A worker keeps a broadcast value from task to task, and with it what is stored inside.
         self._state = spark.sparkContext.broadcast({"definition": definition})
 
     @property
     def library(self) -> Tokenizer:
         """This worker's instance of the tokenizer."""
-        state = self._state.value
-        if "library" not in state:
-            state["library"] = _load(state["definition"])
-        return state["library"]
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(b"".join, self._by_word(_encode_word, text)))
+        return self._words().library
+
+    def with_ids(self, rows: Iterable[tuple]) -> Iterator[tuple]:
+        """Append to each row the `id_bytes` of the text that it ends with."""
+        words = self._words()
+        for lot in in_lots(rows, _LOT_BYTES):
+            split = words.split([row[-1] for row in lot])
+            coded = split.flatten().dictionary_encode()
+            distinct = map(words.ids.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
+            ids = pa.array(list(distinct), pa.large_binary()).take(coded.indices)
+            by_text = pa.ListArray.from_arrays(split.offsets, ids)
+            for row, joined in zip(lot, pc.binary_join(by_text, pa.scalar(b"", ids.type))):
+                yield *row, joined.as_py()
 
     def pre_tokens(self, text: str) -> Iterator[str]:
         """The units that the model cuts into pieces, for a text without special strings."""
-        return chain.from_iterable(chain.from_iterable(self._by_word(_pre_tokenize_word, text)))
+        words = chain.from_iterable(map(_SPACED_WORD.findall, segments(text)))
+        return chain.from_iterable(map(self._words().pre_tokens.__getitem__, words))
 
-    def _by_word(self, compute: Callable, text: str) -> Iterator[Iterator]:
-        """For each segment of the text, what `compute` gives for each of its words."""
+    def _words(self) -> _Words:
         state = self._state.value
-        if compute.__name__ not in state:
-            state[compute.__name__] = _WordCache(partial(compute, self.library))
-        look_up = state[compute.__name__].__getitem__
-        return (map(look_up, self._split(segment)) for segment in segments(text))
-
-
-def id_bytes(*ids: int) -> bytes:
-    """Ids in the form that `SharedTokenizer.encode` gives."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+        if "words" not in state:
+            state["words"] = _Words(state["definition"])
+        return state["words"]
 
 
-class _WordCache(dict):
+class _Memo(dict):
     """Remembers the first words that it is asked for, among which are all the frequent ones."""
 
     def __init__(self, compute: Callable[[str], object]) -> None:
@@ -87,31 +94,68 @@ class _WordCache(dict):
         return value
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode_word(tokenizer: Tokenizer, word: str) -> bytes:
-    return id_bytes(*tokenizer.encode(word, add_special_tokens=False).ids)
-
-
-def _pre_tokenize_word(tokenizer: Tokenizer, word: str) -> tuple[str, ...]:
-    if (normalizer := tokenizer.normalizer) is not None:
-        word = normalizer.normalize_str(word)
-    return tuple([pre_token for pre_token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word)])
-
-
-def _bare_words(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
-
-
-def _word_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
-    """Bare words if the tokenizer drops white space, else words with the space before them."""
-    for split in (_bare_words, _SPACED_WORD.findall):
-        by_word = b"".join(_encode_word(tokenizer, word) for word in split(_PROBE))
-        if by_word == _encode_word(tokenizer, _PROBE):
-            return split
-    raise ValueError("this tokenizer's tokens depend on neighbouring words")
+class _Words:
+    """One worker's tokenizer, with the `ids` and `pre_tokens` of words.
+
+    The library spends most of its time on a word in preparing it for the model. A run of letters
+    is therefore spelt out from what the library made of each letter, if the probe bears that out.
+    """
+
+    def __init__(self, definition: str) -> None:
+        self.library = Tokenizer.from_str(definition)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self._pieces, self._letters = self.library.model.tokenize, _Memo(self._spell_letter)
+        self._drops_space = self._encodes_like(_PROBE.split(), _PROBE)
+        if not self._encodes_like(_SPACED_WORD.findall(_PROBE), _PROBE):
+            raise ValueError("this tokenizer's tokens depend on neighbouring words")
+
+        self.ids, self.pre_tokens = _Memo(self._spelt_ids), _Memo(self._spelt_pre_tokens)
+        added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        probes = [*_SPACED_WORD.findall(_PROBE), *added]
+        if any(self.ids[word] != self._library_ids(word) for word in probes):
+            self.ids, self.pre_tokens = _Memo(self._library_ids), _Memo(self._library_pre_tokens)
+
+    def split(self, texts: list[str]) -> pa.ListArray:
+        """Each text's words, with the white space before them unless the tokenizer drops it."""
+        if self._drops_space:
+            return pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = map(_SPACED_WORD.findall, texts)
+        return pa.concat_arrays([pa.array([own], pa.list_(pa.large_string())) for own in words])
+
+    def _encodes_like(self, words: list[str], text: str) -> bool:
+        return b"".join(map(self._library_ids, words)) == self._library_ids(text)
+
+    def _library_ids(self, word: str) -> bytes:
+        return id_bytes(*self.library.encode(word, add_special_tokens=False).ids)
+
+    def _library_pre_tokens(self, word: str) -> tuple[str, ...]:
+        if (normalizer := self.library.normalizer) is not None:
+            word = normalizer.normalize_str(word)
+        return tuple([part for part, _ in self.library.pre_tokenizer.pre_tokenize_str(word)])
+
+    def _spelt_ids(self, word: str) -> bytes:
+        stem = word.rstrip(string.punctuation)
+        if (spelt := self._spell(stem)) is None:
+            return self._library_ids(word)
+        if stem != word:
+            return self.ids[stem] + self.ids[word[len(stem) :]]
+        return id_bytes(*[piece.id for piece in self._pieces(spelt)])
+
+    def _spelt_pre_tokens(self, word: str) -> tuple[str, ...]:
+        stem = word.rstrip(string.punctuation)
+        if (spelt := self._spell(stem)) is None:
+            return self._library_pre_tokens(word)
+        return spelt, *self.pre_tokens[word[len(stem) :]]
+
+    def _spell(self, stem: str) -> str | None:
+        """The one pre-token of letters after an optional space; None for anything else."""
+        if stem.removeprefix(" ").isalpha() and is_normalized("NFC", stem):
+            spelt = "".join(map(self._letters.__getitem__, stem))
+            return None if _NOT_PLAIN in spelt else spelt
+        return None
+
+    def _spell_letter(self, letter: str) -> str:
+        before = "" if letter == " " else "a"
+        parts = self._library_pre_tokens(f"{before}{letter}a")
+        return parts[0][len(before) : -1] if len(parts) == 1 else _NOT_PLAIN
