@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
-from riskmesh.ml.binning import BINS, STEPS, choose_borders, count_steps, to_bins
+from riskmesh.ml.binning import STEPS, choose_borders, count_steps
 from riskmesh.ml.blocks import Block, BlockTable
-from riskmesh.ml.trees import Ensemble, Split, Tree, answers
+from riskmesh.ml.trees import Ensemble, Split, answers
 from riskmesh.ml.tweedie import TweedieLoss
 
 
@@ -29,6 +30,14 @@ class Totals(NamedTuple):
         return np.rint(values / unit) * unit
 
 
+class Measures(NamedTuple):
+    """What one pass shows. A growing tree has a histogram `[term, bin, leaf]` for each feature."""
+
+    validation_mae: float
+    latest_leaf_rows: list[float]
+    histograms: list[list[np.ndarray]]
+
+
 def take_totals(blocks: BlockTable, width: int, loss: TweedieLoss) -> Totals:
     """Sum weights and labels, and find the bins of each feature."""
 
@@ -37,7 +46,7 @@ def take_totals(blocks: BlockTable, width: int, loss: TweedieLoss) -> Totals:
             return np.append([0, 0, 0, len(block.label)], np.zeros(width * STEPS))
         label, weight = block.label, block.weight
         sums = [weight.sum(), weight @ label, loss.least_value(label, weight), 0]
-        return np.append(sums, count_steps(block.steps))
+        return np.append(sums, count_steps(block.codes))
 
     sums, counts = np.split(blocks.total(measure, 4 + width * STEPS), [4])
     weight, labels, least_loss, validation_rows = sums.tolist()
@@ -51,70 +60,35 @@ def take_histograms(
     blocks: BlockTable,
     totals: Totals,
     loss: TweedieLoss,
-    earlier: Ensemble,
-    latest: list[Tree],
-    probes: list[Split],
-) -> tuple[np.ndarray, list[float]]:
-    """The loss terms by `[feature, term, probe, side of the probe, bin]` after all trees so far.
-
-    The same pass gives the mean absolute validation error after each of the `latest` trees.
-    """
-    shape = (len(earlier.borders), 2, len(probes), 2, BINS)
-    size = len(latest) + math.prod(shape)
+    unsettled: Ensemble,
+    growing: list[list[Split]],
+) -> Measures:
+    """Measure the model as it stands: the stored margins plus the `unsettled` trees."""
+    latest = unsettled.trees[-1].splits if unsettled.trees else []
+    bins = [len(ends) + 1 for ends in totals.borders]
+    shapes = [(2, count, 1 << len(splits)) for splits in growing for count in bins]
+    ends = np.cumsum([1, 1 << len(latest), *map(math.prod, shapes)])
 
     def measure(block: Block) -> np.ndarray:
-        bins, result = to_bins(block.steps, earlier.borders), np.zeros(size)
-        added = earlier.add_trees(bins, block.margin)
-        for index, tree in enumerate(latest):
-            added = added + tree.predict(bins)
-            if not block.trains:
-                misses = abs(np.exp(earlier.start + added) - block.label)
-                result[index] = totals.on_grid(misses, totals.validation_rows).sum()
-        if block.trains:
-            terms = _terms(block, earlier.start + added, totals, loss)
-            result[len(latest) :] = _histograms(bins, terms, probes).ravel()
-        return result
-
-    errors, sums = np.split(blocks.total(measure, size), [len(latest)])
-    return sums.reshape(shape), (errors / totals.validation_rows).tolist()
-
-
-def take_combinations(
-    blocks: BlockTable, totals: Totals, loss: TweedieLoss, so_far: Ensemble, splits: list[Split]
-) -> np.ndarray:
-    """The two loss terms and the row count of every combination of answers to the splits."""
-    size = 1 << len(splits)
-
-    def measure(block: Block) -> np.ndarray | None:
+        margin = unsettled.start + unsettled.add_trees(block.codes, block.margin)
         if not block.trains:
-            return None
-        bins = to_bins(block.steps, so_far.borders)
-        terms = _terms(block, so_far.start + so_far.add_trees(bins, block.margin), totals, loss)
-        codes = answers(bins, splits)
-        return np.ravel([np.bincount(codes, weights, size) for weights in (*terms, None)])
-
-    return blocks.total(measure, 3 * size).reshape(3, size)
+            misses = totals.on_grid(abs(np.exp(margin) - block.label), totals.validation_rows)
+            return np.append(misses.sum(), np.zeros(ends[-1] - 1))
+        terms = totals.on_grid(loss.terms(block.label, block.weight, margin), totals.weight)
+        sums = [[0], np.bincount(answers(block.codes, latest), minlength=1 << len(latest))]
+        for splits in growing:
+            leaves = answers(block.codes, splits)
+            for codes, count in zip(block.codes, bins):
+                slots = codes.astype(np.intp) << len(splits) | leaves
+                sums += [np.bincount(slots, term, count << len(splits)) for term in terms]
+        return np.concatenate(sums)
+
+    misses, leaf_rows, *sums = np.split(blocks.total(measure, ends[-1]), ends[:-1])
+    histograms = batched(map(np.reshape, sums, shapes), len(bins))
+    mae = misses.item() / totals.validation_rows
+    return Measures(mae, leaf_rows.tolist(), list(map(list, histograms)))
 
 
 def settle(blocks: BlockTable, trees: Ensemble) -> None:
     """Add trees to the stored margins, so that later passes need not evaluate them."""
-
-    def add(block: Block) -> Block:
-        bins = to_bins(block.steps, trees.borders)
-        return block._replace(margin=trees.add_trees(bins, block.margin))
-
-    blocks.rewrite(add)
-
-
-def _terms(block: Block, margin: np.ndarray, totals: Totals, loss: TweedieLoss) -> np.ndarray:
-    return totals.on_grid(loss.terms(block.label, block.weight, margin), totals.weight)
-
-
-def _histograms(bins: np.ndarray, terms: np.ndarray, probes: list[Split]) -> np.ndarray:
-    sums = np.empty((len(bins), 2, len(probes), 2 * BINS))
-    for number, probe in enumerate(probes):
-        side = answers(bins, [probe]) * BINS
-        for feature, row in enumerate(bins):
-            slots = side + row
-            sums[feature, :, number] = [np.bincount(slots, term, 2 * BINS) for term in terms]
-    return sums
+    blocks.rewrite(lambda block: block._replace(margin=trees.add_trees(block.codes, block.margin)))

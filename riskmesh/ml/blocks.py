@@ -1,27 +1,35 @@
-"""Training rows as cached blocks of arrays, and sums over all of those blocks."""
+"""Training rows as cached blocks of arrays, and sums over all of those blocks.
+
+Boosting makes a pass per tree. The blocks are an RDD, because such a pass then needs no planning.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from riskmesh.ml.binning import to_steps
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize_observed
 
 _FAN_IN = 64
-_BLOCK_SCHEMA = "trains boolean, steps binary, numbers binary"
+_ROWS_WORTH_A_TASK = 25_000
+_BLOCK_SCHEMA = "trains boolean, rows bigint, codes binary, numbers binary"
 
 
 class Block(NamedTuple):
-    """One Arrow batch's training or validation rows. `margin` is what trees have added."""
+    """One Arrow batch's training or validation rows. `margin` is what trees have added.
+
+    `codes[feature, row]` are steps at first, and bins once their borders are known.
+    """
 
     trains: bool
-    steps: np.ndarray
+    codes: np.ndarray
     label: np.ndarray
     weight: np.ndarray
     margin: np.ndarray
@@ -39,10 +47,11 @@ class BlockTable:
                 numbers = np.array([batch["label"], batch["weight"], np.zeros(len(batch))])
                 trains = batch["trains"].to_numpy(zero_copy_only=False)
                 for side in np.unique(trains).tolist():
-                    chosen = trains == side
-                    yield _encode(Block(side, steps[:, chosen], *numbers[:, chosen]))
+                    block = Block(side, steps[:, trains == side], *numbers[:, trains == side])
+                    yield pa.RecordBatch.from_pylist([_encode(block)])
 
-        self._cache(rows.mapInArrow(pack, _BLOCK_SCHEMA))
+        self._spark = rows.sparkSession
+        self._store(rows.mapInArrow(pack, _BLOCK_SCHEMA))
 
     def __enter__(self) -> BlockTable:
         return self
@@ -50,53 +59,35 @@ class BlockTable:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def total(self, measure: Callable[[Block], np.ndarray | None], size: int) -> np.ndarray:
+    def total(self, measure: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
         """The sum of a vector over all blocks, added up in tiers so that no one place gets many."""
-
-        def add_up(vectors: Iterable[np.ndarray | None]) -> np.ndarray:
-            return sum((vector for vector in vectors if vector is not None), np.zeros(size))
-
-        def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            return (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["sum"])
-
-        def one_sum_per_task(frame: DataFrame, vectors: Callable) -> DataFrame:
-            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                yield pa.record_batch({"sum": [add_up(vectors(batches)).tobytes()]})
-
-            return frame.mapInArrow(run, "sum binary")
-
-        sums = one_sum_per_task(self._blocks, lambda batches: map(measure, _decode(batches)))
-        tasks = self._partitions
-        while tasks > _FAN_IN:
-            tasks = math.ceil(tasks / _FAN_IN)
-            sums = one_sum_per_task(sums.repartition(tasks), unpack)
-        return add_up(np.frombuffer(row.sum) for row in sums.collect())
+        tiers = max(1, math.ceil(math.log(max(self._blocks.getNumPartitions(), 1), _FAN_IN)))
+        if tiers == 1:
+            return np.zeros(size) + self._blocks.map(measure).fold(0, add)
+        return np.zeros(size) + self._blocks.map(measure).treeAggregate(0, add, add, tiers)
 
     def rewrite(self, change: Callable[[Block], Block]) -> None:
         """Replace every block, through a stored table, so that lineage does not grow."""
+        before = self._blocks
+        changed = before.map(lambda block: _encode(change(block)))
+        self._store(self._spark.createDataFrame(changed, _BLOCK_SCHEMA))
+        before.unpersist()
 
-        def change_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_encode(change(block)) for block in _decode(batches))
-
-        changed = materialize(self._blocks.mapInArrow(change_all, _BLOCK_SCHEMA))
-        self._blocks.unpersist()
-        self._cache(changed)
-
-    def _cache(self, blocks: DataFrame) -> None:
-        self._blocks = blocks.persist()
-        self._partitions = blocks.rdd.getNumPartitions()
+    def _store(self, blocks: DataFrame) -> None:
+        stored, seen = materialize_observed(blocks, "coalesce(sum(rows), 0) AS rows")
+        tasks = seen["rows"] // _ROWS_WORTH_A_TASK + 1
+        self._blocks = stored.coalesce(tasks).rdd.map(_decode).persist()
 
 
-def _encode(block: Block) -> pa.RecordBatch:
-    steps, numbers = block.steps, np.array([block.label, block.weight, block.margin])
-    return pa.record_batch(
-        {"trains": [block.trains], "steps": [steps.tobytes()], "numbers": [numbers.tobytes()]}
-    )
+def _encode(block: Block) -> dict:
+    return {
+        "trains": block.trains,
+        "rows": len(block.label),
+        "codes": block.codes.astype(np.uint16).tobytes(),
+        "numbers": np.array([block.label, block.weight, block.margin]).tobytes(),
+    }
 
 
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for trains, steps, numbers in zip(*batch.columns):
-            numbers = np.frombuffer(numbers.as_buffer()).reshape(3, -1)
-            steps = np.frombuffer(steps.as_buffer(), np.uint16).reshape(-1, numbers.shape[1])
-            yield Block(trains.as_py(), steps, *numbers)
+def _decode(stored: Row) -> Block:
+    codes = np.frombuffer(stored.codes, np.uint16).reshape(-1, stored.rows)
+    return Block(stored.trains, codes, *np.frombuffer(stored.numbers).reshape(3, -1))

@@ -1,58 +1,56 @@
 """Gradient boosting (Friedman 2001) under Tweedie loss, which MLlib's boosted trees do not offer.
 
-Growing trees level by level would scan the data six times per tree. Here it is scanned twice per
-*stretch* of trees:
+Every level of every tree takes the best of all borders of all features. It is found in histograms
+of the loss that the finished trees leave, summed over all training rows by a pass across the
+cluster. Each leaf value is the exact Newton step after all earlier trees.
 
-1. One aggregation builds histograms of the loss, from which a few promising splits are picked.
-   They are taken on both sides of several *probe* splits, so that interactions show.
-2. Another totals the loss terms for every combination of answers to those splits.
-
-A tree made of the picked splits moves all rows of a combination by the same amount, which just
-scales their totals. So the whole stretch is grown from that one small table, and each leaf value
-is still the exact Newton step over all training rows.
+A pass can deepen a tree by only one level, so several trees grow at once, each a level behind the
+one before. Each pass then finishes a tree, and the data is scanned once per tree, not per level.
 """
 
 from __future__ import annotations
 
 import math
-import random
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskmesh.ml.aggregations import settle, take_combinations, take_histograms, take_totals
-from riskmesh.ml.binning import BINS
+from riskmesh.ml.aggregations import settle, take_histograms, take_totals
+from riskmesh.ml.binning import to_bins
 from riskmesh.ml.blocks import BlockTable
 from riskmesh.ml.trees import Ensemble, Split, Tree
 from riskmesh.ml.tweedie import TweedieLoss
 
-TREES_PER_STRETCH = 50
-SPLITS_PER_STRETCH = 14
+ROUND_LIMIT = 2500
 
-_TREES_BETWEEN_REWRITES = 250
+_TREES_BETWEEN_REWRITES = 100
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """`patience` is how many rounds may pass without a better validation error."""
+    """`patience` is how many rounds may pass without a better validation error.
+
+    With `trees_at_once` of 1, a tree is begun only when the last is finished. That takes `depth`
+    times as many passes over the data.
+    """
 
-    round_limit: int = 2500
+    round_limit: int = ROUND_LIMIT
     patience: int = 100
     power: float = 1.6
     depth: int = 6
     rate: float = 0.05
     leaf_penalty: float = 3.0
     seed: int = 42
+    trees_at_once: int = 6
 
     def __post_init__(self) -> None:
         if not 1 < self.power < 2:
             raise ValueError("the Tweedie power must lie between 1 and 2")
-        if min(self.round_limit, self.patience, self.depth, self.rate, self.leaf_penalty) <= 0:
-            raise ValueError("rounds, patience, depth, rate and leaf penalty must be positive")
+        counts = self.round_limit, self.patience, self.depth, self.trees_at_once
+        if min(*counts, self.rate, self.leaf_penalty) <= 0:
+            raise ValueError("all counts, the rate and the leaf penalty must be positive")
 
 
 class LearningCurve(NamedTuple):
@@ -71,97 +69,45 @@ def boost(
     Rows that do not train only decide when to stop and how many trees to keep.
     """
     loss = TweedieLoss(settings.power, settings.leaf_penalty)
-    chance = random.Random(settings.seed)
-    trees, latest, deviances, errors = [], [], [], []
+    trees, growing, deviances, errors, settled = [], [], [], [], 0
     with BlockTable(rows, width) as blocks:
         totals = take_totals(blocks, width, loss)
-        unsettled = Ensemble(totals.borders, math.log(totals.mean_label), [])
+        blocks.rewrite(lambda block: block._replace(codes=to_bins(block.codes, totals.borders)))
+        empty = Ensemble(totals.borders, math.log(totals.mean_label), [])
+        depth = min(settings.depth, sum(map(len, totals.borders)))
         while True:
-            probes = _probes(totals.borders, latest, chance)
-            histograms, new_errors = take_histograms(
-                blocks, totals, loss, unsettled, latest, probes
-            )
-            trees, errors = trees + latest, errors + new_errors
-            best = _best_round(errors, settings.patience)
-            last = min(settings.round_limit, best + settings.patience)
-            if len(trees) >= last:
-                curve = LearningCurve(deviances[:last], errors[:last], best)
-                return unsettled._replace(trees=trees[:best]), curve
-
-            unsettled = unsettled._replace(trees=unsettled.trees + latest)
+            if len(growing) < min(settings.trees_at_once, settings.round_limit - len(trees)):
+                growing.append([])
+            unsettled = empty._replace(trees=trees[settled:])
+            seen = take_histograms(blocks, totals, loss, unsettled, growing)
+            if len(errors) < len(trees):
+                trees[-1] = trees[-1]._replace(rows=seen.latest_leaf_rows)
+                errors.append(seen.validation_mae)
+                best = errors.index(min(errors)) + 1
+                if len(trees) == min(settings.round_limit, best + settings.patience):
+                    curve = LearningCurve(deviances, errors, best)
+                    return empty._replace(trees=trees[:best]), curve
             if len(unsettled.trees) >= _TREES_BETWEEN_REWRITES:
                 settle(blocks, unsettled)
-                unsettled = unsettled._replace(trees=[])
-            splits = _promising_splits(histograms, probes, loss)
-            table = take_combinations(blocks, totals, loss, unsettled, splits)
-            count = min(TREES_PER_STRETCH, settings.round_limit - len(trees))
-            latest = []
-            for tree, loss_left in islice(_grow_trees(splits, table, loss, settings), count):
-                latest.append(tree)
+                settled = len(trees)
+
+            terms, *_ = [_deepen(*tree, loss) for tree in zip(growing, seen.histograms)]
+            if len(growing[0]) == depth:
+                values = settings.rate * loss.newton_step(terms)
+                trees.append(Tree(growing.pop(0), values.tolist(), rows=[]))
+                loss_left = loss.value(terms * loss.scaling(values))
                 deviances.append(2 * max(loss_left - totals.least_loss, 0) / totals.weight)
 
 
-def _best_round(errors: list[float], patience: int) -> int:
-    """The round with the least error, among those seen before patience ran out."""
-    best = 0
-    for index, error in enumerate(errors):
-        if index - best <= patience and error < errors[best]:
-            best = index
-    return best + 1
-
-
-def _probes(borders: list[list[int]], latest: list[Tree], chance: random.Random) -> list[Split]:
-    """The splits of the latest tree, and one somewhere in the middle half of every feature."""
-    middles = (len(ends) * chance.uniform(0.25, 0.75) for ends in borders)
-    per_feature = [(feature, max(int(middle), 1)) for feature, middle in enumerate(middles)]
-    return (latest[-1].splits if latest else []) + per_feature
-
-
-def _promising_splits(
-    histograms: np.ndarray, probes: list[Split], loss: TweedieLoss
-) -> list[Split]:
-    """Keep taking the best cut of any range of bins not yet cut, with the probe that it needs."""
-
-    def gains(sums: np.ndarray) -> np.ndarray:
-        left = sums.cumsum(axis=-1)
-        whole = left[..., -1:]
-        return loss.gain(left) + loss.gain(whole - left) - loss.gain(whole)
-
-    def best_cut(feature: int, low: int, high: int) -> tuple:
-        sums = histograms[feature, ..., low:high]
-        with_probe, alone = gains(sums).sum(axis=1), gains(sums[:, 0].sum(axis=1))
-        probe, at = map(int, np.unravel_index(with_probe.argmax(), with_probe.shape))
-        needs = [probes[probe]] if with_probe[probe, at] > 2 * alone[at] else []
-        return with_probe[probe, at], feature, low, low + at, high, needs
-
-    splits, cuts = [], [best_cut(feature, 0, BINS) for feature in range(len(histograms))]
-    while len(splits) < SPLITS_PER_STRETCH and max(cuts)[0] > 0:
-        cuts.sort()
-        _, feature, low, above, high, needs = cuts.pop()
-        cuts += [best_cut(feature, low, above + 1), best_cut(feature, above + 1, high)]
-        splits = list(dict.fromkeys([*splits, (feature, above), *needs]))
-    return splits[:SPLITS_PER_STRETCH]
-
-
-def _grow_trees(
-    splits: list[Split], table: np.ndarray, loss: TweedieLoss, settings: BoostingSettings
-) -> Iterator[tuple[Tree, float]]:
-    """Tree after tree with the loss it leaves; each level takes the split that gains most."""
-    codes = np.flatnonzero(table[2])
-    terms, rows = table[:2, codes], table[2, codes]
-    answer_to = {split: codes >> bit & 1 for bit, split in enumerate(reversed(splits))}
-
-    def per_leaf(leaf: np.ndarray, depth: int) -> np.ndarray:
-        return np.array([np.bincount(leaf, term, 1 << depth) for term in terms])
-
-    while True:
-        chosen, leaf = [], np.zeros(len(codes), np.intp)
-        for depth in range(1, min(settings.depth, len(splits)) + 1):
-            deeper = {split: 2 * leaf + answer_to[split] for split in splits if split not in chosen}
-            gains = {split: loss.gain(per_leaf(deeper[split], depth)).sum() for split in deeper}
-            chosen.append(max(gains, key=gains.get))
-            leaf = deeper[chosen[-1]]
-        values = settings.rate * loss.newton_step(per_leaf(leaf, len(chosen)))
-        terms = terms * loss.scaling(values[leaf])
-        tree = Tree(chosen, values.tolist(), np.bincount(leaf, rows, len(values)).tolist())
-        yield tree, loss.value(terms)
+def _deepen(splits: list[Split], histograms: list[np.ndarray], loss: TweedieLoss) -> np.ndarray:
+    """Append the unused split that gains most, and return the loss terms of the new leaves."""
+    candidates, sides = [], []
+    for feature, histogram in enumerate(histograms):
+        up_to = histogram.cumsum(axis=1)
+        candidates += [(feature, above) for above in range(up_to.shape[1] - 1)]
+        sides.append(np.stack([up_to, up_to[:, -1:] - up_to], axis=-1)[:, :-1])
+    terms = np.concatenate(sides, axis=1).reshape(2, len(candidates), -1)
+    gains = loss.gain(terms).sum(axis=-1)
+    gains[[candidates.index(split) for split in splits]] = -math.inf
+    splits.append(candidates[gains.argmax()])
+    return terms[:, gains.argmax()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -97,6 +98,7 @@ def test_boosting_finds_an_interaction_that_the_linear_model_cannot(planted, fit
 
 def test_the_model_does_not_depend_on_how_the_work_is_divided(planted, fitted, monkeypatch):
     monkeypatch.setattr(blocks, "_FAN_IN", 2)
+    monkeypatch.setattr(blocks, "_ROWS_WORTH_A_TASK", 1000)
     monkeypatch.setattr(boosting, "_TREES_BETWEEN_REWRITES", 10)
     again, curve = BoostedModel.fit(materialize(planted.repartition(5)), *FEATURES, SETTINGS)
     assert again.ensemble == fitted[0].ensemble
@@ -104,20 +106,47 @@ def test_the_model_does_not_depend_on_how_the_work_is_divided(planted, fitted, m
 
 
 def test_training_survives_the_loss_of_its_cache(spark, planted, fitted, monkeypatch):
-    def lose_cache_first(*args, take=boosting.take_combinations):
-        spark.catalog.clearCache()
+    def lose_cache_first(*args, take=boosting.take_histograms):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist()
         return take(*args)
 
-    monkeypatch.setattr(boosting, "take_combinations", lose_cache_first)
+    monkeypatch.setattr(boosting, "take_histograms", lose_cache_first)
     assert BoostedModel.fit(planted, *FEATURES, SETTINGS)[0].ensemble == fitted[0].ensemble
 
 
-def test_every_leaf_is_the_newton_step_over_all_its_training_rows(planted, fitted):
-    model, curve = fitted
+def training_arrays(model, planted):
+    """The bins, labels and weights of the training rows."""
     rows = model.encoder.apply(planted.where(IS_TRAIN), fold_of("id", SETTINGS.seed)).toPandas()
     inputs = pa.array(list(rows[model.encoder.outputs + model.numbers].to_numpy(float)))
     bins = to_bins(to_steps(inputs, len(model.features)), model.ensemble.borders)
-    y, w, p = rows["label"].to_numpy(), rows["weight"].to_numpy(), SETTINGS.power
+    return bins, rows["label"].to_numpy(), rows["weight"].to_numpy()
+
+
+@pytest.mark.parametrize("trees_at_once", [1, SETTINGS.depth])
+def test_every_split_is_the_best_of_all_borders(planted, trees_at_once):
+    settings = replace(SETTINGS, round_limit=10, trees_at_once=trees_at_once)
+    model, _ = BoostedModel.fit(planted, *FEATURES, settings)
+    (bins, y, w), p, ensemble = training_arrays(model, planted), settings.power, model.ensemble
+    borders = [(f, bin) for f, ends in enumerate(ensemble.borders) for bin in range(len(ends))]
+    assert len(ensemble.trees) == 10
+    levels = range(settings.depth)
+    for (number, tree), level in itertools.product(enumerate(ensemble.trees), levels):
+        still_growing = 0 if trees_at_once == 1 else settings.depth - 1 - level
+        mu = ensemble._replace(trees=ensemble.trees[: max(number - still_growing, 0)]).predict(bins)
+        slope = w * (mu ** (2 - p) - y * mu ** (1 - p))
+        bend = w * ((2 - p) * mu ** (2 - p) + (p - 1) * y * mu ** (1 - p))
+        gains = {}
+        for split in set(borders) - set(tree.splits[:level]):
+            leaf = answers(bins, [*tree.splits[:level], split])
+            curvature = np.bincount(leaf, bend) + settings.leaf_penalty
+            gains[split] = (np.bincount(leaf, slope) ** 2 / curvature).sum()
+        assert gains[tree.splits[level]] == pytest.approx(max(gains.values()), rel=1e-7)
+
+
+def test_every_leaf_is_the_newton_step_over_all_its_training_rows(planted, fitted):
+    model, curve = fitted
+    (bins, y, w), p = training_arrays(model, planted), SETTINGS.power
     mu = np.full(len(y), np.average(y, weights=w))
     for tree, reported in zip(model.ensemble.trees, curve.train_deviance):
         leaf, leaves = answers(bins, tree.splits), 2**SETTINGS.depth
