@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from riskmesh.sources.filesystem import row_groups
 
 _BYTES_WORTH_A_TASK = 64 << 10
-_SMALL_SHUFFLE_PER_CORE = 2 << 20
+_SMALL_ENOUGH_FOR_ONE_KEY = 16 << 20
 _SMALL_SCAN_PER_CORE = 32 << 20
 
 
@@ -32,7 +32,7 @@ def spread(scan: DataFrame, *by: Column | str, fan_out: int = 1) -> DataFrame:
     spark, size = scan.sparkSession, estimated_bytes(scan) * fan_out
     cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size >= cores * (_SMALL_SHUFFLE_PER_CORE if by else _SMALL_SCAN_PER_CORE):
+    if tasks < 2 or size >= (_SMALL_ENOUGH_FOR_ONE_KEY if by else cores * _SMALL_SCAN_PER_CORE):
         return scan
     if not by:
         files = scan.inputFiles()
@@ -41,6 +41,14 @@ def spread(scan: DataFrame, *by: Column | str, fan_out: int = 1) -> DataFrame:
     return scan.repartition(tasks, *(by or ["_metadata.row_index"]))
 
 
+def spread_batch(batch: DataFrame) -> DataFrame:
+    """Deal out a stream's batch by its leading id, if it has too few splits to occupy the cores."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    if 2 * batch.rdd.getNumPartitions() > cores:
+        return batch
+    return batch.repartition(cores, batch.columns[0])
+
+
 def where_computed(frame: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly derived columns without computing them again.
 

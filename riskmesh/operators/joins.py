@@ -11,10 +11,10 @@ from riskmesh.operators.frames import estimated_bytes, small_frame
 from riskmesh.sources.scratch import materialize_observed
 
 HOT_KEY_SAMPLE = 0.02
-BLIND_SALTS = 16
 
 # Salts are hashed to tasks, so it takes many of them per task to even out.
-_SALTS_PER_TASK = 32
+SALTS_PER_TASK = 32
+
 _LEADING_COLUMNS = 3
 
 
@@ -28,6 +28,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
+def salts_in_all(spark: SparkSession) -> int:
+    """The salts of a key that holds every row. Any other key gets its share of them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions")) * SALTS_PER_TASK
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -56,15 +61,13 @@ def salted_join(
 
     Only the lookup rows of hot keys are copied. Hot keys are found in a sample of `keys_like`, a
     cheaper frame with the same keys, or else of the facts; the sample affects balance, never the
-    result. A stream cannot be sampled, so all of its keys get a fixed number of salts.
+    result. A stream cannot be sampled, so join its batches instead.
     """
-    hot = [] if facts.isStreaming else _hot_keys(facts if keys_like is None else keys_like, on)
-    if not hot and not facts.isStreaming:
+    hot = _hot_keys(facts if keys_like is None else keys_like, on)
+    if not hot:
         return facts.join(lookup, list(on), how)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        if not hot:
-            return side.withColumn("_salts", F.lit(BLIND_SALTS))
         counts = small_frame(side.sparkSession, (key[:2] for key in hot), "_key long, _salts long")
         keyed = side.withColumn("_key", F.xxhash64(*on))
         return keyed.join(F.broadcast(counts), "_key", "left").drop("_key").fillna(1, "_salts")
@@ -91,7 +94,6 @@ def _row_hash(rows: DataFrame, on: Sequence[str]) -> Column:
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[Row]:
     """Keys that fill over a quarter of a shuffle partition, so four per partition at most."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row_hash = _row_hash(rows, on)
     keys, seen = materialize_observed(
         rows.sample(fraction=HOT_KEY_SAMPLE, seed=1)
@@ -99,9 +101,9 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[Row]:
         .agg(F.count("*").alias("rows"), (F.min(row_hash) == F.max(row_hash)).alias("alike")),
         "coalesce(sum(rows), 1) AS rows",
     )
-    salts = f"ceil(rows / {seen['rows']} * {partitions * _SALTS_PER_TASK})"
+    salts = f"ceil(rows / {seen['rows']} * {salts_in_all(rows.sparkSession)})"
     return (
         keys.selectExpr("key", f"{salts} AS salts", "alike AND rows > 1 AS all_copies")
-        .where(F.col("salts") > _SALTS_PER_TASK / 4)
+        .where(F.col("salts") > SALTS_PER_TASK / 4)
         .collect()
     )

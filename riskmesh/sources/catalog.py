@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from riskmesh.sources.filesystem import absolute
 
@@ -11,28 +12,62 @@ def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    return "'" + absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
-    escaped = absolute(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{escaped}'")
+    where = _location(spark, location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {where}")
 
 
-def replace_table(spark: SparkSession, database: str, name: str, path: str) -> str:
+def replace_table(
+    spark: SparkSession, database: str, name: str, path: str, partitions: str = ""
+) -> str:
     """Make a Parquet folder the named external table, and return its full name.
 
-    A managed table of that name is refused, since dropping it would delete its files.
+    `partitions` declares the columns that divide the folder. A table without any, whose columns are
+    unchanged, is repointed in one step; any other is dropped and made anew.
     """
     table = _quoted(database, name)
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, absolute(spark, path), "parquet")
+    present, columns = _is_external(spark, table), spark.read.parquet(path)
+    if present and not partitions and spark.table(table).dtypes == columns.dtypes:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_location(spark, path)}")
+        return table
+    drop_table(spark, database, name)
+    dividing = StructType.fromDDL(partitions) if partitions else StructType()
+    schema = StructType([*columns.drop(*dividing.names).schema, *dividing])
+    divided = f"PARTITIONED BY ({', '.join(dividing.names)})" if partitions else ""
+    where = f"LOCATION {_location(spark, path)}"
+    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {divided} {where}")
+    if partitions:
+        spark.catalog.recoverPartitions(table)
     return table
 
 
+def drop_table(spark: SparkSession, database: str, name: str) -> None:
+    """Forget an external table, if there is one. Its files stay."""
+    if _is_external(spark, table := _quoted(database, name)):
+        spark.sql(f"DROP TABLE {table}")
+
+
+def exists(spark: SparkSession, database: str, name: str) -> bool:
+    """Whether there is a table or view of this name."""
+    return spark.catalog.tableExists(_quoted(database, name))
+
+
 def replace_view(spark: SparkSession, database: str, name: str, query: str) -> str:
-    """Create or replace the named view, and return its full name."""
+    """Create the named view or redefine it in one step, and return its full name."""
     view = _quoted(database, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    spark.sql(f"{'ALTER' if exists(spark, database, name) else 'CREATE'} VIEW {view} AS {query}")
     return view
+
+
+def _is_external(spark: SparkSession, table: str) -> bool:
+    """Whether the table exists. A managed one is refused, since dropping it deletes its files."""
+    if not spark.catalog.tableExists(table):
+        return False
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table")
+    return True

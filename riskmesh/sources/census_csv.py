@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
@@ -24,6 +25,10 @@ ABSENT_COLUMN_VALUES = {"nm_mun": UNKNOWN, "v0001": "0", "v0002": "0"}
 
 _BYTES_PER_STRIPE = 4 << 20
 
+# The csv module would end a record at a lone carriage return. While it reads, a surrogate, which
+# no decoded text can hold, stands in for one.
+_BARE_RETURN, _STAND_IN = re.compile(r"\r(?!\n)"), chr(0xD800)
+
 
 def _encoding(content: bytes) -> str:
     try:
@@ -37,14 +42,15 @@ def _records(content: bytes, stripe: int, stripes: int) -> Iterator[tuple]:
     """Every `stripes`-th record. A quoted field may span lines, so all of them must be scanned."""
     first_line = io.BytesIO(content).readline().decode("latin-1")
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    text = io.TextIOWrapper(io.BytesIO(content), _encoding(content), newline="")
-    lines = csv.reader(text, delimiter=max(DELIMITERS, key=first_line.count))
-    header = [title.strip().lower() for title in next(lines, [])]
+    text = io.TextIOWrapper(io.BytesIO(content), _encoding(content), newline="\n")
+    shielded = map(partial(_BARE_RETURN.sub, _STAND_IN), text)
+    lines = csv.reader(shielded, delimiter=max(DELIMITERS, key=first_line.count))
+    header = [title.replace(_STAND_IN, "\r").strip().lower() for title in next(lines, [])]
     places = [header.index(name) if name in header else -1 for name in CENSUS_COLUMNS]
     absent = [name for name in CENSUS_COLUMNS if name not in header]
     for record_no, fields in islice(enumerate(filter(None, lines), 1), stripe, None, stripes):
         values = (fields[place] if 0 <= place < len(fields) else "" for place in places)
-        yield record_no, *(value or None for value in values), absent
+        yield record_no, *(value.replace(_STAND_IN, "\r") or None for value in values), absent
 
 
 def _open(content: bytes) -> list[Part]:

@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from contextlib import closing
-from typing import Any
+from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's path within a folder, its bytes, and its modification time in epoch milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves a path, and the path as Hadoop sees it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,6 +45,27 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[File]:
+    """Every file under a folder, hidden and empty ones included."""
+    system, located = resolve(spark, folder)
+    pending = [("", located)] if system.exists(located) else []
+    while pending:
+        prefix, located = pending.pop()
+        for status in system.listStatus(located):
+            inner = status.getPath()
+            if status.isDirectory():
+                pending.append((f"{prefix}{inner.getName()}/", inner))
+            else:
+                yield File(prefix + inner.getName(), status.getLen(), status.getModificationTime())
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path, which may be on another file system."""
+    ends = *resolve(spark, source), *resolve(spark, target)
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, settings)
+
+
 def footprint(spark: SparkSession, path: str) -> list[int] | None:
     """The number of files and of bytes under a path; None if it is absent."""
     system, located = resolve(spark, path)
@@ -54,6 +85,14 @@ def row_groups(spark: SparkSession, file_uri: str) -> int:
         return reader.getRowGroups().size()
 
 
+def is_empty_parquet(spark: SparkSession, file_uri: str) -> bool:
+    """Whether the file has a sound footer, and that lists no rows."""
+    try:
+        return not row_groups(spark, file_uri)
+    except Py4JJavaError:
+        return False
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -91,3 +130,11 @@ def read_document(spark: SparkSession, path: str) -> Any:
         raise FileNotFoundError(path)
     with closing(system.open(located)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
+
+
+def read_receipt(spark: SparkSession, path: str) -> dict:
+    """Load a document that marks work as finished; empty if it is absent or was cut short."""
+    try:
+        return read_document(spark, path)
+    except (FileNotFoundError, json.JSONDecodeError):
+        return {}

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskmesh.operators.frames import small_frame
 from riskmesh.sources import filesystem
-from riskmesh.sources.scratch import materialize, scratch_folder
+from riskmesh.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -42,10 +44,12 @@ class Lake:
             *(f"`{column}`" for column in schema.names)
         )
 
-    def write(self, name: str, frame: DataFrame, zstd_level: int = 3) -> DataFrame:
+    def write(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), zstd_level: int = 3
+    ) -> DataFrame:
         """Overwrite a table and return it as stored."""
         writer = frame.write.option("parquet.compression.codec.zstd.level", zstd_level)
-        writer.parquet(self.path(name), mode="overwrite", compression="zstd")
+        writer.parquet(self.path(name), "overwrite", list(partition_by), compression="zstd")
         return self.read(name, frame.schema)
 
     def replace_partitions(
@@ -70,29 +74,33 @@ class Lake:
                 frame.drop(*by).limit(0).write.parquet(folder, mode="overwrite")
         return self.read(name, frame.schema)
 
-    def salvage(
-        self, name: str, schema: str, project: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> tuple[DataFrame, DataFrame]:
+    def salvage(self, name: str, schema: str) -> tuple[DataFrame, DataFrame]:
         """Read a table by column name despite damaged files: `(rows, skipped files)`.
 
-        A file is reported when it gives fewer rows than its footer promises, or none at all.
-        The rows are read once, through `project`, which must keep each with its `file_path`.
+        One job tries every file. A file is skipped whole when it has no footer, or gives fewer rows
+        than its footer promises. The rows are a plain scan of the other files.
         """
-        path, file_path = self.path(name), F.col("_metadata.file_path").alias("file_path")
-        scan = self.spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
-        rows = materialize(project(scan.select("*", file_path)))
-        listed = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        spark, path = self.spark, self.path(name)
+        trial = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
+        # Selecting no column reads only the footer, and hashing all of them reads every page.
         tally = (
-            listed.select(file_path, F.lit(0).alias("promised"), F.lit(0).alias("read"))
-            .union(scan.select(file_path, F.lit(1), F.lit(0)))
-            .union(rows.select("file_path", F.lit(0), F.lit(1)))
+            trial.selectExpr("_metadata.file_path", "1 AS missing", "0 AS digest")
+            .union(trial.selectExpr("_metadata.file_path", "-1", "hash(*)"))
             .groupBy("file_path")
-            .agg(F.sum("promised").alias("promised"), F.sum("read").alias("read"))
-        )
-        skipped = tally.where("read = 0 OR read < promised").selectExpr(
-            "file_path", "if(read = 0, 'no readable rows', 'read in part') AS reason"
+            .agg(F.sum("missing"), F.bit_xor("digest"))
         )
-        return rows.drop("file_path"), skipped
+        missing = {urlparse(uri).path: rows for uri, rows, _ in tally.collect()}
+        good, skipped = [], []
+        for uri in trial.inputFiles():
+            rows = missing.get(urlparse(uri).path)
+            if rows == 0 or rows is None and filesystem.is_empty_parquet(spark, uri):
+                good.append(unquote(uri))
+            else:
+                reason = f"{rows} rows cannot be read" if rows else "no readable footer"
+                skipped.append((filesystem.absolute(spark, unquote(uri)), reason))
+        reader = spark.read.schema(schema).option("basePath", path)
+        rows = reader.parquet(*(good if skipped else [path]))
+        return rows, small_frame(spark, skipped, "file_path string, reason string")
 
     def write_audit(self, name: str, figures: DataFrame) -> DataFrame:
         """Overwrite a JSON audit, one line per row, and return it as stored."""

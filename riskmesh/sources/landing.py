@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskmesh.operators.frames import estimated_bytes, first_per_key
+from riskmesh.operators.frames import estimated_bytes, first_per_key, small_frame
 from riskmesh.operators.joins import lookup_join
 from riskmesh.sources import filesystem
-from riskmesh.sources.scratch import materialize, materialize_observed
+from riskmesh.sources.scratch import materialize, materialize_observed, scratch_folder
 
 # The most tasks that work on one file. Each gets its own copy of the bytes.
 MOST_SHARES = 16
@@ -32,6 +32,7 @@ _BYTES_PER_SHARE = 512 << 10
 _MOST_TASKS = 200_000
 _CHUNK_ROWS = 10_000
 _SKIP_SCHEMA = "file_path string, part string, reason string"
+_HIDDEN = r"(^|/)[_.]|\._COPYING_(/|$)"
 
 
 class Part(NamedTuple):
@@ -71,28 +72,38 @@ class Decoded(NamedTuple):
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing made of all files under a folder."""
-    return _relative_to(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
-
-
-def stream_folder(spark: SparkSession, folder: str, names: str, files_per_batch: int) -> DataFrame:
-    """A landing that follows the files under a folder whose names match the glob `names`."""
-    files = spark.readStream.load(
-        folder,
-        "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=names,
-        maxFilesPerTrigger=files_per_batch,
-        # By default a file is ignored if it is dated a week before the newest one seen.
-        maxFileAge="36500d",
-    )
-    return _relative_to(files, folder)
-
+    """The landing made of all files under a folder, each with the time it `landed_at`.
 
-def _relative_to(files: DataFrame, folder: str) -> DataFrame:
-    root = re.escape(filesystem.absolute(files.sparkSession, folder).rstrip("/"))
-    return files.select(F.regexp_replace("path", f"^{root}/", "").alias("file_path"), "content")
+    Spark's reader passes over empty files and names that start with `_` or `.`. Those are found by
+    listing the folder, and the hidden ones are read from plainly named copies in scratch space.
+    """
+    folder = filesystem.absolute(spark, folder).rstrip("/")
+    visible = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        F.regexp_replace("path", f"^{re.escape(folder)}/", "").alias("file_path"),
+        "content",
+        F.unix_millis("modificationTime").alias("modified"),
+    )
+    files = visible.where(~F.col("file_path").rlike(_HIDDEN))
+    listed = filesystem.list_files(spark, folder)
+    if passed_over := [file for file in listed if not file.size or re.search(_HIDDEN, file.path)]:
+        files = files.unionByName(_read_copies(spark, folder, passed_over))
+    in_utc = "timestampadd(MILLISECOND, modified, TIMESTAMP_NTZ '1970-01-01')"
+    return files.selectExpr("file_path", "content", f"{in_utc} AS landed_at")
+
+
+def _read_copies(spark: SparkSession, folder: str, files: list[filesystem.File]) -> DataFrame:
+    copies = scratch_folder(spark)
+    for number, file in enumerate(files):
+        if file.size:
+            filesystem.copy_file(spark, f"{folder}/{file.path}", f"{copies}/{number}")
+    numbered = ((str(number), file.path, file.modified) for number, file in enumerate(files))
+    contents = spark.read.load(copies, "binaryFile").select("_metadata.file_name", "content")
+    return (
+        small_frame(spark, numbered, "file_name string, file_path string, modified bigint")
+        .join(contents, "file_name", "left")
+        .selectExpr("file_path", "coalesce(content, X'') AS content", "modified")
+        .transform(materialize)
+    )
 
 
 def named(folder: str, rest: str) -> Column:
@@ -107,7 +118,7 @@ def single_files(files: DataFrame, folder: str, rest: str) -> DataFrame:
 
 
 def decode_lazily(files: DataFrame, file_format: FileFormat, share: bool = False) -> DataFrame:
-    """The rows of a landing, which may be a stream, and for each skip a row with a `reason`.
+    """The rows of a landing, and for each skip a row with a `reason`.
 
     Tasks `share` large files only on request, since the caller must then drop the rows of parts
     whose namesakes failed in other tasks.
@@ -179,7 +190,7 @@ def _deal_out(files: DataFrame, formats: Sequence[FileFormat], share: bool) -> D
     chosen = reduce(
         DataFrame.union, (one.select(files).withColumn("kind", F.lit(one.kind)) for one in formats)
     )
-    tasks = 0 if files.isStreaming else estimated_bytes(files) // _BYTES_PER_TASK
+    tasks = estimated_bytes(files) // _BYTES_PER_TASK
     tasks = min(max(tasks, files.sparkSession.sparkContext.defaultParallelism), _MOST_TASKS)
     shares = f"least(coalesce(length(contents[0]), 0) DIV {_BYTES_PER_SHARE} + 1, {MOST_SHARES})"
     return (

@@ -71,11 +71,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Follow a raw table as files are added to it.
-
-    A batch is often a single new file, so its rows are dealt out to all cores.
-    """
+    """Follow a raw table as files are added to it, however old their modification times are."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default a file is ignored if it is dated a week before the newest one seen.
+    reader = reader.option("maxFileAge", "3650000d")
     # A plain path must be a folder; a pattern also matches a table that is one file.
-    stream = reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
-    return stream.repartition(spark.sparkContext.defaultParallelism, stream.columns[0])
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmesh.operators.frames import first_per_key
+from riskmesh.operators.frames import first_per_key, small_frame
 from riskmesh.sources import filesystem
 from riskmesh.sources.lake import Lake
 
+_RECEIPT = "_receipt.json"
+
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """One current row per key: the first by `precedence`, and among equals the latest merged.
 
-    Each merge writes a new folder and touches no older one, so a merge that stops midway leaves
+    A merge writes a folder that the current table does not use, so one that stops midway leaves
     the table as it was. A folder holds only its batch's rows, except that every
     `snapshot_every`-th holds the whole table, which bounds what a reader has to fold together.
+
+    Merges go round twice that many folders, so storage does not grow with their number. A query
+    that has begun thus keeps its files for at least `snapshot_every` further merges.
     """
 
     lake: Lake
@@ -32,10 +36,10 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number of merges that have finished."""
-        folders = filesystem.children(self.lake.spark, self.lake.path(self.name))
-        matches = filter(None, (re.fullmatch(r"version=(\d+)", folder) for folder in folders))
-        newest_first = sorted((int(match[1]) for match in matches), reverse=True)
-        return next((n + 1 for n in newest_first if self.lake.has(self._folder(n))), 0)
+        spark, folder = self.lake.spark, self.lake.path(self.name)
+        slots = filesystem.children(spark, folder)
+        receipts = (filesystem.read_receipt(spark, f"{folder}/{slot}/{_RECEIPT}") for slot in slots)
+        return max((receipt.get("merges", 0) for receipt in receipts), default=0)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Upsert a batch. Repeating a `version`, as a restarted stream may, changes nothing."""
@@ -46,25 +50,28 @@ class KeyedTable:
             return
         if version is not None and version > upcoming:
             raise RuntimeError(f"{self.name} lacks the batches from {upcoming} to {version - 1}")
+        stamp = {"version": F.lit(upcoming).cast("bigint")}
         if upcoming and upcoming % self.snapshot_every == 0:
-            stamped = changes.withColumn("version", F.lit(upcoming))
-            changes = self._current(self._since_snapshot(upcoming - 1).unionByName(stamped))
-        self.lake.write(self._folder(upcoming), changes)
+            earlier = self._since_snapshot(upcoming - 1)
+            changes = self._current(earlier.unionByName(changes.withColumns(stamp)))
+        folder = self._folder(upcoming)
+        self.lake.write(folder, changes.withColumns(stamp))
+        receipt = self.lake.path(f"{folder}/{_RECEIPT}")
+        filesystem.write_document(self.lake.spark, receipt, {"merges": upcoming + 1})
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
         merged = self.next_version()
         if not merged:
-            return self.lake.spark.createDataFrame([], self.schema)
+            return small_frame(self.lake.spark, [], self.schema)
         return self._current(self._since_snapshot(merged - 1))
 
     def _folder(self, version: int) -> str:
-        return f"{self.name}/version={version}"
+        return f"{self.name}/slot={version % (2 * self.snapshot_every)}"
 
     def _since_snapshot(self, version: int) -> DataFrame:
         versions = range(version - version % self.snapshot_every, version + 1)
         reader = self.lake.spark.read.schema(f"{self.schema}, version bigint")
-        reader = reader.option("basePath", self.lake.path(self.name))
         return reader.parquet(*(self.lake.path(self._folder(number)) for number in versions))
 
     def _current(self, rows: DataFrame) -> DataFrame:

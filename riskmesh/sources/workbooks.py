@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from riskmesh.operators.frames import first_per_key
 from riskmesh.operators.joins import lookup_join
-from riskmesh.sources.landing import MOST_SHARES, Decoded, FileFormat, Part, decode, single_files
+from riskmesh.sources.landing import (
+    MOST_SHARES,
+    Decoded,
+    FileFormat,
+    Part,
+    decode,
+    named,
+    single_files,
+)
 from riskmesh.sources.scratch import materialize
 from riskmesh.sources.xlsx import Workbook
 
@@ -37,6 +45,7 @@ HEADER_SEARCH_ROWS = 20
 
 SHEET = ["file_path", "sheet"]
 
+_PATHS = {"folder": "reports", "rest": r"[0-9]{4}/[^/]*\.xlsx"}
 _BYTES_PER_SPAN = 4 << 20
 
 
@@ -64,11 +73,16 @@ def _open(content: bytes) -> list[Part]:
 WORKBOOKS = FileFormat(
     "workbook",
     "sheet string, row_no int, cells array<string>, may_be_header boolean",
-    partial(single_files, folder="reports", rest=r"[0-9]{4}/[^/]*\.xlsx"),
+    partial(single_files, **_PATHS),
     _open,
 )
 
 
+def is_workbook() -> Column:
+    """Whether a landed file is one of the `WORKBOOKS`, readable or not."""
+    return named(**_PATHS)
+
+
 def delivery_year() -> Column:
     """The year of the folder that a workbook lies in."""
     return F.regexp_extract("file_path", "^reports/([0-9]{4})/", 1).try_cast("int")

@@ -1,35 +1,82 @@
-"""The folder of small company files, treated as a queue."""
+"""The small company files of a landing, treated as a queue."""
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from riskmesh.operators.frames import small_frame
+from riskmesh.operators.ordering import with_position
 from riskmesh.sources import business_shards as shards
+from riskmesh.sources import filesystem
 from riskmesh.sources.lake import Lake
-from riskmesh.sources.landing import decode_lazily, stream_folder
-from riskmesh.streaming.sinks import Appended, append_stream
+from riskmesh.sources.landing import decode_lazily
+from riskmesh.sources.scratch import materialize_observed, scratch_scope
+from riskmesh.streaming import sinks
 
 DRAINED = "businesses_drained"
 
+_TAKEN = f"streams/{DRAINED}/taken"
+_FILE_SCHEMA = "file_path string, content binary"
+
 
-def drain_business_inbox(landing_folder: str, lake: Lake, files_per_batch: int = 100) -> DataFrame:
+def drain_business_inbox(files: DataFrame, lake: Lake, files_per_batch: int = 100) -> DataFrame:
     """Type the shards that are waiting, append them as few large files, and stop.
 
-    The shards stay where they are: the checkpoint remembers which are done. Unreadable ones are
-    listed in their batch's audit. Returns all rows drained so far.
+    `files` is a landing, or a stream of one. The shards stay where they are: the lake remembers
+    the paths of every finished batch. Unreadable ones are listed in their batch's audit. Returns
+    all rows drained so far.
     """
-    # At most one entry for each file of a batch.
-    unreadable = F.expr(
-        "collect_list(if(reason IS NULL, NULL, struct(file_path, reason))) AS files"
-    )
 
-    def compact(batch: DataFrame) -> Appended:
-        skipped = Observation()
-        rows = shards.only_located(batch.hint("rebalance").observe(skipped, unreadable))
-        return Appended(rows, audit=lambda _: skipped.get["files"])
+    def drain(landing: DataFrame, *_: int) -> None:
+        with scratch_scope(lake.spark):
+            _drain(landing, lake, files_per_batch)
 
-    files = stream_folder(lake.spark, landing_folder, "*.parquet", files_per_batch)
-    typed = shards.with_types(decode_lazily(files, shards.BUSINESS_SHARDS))
-    append_stream(typed, compact, lake, DRAINED)
+    filesystem.make_folder(lake.spark, lake.path(DRAINED))
+    if files.isStreaming:
+        sinks.run_stream(files, drain, "append", lake, DRAINED, sinks.DRAIN)
+    else:
+        drain(files)
     return lake.read(DRAINED, f"file_path string, {shards.TYPED_SCHEMA}")
+
+
+def _drain(files: DataFrame, lake: Lake, files_per_batch: int) -> None:
+    first, taken = _finished_batches(lake)
+    paths = shards.BUSINESS_SHARDS.select(files).select("file_path")
+    waiting, seen = materialize_observed(paths.subtract(taken), "count(*) AS files")
+    if not seen["files"]:
+        return
+    numbered = with_position(waiting, ["file_path"], "place").selectExpr(
+        "file_path", f"{first} + (place - 1) div {files_per_batch} AS batch"
+    )
+    # Laid out by batch, the landing is scanned once rather than once for each of them.
+    queue = Lake.scratch(lake.spark)
+    queue.write("files", files["file_path", "content"].join(numbered, "file_path"), ["batch"])
+    for number in range(first, first + math.ceil(seen["files"] / files_per_batch)):
+        batch = queue.read(f"files/batch={number}", _FILE_SCHEMA)
+        lake.write(f"{_TAKEN}/batch={number}", batch.select("file_path").coalesce(1))
+        sinks.append_batch(partial(_compact, batch), lake, DRAINED, number)
+
+
+def _finished_batches(lake: Lake) -> tuple[int, DataFrame]:
+    """How many batches are sealed, and their paths. The last is moved into place if need be."""
+    count = len(filesystem.children(lake.spark, lake.path(_TAKEN)))
+    if count and not sinks.is_sealed(lake, DRAINED, count - 1):
+        count -= 1
+    if not count:
+        return 0, small_frame(lake.spark, [], "file_path string")
+    staged = sinks.staged_batch(lake, DRAINED, count - 1)
+    filesystem.move_data_files(lake.spark, staged, lake.path(DRAINED))
+    taken = lake.read(_TAKEN, "file_path string, batch int")
+    return count, taken.where(F.col("batch") < count).drop("batch")
+
+
+def _compact(files: DataFrame) -> sinks.Appended:
+    # At most one entry for each file of a batch.
+    unreadable = F.expr("collect_list(if(reason IS NULL, NULL, struct(file_path, reason))) files")
+    typed, skipped = shards.with_types(decode_lazily(files, shards.BUSINESS_SHARDS)), Observation()
+    rows = shards.only_located(typed.hint("rebalance").observe(skipped, unreadable))
+    return sinks.Appended(rows, audit=lambda _: skipped.get["files"])

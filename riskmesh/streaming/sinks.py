@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
+from riskmesh.operators.frames import spread_batch
 from riskmesh.sources import filesystem
 from riskmesh.sources.lake import Lake
 from riskmesh.sources.scratch import scratch_scope
@@ -47,6 +48,40 @@ def batch_audit(table: str) -> str:
     return f"{table}_batches"
 
 
+def staged_batch(lake: Lake, table: str, batch_id: int) -> str:
+    """Where a batch's files lie until they are moved into the table."""
+    return lake.path(f"streams/{table}/staged/{batch_id}")
+
+
+def is_sealed(lake: Lake, table: str, batch_id: int) -> bool:
+    """Whether a batch was written to its end, and so belongs to the table."""
+    return filesystem.exists(lake.spark, f"{staged_batch(lake, table, batch_id)}/_SEALED")
+
+
+def append_batch(
+    process: Callable[[], Appended],
+    lake: Lake,
+    table: str,
+    batch_id: int,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Append a numbered batch to a plain Parquet table.
+
+    The batch is staged, sealed, and only then moved into the table. One that is repeated after its
+    seal just moves the files that are left, so no row arrives twice.
+    """
+    staged = staged_batch(lake, table, batch_id)
+    if not is_sealed(lake, table, batch_id):
+        with scratch_scope(lake.spark):
+            rows, audit = process()
+            rows.write.parquet(staged, "overwrite", list(partition_by), compression="zstd")
+            if audit:
+                figures = audit(lake.spark.read.schema(rows.schema).parquet(staged))
+                lake.write_figures(f"{batch_audit(table)}/batch={batch_id}", figures)
+        filesystem.write_document(lake.spark, f"{staged}/_SEALED", {})
+    filesystem.move_data_files(lake.spark, staged, lake.path(table))
+
+
 def append_stream(
     stream: DataFrame,
     process: Callable[[DataFrame], Appended],
@@ -55,26 +90,29 @@ def append_stream(
     partition_by: Sequence[str] = (),
     options: StreamOptions = DRAIN,
 ) -> None:
-    """Append each processed batch to a plain Parquet table, which batch jobs may write to as well.
-
-    A batch is written beside the checkpoint, sealed, and only then moved into the table. One that
-    is replayed after its seal just moves the files that are left, so no row arrives twice.
-    """
+    """`append_batch` for each batch of a stream."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        staged = lake.path(f"streams/{table}/staged/{batch_id}")
-        if not filesystem.exists(lake.spark, f"{staged}/_SEALED"):
-            with scratch_scope(lake.spark):
-                rows, audit = process(batch)
-                rows.write.parquet(staged, "overwrite", list(partition_by), compression="zstd")
-                if audit:
-                    figures = audit(lake.spark.read.schema(rows.schema).parquet(staged))
-                    lake.write_figures(f"{batch_audit(table)}/batch={batch_id}", figures)
-            filesystem.write_document(lake.spark, f"{staged}/_SEALED", {})
-        filesystem.move_data_files(lake.spark, staged, lake.path(table))
+        append_batch(lambda: process(spread_batch(batch)), lake, table, batch_id, partition_by)
 
     filesystem.make_folder(lake.spark, lake.path(table))
-    _run(stream, append, "append", lake, table, options)
+    run_stream(stream, append, "append", lake, table, options)
+
+
+def merge_stream(
+    stream: DataFrame,
+    changes: Callable[[DataFrame], DataFrame],
+    stored: KeyedTable,
+    options: StreamOptions = DRAIN,
+) -> None:
+    """Upsert the `changes` of each batch once. They may build on the table as it then stands."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id >= stored.next_version():
+            with scratch_scope(stored.lake.spark):
+                stored.merge(changes(spread_batch(batch)), batch_id)
+
+    run_stream(stream, merge, "append", stored.lake, stored.name, options)
 
 
 def upsert_stream(
@@ -82,13 +120,14 @@ def upsert_stream(
 ) -> DataFrame:
     """Upsert the rows of a streaming aggregate that each batch changes, and return the table."""
     stored = KeyedTable(lake, table, totals.schema.toDDL(), keys)
-    _run(totals, stored.merge, "update", lake, table, options)
+    run_stream(totals, stored.merge, "update", lake, table, options)
     return stored.read()
 
 
-def _run(
+def run_stream(
     stream: DataFrame, sink: Callable, mode: str, lake: Lake, table: str, options: StreamOptions
 ) -> None:
+    """Hand each batch and its number to `sink`, from where the table's checkpoint left off."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)

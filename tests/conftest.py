@@ -6,7 +6,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from riskmesh.session import build_session
 from riskmesh.sources.lake import Lake
@@ -64,3 +64,16 @@ def either_join(request) -> None:
     """Run the test with each of the two ways of joining."""
     if request.param == "shuffle":
         request.getfixturevalue("no_broadcast")
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every frame that the test goes on to write as Parquet, scratch tables included."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def spy(writer, *args, **options):
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    return frames

@@ -15,14 +15,16 @@ from riskmesh.functions.privacy import Secrets
 from riskmesh.operators.frames import small_frame
 from riskmesh.operators.quality import QualityError
 from riskmesh.plans import businesses, hotspots, incidents, maps, mesh
+from riskmesh.plans.geocoding import Geocoder
 from riskmesh.plans.refresh import MESH_TABLES
 from riskmesh.queries import mesh as mesh_queries
 from riskmesh.queries import mesh_sql
 from riskmesh.sources import catalog, scratch
 from riskmesh.sources.lake import Lake
 from riskmesh.sources.tables import read_table
+from riskmesh.sources.timings import read_timings
 from riskmesh.sources.upserts import KeyedTable
-from tests.support import assert_same_rows, numbered_reports, raw_table, rows_of, run_sql
+from tests.support import assert_same_rows, geom, numbered_reports, raw_table, rows_of, run_sql
 
 # Made-up secrets.
 SECRETS = Secrets("made-up-pepper", "made-up-salt")
@@ -93,11 +95,31 @@ def test_damaged_files_are_skipped_and_reported(spark, lake):
     assert reported == [f"file:{no_footer}", f"file:{bad_pages}"]
 
 
+def test_a_file_without_bytes_is_reported_and_one_without_rows_is_not(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "a lake"))
+    load(spark, lake, numbered_reports(FIX, {"ano_arquivo": 2023, **FIX}))
+    load(spark, lake, [], years=[2023])
+    assert len(data_files(lake, "incidents/ano_arquivo=2023")) == 1
+    stopped_copy = Path(lake.path("incidents/ano_arquivo=2024/part-9.parquet"))
+    stopped_copy.touch()
+    rows, skipped = lake.salvage(incidents.INCIDENTS, "row_id bigint, ano_arquivo int")
+    assert rows.collect() == [(1, 2024)]
+    assert skipped.collect() == [(f"file:{stopped_copy}", "no readable footer")]
+
+
+def test_many_merges_leave_a_bounded_number_of_folders(spark, lake):
+    table = KeyedTable(lake, "keyed", "key int, value int", ["key"], snapshot_every=4)
+    for version in range(40):
+        table.merge(small_frame(spark, [(version, version), (-1, version)], table.schema))
+    assert dict(table.read().collect()) == {-1: 39} | {version: version for version in range(40)}
+    assert len(list(Path(lake.path("keyed")).iterdir())) == 8
+
+
 def test_a_keyed_table_survives_stopped_and_repeated_merges(spark, lake):
     table = KeyedTable(lake, "keyed", "key int, value int", ["key"], snapshot_every=3)
     assert table.read().isEmpty()
     expected = {}
-    for version in range(5):
+    for version in range(8):
         changes = {version: version, 0: -version}
         batch = small_frame(spark, changes.items(), table.schema)
         with pytest.raises(Exception, match="stop"):
@@ -138,13 +160,32 @@ def test_a_lake_with_only_the_nested_gazetteer_still_gives_its_streets(spark, sm
     assert_same_rows(mesh.stored_streets(lake), run_sql(mesh_sql.STREET_CELLS, small_dir))
 
 
-def test_a_city_too_large_for_one_row_is_dealt_over_several(spark):
-    streets = spark.range(900).selectExpr(
-        "if(id < 5, 'SMALL', 'LARGE') cidade", "'B' bairro", "string(id % 300) rua", "hex(id) cell"
-    )
-    nested = mesh.nest_gazetteer(streets, entries_per_row=300)
-    assert dict(nested.groupBy("cidade").count().collect()) == {"SMALL": 1, "LARGE": 3}
-    assert_same_rows(mesh.flatten_gazetteer(nested), streets)
+def test_the_stored_gazetteer_is_whole_and_impossible_points_are_counted(spark, small_dir, lake):
+    faces, *others = (read_table(spark, small_dir, name) for name in MESH_TABLES)
+    # Made up: coordinates that have lost their decimal points.
+    astray = {"face_id": -1, "geom": geom("LINESTRING", [(-4663333333.0, -23.5)])}
+    companies = [("47", -23.5, lon) for lon in (-46.6, -46633333.0, -4663333333.0)]
+    companies = small_frame(spark, companies, "cnae_fiscal_principal string, lat float, lon float")
+    faces = faces.union(raw_table(spark, "street_faces", [astray]))
+    built = mesh.build_mesh(faces, *others, companies, lake)
+    well_formed = F.every(F.length("cell").eqNullSafe(15))
+    assert built.agg(F.sum("businesses"), well_formed).first() == (1, True)
+    audit = lake.read_audit(mesh.COVERAGE).first()
+    assert (audit.faces_off_earth, audit.businesses_off_earth) == (1, 2)
+    assert_same_rows(lake.read(mesh.GAZETTEER), run_sql(mesh_sql.GAZETTEER, small_dir))
+
+
+def test_incidents_must_have_the_resolution_of_their_gazetteer(spark, small_dir, lake):
+    mesh.build_mesh(*(read_table(spark, small_dir, name) for name in MESH_TABLES), None, lake, 8)
+    reports = read_table(spark, small_dir, "police_reports")
+    job = reports, Geocoder.build(mesh.stored_streets(lake)), lake, SECRETS.pepper
+    with pytest.raises(ValueError, match="resolution 8, not 9"):
+        incidents.build_incidents(*job)
+    coarse = incidents.build_incidents(*job, resolution=8)
+    assert coarse.selectExpr("left(cell, 2)").distinct().collect() == [("a8",)]
+    times = sorted(read_timings(lake).select("started_at", "finished_at", "stage").collect())
+    assert [row.stage for row in times] == ["build_mesh", "build_incidents"]
+    assert times[0].started_at < times[0].finished_at <= times[1].started_at < times[1].finished_at
 
 
 def test_clipping_a_clipped_extract_changes_nothing(spark, small_dir, lake, tmp_path):
@@ -190,7 +231,10 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert outside.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_the_shared_folder_is_the_named_one_or_else_in_the_warehouse(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/data"})
+    assert scratch.shared_folder(session).startswith("hdfs:/data/")
+    session.conf["spark.checkpoint.dir"] = "hdfs:/shared/"
+    assert scratch.shared_folder(session) == "hdfs:/shared"

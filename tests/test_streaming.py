@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,17 +13,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from riskmesh.operators.frames import spread_batch
 from riskmesh.plans import incidents
-from riskmesh.queries import incidents_sql, reports_sql
+from riskmesh.queries import files, incidents_sql, reports_sql, streams
 from riskmesh.queries.workbench import EXAMPLE_SECRETS, Workbench
 from riskmesh.sources import filesystem
-from riskmesh.sources.tables import stream_table
+from riskmesh.sources.landing import read_folder
+from riskmesh.sources.tables import read_table, stream_table
 from riskmesh.sources.upserts import KeyedTable
 from riskmesh.streaming import inbox, reports
 from riskmesh.streaming.sinks import batch_audit
 from tests.file_builders import shard
 from tests.support import arrow_table, assert_same_rows, read_rows, run_sql
 
+SHARD = shard([{"lat": "-23,5", "lon": "-46,6"}])
+
 
 @pytest.fixture(scope="module")
 def geocoder(spark, small_dir):
@@ -30,7 +36,10 @@ def geocoder(spark, small_dir):
 
 @pytest.fixture
 def feed(spark, small_dir, tmp_path):
-    """Deliver the reports shuffled, in three files, and crash once after writing a batch."""
+    """Deliver the reports shuffled, in three files, and crash once after writing a batch.
+
+    Each file is dated a year before the last, as when a backfill keeps modification times.
+    """
 
     def run(job, writer, step: str):
         rows, folder = read_rows(small_dir, "police_reports"), tmp_path / "police_reports.parquet"
@@ -39,6 +48,7 @@ def feed(spark, small_dir, tmp_path):
 
         def deliver_and_drain(part: int):
             pq.write_table(arrow_table("police_reports", rows[part::3]), folder / f"{part}.parquet")
+            os.utime(folder / f"{part}.parquet", (time.time() - part * 366 * 86400,) * 2)
             return job(stream_table(spark, str(tmp_path), "police_reports", files_per_batch=1))
 
         def crash_afterwards(*args, write=getattr(writer, step)):
@@ -68,6 +78,32 @@ def test_incidents_arrive_exactly_once(feed, geocoder, lake, small_dir):
     assert read - unplaced == len(expected)
 
 
+def test_a_stream_after_a_batch_load_adds_only_what_is_missing(spark, geocoder, lake, small_dir):
+    loaded = read_table(spark, small_dir, "police_reports").where("row_id % 3 > 0")
+    incidents.build_incidents(loaded, geocoder, lake, EXAMPLE_SECRETS.pepper)
+    stream = stream_table(spark, small_dir, "police_reports")
+    table = reports.ingest_incidents(stream, geocoder, lake, EXAMPLE_SECRETS.pepper)
+    assert_same_rows(table, run_sql(incidents_sql.INCIDENT_TABLE, small_dir))
+
+
+def test_each_report_is_scored_once_despite_a_crash(spark, feed, small_dir):
+    bench = Workbench(spark, small_dir, round_limit=5)
+    history = bench.scoring_run.dossier.where("NOT is_forecast")
+    fixed = bench.geocoder, bench.universe, bench.history, bench.lake
+    scores = feed(
+        lambda stream: reports.score_reports(stream, *fixed), filesystem, "move_data_files"
+    )
+    expected = history.selectExpr("bigint(dossier_id) AS row_id", "risco_predito_ia")
+    assert_same_rows(scores.select(*expected.columns), expected)
+
+
+def test_only_a_batch_with_too_few_splits_is_shuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    large = spark.range(100, numPartitions=cores)
+    assert spread_batch(large) is large
+    assert spread_batch(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
 def test_late_reports_correct_the_history_of_their_cell(feed, geocoder, lake, small_dir):
     table = feed(
         lambda stream: reports.maintain_cell_history(stream, geocoder, lake), KeyedTable, "merge"
@@ -82,26 +118,63 @@ def test_daily_counts_count_no_report_twice(feed, lake, small_dir):
     assert_same_rows(table, run_sql(reports_sql.DAILY_CITY_COUNTS, small_dir))
 
 
-def test_the_inbox_takes_each_file_once_and_leaves_it_in_place(lake, tmp_path):
-    waiting = tmp_path / "landing" / "businesses" / "batch"
-    waiting.mkdir(parents=True)
+@pytest.fixture
+def waiting(tmp_path) -> Path:
+    folder = tmp_path / "landing" / "businesses" / "batch"
+    folder.mkdir(parents=True)
+    return folder
 
-    def drain() -> tuple[list[str], list[Path]]:
-        rows = inbox.drain_business_inbox(
-            str(tmp_path / "landing"), lake, files_per_batch=2
-        ).collect()
+
+@pytest.fixture
+def drain(lake, waiting):
+    """Drain the inbox, and tell the shards that the rows came from and the files that hold them."""
+
+    def run() -> tuple[list[str], list[Path]]:
+        landing = read_folder(lake.spark, str(waiting.parents[1]))
+        rows = inbox.drain_business_inbox(landing, lake, files_per_batch=2).collect()
         written = sorted(Path(lake.path(inbox.DRAINED)).glob("*.parquet"))
         return sorted(row.file_path.removeprefix("businesses/batch/") for row in rows), written
 
+    return run
+
+
+def test_the_inbox_takes_each_file_once_and_leaves_it_in_place(lake, waiting, drain):
     assert drain() == ([], [])
-    for name in ("a.parquet", "b.parquet", "c.parquet", "d.parquet.tmp"):
-        (waiting / name).write_bytes(shard([{"lat": "-23,5", "lon": "-46,6"}]))
+    for name in ("_a.parquet", "b.parquet", "c.parquet", "d.parquet.tmp"):
+        (waiting / name).write_bytes(SHARD)
     (waiting / "cut.parquet").write_bytes(b"PAR1")
     first = names, written = drain()
-    assert (names, len(written)) == (["a.parquet", "b.parquet", "c.parquet"], 2)
-    assert lake.read_audit(batch_audit(inbox.DRAINED)).first().file_path.endswith("cut.parquet")
+    assert (names, len(written)) == (["_a.parquet", "b.parquet", "c.parquet"], 2)
     assert drain() == first
 
     os.utime((waiting / "d.parquet.tmp").rename(waiting / "d.parquet"), (1e9, 1e9))
+    (waiting / "nothing.parquet").touch()
     later_names, later_written = drain()
     assert later_names == [*names, "d.parquet"] and set(written) < set(later_written)
+    audit = lake.read_audit(batch_audit(inbox.DRAINED))
+    reported = sorted(row.file_path for row in audit.collect())
+    assert reported == ["businesses/batch/cut.parquet", "businesses/batch/nothing.parquet"]
+    assert len(list(waiting.iterdir())) == 6
+
+
+@pytest.mark.parametrize("module, step", [(inbox, "_compact"), (filesystem, "move_data_files")])
+def test_a_failed_inbox_batch_is_left_for_the_next_run(waiting, drain, module, step):
+    def crash_in_second_batch(*args, run=getattr(module, step), calls=itertools.count()):
+        if next(calls):
+            raise InterruptedError("made-up crash")
+        return run(*args)
+
+    for name in "bcdef":
+        (waiting / f"{name}.parquet").write_bytes(SHARD)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(module, step, crash_in_second_batch)
+        drain()
+    (waiting / "a.parquet").write_bytes(SHARD)
+    assert drain()[0] == [f"{name}.parquet" for name in "abcdef"]
+
+
+def test_the_drained_table_of_landed_files_holds_the_compacted_rows(spark, medium_dir):
+    drained = streams.drain_business_inbox(spark, medium_dir)
+    assert_same_rows(drained.drop("file_path"), files.compact_business_fragments(spark, medium_dir))
+    landed = {file["file_path"] for file in read_rows(medium_dir, "landed_files")}
+    assert {row.file_path for row in drained.collect()} <= landed
