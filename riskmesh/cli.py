@@ -10,20 +10,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from riskmesh.functions.hexgrid import RESOLUTION
 from riskmesh.functions.privacy import Secrets
 from riskmesh.ml.boosting import BoostingSettings
 from riskmesh.operators.frames import spread
 from riskmesh.plans import (
     businesses,
+    deliveries,
     dossier,
+    evaluation,
     features,
+    forecast,
     grids,
     incidents,
     maps,
     mesh,
     publishing,
     refresh,
+    roads,
     training,
+    zoom,
 )
 from riskmesh.plans.geocoding import Geocoder
 from riskmesh.session import build_session
@@ -62,9 +68,11 @@ def _geocoder(lake: Lake, args: Namespace) -> Geocoder | None:
 
 def _refresh(lake: Lake, args: Namespace) -> None:
     boosting = BoostingSettings(round_limit=args.round_limit)
-    job = refresh.Refresh(args.input, lake, _secrets(), boosting, args.database, args.forecast_day)
+    settings = boosting, args.database, args.forecast_day, args.resolution
+    job = refresh.Refresh(args.input, lake, _secrets(), *settings)
     stages = refresh.STAGES_FROM_FILES if args.from_files else refresh.STAGES
     refresh.run_refresh(job, args.force, stages)
+    refresh.operations_report(lake, stages)
 
 
 def _export_businesses(lake: Lake, args: Namespace) -> None:
@@ -79,12 +87,13 @@ def _merge_registry(lake: Lake, args: Namespace) -> None:
 def _mesh(lake: Lake, args: Namespace) -> None:
     tables = (_table(lake, args, name) for name in refresh.MESH_TABLES)
     exported = businesses.read_export(lake) if lake.has(businesses.EXPORT) else None
-    mesh.build_mesh(*tables, exported, lake)
+    mesh.build_mesh(*tables, exported, lake, args.resolution)
 
 
 def _load_incidents(lake: Lake, args: Namespace) -> None:
     pepper, reports = _secret(PEPPER_VARIABLE), _table(lake, args, "police_reports")
-    incidents.build_incidents(reports, _geocoder(lake, args), lake, pepper, args.years)
+    geocoder = _geocoder(lake, args)
+    incidents.build_incidents(reports, geocoder, lake, pepper, args.years, args.resolution)
 
 
 def _features(lake: Lake, _: Namespace) -> None:
@@ -105,6 +114,37 @@ def _publish(lake: Lake, args: Namespace) -> None:
     publishing.publish_report(scored, areas, lake, args.database)
 
 
+def _publish_scores(lake: Lake, args: Namespace) -> None:
+    names = lake.read(mesh.CELL_SOCIAL).select("cell", *mesh.AREA)
+    scores = publishing.cell_scores(lake.read(dossier.DOSSIER), names)
+    publishing.publish_cell_scores(scores, lake, args.database)
+
+
+def _dated_training_rows(lake: Lake) -> DataFrame:
+    return lake.read(features.TRAINING_TABLE).selectExpr("*", "year(dataocorrencia) AS event_year")
+
+
+def _forecast(lake: Lake, args: Namespace) -> None:
+    universe = mesh.stored_universe(lake)
+    forecast.forecast_severity(_dated_training_rows(lake), universe, lake, args.year)
+
+
+def _evaluate(lake: Lake, _: Namespace) -> None:
+    table = _dated_training_rows(lake)
+    lake.write_audit(evaluation.HIT_RATE, evaluation.hotspot_hit_rate(table))
+    lake.write_audit(evaluation.DRIFT, evaluation.feature_drift(table))
+
+
+def _score_roads(lake: Lake, args: Namespace) -> None:
+    lines, table = _table(lake, args, "map_features"), lake.read(features.TRAINING_TABLE)
+    lake.write(roads.ROAD_SCORES, roads.score_roads(lines, table))
+
+
+def _zoom_levels(lake: Lake, args: Namespace) -> None:
+    tables = (_table(lake, args, name) for name in ("police_reports", *refresh.MESH_TABLES))
+    zoom.build_zoom_levels(*tables, lake, args.resolutions)
+
+
 def _side_grids(lake: Lake, args: Namespace) -> None:
     names = ("sector_shapes", "employers", "map_features")
     for name in names:
@@ -120,11 +160,22 @@ def _clip_map(lake: Lake, args: Namespace) -> None:
 
 def _load_workbooks(lake: Lake, args: Namespace) -> None:
     pepper, files = _secret(PEPPER_VARIABLE), read_folder(lake.spark, args.input)
-    incidents.ingest_workbooks(files, _geocoder(lake, args), lake, pepper, args.years)
+    geocoder = _geocoder(lake, args)
+    incidents.ingest_workbooks(files, geocoder, lake, pepper, args.years, args.resolution)
+
+
+def _load_changed(lake: Lake, args: Namespace) -> None:
+    pepper, files = _secret(PEPPER_VARIABLE), read_folder(lake.spark, args.input)
+    geocoder = _geocoder(lake, args)
+    deliveries.load_changed_years(files, geocoder, lake, pepper, args.force, args.resolution)
+
+
+def _poi_grid_from_files(lake: Lake, args: Namespace) -> None:
+    grids.build_poi_grid_from_files(read_folder(lake.spark, args.input), lake)
 
 
 def _mesh_from_files(lake: Lake, args: Namespace) -> None:
-    mesh.build_mesh_from_files(read_folder(lake.spark, args.input), lake)
+    mesh.build_mesh_from_files(read_folder(lake.spark, args.input), lake, args.resolution)
 
 
 def _compact_shards(lake: Lake, args: Namespace) -> None:
@@ -132,7 +183,7 @@ def _compact_shards(lake: Lake, args: Namespace) -> None:
 
 
 def _drain_inbox(lake: Lake, args: Namespace) -> None:
-    inbox.drain_business_inbox(args.input, lake)
+    inbox.drain_business_inbox(read_folder(lake.spark, args.input), lake)
 
 
 def _stream(lake: Lake, args: Namespace) -> None:
@@ -168,14 +219,21 @@ def _parser() -> ArgumentParser:
     add("merge-registry", _merge_registry, "merge extracts into one row per company", tables)
     add("compact-shards", _compact_shards, "compact all company shards", landing)
     add("drain-inbox", _drain_inbox, "compact the company shards that are new", landing)
-    add("mesh", _mesh, "build the mesh, with the lake's company export if any", tables)
-    add("mesh-from-files", _mesh_from_files, "build the mesh from landed files", landing)
+    plain_mesh = add("mesh", _mesh, "build the mesh, with any exported companies", tables)
+    landed_mesh = add("mesh-from-files", _mesh_from_files, "build the mesh from files", landing)
     load = add("load-incidents", _load_incidents, "load report rows as incidents", tables)
     workbooks = add("load-workbooks", _load_workbooks, "load workbooks as incidents", landing)
+    changed = add("load-changed", _load_changed, "reload the years with new workbooks", landing)
     add("features", _features, "build the training table")
     train = add("train", _train, "train, validate and store the model")
     score = add("score", _score, "score history and scenarios with the stored model")
     publish = add("publish", _publish, "publish the dossier as catalog tables and a view")
+    scores = add("publish-scores", _publish_scores, "check and publish the risk per cell")
+    ahead = add("forecast", _forecast, "forecast a year's severity per cell and day period")
+    add("evaluate", _evaluate, "audit hotspot hit rates and the drift of features")
+    add("score-roads", _score_roads, "total the crime against motorists along each road", tables)
+    levels = add("zoom-levels", _zoom_levels, "build crime maps at several cell sizes", tables)
+    add("poi-grid-from-files", _poi_grid_from_files, "count amenities in landed layers", landing)
     add("side-grids", _side_grids, "build the grids of residents, jobs and amenities", tables)
     add("clip-map", _clip_map, "cut the map extract down to the state", tables)
     stream = add("stream", _stream, "keep a table current as reports arrive", tables)
@@ -185,13 +243,17 @@ def _parser() -> ArgumentParser:
     stream.add_argument("table", choices=[*live, streams.LIVE_SCORES])
     stream.add_argument("--interval", help="keep polling, e.g. '5 minutes', instead of stopping")
     stream.add_argument("--state-partitions", type=int, help="fixed by the first run")
-    for job in (full, export):
+    ahead.add_argument("--year", type=int, default=forecast.FORECAST_YEAR)
+    levels.add_argument("--resolutions", type=int, nargs="+", default=zoom.RESOLUTIONS)
+    for job in (full, plain_mesh, landed_mesh, load, workbooks, changed):
+        job.add_argument("--resolution", type=int, default=RESOLUTION, help="higher is finer")
+    for job in (full, export, changed):
         job.add_argument("--force", action="store_true", help="redo finished work")
     for job in (full, train):
         job.add_argument("--round-limit", type=int, default=BoostingSettings.round_limit)
     for job in (full, score):
         job.add_argument("--forecast-day", type=date.fromisoformat, default=dossier.FORECAST_DAY)
-    for job in (full, publish):
+    for job in (full, publish, scores):
         job.add_argument("--database", default=publishing.DEFAULT_DATABASE)
     for job in (load, workbooks):
         job.add_argument("--years", type=int, nargs="+", help="delivery years; default all")

@@ -4,6 +4,9 @@ The sphere is projected with a cylindrical equal-area projection, true to shape
 latitude, and tiled with hexagons of 201 m edge (0.105 km2). A cell has axial coordinates (q, r),
 packed into a 60-bit *cell number*. Its *cell id* is that number as 15 hexadecimal digits, so ids
 and numbers sort alike.
+
+That is resolution 9, the second digit of an id. Each step up makes the cells seven times smaller.
+Points can be placed at any resolution; centres, outlines and distances are those of resolution 9.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_007.0
 STANDARD_PARALLEL_DEGREES = 23.0
+RESOLUTION = 9
 EDGE_M = 201.0
 CENTRE_SPACING_M = EDGE_M * math.sqrt(3)
 CELL_ID_PATTERN = r"^[0-9a-f]{15}\z"
@@ -25,7 +29,6 @@ NEIGHBOUR_STEPS = ((1, 0), (-1, 0), (0, 1), (0, -1), (1, -1), (-1, 1))
 AXIS_BITS = 26
 _AXIS_SIZE = 1 << AXIS_BITS
 _AXIS_ORIGIN = _AXIS_SIZE // 2
-_ORIGIN_NUMBER = (0xA9 * _AXIS_SIZE + _AXIS_ORIGIN) * _AXIS_SIZE + _AXIS_ORIGIN
 _SQUEEZE = math.cos(math.radians(STANDARD_PARALLEL_DEGREES))
 
 # What to add to a cell number to reach each neighbour.
@@ -45,23 +48,43 @@ def unproject(x: Column, y: Column) -> tuple[Column, Column]:
     return F.degrees(F.asin(sine)), F.degrees(x / (EARTH_RADIUS_M * _SQUEEZE))
 
 
-def cell_number_at(lat: Column | str, lon: Column | str) -> Column:
-    """The number of the cell whose centre is nearest to the point.
+def on_earth(lat: Column | str, lon: Column | str) -> Column:
+    """Whether the coordinates name a real point."""
+    return (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
+
+
+def strips(x: Column, y: Column, resolution: int = RESOLUTION) -> tuple[Column, Column, Column]:
+    """A point's place among three families of parallel lines, which lie at the whole numbers.
 
-    Three families of parallel lines cut the plane into triangles, six to a hexagon. The strips
-    that hold the point name its triangle, and so its hexagon, without any branching.
+    The lines cut the plane into triangles, six to a hexagon.
     """
-    x, y = project(lat, lon)
-    across, up = x / CENTRE_SPACING_M, y / EDGE_M
-    falling, rising, upright = F.floor(across - up), F.floor(across + up), F.floor(across * -2)
+    if resolution not in range(16):
+        raise ValueError("the resolution must be a whole number from 0 to 15")
+    zoom = math.sqrt(7) ** (RESOLUTION - resolution)
+    across, up = x / (CENTRE_SPACING_M * zoom), y / (EDGE_M * zoom)
+    return across - up, across + up, across * -2
+
+
+def cell_number_on_plane(x: Column, y: Column, resolution: int = RESOLUTION) -> Column:
+    """The number of the cell whose centre is nearest to a point of the grid's plane.
+
+    The `strips` that hold the point name its triangle, and so its hexagon, without any branching.
+    """
+    falling, rising, upright = map(F.floor, strips(x, y, resolution))
     q = F.floor((falling - upright + 1) / 3)
     r = F.floor((rising - falling + 1) / 3)
-    return q * _AXIS_SIZE + r + _ORIGIN_NUMBER
+    origin = ((0xA0 + resolution) * _AXIS_SIZE + _AXIS_ORIGIN) * _AXIS_SIZE + _AXIS_ORIGIN
+    return q * _AXIS_SIZE + r + origin
+
+
+def cell_number_at(lat: Column | str, lon: Column | str, resolution: int = RESOLUTION) -> Column:
+    """The number of the cell that holds the point; null unless that is `on_earth`."""
+    return F.when(on_earth(lat, lon), cell_number_on_plane(*project(lat, lon), resolution))
 
 
-def cell_at(lat: Column | str, lon: Column | str) -> Column:
-    """The id of the cell that holds the point."""
-    return to_id(cell_number_at(lat, lon))
+def cell_at(lat: Column | str, lon: Column | str, resolution: int = RESOLUTION) -> Column:
+    """The id of the cell that holds the point; null unless that is `on_earth`."""
+    return to_id(cell_number_at(lat, lon, resolution))
 
 
 def to_id(number: Column | str) -> Column:

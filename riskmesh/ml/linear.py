@@ -33,44 +33,18 @@ class LinearModel:
         categories: Sequence[str],
         numbers: Sequence[str],
         label: str,
-        power: float = 1.6,
-        penalty: float = 1e-3,
         seed: int = 42,
     ) -> LinearModel:
-        """Fit with MLlib on the training rows of a table that has been through `split_by_time`.
-
-        The small ridge `penalty` settles features that are constant or always missing together.
-        """
+        """Fit on the training rows of a table that has been through `split_by_time`."""
         training, fold = split.where(IS_TRAIN), fold_of(key, seed)
         encoder = CategoryEncoder.fit(training, categories, label, fold)
-        terms = _terms(encoder, numbers)
-        features = array_to_vector(F.expr(f"array({', '.join(terms.values())})"))
-        rows = encoder.apply(training, fold).select(features.alias("features"), label, "weight")
-        regression = GeneralizedLinearRegression(
-            family="tweedie",
-            variancePower=power,
-            linkPower=0.0,
-            regParam=penalty,
-            tol=1e-4,
-            labelCol=label,
-            weightCol="weight",
-        )
-        try:
-            fitted = regression.fit(rows.persist())
-        finally:
-            rows.unpersist()
-        coefficients = dict(zip(terms, map(float, fitted.coefficients)))
-        return cls(encoder, list(numbers), fitted.intercept, coefficients)
+        fitted = fit_tweedie(encoder.apply(training, fold), _terms(encoder, numbers), label)
+        return cls(encoder, list(numbers), *fitted)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the predicted label, as plain column arithmetic."""
-        terms = _terms(self.encoder, self.numbers)
-        margin = " + ".join(
-            f"({self.coefficients[name]!r}D) * {term}" for name, term in terms.items()
-        )
-        return self.encoder.apply(rows).selectExpr(
-            *rows.columns, f"exp({self.intercept!r}D + {margin}) AS {output}"
-        )
+        margin = margin_sql(_terms(self.encoder, self.numbers), self.intercept, self.coefficients)
+        return self.encoder.apply(rows).selectExpr(*rows.columns, f"exp({margin}) AS {output}")
 
     def save(self, lake: Lake, name: str) -> None:
         """Store the model, with its feature names and category encodings, in the lake."""
@@ -85,6 +59,46 @@ class LinearModel:
         return cls(CategoryEncoder.load(lake, name), **document)
 
 
+def fit_tweedie(
+    rows: DataFrame, terms: dict[str, str], label: str, power: float = 1.6, penalty: float = 1e-3
+) -> tuple[float, dict[str, float]]:
+    """The intercept and each SQL term's coefficient, fitted by MLlib to rows with a `weight`.
+
+    The small ridge `penalty` settles terms that are constant or always move together.
+    """
+    features = array_to_vector(F.expr(f"array({', '.join(terms.values())})"))
+    rows = rows.select(features.alias("features"), label, "weight")
+    regression = GeneralizedLinearRegression(
+        family="tweedie",
+        variancePower=power,
+        linkPower=0.0,
+        regParam=penalty,
+        tol=1e-4,
+        labelCol=label,
+        weightCol="weight",
+    )
+    try:
+        fitted = regression.fit(rows.persist())
+    finally:
+        rows.unpersist()
+    return fitted.intercept, dict(zip(terms, map(float, fitted.coefficients)))
+
+
+def margin_sql(terms: dict[str, str], intercept: float, coefficients: dict[str, float]) -> str:
+    """The log of a prediction."""
+    weighted = (f"({coefficients[name]!r}D) * {term}" for name, term in terms.items())
+    return " + ".join([f"{intercept!r}D", *weighted])
+
+
+def log_of(number: str) -> str:
+    """A term that grows with the logarithm of a number, and is 0 if that is missing."""
+    return f"if({_is_known(number)}, signum({number}) * log1p(abs({number})), 0D)"
+
+
+def _is_known(number: str) -> str:
+    return f"abs({number}) < double('inf')"
+
+
 def _terms(encoder: CategoryEncoder, numbers: Sequence[str]) -> dict[str, str]:
     """The model's inputs by name: logs throughout, and a flag for each missing number."""
     terms = {
@@ -92,7 +106,6 @@ def _terms(encoder: CategoryEncoder, numbers: Sequence[str]) -> dict[str, str]:
         for name, encoded in zip(encoder.features, encoder.outputs)
     }
     for name in numbers:
-        is_known = f"abs({name}) < double('inf')"
-        terms[name] = f"if({is_known}, signum({name}) * log1p(abs({name})), 0D)"
-        terms[f"{name} is missing"] = f"if({is_known}, 0D, 1D)"
+        terms[name] = log_of(name)
+        terms[f"{name} is missing"] = f"if({_is_known(name)}, 0D, 1D)"
     return terms

@@ -161,7 +161,8 @@ def suggest_place_aliases(reports: DataFrame, cell_names: DataFrame) -> DataFram
     """For each stated neighbourhood that the mesh lacks, the one where most of its GPS fixes lie.
 
     `votes` of the `located_reports` agree with the suggestion, the lowest name winning a tie.
-    `reports_without_gps` is how many reports depend on the name alone.
+    Without any vote the suggestion is null. `reports_without_gps` is how many reports depend on the
+    name alone.
     """
     place, is_named = ["city", "neighbourhood"], f"'{text.UNKNOWN}' NOT IN (city, neighbourhood)"
     keys = {"city": text.label_key("cidade"), "neighbourhood": text.label_key("bairro")}
@@ -188,5 +189,4 @@ def suggest_place_aliases(reports: DataFrame, cell_names: DataFrame) -> DataFram
             F.expr("sum(votes) AS located_reports"),
             F.expr("sum(without_gps) AS reports_without_gps"),
         )
-        .where("votes > 0")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.functions import geometry, hexgrid
+from riskmesh.functions.hexgrid import RESOLUTION
 from riskmesh.functions.privacy import Secrets, pseudonym
 from riskmesh.operators.frames import first_per_key, nulls_last
 from riskmesh.operators.intervals import sum_covering
@@ -19,6 +20,7 @@ from riskmesh.session import run_together
 from riskmesh.sources.business_shards import BUSINESS_COLUMNS, BUSINESS_SHARDS, read_businesses
 from riskmesh.sources.lake import Lake
 from riskmesh.sources.scratch import materialize, scratch_scope
+from riskmesh.sources.timings import timed
 from riskmesh.sources.upserts import KeyedTable
 
 EXPORT, COMPACTED, COMPANIES = "business_export", "businesses_compacted", "companies"
@@ -71,6 +73,7 @@ def locate_businesses(
     return lookup_join(wanted, centres, ["cep"], "inner")
 
 
+@timed("export_businesses")
 def export_businesses(
     registry: DataFrame, postcodes: DataFrame, lake: Lake, secrets: Secrets, force: bool = False
 ) -> DataFrame:
@@ -106,21 +109,21 @@ def compact_shards(files: DataFrame, lake: Lake, shards_per_file: int = 100) ->
     return lake.write(COMPACTED, compacted, zstd_level=9)
 
 
-def with_cell_and_division(businesses: DataFrame) -> DataFrame:
+def with_cell_and_division(businesses: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
     """Add the `cell_number` of the 32-bit coordinates, and the two-digit industry `division`."""
     lat, lon = F.expr("float(lat)"), F.expr("float(lon)")
     return businesses.where("cnae_fiscal_principal IS NOT NULL").withColumns(
         {
-            "cell_number": hexgrid.cell_number_at(lat, lon),
+            "cell_number": hexgrid.cell_number_at(lat, lon, resolution),
             "division": F.substring("cnae_fiscal_principal", 1, 2),
         }
     )
 
 
-def count_by_cell(businesses: DataFrame) -> DataFrame:
-    """The number of `businesses` per `cell` and industry `division`."""
+def count_by_cell(businesses: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
+    """The number of `businesses` per `cell` and industry `division`; off the earth is no cell."""
     return (
-        with_cell_and_division(businesses)
+        with_cell_and_division(businesses, resolution)
         .groupBy("cell_number", "division")
         .agg(F.count("*").alias("businesses"))
         .select(hexgrid.to_id("cell_number").alias("cell"), "division", "businesses")

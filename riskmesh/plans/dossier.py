@@ -22,7 +22,8 @@ from riskmesh.plans.mesh import AREA
 from riskmesh.session import run_together
 from riskmesh.sources import filesystem
 from riskmesh.sources.lake import Lake
-from riskmesh.sources.scratch import materialize, materialize_observed
+from riskmesh.sources.scratch import materialize, materialize_observed, scratch_scope
+from riskmesh.sources.timings import timed
 
 DOSSIER, AREA_ATTRIBUTION, SUMMARY = "dossier", "area_attribution", "dossier_summary"
 SCORE_RANGE = "models/score_range.json"
@@ -85,39 +86,38 @@ def rows_to_score(table: DataFrame, day: date = FORECAST_DAY) -> DataFrame:
     return union_common(history, future.withColumn("is_forecast", F.lit(True)))
 
 
+@timed("build_dossier")
 def build_dossier(table: DataFrame, lake: Lake, day: date = FORECAST_DAY) -> ScoringRun:
     """Score history and scenarios with the stored model, and explain the scores by area.
 
-    Calibration needs the range of all scores first. That comes out of the explaining pass, which
-    keeps only a row per area, so the dossier itself is written only once.
+    Rows pass through the model once. The range of scores, which calibration needs, is observed as
+    that pass is stored, and the dossier and the area means each read their columns of it.
     """
     model, rows = BoostedModel.load(lake, training.RISK_MODEL), rows_to_score(table, day)
-    areas = (
-        model.explain(rows)
-        .groupBy(*AREA)
-        .agg(
+    raw = F.col("raw_score")
+    with scratch_scope(lake.spark):
+        explained = model.explain(rows).withColumnRenamed("prediction", "raw_score")
+        extremes = "min(raw_score) AS low", "max(raw_score) AS high"
+        explained, seen = materialize_observed(explained, *extremes)
+        scale = ScoreRange(**seen)
+        scored = explained.select(*rows.columns, raw, scale.risk(raw).alias(RISK))
+        means = explained.groupBy(*AREA).agg(
             F.expr("count(*) AS dossier_rows"),
             F.expr("max(base_value) AS base_value"),
-            F.expr("avg(ln(prediction)) AS mean_log_score"),
+            F.expr("avg(ln(raw_score)) AS mean_log_score"),
             *(F.expr(f"avg({name}) AS {name}") for name in model.shap_columns),
-            F.expr("min(prediction) AS low"),
-            F.expr("max(prediction) AS high"),
         )
-    )
-    areas, seen = materialize_observed(areas, "min(low) low", "max(high) high", "count(*) areas")
-    scale, raw = ScoreRange(seen["low"], seen["high"]), F.col("raw_score")
-    scored = model.predict(rows, "raw_score").withColumn(RISK, scale.risk(raw))
-    dossier, areas = run_together(
-        lake.spark,
-        lambda: lake.write(DOSSIER, scored),
-        lambda: lake.write(AREA_ATTRIBUTION, areas.drop("low", "high")),
-    )
+        dossier, areas = run_together(
+            lake.spark,
+            lambda: lake.write(DOSSIER, scored),
+            lambda: lake.write(AREA_ATTRIBUTION, means),
+        )
     filesystem.write_document(lake.spark, lake.path(SCORE_RANGE), scale._asdict())
     summary = dossier.withColumn("risk", scale.calibrate(raw)).agg(
         F.expr("count_if(NOT is_forecast) AS history_rows"),
         F.expr("count_if(is_forecast) AS forecast_rows"),
         F.expr("count(*) AS total_rows"),
-        F.lit(seen["areas"]).cast("long").alias("areas"),
+        F.lit(areas.count()).cast("long").alias("areas"),
         round_half_up(F.min("risk"), 4).alias("min_risk"),
         round_half_up(F.avg("risk"), 4).alias("mean_risk"),
         round_half_up(F.max("risk"), 4).alias("max_risk"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.functions import dates, hexgrid, text
+from riskmesh.operators.frames import spread
 from riskmesh.operators.joins import lookup_join
 from riskmesh.operators.nearest import nearest_segment
 from riskmesh.operators.radius import sum_within
@@ -22,22 +23,28 @@ BEYOND_ALL_BANDS = "far"
 
 
 def label_by_boundary(reports: DataFrame, shapes: DataFrame) -> DataFrame:
-    """The official neighbourhood around each GPS fix, and whether the stated city agrees."""
+    """The official neighbourhood around each GPS fix, and whether the stated city agrees.
+
+    Each distinct point is located once, and the reports then look up the stored answer.
+    """
     fixes = report_plans.with_city(report_plans.gps_reports(reports))
-    names = shapes.select(
-        "shape_id",
-        text.label_name("nm_mun").alias("cidade"),
-        text.label_name("nm_bairro").alias("bairro"),
+
+    def store_fixes() -> tuple[DataFrame, DataFrame]:
+        stored = materialize(fixes.select("row_id", "lat", "lon", "city"))
+        return stored, materialize(stored.select("lat", "lon").distinct())
+
+    (points, spots), boundaries = run_together(
+        reports.sparkSession, store_fixes, lambda: index_boundaries(shapes)
     )
-    points, boundaries, names = run_together(
-        reports.sparkSession,
-        lambda: materialize(fixes.select("row_id", "lat", "lon", "city")),
-        lambda: index_boundaries(shapes),
-        lambda: materialize(names.withColumn("official", text.label_key("cidade"))),
+    located = boundaries.locate(spread(spots), spots.columns, "lat", "lon").select(
+        *spots.columns,
+        "containing_shapes",
+        "shape.shape_id",
+        F.when(F.isnotnull("shape"), text.label_name("shape.nm_mun")).alias("cidade"),
+        F.when(F.isnotnull("shape"), text.label_name("shape.nm_bairro")).alias("bairro"),
     )
-    located = boundaries.locate(points, ["row_id"], "lat", "lon")
-    located = located.select("row_id", "city", "containing_shapes", "shape.shape_id")
-    return lookup_join(located, names, ["shape_id"]).selectExpr(
+    located = materialize(located.withColumn("official", text.label_key("cidade")))
+    return lookup_join(points, located, spots.columns).selectExpr(
         "row_id",
         "containing_shapes",
         "shape_id",
@@ -108,7 +115,8 @@ def businesses_open_at_incident(
     """For each located and dated report, the companies open in its cell on that very day."""
     events = report_plans.dated_reports(report_plans.gps_reports(reports))
     events = materialize(events.select("row_id", "cell_number", "event_date"))
-    companies = businesses.locate_businesses(businesses.current_companies(registry), postcodes)
+    current = materialize(businesses.current_companies(registry).drop("cnpj"))
+    companies = businesses.locate_businesses(current, postcodes)
     return businesses.count_open_on_day(events, companies).select(
         "row_id",
         hexgrid.to_id("cell_number").alias("cell"),

@@ -15,6 +15,7 @@ from riskmesh.plans.incidents import INCIDENT_SCHEMA, INCIDENTS
 from riskmesh.plans.mesh import SOCIAL_FEATURES
 from riskmesh.session import run_together
 from riskmesh.sources.lake import Lake
+from riskmesh.sources.timings import timed
 
 TRAINING_TABLE, YEARLY_HISTORY = "training_table", "cell_year_history"
 LABEL = "label_peso_risco"
@@ -47,6 +48,14 @@ TRAINING_COLUMNS = [
     *NUMBER_FEATURES,
     LABEL,
 ]
+HISTORY_KEYS = ["cell", "event_year"]
+HISTORY_COLUMNS = [
+    *HISTORY_KEYS,
+    "incidents",
+    "mean_severity",
+    "prior_incidents",
+    "prior_mean_severity",
+]
 REQUIRED_COLUMNS = ("cell", "dataocorrencia", "cidade", "sazon_periodo", LABEL)
 
 
@@ -72,15 +81,19 @@ def describe_incidents(incidents: DataFrame) -> DataFrame:
         )
         .withColumnsRenamed({"profile": "feat_perfil_vitima", "severity": LABEL})
     )
-    wanted = [*TRAINING_COLUMNS, "event_year", "match_stage", "file_path", *CLUES]
+    wanted = [*TRAINING_COLUMNS, "event_year", "match_stage", *CLUES]
     return described.select(*(name for name in wanted if name in described.columns))
 
 
 def cell_year_history(described: DataFrame) -> DataFrame:
-    """Incident count and mean severity per cell and year, beside those of exactly the year before.
+    """Incident count and mean severity per cell and year, beside those of the year just before."""
+    return with_yearly_means(yearly_sums(described)).select(*HISTORY_COLUMNS).where("incidents > 0")
+
+
+def yearly_sums(described: DataFrame) -> DataFrame:
+    """What `cell_year_history` is made of, as sums to which later incidents can be added.
 
-    Each incident counts in its own year and as the past of the next. That makes one aggregation
-    with no self-join, which a stream can keep up to date just as it stands.
+    Each incident counts in its own year and as the past of the next, so there is no self-join.
     """
     return (
         described.where("event_year IS NOT NULL")
@@ -88,11 +101,19 @@ def cell_year_history(described: DataFrame) -> DataFrame:
         .groupBy("cell", F.expr("event_year + years_on").alias("event_year"))
         .agg(
             F.expr("count_if(years_on = 0) AS incidents"),
-            F.expr(f"avg({LABEL}) FILTER (WHERE years_on = 0) AS mean_severity"),
+            F.expr(f"sum({LABEL}) FILTER (WHERE years_on = 0) AS severity"),
             F.expr("sum(1) FILTER (WHERE years_on = 1) AS prior_incidents"),
-            F.expr(f"avg({LABEL}) FILTER (WHERE years_on = 1) AS prior_mean_severity"),
+            F.expr(f"sum({LABEL}) FILTER (WHERE years_on = 1) AS prior_severity"),
         )
-        .where("incidents > 0")
+    )
+
+
+def with_yearly_means(sums: DataFrame) -> DataFrame:
+    """Add the two mean severities to `yearly_sums`."""
+    return sums.selectExpr(
+        "*",
+        "try_divide(severity, incidents) AS mean_severity",
+        "prior_severity / prior_incidents AS prior_mean_severity",
     )
 
 
@@ -118,7 +139,8 @@ def join_features(described: DataFrame, universe: DataFrame, history: DataFrame)
     """
     cells = universe.drop("bairro")
     if fits_broadcast(cells) or fits_broadcast(history):
-        table = lookup_join(with_previous_year(described, history), cells, ["cell"])
+        dated = with_previous_year(described, history)
+        table = lookup_join(dated, cells, ["cell"], keys_like=described)
     else:
         # A cell's map has one entry per calendar year at most.
         by_year = "map_from_entries(collect_list(struct(event_year, struct(* EXCEPT (cell)))))"
@@ -128,9 +150,11 @@ def join_features(described: DataFrame, universe: DataFrame, history: DataFrame)
     return table.select(*TRAINING_COLUMNS).fillna(text.UNKNOWN, "cidade")
 
 
+@timed("build_training_table")
 def build_training_table(universe: DataFrame, lake: Lake) -> DataFrame:
     """Store one labelled feature row per stored incident, the yearly history, and their audits."""
-    described, skipped = lake.salvage(INCIDENTS, INCIDENT_SCHEMA, describe_incidents)
+    incidents, skipped = lake.salvage(INCIDENTS, INCIDENT_SCHEMA)
+    described = describe_incidents(incidents)
     history, _ = run_together(
         lake.spark,
         lambda: lake.write(YEARLY_HISTORY, cell_year_history(described)),

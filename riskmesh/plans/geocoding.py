@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from riskmesh.functions import hexgrid, text
 from riskmesh.operators.frames import where_computed
 from riskmesh.operators.joins import fits_broadcast, lookup_join
 from riskmesh.plans import reports as report_plans
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize, materialize_observed
 
 GPS, UNPLACED = "gps", "none"
 ADDRESS_KEYS = ["city", "neighbourhood", "street"]
@@ -32,6 +33,8 @@ class Geocoder:
     """Address lookups over the gazetteer's `entries`: one per street, at its lowest cell."""
 
     entries: DataFrame
+    resolution: int | None
+    stored_lookups: Sequence[DataFrame] = ()
 
     @classmethod
     def build(cls, streets: DataFrame) -> Geocoder:
@@ -45,7 +48,11 @@ class Geocoder:
             "cell_number",
         )
         prefix = text.street_prefix(F.col("street"))
-        return cls(materialize(keyed.withColumn("street_prefix", prefix)))
+        entries, seen = materialize_observed(
+            keyed.withColumn("street_prefix", prefix),
+            f"shiftright(max(cell_number), {2 * hexgrid.AXIS_BITS}) % 16 AS resolution",
+        )
+        return cls(entries, seen["resolution"])
 
     def _knowing(self, *keys: str) -> DataFrame:
         return self.entries.where(" AND ".join(f"{key} != '{text.UNKNOWN}'" for key in keys))
@@ -86,6 +93,10 @@ class Geocoder:
             )
         )
 
+    def for_many_batches(self) -> Geocoder:
+        """The same geocoder with its lookups computed once, rather than in every `match`."""
+        return replace(self, stored_lookups=[materialize(lookup) for lookup in self._lookups()])
+
     def match(self, addresses: DataFrame) -> DataFrame:
         """Add `address_cell` and `address_stage` from the first pass that knows the row's keys.
 
@@ -93,7 +104,7 @@ class Geocoder:
         a city bypass the joins, and the three passes run on distinct addresses, so each remaining
         row is shuffled once rather than three times.
         """
-        if addresses.isStreaming or fits_broadcast(self.entries):
+        if fits_broadcast(self.entries):
             return self._run_passes(addresses)
         addresses = materialize(addresses)
         keyed = addresses.where(F.col("city") != text.UNKNOWN)
@@ -102,10 +113,12 @@ class Geocoder:
         unkeyed = _unmatched(addresses.where(F.col("city") == text.UNKNOWN))
         return lookup_join(keyed, answers, ADDRESS_KEYS).unionByName(unkeyed)
 
+    def _lookups(self) -> Sequence[DataFrame]:
+        return self.stored_lookups or (self.by_street(), self.by_prefix(), self.by_neighbourhood())
+
     def _run_passes(self, addresses: DataFrame) -> DataFrame:
         matched = addresses
-        lookups = (self.by_street(), self.by_prefix(), self.by_neighbourhood())
-        for (stage, keys), lookup in zip(PASSES.items(), lookups):
+        for (stage, keys), lookup in zip(PASSES.items(), self._lookups()):
             cells = lookup.selectExpr(*keys, f"cell_number AS by_{stage}")
             matched = lookup_join(matched, cells, keys, keys_like=addresses)
         first_stage = " ".join(f"WHEN by_{stage} IS NOT NULL THEN '{stage}'" for stage in PASSES)
@@ -120,9 +133,10 @@ def _unmatched(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "bigint(NULL) AS address_cell", f"'{UNPLACED}' AS address_stage")
 
 
-def with_clues(reports: DataFrame) -> DataFrame:
+def with_clues(reports: DataFrame, resolution: int = hexgrid.RESOLUTION) -> DataFrame:
     """Add `lat`, `lon` and the `CLUES` to raw reports. Only those without GPS need an address."""
-    return report_plans.with_address(report_plans.with_gps(reports), "cell_number IS NULL")
+    located = report_plans.with_gps(reports, resolution)
+    return report_plans.with_address(located, "cell_number IS NULL")
 
 
 def place(rows: DataFrame, geocoder: Geocoder | None) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from riskmesh.functions import geometry, hexgrid
 from riskmesh.operators.joins import lookup_join
 from riskmesh.plans import maps
+from riskmesh.session import run_together
 from riskmesh.sources.lake import Lake
+from riskmesh.sources.shapefiles import read_layers
 
 MASTER_GRID, POI_GRID = "master_grid", "poi_grid"
 
@@ -86,7 +88,25 @@ def build_poi_grid(features: DataFrame, lake: Lake) -> DataFrame:
     cell_number = hexgrid.cell_number_at(F.expr("float(lat)"), F.expr("float(lon)"))
     grid = (
         maps.points_of_interest(features)
+        .where(hexgrid.on_earth("lat", "lon"))
         .groupBy(cell_number.alias("cell_number"))
         .agg(*(F.expr(f"count_if(fclass = '{name}') AS {name}") for name in maps.POI_CLASSES))
     )
     return lake.write(POI_GRID, grid)
+
+
+def build_poi_grid_from_files(files: DataFrame, lake: Lake) -> DataFrame:
+    """`build_poi_grid` of the landed layers. Skipped layers and impossible points go to audits."""
+    records, skipped = read_layers(files)
+    features = records.withColumn("feature_id", F.struct("layer", "record_no"))
+    point = geometry.first_vertex("geom")
+    impossible = records.where(F.col("fclass").isin(*maps.POI_CLASSES)).where(
+        (F.col("geom.kind") == "POINT") & ~hexgrid.on_earth(point["y"], point["x"]).eqNullSafe(True)
+    )
+    grid, *_ = run_together(
+        lake.spark,
+        lambda: build_poi_grid(features, lake),
+        lambda: lake.write_audit("skipped_layers", skipped),
+        lambda: lake.write_audit("impossible_points", impossible["layer", "record_no", "geom"]),
+    )
+    return grid

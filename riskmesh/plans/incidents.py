@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.functions import dates, text
+from riskmesh.functions.hexgrid import RESOLUTION
 from riskmesh.functions.numbers import percentage
 from riskmesh.plans import reports as report_plans
 from riskmesh.plans.geocoding import CLUES, GPS, PASSES, Geocoder, keep_placed, with_clues
 from riskmesh.sources import filesystem, workbooks
 from riskmesh.sources.lake import Lake
 from riskmesh.sources.scratch import scratch_scope
+from riskmesh.sources.timings import timed
 
 INCIDENTS, FUNNEL = "incidents", "geocode_funnel"
 YEAR = "ano_arquivo"
@@ -38,9 +40,12 @@ INCIDENT_FIELDS = {
 INCIDENT_SCHEMA = ", ".join(map(" ".join, {"row_id": "bigint", **INCIDENT_FIELDS}.items()))
 
 
-def read_incidents(reports: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
+def read_incidents(
+    reports: DataFrame, keep: Sequence[str] = ("row_id",), resolution: int = RESOLUTION
+) -> DataFrame:
     """The incident fields that follow from a raw report alone, and the `CLUES` to its place."""
-    parsed = report_plans.with_day_period(report_plans.with_event_date(with_clues(reports)))
+    dated = report_plans.with_event_date(with_clues(reports, resolution))
+    parsed = report_plans.with_day_period(dated)
     cleaned = report_plans.clean_fields(parsed.withColumn("offence", text.place_key("rubrica")))
     return cleaned.selectExpr(
         *keep,
@@ -59,9 +64,11 @@ def read_incidents(reports: DataFrame, keep: Sequence[str] = ("row_id",)) -> Dat
     )
 
 
-def draft_incidents(reports: DataFrame, pepper: str, key: Sequence[str] = ("row_id",)) -> DataFrame:
+def draft_incidents(
+    reports: DataFrame, pepper: str, key: Sequence[str] = ("row_id",), resolution: int = RESOLUTION
+) -> DataFrame:
     """`read_incidents` with the report's pseudonym. No raw number gets past this step."""
-    return report_plans.pseudonymise(read_incidents(reports, [*key, "num_bo"]), pepper)
+    return report_plans.pseudonymise(read_incidents(reports, [*key, "num_bo"], resolution), pepper)
 
 
 def finish_incidents(drafts: DataFrame, geocoder: Geocoder | None) -> DataFrame:
@@ -93,21 +100,32 @@ def load_drafts(
     return stored
 
 
+def _check_resolution(geocoder: Geocoder | None, resolution: int) -> None:
+    if geocoder is not None and geocoder.resolution not in (None, resolution):
+        raise ValueError(f"the gazetteer has resolution {geocoder.resolution}, not {resolution}")
+
+
+@timed("build_incidents")
 def build_incidents(
     reports: DataFrame,
     geocoder: Geocoder | None,
     lake: Lake,
     pepper: str,
     years: Sequence[int] | None = None,
+    resolution: int = RESOLUTION,
 ) -> DataFrame:
     """Load the raw reports of the chosen delivery years, by default all, into the incident table.
 
     Other years keep their files, so late reports are picked up by loading just their years again.
     """
-    return load_drafts(draft_incidents(reports, pepper), geocoder, lake, years)
+    _check_resolution(geocoder, resolution)
+    drafts = draft_incidents(reports, pepper, resolution=resolution)
+    return load_drafts(drafts, geocoder, lake, years)
 
 
-def draft_workbooks(files: DataFrame, lake: Lake, pepper: str) -> DataFrame:
+def draft_workbooks(
+    files: DataFrame, lake: Lake, pepper: str, resolution: int = RESOLUTION
+) -> DataFrame:
     """`draft_incidents` of the rows of landed workbooks. What is skipped goes to an audit.
 
     A sheet row has no load position, so its `row_id` is a hash of where it was found.
@@ -116,24 +134,27 @@ def draft_workbooks(files: DataFrame, lake: Lake, pepper: str) -> DataFrame:
     lake.write_audit("skipped_workbooks", skipped)
     origin = [*workbooks.SHEET, "row_no"]
     numbered = reports.withColumn("row_id", F.xxhash64(*origin))
-    return draft_incidents(numbered, pepper, key=["row_id", *origin])
+    return draft_incidents(numbered, pepper, ["row_id", *origin], resolution)
 
 
+@timed("ingest_incident_workbooks")
 def ingest_workbooks(
     files: DataFrame,
     geocoder: Geocoder | None,
     lake: Lake,
     pepper: str,
     years: Sequence[int] | None = None,
+    resolution: int = RESOLUTION,
 ) -> DataFrame:
     """`build_incidents` from landed workbooks. Those of other years are not even opened.
 
     Decoded sheets hold raw report numbers, so their scratch tables go as soon as the load ends.
     """
+    _check_resolution(geocoder, resolution)
     if years is not None:
         files = files.where(workbooks.delivery_year().isin(*years))
     with scratch_scope(lake.spark):
-        return load_drafts(draft_workbooks(files, lake, pepper), geocoder, lake, years)
+        return load_drafts(draft_workbooks(files, lake, pepper, resolution), geocoder, lake, years)
 
 
 def geocode_funnel(reports: DataFrame, incidents: DataFrame) -> DataFrame:

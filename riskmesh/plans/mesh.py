@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.functions import geometry, hexgrid, text
+from riskmesh.functions.hexgrid import RESOLUTION
 from riskmesh.functions.numbers import parse_decimal, percentage
 from riskmesh.operators.frames import first_per_key, nulls_last, small_frame, spread
 from riskmesh.operators.joins import lookup_join
@@ -24,17 +25,15 @@ from riskmesh.sources.census_csv import CENSUS_FILES, fill_absent_columns
 from riskmesh.sources.face_archives import read_faces
 from riskmesh.sources.lake import Lake
 from riskmesh.sources.landing import decode
-from riskmesh.sources.scratch import materialize
+from riskmesh.sources.scratch import materialize, materialize_observed
 from riskmesh.sources.shapefiles import read_layers
+from riskmesh.sources.timings import timed
 
 GAZETTEER, STREET_CELLS = "gazetteer", "street_cells"
 CELL_SOCIAL, CELL_BUSINESS = "cell_social", "cell_business"
 STORED_TABLES = (GAZETTEER, STREET_CELLS, CELL_SOCIAL, CELL_BUSINESS)
 COVERAGE = "mesh_coverage"
 
-# A row has to fit in one task. One of this many street cells takes some tens of megabytes.
-MOST_ENTRIES_PER_STORED_ROW = 1_000_000
-
 SECTOR_CODE_LENGTH = 15
 AREA = ["cidade", "bairro"]
 SOCIAL_FEATURES = ["micro_populacao_faces", "censo_media_v0001", "censo_media_v0002"]
@@ -52,7 +51,7 @@ def project_census(census: DataFrame) -> DataFrame:
     return first_per_key(typed, ["sector"], [nulls_last(name) for name in typed.columns[1:]])
 
 
-def locate_faces(faces: DataFrame, census: DataFrame) -> DataFrame:
+def locate_faces(faces: DataFrame, census: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
     """Give each face that has a geometry its centroid, cell, street name and census values."""
     faces = faces.withColumn("sector", text.sector_code("cd_setor"))
     sectors = project_census(census).withColumnsRenamed(
@@ -66,7 +65,7 @@ def locate_faces(faces: DataFrame, census: DataFrame) -> DataFrame:
             "face_id",
             "lon",
             "lat",
-            hexgrid.cell_at("lat", "lon").alias("cell"),
+            hexgrid.cell_at("lat", "lon", resolution).alias("cell"),
             F.expr("trim(concat_ws(' ', nm_tip_log, nm_log)) AS street"),
             "sector",
             "tot_res",
@@ -112,23 +111,31 @@ def describe_cells(faces: DataFrame, boundaries: PolygonTiles) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mesh:
-    """Located faces and described cells, each computed once for all that derives from them."""
+    """Located faces and described cells, each computed once for all that derives from them.
+
+    `faces_off_earth` counts the faces that were left out for their impossible coordinates.
+    """
 
     faces: DataFrame
     cells: DataFrame
+    faces_off_earth: int
 
     @classmethod
-    def build(cls, faces: DataFrame, census: DataFrame, shapes: DataFrame) -> Mesh:
+    def build(
+        cls, faces: DataFrame, census: DataFrame, shapes: DataFrame, resolution: int = RESOLUTION
+    ) -> Mesh:
         """Lay raw street faces, census lines and boundary shapes on the grid."""
 
-        def named_faces() -> DataFrame:
-            named = locate_faces(faces, census).withColumn("rua", text.label_name("street"))
-            return materialize(named.drop("street", "sector"))
+        def named_faces() -> tuple[DataFrame, dict]:
+            located = locate_faces(faces, census, resolution)
+            named = located.withColumn("rua", text.label_name("street")).drop("street", "sector")
+            return materialize_observed(named, "count_if(cell IS NULL) AS off_earth")
 
-        located, boundaries = run_together(
+        (located, seen), boundaries = run_together(
             faces.sparkSession, named_faces, lambda: index_boundaries(shapes)
         )
-        return cls(located, materialize(describe_cells(located, boundaries)))
+        located = located.where("cell IS NOT NULL")
+        return cls(located, materialize(describe_cells(located, boundaries)), seen["off_earth"])
 
     def names(self) -> DataFrame:
         """Each cell's city and neighbourhood."""
@@ -167,37 +174,35 @@ class Mesh:
         ).drop("named")
 
 
-def nest_gazetteer(streets: DataFrame, entries_per_row: int | None = None) -> DataFrame:
+def nest_gazetteer(streets: DataFrame) -> DataFrame:
     """One row per city: its neighbourhoods, their streets and each street's cells, all sorted.
 
     Every level is made distinct first, so a row grows with a city's map and not with its faces.
-    With `entries_per_row`, the streets of a city that has more are dealt over several rows.
     """
-    part = "0"
-    if entries_per_row:
-        streets = lookup_join(streets, streets.groupBy("cidade").count(), ["cidade"])
-        part = f"pmod(xxhash64(bairro, rua), ceil(count / {entries_per_row}))"
     return (
-        streets.selectExpr("*", f"{part} AS part")
-        .groupBy(*AREA, "part", "rua")
+        streets.groupBy(*AREA, "rua")
         .agg(F.expr("sort_array(collect_set(cell)) AS cells"))
-        .groupBy(*AREA, "part")
+        .groupBy(*AREA)
         .agg(F.expr("sort_array(collect_list(struct(rua, cells))) AS logradouros"))
-        .groupBy("cidade", "part")
+        .groupBy("cidade")
         .agg(F.expr("sort_array(collect_list(struct(bairro, logradouros))) AS bairros"))
-        .drop("part")
     )
 
 
-def flatten_gazetteer(gazetteer: DataFrame) -> DataFrame:
-    """The inverse of `nest_gazetteer`."""
+def street_directory(gazetteer: DataFrame) -> DataFrame:
+    """One row per street of a nested gazetteer, with its `cells` and the first of them."""
     return (
         gazetteer.selectExpr("cidade", "inline(bairros)")
         .selectExpr(*AREA, "inline(logradouros)")
-        .selectExpr(*AREA, "rua", "explode(cells) AS cell")
+        .selectExpr("*", "cells[0] AS first_cell")
     )
 
 
+def flatten_gazetteer(gazetteer: DataFrame) -> DataFrame:
+    """The inverse of `nest_gazetteer`."""
+    return street_directory(gazetteer).selectExpr(*AREA, "rua", "explode(cells) AS cell")
+
+
 def cell_universe(social: DataFrame, business_counts: DataFrame) -> DataFrame:
     """One feature row, without nulls, for every cell that has faces or businesses."""
     groups = business_plans.macro_counts("businesses")
@@ -213,35 +218,46 @@ def store_business_table(wide: DataFrame, names: DataFrame, lake: Lake) -> DataF
     return lake.write(CELL_BUSINESS, wide.join(names, "cell", "left"))
 
 
+@timed("build_mesh")
 def build_mesh(
     faces: DataFrame,
     census: DataFrame,
     shapes: DataFrame,
     businesses: DataFrame | None,
     lake: Lake,
+    resolution: int = RESOLUTION,
 ) -> DataFrame:
     """Store the gazetteer, the social and business tables and the coverage audit.
 
-    Without `businesses` the business table is left empty. Returns `summarise_stored`.
+    Without `businesses` the business table is left empty. Faces and businesses with impossible
+    coordinates get no cell, and are counted in the audit. Returns `summarise_stored`.
     """
 
-    def count_businesses() -> DataFrame:
+    def count_businesses() -> tuple[DataFrame, int]:
         if businesses is None:
-            return small_frame(lake.spark, [], "cell string")
-        return business_plans.pivot_divisions(materialize(business_plans.count_by_cell(businesses)))
+            return small_frame(lake.spark, [], "cell string"), 0
+        counts, seen = materialize_observed(
+            business_plans.count_by_cell(businesses, resolution),
+            "coalesce(sum(if(cell IS NULL, businesses, 0)), 0) AS off_earth",
+        )
+        return business_plans.pivot_divisions(counts.where("cell IS NOT NULL")), seen["off_earth"]
 
-    mesh, wide = run_together(
-        lake.spark, lambda: Mesh.build(faces, census, shapes), count_businesses
+    mesh, (wide, businesses_off_earth) = run_together(
+        lake.spark, lambda: Mesh.build(faces, census, shapes, resolution), count_businesses
     )
 
     def store_gazetteer() -> None:
         streets = lake.write(STREET_CELLS, mesh.streets().distinct())
-        lake.write(GAZETTEER, nest_gazetteer(streets, MOST_ENTRIES_PER_STORED_ROW))
+        lake.write(GAZETTEER, nest_gazetteer(streets))
 
-    status = F.lit("complete" if businesses is not None else "without_businesses")
+    outcome = {
+        "status": F.lit("complete" if businesses is not None else "without_businesses"),
+        "faces_off_earth": F.lit(mesh.faces_off_earth),
+        "businesses_off_earth": F.lit(businesses_off_earth),
+    }
     coverage, *_ = run_together(
         lake.spark,
-        lambda: mesh.coverage().withColumn("status", status).collect(),
+        lambda: mesh.coverage().withColumns(outcome).collect(),
         store_gazetteer,
         lambda: lake.write(CELL_SOCIAL, mesh.social()),
         lambda: store_business_table(wide, mesh.names(), lake),
@@ -250,7 +266,8 @@ def build_mesh(
     return summarise_stored(lake)
 
 
-def build_mesh_from_files(files: DataFrame, lake: Lake) -> DataFrame:
+@timed("build_mesh_from_files")
+def build_mesh_from_files(files: DataFrame, lake: Lake, resolution: int = RESOLUTION) -> DataFrame:
     """`build_mesh` straight from landed files. Skipped files are reported in an audit."""
     folders = ("census", "faces", "layers", "businesses")
     landed = files.selectExpr(
@@ -277,6 +294,7 @@ def build_mesh_from_files(files: DataFrame, lake: Lake) -> DataFrame:
             layers.where("geom.kind = 'POLYGON'"),
             businesses if landed.businesses else None,
             lake,
+            resolution,
         ),
         lambda: lake.write_audit("skipped_mesh_files", reduce(DataFrame.union, skipped)),
     )

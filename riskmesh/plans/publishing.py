@@ -1,81 +1,171 @@
-"""The catalog tables and the view that dashboards read, and summaries of that view."""
+"""The catalog tables and the view that dashboards read, and summaries of what they show."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmesh.functions import alerts
+from riskmesh.functions import alerts, text
 from riskmesh.ml.boosted import SHAP_PREFIX
-from riskmesh.operators.joins import BLIND_SALTS, fits_broadcast
+from riskmesh.operators import quality
+from riskmesh.operators.joins import fits_broadcast, salts_in_all
 from riskmesh.plans import training
-from riskmesh.plans.calendar import calendar_dimension
+from riskmesh.plans.calendar import CALENDAR_END, CALENDAR_START, calendar_dimension
 from riskmesh.plans.dossier import AREA_ATTRIBUTION, DOSSIER, RISK
 from riskmesh.plans.features import LABEL
 from riskmesh.plans.mesh import AREA
 from riskmesh.session import run_together
 from riskmesh.sources import catalog
 from riskmesh.sources.lake import Lake
+from riskmesh.sources.releases import Releases
+from riskmesh.sources.scratch import materialize
+from riskmesh.sources.timings import timed
 
-PUBLISHED = "published"
+PUBLISHED, CELL_SCORES = "published", "cell_risk_scores"
 CALENDAR, VIEW = "calendar", "risk_report"
 DEFAULT_DATABASE = "riskmesh"
 
+CELL_SCORE_COLUMNS = ("cell", "periodo_dia", "dt_ref", "nm_mun", "nm_bairro", "score_risco_final")
 
+# The tables under the view, each with the columns that divide its files.
+_TABLES = {DOSSIER: "is_forecast boolean, ano int", AREA_ATTRIBUTION: "", CALENDAR: ""}
+_STAND_IN = "_next"
+_RISK_LABELS = alerts.risk_labels_sql(RISK, LABEL, "is_forecast")
+_LABELS = [
+    *(f"{sql} AS {name}" for name, sql in _RISK_LABELS.items()),
+    "replace(feat_contexto_critico, '_', ' ') AS rubrica_cenario",
+]
+
+
+@timed("publish_report_view")
 def publish_report(
     dossier: DataFrame, areas: DataFrame, lake: Lake, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """Replace the published tables and the view over them, and return the view.
 
-    The tables are copies, so dashboards keep working while the next dossier is being built.
+    The tables are copies in a folder that the view does not read yet, so dashboards keep working
+    wherever this stops. The dossier is divided by `is_forecast` and `ano`, which they filter on.
     """
-    tables = {DOSSIER: dossier, AREA_ATTRIBUTION: areas, CALENDAR: calendar_dimension(lake.spark)}
-    run_together(
-        lake.spark,
-        *(lambda name=name: lake.write(f"{PUBLISHED}/{name}", tables[name]) for name in tables),
-    )
+    releases, day = Releases(lake, PUBLISHED), F.col(training.DAY)
+    if releases.current() and catalog.exists(lake.spark, database, VIEW):
+        # A run that stopped may have left the view on the folder that is about to be reused.
+        _register_if_whole(lake, database, releases.current())
+    year = F.when(day.between(CALENDAR_START, CALENDAR_END), F.year(day)).alias("ano")
+    with releases.upcoming() as folder:
+        run_together(
+            lake.spark,
+            lambda: lake.write(f"{folder}/{DOSSIER}", dossier["*", year], ["is_forecast", "ano"]),
+            lambda: lake.write(f"{folder}/{AREA_ATTRIBUTION}", areas),
+            lambda: lake.write(f"{folder}/{CALENDAR}", calendar_dimension(lake.spark)),
+        )
     return register_report(lake, database)
 
 
 def register_report(lake: Lake, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Point the session's catalog at a lake's published tables, and return the view."""
-    catalog.create_database(lake.spark, database, lake.path(PUBLISHED))
-    dossier, areas, calendar = (
-        catalog.replace_table(lake.spark, database, name, lake.path(f"{PUBLISHED}/{name}"))
-        for name in (DOSSIER, AREA_ATTRIBUTION, CALENDAR)
-    )
-    attributions = lake.spark.table(areas)
-    labels = alerts.risk_labels_sql(RISK, LABEL, "is_forecast")
-    derived = [
-        *(f"{sql} AS {name}" for name, sql in labels.items()),
-        "replace(feat_contexto_critico, '_', ' ') AS rubrica_cenario",
-        *(name for name in attributions.columns if name.startswith(SHAP_PREFIX)),
-    ]
-    # The calendar has a fixed size. The area table grows: Spark broadcasts it while it is small,
-    # and beyond that it is salted against a crowded area.
-    same_area = "d.cidade = a.cidade AND d.bairro = a.bairro"
+    """Point the session's catalog at a lake's published tables, and return the view.
+
+    While the tables are replaced, an existing view reads stand-ins for them, so it is never broken.
+    """
+    spark, folder = lake.spark, Releases(lake, PUBLISHED).current()
+    if folder is None:
+        raise FileNotFoundError(f"nothing is published in {lake.root}")
+    catalog.create_database(spark, database, lake.path(PUBLISHED))
+
+    def define(suffix: str) -> str:
+        tables = (
+            catalog.replace_table(spark, database, name + suffix, lake.path(f"{folder}/{name}"), by)
+            for name, by in _TABLES.items()
+        )
+        return catalog.replace_view(spark, database, VIEW, _view_sql(spark, *tables))
+
+    if catalog.exists(spark, database, VIEW):
+        define(_STAND_IN)
+    view = define("")
+    for name in _TABLES:
+        catalog.drop_table(spark, database, name + _STAND_IN)
+    return spark.table(view)
+
+
+def _register_if_whole(lake: Lake, database: str, folder: str) -> None:
+    if all(lake.has(f"{folder}/{name}") for name in _TABLES):
+        register_report(lake, database)
+
+
+def _view_sql(spark: SparkSession, dossier: str, areas: str, calendar: str) -> str:
+    """The calendar has a fixed size. The area table grows, and is salted once it is too large.
+
+    An area gets salts by its share of the dossier, so few have more than one, and those are listed.
+    """
+    attributions, join = spark.table(areas), f"LEFT JOIN {areas} AS a ON {_same_area('a')}"
     if not fits_broadcast(attributions):
-        areas = f"(SELECT *, explode(sequence(0L, {BLIND_SALTS - 1}L)) AS salt FROM {areas})"
-        same_area += f" AND pmod(xxhash64(d.dossier_id), {BLIND_SALTS}) = a.salt"
-    query = f"""
+        (rows,) = attributions.agg(F.sum("dossier_rows")).first()
+        salts = f"ceil(dossier_rows / {rows or 1} * {salts_in_all(spark)})"
+        join = f"""
+            LEFT JOIN (
+                SELECT /*+ BROADCAST */ cidade, bairro, {salts} AS salts FROM {areas}
+                WHERE {salts} > 1) AS crowded ON {_same_area("crowded")}
+            LEFT JOIN (SELECT *, explode(sequence(0L, {salts} - 1)) AS salt FROM {areas}) AS a
+                ON {_same_area("a")} AND pmod(xxhash64(dossier_id), coalesce(salts, 1)) = salt"""
+    contributions = (name for name in attributions.columns if name.startswith(SHAP_PREFIX))
+    return f"""
         SELECT /*+ BROADCAST(c) */
             d.* EXCEPT (dataocorrencia),
             d.dataocorrencia AS data_fato,
-            c.* EXCEPT (data_base),
+            c.* EXCEPT (data_base, ano),
             CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL
                 THEN named_struct('x', longitude, 'y', latitude) END AS geometria_ponto,
-            {", ".join(derived)}
+            {", ".join([*_LABELS, *contributions])}
         FROM {dossier} AS d
         LEFT JOIN {calendar} AS c ON d.dataocorrencia = c.data_base
-        LEFT JOIN {areas} AS a ON {same_area}"""
-    return lake.spark.table(catalog.replace_view(lake.spark, database, VIEW, query))
+        {join}"""
 
 
-def prediction_quality_matrix(report: DataFrame) -> DataFrame:
-    """Hits, overshoots and undershoots of the published risk, on training and validation rows."""
-    history = report.where("NOT is_forecast").selectExpr(
-        "*", "try_cast(dossier_id AS bigint) AS row_id", f"data_fato AS {training.DAY}"
+def _same_area(other: str) -> str:
+    return " AND ".join(f"d.{name} = {other}.{name}" for name in AREA)
+
+
+def cell_scores(dossier: DataFrame, cell_names: DataFrame) -> DataFrame:
+    """The mean forecast risk per cell and day period, with official names and nothing typed."""
+    # Risks have two decimals, so adding them as decimals gives the same mean in any order.
+    mean_risk = F.expr(f"double(sum(cast({RISK} AS decimal(4, 2)))) / count(*) AS risk")
+    return (
+        dossier.where("is_forecast")
+        .groupBy("cell", "sazon_periodo", training.DAY)
+        .agg(mean_risk)
+        .join(cell_names, "cell", "left")
+        .fillna(text.UNKNOWN, AREA)
+        .select("cell", "sazon_periodo", training.DAY, *AREA, "risk")
+        .toDF(*CELL_SCORE_COLUMNS)
     )
+
+
+def publish_cell_scores(
+    scores: DataFrame, lake: Lake, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Replace the named table of `cell_scores`, unless a privacy or integrity check fails."""
+    spark, scores, releases = lake.spark, materialize(scores), Releases(lake, CELL_SCORES)
+    checks = [*quality.required(scores, CELL_SCORE_COLUMNS), *quality.forbidden(scores)]
+    if "cell" in scores.columns:
+        checks.append(quality.cell_format("cell"))
+    quality.enforce(scores, checks)
+
+    def register() -> str:
+        catalog.create_database(spark, database, lake.path(PUBLISHED))
+        path = lake.path(f"{releases.current()}/scores")
+        return catalog.replace_table(spark, database, CELL_SCORES, path)
+
+    if releases.current() and lake.has(f"{releases.current()}/scores"):
+        # A run that stopped may have left the table on the folder that is about to be reused.
+        register()
+    with releases.upcoming() as folder:
+        lake.write(f"{folder}/scores", scores)
+    return spark.table(register())
+
+
+def prediction_quality_matrix(dossier: DataFrame) -> DataFrame:
+    """Hits, overshoots and undershoots of the published risk, on training and validation rows."""
+    row_id = "try_cast(dossier_id AS bigint) AS row_id"
+    history = dossier.where("NOT is_forecast").selectExpr("*", row_id, *_LABELS)
     verdicts = {
         "accurate": alerts.ACCURATE,
         "false_positives": alerts.FALSE_POSITIVE,
@@ -92,7 +182,7 @@ def prediction_quality_matrix(report: DataFrame) -> DataFrame:
     )
 
 
-def alert_board(report: DataFrame) -> DataFrame:
+def alert_board(dossier: DataFrame) -> DataFrame:
     """Per neighbourhood and forecast scenario, the cells at each alert level and the worst one."""
     levels = {
         "critical_cells": alerts.CRITICAL,
@@ -101,7 +191,8 @@ def alert_board(report: DataFrame) -> DataFrame:
         "low_cells": alerts.LOW,
     }
     return (
-        report.where("is_forecast")
+        dossier.where("is_forecast")
+        .selectExpr("*", *_LABELS)
         .groupBy(*AREA, "rubrica_cenario", "feat_tipo_dia")
         .agg(
             F.count("*").alias("cells"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,19 +9,24 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskmesh.functions.hexgrid import RESOLUTION
+from riskmesh.functions.numbers import round_half_up
 from riskmesh.functions.privacy import Secrets
 from riskmesh.ml.boosting import BoostingSettings
-from riskmesh.operators.frames import spread
+from riskmesh.operators.frames import small_frame, spread
 from riskmesh.plans import businesses, dossier, features, incidents, mesh, publishing, training
 from riskmesh.plans.geocoding import Geocoder
 from riskmesh.sources import filesystem
 from riskmesh.sources.lake import Lake, audit
 from riskmesh.sources.landing import read_folder
-from riskmesh.sources.scratch import scratch_scope, shared_folder
+from riskmesh.sources.scratch import scratch_scope
 from riskmesh.sources.tables import read_table
+from riskmesh.sources.timings import read_timings
 
 RUNS, RECEIPTS = "refresh/runs", "refresh/receipts"
+OPERATIONS, WHOLE_RUN = "operations_report", "TOTAL"
 MESH_TABLES = ("street_faces", "census_aggregates", "neighbourhood_shapes")
 COMPANY_TABLES = ("company_registry", "postcodes")
 
@@ -39,6 +43,7 @@ class Refresh:
     boosting: BoostingSettings = BoostingSettings()
     database: str = publishing.DEFAULT_DATABASE
     forecast_day: date = dossier.FORECAST_DAY
+    resolution: int = RESOLUTION
 
     def table(self, name: str) -> DataFrame:
         """One of the raw tables."""
@@ -60,22 +65,25 @@ def _export(job: Refresh) -> DataFrame:
 
 
 def _mesh(job: Refresh) -> DataFrame:
-    return mesh.build_mesh(*map(job.table, MESH_TABLES), businesses.read_export(job.lake), job.lake)
+    exported = businesses.read_export(job.lake)
+    return mesh.build_mesh(*map(job.table, MESH_TABLES), exported, job.lake, job.resolution)
 
 
 def _incidents(job: Refresh) -> DataFrame:
     reports, geocoder = job.table("police_reports"), Geocoder.build(mesh.stored_streets(job.lake))
-    return incidents.build_incidents(reports, geocoder, job.lake, job.secrets.pepper)
+    pepper = job.secrets.pepper
+    return incidents.build_incidents(reports, geocoder, job.lake, pepper, resolution=job.resolution)
 
 
 def _mesh_from_files(job: Refresh) -> DataFrame:
-    return mesh.build_mesh_from_files(read_folder(job.lake.spark, job.input_folder), job.lake)
+    files = read_folder(job.lake.spark, job.input_folder)
+    return mesh.build_mesh_from_files(files, job.lake, job.resolution)
 
 
 def _incidents_from_files(job: Refresh) -> DataFrame:
     files = read_folder(job.lake.spark, job.input_folder)
-    geocoder = Geocoder.build(mesh.stored_streets(job.lake))
-    return incidents.ingest_workbooks(files, geocoder, job.lake, job.secrets.pepper)
+    geocoder, pepper = Geocoder.build(mesh.stored_streets(job.lake)), job.secrets.pepper
+    return incidents.ingest_workbooks(files, geocoder, job.lake, pepper, resolution=job.resolution)
 
 
 def _features(job: Refresh) -> DataFrame:
@@ -135,7 +143,6 @@ def run_refresh(job: Refresh, force: bool = False, stages: Sequence[Stage] = STA
     half-written output nor output made from superseded input can pass for finished.
     """
     lake = job.lake
-    shared_folder(lake.spark)
     needed = [f"{job.input_folder}/{name}" for stage in stages for name in stage.inputs]
     if absent := [path for path in needed if not filesystem.exists(lake.spark, path)]:
         raise FileNotFoundError(", ".join(absent))
@@ -168,6 +175,42 @@ def run_history(lake: Lake) -> DataFrame:
     return lake.spark.read.schema(schema).json(lake.path(RUNS))
 
 
+def operations_report(lake: Lake, stages: Sequence[Stage] = STAGES) -> DataFrame:
+    """Store a report of a finished refresh, from its audits: a row per stage and one for the whole.
+
+    The address recovery and the model's error are shown for the stages whose audits hold them.
+    """
+    funnel, errors = (
+        lake.spark.read.json(lake.path(audit(name)), schema).first()
+        for name, schema in (
+            (incidents.FUNNEL, "total struct<recovered:bigint, kept_pct:double>"),
+            (training.TRAINING_AUDIT, "mae double"),
+        )
+    )
+    figures = [
+        (
+            stage.name,
+            _rows_if_finished(lake, stage),
+            *(funnel.total if audit(incidents.FUNNEL) in stage.outputs else (None, None)),
+            errors.mae if audit(training.TRAINING_AUDIT) in stage.outputs else None,
+        )
+        for stage in stages
+    ]
+    figures.append((WHOLE_RUN, figures[-1][1], *funnel.total, errors.mae))
+    schema = "stage string, output_rows bigint, recovered bigint, kept_pct double, mae double"
+    seconds = F.expr("timestampdiff(MILLISECOND, started_at, finished_at) / 1000")
+    times = (
+        read_timings(lake)
+        .where(F.col("stage").isin(*(stage.name for stage in stages)))
+        .withColumn("stage", F.explode(F.array("stage", F.lit(WHOLE_RUN))))
+        .groupBy("stage")
+        .agg(F.expr("min(started_at) started_at"), F.expr("max(finished_at) finished_at"))
+        .withColumn("duration_s", round_half_up(seconds, 2))
+    )
+    report = small_frame(lake.spark, figures, schema).join(times, "stage")
+    return lake.write_audit(OPERATIONS, report.coalesce(1))
+
+
 def _receipt(lake: Lake, stage: Stage) -> str:
     return lake.path(f"{RECEIPTS}/{stage.name}.json")
 
@@ -177,10 +220,7 @@ def _footprints(lake: Lake, stage: Stage) -> dict:
 
 
 def _rows_if_finished(lake: Lake, stage: Stage) -> int | None:
-    try:
-        receipt = filesystem.read_document(lake.spark, _receipt(lake, stage))
-    except (FileNotFoundError, json.JSONDecodeError):
-        return None
+    receipt = filesystem.read_receipt(lake.spark, _receipt(lake, stage))
     return receipt["rows"] if receipt.get("outputs") == _footprints(lake, stage) else None
 
 

@@ -57,12 +57,12 @@ def with_address(reports: DataFrame, only_where: str = "true") -> DataFrame:
     return keyed.withColumn("street_prefix", text.street_prefix(F.col("street")))
 
 
-def with_gps(reports: DataFrame) -> DataFrame:
+def with_gps(reports: DataFrame, resolution: int = hexgrid.RESOLUTION) -> DataFrame:
     """Add `lat` and `lon` as parsed, and the `cell_number` when they are a plausible fix."""
-    has_fix = F.expr(f"lat >= -90 AND lat < {GPS_SOUTH_OF} AND lon BETWEEN -180 AND 180")
+    cell_number = hexgrid.cell_number_at("lat", "lon", resolution)
     return reports.withColumns(
         {"lat": parse_coordinate("latitude"), "lon": parse_coordinate("longitude")}
-    ).withColumn("cell_number", F.when(has_fix, hexgrid.cell_number_at("lat", "lon")))
+    ).withColumn("cell_number", F.when(F.col("lat") < GPS_SOUTH_OF, cell_number))
 
 
 def with_both_dates(reports: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from riskmesh.operators.ordering import with_position
 from riskmesh.plans.features import LABEL, features_of
 from riskmesh.session import run_together
 from riskmesh.sources.lake import Lake
+from riskmesh.sources.timings import timed
 
 RISK_MODEL, BASELINE_MODEL = "models/risk", "models/baseline"
 ENCODINGS = "models/category_encodings"
@@ -85,6 +86,7 @@ def fit_risk_model(
     return BoostedModel.fit(rows, "row_id", *features_of(rows), LABEL, settings)
 
 
+@timed("train_risk_model")
 def train_risk_model(table: DataFrame, lake: Lake, settings: BoostingSettings) -> TrainingRun:
     """Train and store the boosted model, then judge and explain it as loaded back from storage."""
     rows = split(table)

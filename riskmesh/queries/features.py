@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmesh.plans import dossier, features, incidents, training
+from riskmesh.plans import dossier, evaluation, features, incidents, training
 from riskmesh.queries.workbench import EXAMPLE_SECRETS, Workbench
 from riskmesh.session import run_together
 from riskmesh.sources.scratch import materialize
@@ -45,6 +45,11 @@ def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.severity_distribution(_timeline(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the model's features has moved between training and validation rows."""
+    return evaluation.feature_drift(Workbench(spark, data_dir).training_table)
+
+
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that stands for each category when scoring."""
     bench = Workbench(spark, data_dir)

@@ -142,3 +142,35 @@ BASELINE_RISK_REPORT = Statement.of(
             FROM training))""",
     TRAINING_TABLE,
 )
+
+FEATURE_DRIFT = Statement.of(
+    "drift",
+    """WITH rows AS (FROM training JOIN split USING (row_id)), counts AS (
+        SELECT feature, category, number, count(*) FILTER (subset = 'train') AS train,
+            count(*) FILTER (subset = 'validation') AS validation,
+            category IS NOT NULL OR number IS NOT NULL AS known
+        FROM (
+            FROM (SELECT subset, COLUMNS('^(cell$|sazon_|feat_)')::VARCHAR FROM rows)
+            UNPIVOT INCLUDE NULLS (category FOR feature IN (COLUMNS(* EXCLUDE subset)))
+            UNION ALL BY NAME
+            FROM (SELECT subset, round(COLUMNS('^(micro|censo|macro|fs)_')::DOUBLE, 6) FROM rows)
+            UNPIVOT INCLUDE NULLS (number FOR feature IN (COLUMNS(* EXCLUDE subset))))
+        GROUP BY ALL
+    ), gaps AS (
+        SELECT *, sum(gap) OVER (PARTITION BY feature, known ORDER BY number) AS running
+        FROM (
+            SELECT *, train / nullif(sum(train) OVER side, 0)
+                - validation / nullif(sum(validation) OVER side, 0) AS gap
+            FROM counts WINDOW side AS (PARTITION BY feature, known)))
+    SELECT feature, sum(if(known, train, 0))::BIGINT AS train_values,
+        sum(if(known, 0, train))::BIGINT AS train_nulls,
+        sum(if(known, validation, 0))::BIGINT AS validation_values,
+        sum(if(known, 0, validation))::BIGINT AS validation_nulls,
+        CASE WHEN regexp_matches(feature, '^(cell$|sazon_|feat_)')
+            THEN sum(if(known AND train = 0, validation, 0))::BIGINT END AS unseen_rows,
+        CASE WHEN unseen_rows IS NULL THEN max(abs(running)) FILTER (known)
+            ELSE sum(abs(gap)) FILTER (known) / 2 END AS distance
+    FROM gaps GROUP BY feature""",
+    TRAINING_TABLE,
+    TEMPORAL_SPLIT,
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmesh.plans import audits, businesses, incidents, mesh
+from riskmesh.plans import audits, businesses, grids, incidents, mesh
 from riskmesh.queries.workbench import EXAMPLE_SECRETS, Workbench
 from riskmesh.session import run_together
 from riskmesh.sources import face_archives, shapefiles, workbooks
@@ -77,6 +77,11 @@ def build_mesh_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return mesh.build_mesh_from_files(_landing(spark, data_dir), Lake.scratch(spark))
 
 
+def build_poi_grid_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored grid of the points of interest in the landed shapefile layers."""
+    return grids.build_poi_grid_from_files(_landing(spark, data_dir), Lake.scratch(spark))
+
+
 def ingest_incident_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident table loaded from the landed workbooks."""
     bench = Workbench(spark, data_dir)

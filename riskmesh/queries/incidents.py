@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmesh.plans import audits, features, geocoding, hotspots, incidents
+from riskmesh.plans import audits, evaluation, features, geocoding, hotspots, incidents, roads, zoom
 from riskmesh.plans.features import LABEL
+from riskmesh.plans.refresh import MESH_TABLES
 from riskmesh.queries.workbench import EXAMPLE_SECRETS, Workbench
 
 
@@ -99,3 +100,24 @@ def neighbourhood_crime_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = Workbench(spark, data_dir)
     described = bench.incidents("event_year", LABEL)
     return hotspots.neighbourhood_crime_rates(described, bench.mesh.social())
+
+
+def build_zoom_levels(
+    spark: SparkSession, data_dir: str, resolutions: Sequence[int] = zoom.RESOLUTIONS
+) -> DataFrame:
+    """The stored crime map at each of several cell sizes."""
+    bench = Workbench(spark, data_dir)
+    mesh_tables = map(bench.table, MESH_TABLES)
+    return zoom.build_zoom_levels(bench.reports, *mesh_tables, bench.lake, resolutions)
+
+
+def hotspot_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's severity falls in the cells that were worst the year before."""
+    return evaluation.hotspot_hit_rate(Workbench(spark, data_dir).incidents("event_year", LABEL))
+
+
+def score_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crime against motorists along each road, by the length that it runs in each cell."""
+    bench = Workbench(spark, data_dir)
+    described = bench.incidents("feat_perfil_vitima", LABEL)
+    return roads.score_roads(bench.table("map_features"), described)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from riskmesh.queries import mesh_sql, reports_sql
-from riskmesh.queries.sql_parts import UNKNOWN, Statement, percent, place
+from riskmesh.queries.sql_parts import UNKNOWN, Statement, percent, pieces, place, plane_x, plane_y
 
 ADDRESS_MATCHES = Statement.of(
     "address_matches",
@@ -118,7 +118,7 @@ PLACE_ALIAS_SUGGESTIONS = Statement.of(
     WHERE {UNKNOWN} NOT IN (city, neighbourhood)
     GROUP BY city, neighbourhood, suggested_city, suggested_neighbourhood
     WINDOW spelling AS (PARTITION BY city, neighbourhood)
-    QUALIFY votes > 0 AND row_number() OVER (
+    QUALIFY row_number() OVER (
         spelling ORDER BY votes DESC, suggested_city, suggested_neighbourhood) = 1""",
     GEOCODE_CASCADE,
 )
@@ -169,3 +169,87 @@ NEIGHBOURHOOD_CRIME_RATES = Statement.of(
     DATED_INCIDENTS,
     mesh_sql.CELL_SOCIAL_STATS,
 )
+
+CRIME_MAP = Statement.of(
+    "crime_map",
+    f"""SELECT cell, coalesce(cidade, {UNKNOWN}) AS cidade, coalesce(bairro, {UNKNOWN}) AS bairro,
+        coalesce(faces, 0) AS faces, count(row_id) AS incidents,
+        count(row_id) FILTER (match_stage <> 'gps') AS by_address,
+        coalesce(sum(label_peso_risco), 0) AS severity_sum
+    FROM social
+    FULL JOIN (FROM placements JOIN offences USING (row_id) WHERE cell IS NOT NULL) USING (cell)
+    GROUP BY ALL""",
+    GEOCODE_CASCADE,
+    reports_sql.CLASSIFY_OFFENCES,
+    mesh_sql.CELL_SOCIAL_STATS,
+)
+
+ZOOM_LEVELS = " UNION ALL ".join(
+    f"SELECT {level} AS resolution, * FROM ({CRIME_MAP.at_resolution(level)})"
+    for level in (8, 9, 10)
+)
+
+HOTSPOT_HIT_RATES = Statement.of(
+    "hit_rates",
+    """WITH ranked AS (
+        SELECT event_year, cell, count(*) AS n, sum(severity) AS total,
+            row_number() OVER (PARTITION BY event_year ORDER BY sum(severity) DESC, cell) AS rank
+        FROM dated_incidents GROUP BY event_year, cell
+    ), tests AS (
+        SELECT event_year + 1 AS test_year, top_pct, count(*) AS ranked_cells,
+            (count(*) * top_pct + 99) // 100 AS flagged_cells
+        FROM ranked, unnest([1, 5, 10, 25, 100]) AS shares(top_pct)
+        WHERE event_year >= 2022 GROUP BY event_year, top_pct)
+    SELECT t.*, sum(y.n)::BIGINT AS incidents,
+        sum(if(p.rank <= flagged_cells, y.n, 0))::BIGINT AS hits,
+        sum(if(p.rank <= flagged_cells, y.total, 0)) / sum(y.total) AS severity_share,
+        sum(if(y.rank <= flagged_cells, y.total, 0)) / sum(y.total) AS best_share
+    FROM tests AS t JOIN ranked AS y ON y.event_year = test_year
+    LEFT JOIN ranked AS p ON p.event_year = test_year - 1 AND p.cell = y.cell
+    GROUP BY ALL""",
+    DATED_INCIDENTS,
+)
+
+_ROADS = """(FROM map_features WHERE feature_type = 'lines'
+    AND list_contains(list_transform(all_tags, lambda tag: tag.key), 'highway')
+    AND len(list_filter(flatten(geom.paths), lambda v: abs(v.x) > 180 OR abs(v.y) > 90)) = 0)"""
+
+# Clips every segment to every loaded hexagon, which is where three bands around its centre overlap.
+ROAD_SCORES = Statement.of(
+    "road_scores",
+    f"""WITH segments AS MATERIALIZED (
+        SELECT row_number() OVER () AS segment, feature_id, {plane_x("x1")} AS x,
+            {plane_y("y1")} AS y, {plane_x("x2")} - x AS dx, {plane_y("y2")} - y AS dy,
+            sqrt(dx * dx + dy * dy) AS metres
+        FROM {pieces(_ROADS, "feature_id", "geom", closed=False)}
+    ), loads AS (
+        SELECT *, ('0x' || cell[3:])::BIGINT AS number, number // 67108864 - 33554432 AS q,
+            number % 67108864 - 33554432 AS r, 201 * sqrt(3) * (q + r / 2) AS cx, 301.5 * r AS cy
+        FROM (
+            SELECT cell, sum(label_peso_risco) AS severity
+            FROM placements JOIN offences USING (row_id)
+            WHERE feat_perfil_vitima = 'MOTORISTA' AND cell IS NOT NULL GROUP BY cell)
+    ), bands AS (
+        SELECT *, (x - cx) * cos(angle) + (y - cy) * sin(angle) AS away,
+            dx * cos(angle) + dy * sin(angle) AS slope,
+            (-100.5 * sqrt(3) - away) / slope AS t1, (100.5 * sqrt(3) - away) / slope AS t2
+        FROM segments
+        JOIN loads ON abs(x + dx / 2 - cx) < abs(dx) / 2 + 201
+            AND abs(y + dy / 2 - cy) < abs(dy) / 2 + 201,
+            unnest([0, pi() / 3, 2 * pi() / 3]) AS directions(angle)
+    ), inside AS (
+        SELECT feature_id, cell, severity, sum(stretch) AS metres
+        FROM (
+            SELECT feature_id, cell, severity, metres * greatest(
+                least(min(greatest(t1, t2)), 1) - greatest(max(least(t1, t2)), 0), 0) AS stretch
+            FROM bands GROUP BY segment, feature_id, cell, severity, metres)
+        GROUP BY ALL)
+    SELECT feature_id, length_m, coalesce(sum(metres), 0) AS exposed_m,
+        coalesce(sum(metres * severity), 0) / nullif(length_m, 0) AS mean_load,
+        first(cell ORDER BY severity DESC, cell) FILTER (metres >= 1) AS worst_cell
+    FROM (SELECT feature_id, sum(metres) AS length_m FROM segments GROUP BY ALL)
+    LEFT JOIN inside USING (feature_id)
+    GROUP BY feature_id, length_m""",
+    GEOCODE_CASCADE,
+    reports_sql.CLASSIFY_OFFENCES,
+)

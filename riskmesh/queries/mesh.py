@@ -9,6 +9,7 @@ from riskmesh.plans import businesses, mesh
 from riskmesh.plans.refresh import COMPANY_TABLES, MESH_TABLES
 from riskmesh.queries.workbench import EXAMPLE_SECRETS, Workbench
 from riskmesh.session import run_together
+from riskmesh.sources.lake import Lake
 from riskmesh.sources.tables import has_table
 
 
@@ -47,6 +48,12 @@ def build_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     return mesh.nest_gazetteer(Workbench(spark, data_dir).mesh.streets())
 
 
+def flatten_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each street with its cells, read back from the stored nested gazetteer."""
+    stored = Lake.scratch(spark).write(mesh.GAZETTEER, build_gazetteer(spark, data_dir))
+    return mesh.street_directory(stored)
+
+
 def cell_social_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes, population and income for each cell that has streets."""
     return Workbench(spark, data_dir).mesh.social()

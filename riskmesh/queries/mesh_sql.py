@@ -124,6 +124,13 @@ GAZETTEER = Statement.of(
     STREET_CELLS,
 )
 
+STREET_DIRECTORY = Statement.of(
+    "street_directory",
+    """SELECT cidade, bairro, rua, list(cell ORDER BY cell) AS cells, min(cell) AS first_cell
+    FROM street_cells GROUP BY ALL""",
+    STREET_CELLS,
+)
+
 CELL_SOCIAL_STATS = Statement.of(
     "social",
     """SELECT cell, cidade, bairro, count(*) AS faces,

@@ -1,6 +1,7 @@
 """Queries that train a model, and the scores, explanations and reports that follow.
 
 Training is deterministic, so these queries agree with one another although each trains anew.
+Boosting stops by itself when validation no longer improves, or else at `round_limit`.
 """
 
 from __future__ import annotations
@@ -8,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmesh.ml.boosted import SHAP_PREFIX
-from riskmesh.plans import publishing, training
+from riskmesh.ml.boosting import ROUND_LIMIT
+from riskmesh.plans import forecast, publishing, refresh, training
 from riskmesh.plans.dossier import RISK
 from riskmesh.plans.features import LABEL
-from riskmesh.queries.workbench import QUICK_BOOSTING, Workbench
+from riskmesh.queries.workbench import PREVIEW_DATABASE, Workbench
 
 DASHBOARD_COLUMNS = (
     "dossier_id",
@@ -34,9 +36,12 @@ DASHBOARD_COLUMNS = (
 )
 
 
-def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_risk_model(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
     """The stored boosted model's prediction for each validation row."""
-    return Workbench(spark, data_dir).training_run.validation.select("row_id", LABEL, "prediction")
+    validation = Workbench(spark, data_dir, round_limit).training_run.validation
+    return validation.select("row_id", LABEL, "prediction")
 
 
 def fit_tweedie_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,57 +50,103 @@ def fit_tweedie_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_baseline(bench.training_table, bench.lake)
 
 
-def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_learning_curve(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
     """Training and validation error after each boosting round, and the round that is kept."""
-    return Workbench(spark, data_dir).training_run.curve
+    return Workbench(spark, data_dir, round_limit).training_run.curve
 
 
-def training_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_audit(spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT) -> DataFrame:
     """One row on a training run: its size, its trees, and its error against a constant."""
-    return Workbench(spark, data_dir).training_run.audit
+    return Workbench(spark, data_dir, round_limit).training_run.audit
 
 
-def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_predictions(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
     """Each feature's contribution to each validation prediction."""
-    return Workbench(spark, data_dir).training_run.validation.drop(LABEL)
+    return Workbench(spark, data_dir, round_limit).training_run.validation.drop(LABEL)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
     """The features ranked by their mean absolute contribution."""
-    return Workbench(spark, data_dir).training_run.importance
+    return Workbench(spark, data_dir, round_limit).training_run.importance
 
 
-def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_by_year(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
     """The error on each year of a model that has seen only earlier years."""
-    return training.backtest_by_year(Workbench(spark, data_dir).training_table, QUICK_BOOSTING)
+    bench = Workbench(spark, data_dir, round_limit)
+    return training.backtest_by_year(bench.training_table, bench.boosting)
 
 
-def build_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dossier(spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT) -> DataFrame:
     """All past incidents and future scenarios, scored from 0.5 to 10."""
-    return Workbench(spark, data_dir).scoring_run.dossier
+    return Workbench(spark, data_dir, round_limit).scoring_run.dossier
 
 
-def area_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_attribution(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
     """Which features push risk up or down in each neighbourhood."""
-    return Workbench(spark, data_dir).scoring_run.areas
+    return Workbench(spark, data_dir, round_limit).scoring_run.areas
 
 
-def dossier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dossier_summary(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
     """One row on a scoring run: its rows, its areas and its range of risk."""
-    return Workbench(spark, data_dir).scoring_run.summary
+    return Workbench(spark, data_dir, round_limit).scoring_run.summary
 
 
-def publish_report_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_report_view(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
     """The dashboard columns of the published view."""
-    view = Workbench(spark, data_dir).report_view
+    view = Workbench(spark, data_dir, round_limit).report_view
     return view.select(*DASHBOARD_COLUMNS, view.colRegex(f"`{SHAP_PREFIX}.*`"))
 
 
-def prediction_quality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_quality_matrix(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
     """Where the published risk hits, overshoots or undershoots real severity."""
-    return publishing.prediction_quality_matrix(Workbench(spark, data_dir).report_view)
+    return publishing.prediction_quality_matrix(build_dossier(spark, data_dir, round_limit))
 
 
-def neighbourhood_alert_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbourhood_alert_board(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
     """The forecast alerts of each neighbourhood and scenario."""
-    return publishing.alert_board(Workbench(spark, data_dir).report_view)
+    return publishing.alert_board(build_dossier(spark, data_dir, round_limit))
+
+
+def cell_risk_scores(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
+    """The published mean forecast risk per cell and day period, free of personal data."""
+    bench = Workbench(spark, data_dir, round_limit)
+    scores = publishing.cell_scores(bench.scoring_run.dossier, bench.mesh.names())
+    return publishing.publish_cell_scores(scores, bench.lake, PREVIEW_DATABASE)
+
+
+def operations_report(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
+    """The times, rows and key figures of each stage of one full refresh."""
+    job = Workbench(spark, data_dir, round_limit).refresh_job()
+    refresh.run_refresh(job)
+    return refresh.operations_report(job.lake)
+
+
+def forecast_cell_severity(
+    spark: SparkSession, data_dir: str, year: int = forecast.FORECAST_YEAR
+) -> DataFrame:
+    """A year's expected total severity per cell and day period, learnt from the years before."""
+    bench = Workbench(spark, data_dir)
+    described = bench.incidents("event_year", "sazon_periodo", LABEL)
+    return forecast.forecast_severity(described, bench.universe, bench.lake, year)

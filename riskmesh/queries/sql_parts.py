@@ -20,6 +20,12 @@ class Statement(str):
         statement.steps = steps
         return statement
 
+    def at_resolution(self, resolution: int) -> str:
+        """The same statement on the grid of another resolution."""
+        return self.replace("sqrt(7), 9 - 9)", f"sqrt(7), 9 - {resolution})").replace(
+            "printf('a9", f"printf('a{resolution:x}"
+        )
+
 
 UNKNOWN = "'DESCONHECIDO'"
 RADIUS = "6371007::DOUBLE"
@@ -74,11 +80,13 @@ def label(value: str) -> str:
 
 def cell_id(q: str, r: str) -> str:
     """The id of the cell with these axial coordinates."""
-    return f"printf('a9%013x', ({q} + 33554432)::BIGINT * 67108864 + ({r} + 33554432)::BIGINT)"
+    number = f"({q} + 33554432)::BIGINT * 67108864 + ({r} + 33554432)::BIGINT"
+    return f"printf('a9%013x', {number})"
 
 
 def with_cell(rows: str, lat: str, lon: str) -> str:
     """`rows` with the `q`, `r` and `cell` of the nearest of the four centres around the point."""
+    x, y = (f"{metres} / pow(sqrt(7), 9 - 9)" for metres in (plane_x(lon), plane_y(lat)))
     return f"""(
         SELECT * EXCLUDE (_x, _y, _best), _best.q AS q, _best.r AS r,
             {cell_id("_best.q", "_best.r")} AS cell
@@ -90,7 +98,7 @@ def with_cell(rows: str, lat: str, lon: str) -> str:
                 lambda c: {{
                     'd': pow(201 * sqrt(3) * (c[1] + c[2] / 2) - _x, 2) + pow(301.5 * c[2] - _y, 2),
                     'q': c[1], 'r': c[2]}})) AS _best
-            FROM (SELECT *, {plane_x(lon)} AS _x, {plane_y(lat)} AS _y FROM {rows})))"""
+            FROM (SELECT *, {x} AS _x, {y} AS _y FROM {rows})))"""
 
 
 def plane_x(lon: str) -> str:

@@ -9,13 +9,13 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmesh.functions.privacy import Secrets
-from riskmesh.ml.boosting import BoostingSettings
+from riskmesh.ml.boosting import ROUND_LIMIT, BoostingSettings
 from riskmesh.operators.frames import spread
 from riskmesh.plans import businesses, dossier, features, publishing, training
 from riskmesh.plans.geocoding import CLUES, Geocoder, keep_placed
 from riskmesh.plans.incidents import read_incidents
 from riskmesh.plans.mesh import Mesh, cell_universe
-from riskmesh.plans.refresh import MESH_TABLES
+from riskmesh.plans.refresh import MESH_TABLES, Refresh
 from riskmesh.session import run_together
 from riskmesh.sources.lake import Lake
 from riskmesh.sources.scratch import materialize
@@ -24,9 +24,6 @@ from riskmesh.sources.tables import read_table, stream_table
 # Made-up secrets that keep the pseudonyms of queries repeatable. They protect nothing.
 EXAMPLE_SECRETS = Secrets(pepper="test-pepper", salt="test-salt")
 
-# Queries train while someone waits, so they get fewer boosting rounds than a scheduled job.
-QUICK_BOOSTING = BoostingSettings(round_limit=150)
-
 # Where queries publish, apart from the database that dashboards read.
 PREVIEW_DATABASE = "riskmesh_preview"
 
@@ -44,8 +41,9 @@ class once(cached_property):
 class Workbench:
     """The raw tables of one folder, and all that derives from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT) -> None:
         self.spark, self.data_dir = spark, str(data_dir)
+        self.boosting = BoostingSettings(round_limit)
 
     def scan(self, name: str) -> DataFrame:
         """A raw table as it lies."""
@@ -59,6 +57,10 @@ class Workbench:
         """The police reports as a stream."""
         return stream_table(self.spark, self.data_dir, "police_reports")
 
+    def refresh_job(self) -> Refresh:
+        """A full refresh from the raw tables into this query's lake."""
+        return Refresh(self.data_dir, self.lake, EXAMPLE_SECRETS, self.boosting, PREVIEW_DATABASE)
+
     @once
     def lake(self) -> Lake:
         """Where this query's jobs store their output."""
@@ -87,7 +89,7 @@ class Workbench:
     @once
     def business_counts(self) -> DataFrame:
         """Businesses per cell and industry division."""
-        return materialize(businesses.count_by_cell(self.businesses))
+        return materialize(businesses.count_by_cell(self.businesses)).where("cell IS NOT NULL")
 
     @once
     def universe(self) -> DataFrame:
@@ -137,12 +139,12 @@ class Workbench:
     @once
     def training_run(self) -> training.TrainingRun:
         """The stored model with its validation results."""
-        return training.train_risk_model(self.training_table, self.lake, QUICK_BOOSTING)
+        return training.train_risk_model(self.training_table, self.lake, self.boosting)
 
     @once
     def scoring_run(self) -> dossier.ScoringRun:
         """The stored dossier. It needs the model, but none of the audits of its training."""
-        model, _ = training.fit_risk_model(training.split(self.training_table), QUICK_BOOSTING)
+        model, _ = training.fit_risk_model(training.split(self.training_table), self.boosting)
         model.save(self.lake, training.RISK_MODEL)
         return dossier.build_dossier(self.training_table, self.lake)
 

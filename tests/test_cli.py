@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from riskmesh import cli
-from riskmesh.plans import businesses, grids, incidents, maps, mesh
+from riskmesh.plans import businesses, evaluation, forecast, grids, incidents, maps, mesh, roads
 from riskmesh.streaming import inbox, reports
 from tests.support import read_rows
 
@@ -43,6 +43,7 @@ def test_a_refresh_leaves_all_that_live_scoring_needs(spark, run, lake, small_di
         ("merge-registry", businesses.COMPANIES),
         ("load-incidents --gps-only --years 2024", f"{incidents.INCIDENTS}/ano_arquivo=2024"),
         ("side-grids", grids.MASTER_GRID),
+        ("zoom-levels --resolutions 7", "zoom_levels/resolution=7"),
         ("clip-map", maps.CLIPPED_WAYS),
         ("stream daily_city_counts", reports.DAILY_CITY_COUNTS),
     ],
@@ -52,7 +53,7 @@ def test_a_job_on_raw_tables_stores_its_output(run, lake, small_dir, command, ou
     assert not lake.read(output).isEmpty()
 
 
-def test_stages_can_be_run_one_by_one(spark, run, small_dir):
+def test_stages_can_be_run_one_by_one(spark, run, lake, small_dir):
     for command in ("mesh", "load-incidents"):
         run(command, small_dir)
     for command in ("features", "train --round-limit 5", "score --forecast-day 2027-01-03"):
@@ -62,6 +63,13 @@ def test_stages_can_be_run_one_by_one(spark, run, small_dir):
     days = forecasts.selectExpr("string(data_fato)", "feat_dia_semana", "nome_mes_pt").distinct()
     assert days.collect() == [("2027-01-03", 7, "Janeiro")]
 
+    for command in ("publish-scores --database one_by_one", "forecast --year 2026", "evaluate"):
+        run(command)
+    run("score-roads", small_dir)
+    assert 4 * spark.table("one_by_one.cell_risk_scores").count() == forecasts.count()
+    assert lake.read_audit(evaluation.DRIFT).count() == 15
+    assert lake.has(forecast.FORECAST) and lake.has(roads.ROAD_SCORES)
+
 
 @pytest.fixture
 def landing(small_dir, tmp_path) -> str:
@@ -82,6 +90,9 @@ def test_landed_files_reach_the_report_view(spark, run, lake, landing):
 def test_jobs_on_a_landing_folder(run, lake, landing):
     for command in ("mesh-from-files", "load-workbooks", "compact-shards", "drain-inbox"):
         run(command, landing)
+    for command in ("load-changed", "poi-grid-from-files"):
+        run(command, landing)
+    assert not lake.read(grids.POI_GRID).isEmpty()
     assert lake.has(mesh.GAZETTEER) and not lake.read(incidents.INCIDENTS).isEmpty()
     assert lake.read(inbox.DRAINED).count() == lake.read(businesses.COMPACTED).count() > 0
 

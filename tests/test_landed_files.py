@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from riskmesh.plans import audits, businesses, incidents, mesh
+from riskmesh.functions import hexgrid
+from riskmesh.plans import audits, businesses, deliveries, grids, incidents, mesh
 from riskmesh.queries import files, incidents_sql, mesh_sql
 from riskmesh.sources import census_csv, face_archives, landing, workbooks
 from riskmesh.sources.census_csv import CENSUS_FILES, fill_absent_columns
@@ -295,11 +298,39 @@ def test_all_that_cannot_be_read_is_listed(spark, folder):
 
 
 def test_a_real_folder_reads_like_the_table(spark, tmp_path):
-    contents = {path: data for path, data in LANDING.items() if data}
+    hidden = {"businesses/_b.parquet": b"b", ".staging/c": b"c", "_none": b"", "census/none": b""}
+    contents = LANDING | hidden
     for path, data in contents.items():
         (tmp_path / "a b" / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "a b" / path).write_bytes(data)
-    assert dict(landing.read_folder(spark, str(tmp_path / "a b")).collect()) == contents
+        os.utime(tmp_path / "a b" / path, (1e9, 1e9))
+    landed_at = datetime(2001, 9, 9, 1, 46, 40)
+    found = sorted(landing.read_folder(spark, str(tmp_path / "a b")).collect())
+    assert found == [(*file, landed_at) for file in sorted(contents.items())]
+
+
+def test_only_a_line_feed_ends_a_census_record(spark, tmp_path):
+    content = b'cd_setor;nm_mun;nm_bairro\r\n1;A\rB;C\r\n2;"D\r\nE";\rF\n'
+    folder = write_tables(tmp_path, landed_files=landed({"census/a.csv": content}))
+    records = files.read_census_csv(spark, folder).select("record_no", "nm_mun", "nm_bairro")
+    assert sorted(records.collect()) == [(1, "A\rB", "C"), (2, "D\r\nE", "\rF")]
+
+
+def test_the_poi_grid_counts_the_possible_points_of_every_whole_layer(spark, lake):
+    astray = geom("POINT", [(-4650000.0, -23.5)])
+    records = [(POINT, "bar"), (POINT, "bar"), (POINT, "police"), (POINT, "Bar"), (POINT, "school")]
+    records += [(astray, "bank"), (None, "fuel"), (POLYGON, "hospital")]
+    shapes, classes = zip(*records)
+    shp, dbf = build.shp(shapes), build.dbf(["fclass"], list(zip(classes)))
+    layers = {"a.shp": shp, "a.dbf": dbf, "b.shp": shp, "b.dbf": dbf, "alone.shp": shp}
+    delivered = landed({f"layers/{name}": content for name, content in layers.items()})
+    grid = grids.build_poi_grid_from_files(raw_table(spark, "landed_files", delivered), lake)
+    (cell,) = spark.range(1).select(hexgrid.cell_number_at(F.lit(-23.5), F.lit(-46.5))).first()
+    counts = {"police": 2, "hospital": 0, "bar": 4, "bank": 0, "fuel": 0}
+    assert rows_of(grid) == [{"cell_number": cell, **counts}]
+    impossible = lake.read_audit("impossible_points").select("layer", "record_no")
+    assert sorted(impossible.collect()) == [("layers/a", 6), ("layers/b", 6)]
+    assert lake.read_audit("skipped_layers").first().file_path == "layers/alone.shp"
 
 
 def test_the_mesh_from_files_equals_the_mesh_from_the_same_tables(spark, small_dir, tmp_path):
@@ -357,3 +388,34 @@ def test_only_the_chosen_years_of_workbooks_are_loaded(spark, lake):
     table = raw_table(spark, "landed_files", delivered)
     loaded = incidents.ingest_workbooks(table, None, lake, "made-up-pepper", years=[2024])
     assert [row.ano_arquivo for row in loaded.collect()] == [2024]
+
+
+def test_only_years_with_news_or_losses_are_loaded_again(spark, lake, monkeypatch):
+    content = build.workbook({"data": [["LATITUDE", "LONGITUDE"], ["-23.5", "-46.6"]]})
+    landing_days = {}
+
+    def load(force: bool = False) -> list[tuple[int, int]]:
+        delivered = (
+            dict(file_path=f"reports/{name}", landed_at=datetime(2025, 1, day), content=content)
+            for name, day in landing_days.items()
+        )
+        files = raw_table(spark, "landed_files", delivered)
+        table = deliveries.load_changed_years(files, None, lake, "made-up-pepper", force)
+        return sorted(table.select("ano_arquivo", "loaded_in_run").collect())
+
+    assert load() == []
+    landing_days |= {"2023/a.xlsx": 9, "2024/a.xlsx": 9}
+    assert load() == load() == [(2023, 2), (2024, 2)]
+    landing_days |= {"2023/late.xlsx": 1, "2024/notes.txt": 20}
+    assert load() == [(2023, 4), (2023, 4), (2024, 2)]
+    landing_days["2024/a.xlsx"] = 10
+    assert load() == [(2023, 4), (2023, 4), (2024, 5)]
+    next(Path(lake.path("incidents/ano_arquivo=2023")).glob("*.parquet")).unlink()
+    assert load() == [(2023, 6), (2023, 6), (2024, 5)]
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(incidents, "store_funnel", lambda *_: 1 / 0)
+        load(force=True)
+    assert load() == [(2023, 8), (2023, 8), (2024, 8)]
+    history = sorted(deliveries.load_history(lake).where("ano_arquivo = 2024").collect())
+    assert [row.outcome for row in history[-4:]] == ["rebuilt", "skipped", "unfinished", "rebuilt"]

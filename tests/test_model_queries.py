@@ -8,12 +8,15 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from riskmesh.plans import publishing
+from riskmesh.ml.boosting import BoostingSettings
+from riskmesh.plans import forecast, publishing, training
 from riskmesh.plans.features import CATEGORY_FEATURES, LABEL, NUMBER_FEATURES
-from riskmesh.queries import features_sql, models, reports_sql, streams
-from riskmesh.queries.workbench import QUICK_BOOSTING, Workbench
-from tests.support import assert_same_rows, rows_of, run_sql
+from riskmesh.queries import features_sql, mesh_sql, models, reports_sql, streams
+from riskmesh.queries.workbench import PREVIEW_DATABASE, Workbench
+from riskmesh.sources.tables import SCHEMAS
+from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
 FEATURES = CATEGORY_FEATURES + NUMBER_FEATURES
 SHAP = [f"shap_{name}" for name in FEATURES]
@@ -64,8 +67,8 @@ def test_the_audit_and_the_curve_describe_the_model(result, table):
     scored, curve = result(models.train_risk_model), result(models.boosting_learning_curve)
     mae, r2 = errors(scored[LABEL], scored.prediction)
     (best,) = curve[curve.is_best].itertuples()
-    limit, train = QUICK_BOOSTING.round_limit, table[table.subset == "train"]
-    assert list(curve.round_no) == list(range(1, min(limit, best.round_no + 100) + 1))
+    limit, train = 2500, table[table.subset == "train"]
+    assert list(curve.round_no) == list(range(1, best.round_no + 101))
     assert best.validation_mae == curve.validation_mae.min() == pytest.approx(mae, abs=1e-9)
     assert curve.train_deviance.is_monotonic_decreasing
     baseline_mae, _ = errors(scored[LABEL], train[LABEL].mean())
@@ -194,3 +197,69 @@ def test_the_backtest_beats_a_constant_on_unseen_years(result, table):
         unseen = dated[LABEL][years == test.test_year]
         assert (test.earlier_rows, test.test_rows) == (len(earlier), len(unseen))
         assert test.mae < test.baseline_mae == pytest.approx(errors(unseen, earlier.mean())[0])
+
+
+def test_a_year_s_labels_never_reach_the_model_that_is_tested_on_it(bench, monkeypatch):
+    fitted = []
+
+    def spy(*args, fit=training.fit_risk_model):
+        fitted.append(fit(*args))
+        return fitted[-1]
+
+    monkeypatch.setattr(training, "fit_risk_model", spy)
+    rows = bench.training_table.where("year(dataocorrencia) <= 2023")
+    for changed_year in (0, 2023, 2022):
+        labels = F.expr(f"if(year(dataocorrencia) = {changed_year}, 11 - {LABEL}, {LABEL})")
+        training.backtest_by_year(rows.withColumn(LABEL, labels), BoostingSettings(round_limit=3))
+    plain, changed_in_test, changed_before = (model.ensemble for model, _ in fitted)
+    assert plain == changed_in_test != changed_before
+
+
+def test_a_lower_round_limit_is_obeyed_and_reported(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(models, "Workbench", Workbench)
+    curve = models.boosting_learning_curve(spark, small_dir, round_limit=3)
+    assert curve.select("round_no", "round_limit").collect() == [(1, 3), (2, 3), (3, 3)]
+
+
+def test_without_incidents_there_is_no_model_and_an_error_says_so(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "Workbench", Workbench)
+    with pytest.raises(ValueError, match="boosting needs validation rows, and training rows"):
+        models.dossier_summary(spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, ())))
+
+
+def test_cell_scores_average_the_forecasts_under_official_names(bench, result):
+    forecasts = result(models.build_dossier).query("is_forecast")
+    means = forecasts.groupby(["cell", "sazon_periodo"]).risco_predito_ia.mean()
+    labels = run_sql(mesh_sql.LABEL_CELLS, bench.data_dir)
+    names = {row["cell"]: (row["cidade"], row["bairro"]) for row in labels}
+    scores = result(models.cell_risk_scores)
+    assert len(scores) == len(means) == 4 * forecasts.cell.nunique()
+    for cell, period, day, *area, score in scores.itertuples(index=False):
+        assert (str(day), score) == ("2026-06-15", pytest.approx(means[cell, period]))
+        assert tuple(area) == names.get(cell, ("DESCONHECIDO",) * 2)
+    assert bench.spark.table(f"{PREVIEW_DATABASE}.cell_risk_scores").count() == len(scores)
+
+
+def test_the_forecast_covers_quiet_cells_and_beats_every_constant(bench, result, table):
+    found = result(models.forecast_cell_severity).set_index(["cell", "periodo_dia"])
+    years = table.dataocorrencia.map(lambda day: day and day.year)
+    cells = {row["cell"] for row in run_sql(mesh_sql.CELL_UNIVERSE, bench.data_dir)}
+    assert found.index.is_unique and len(found) == 4 * len(cells | set(table.cell[years < 2025]))
+    for year, column in [(2024, "prior_severity"), (2025, "actual_severity")]:
+        sums = table[years == year].groupby(["cell", "sazon_periodo"])[LABEL].sum()
+        assert list(found[column]) == list(sums.reindex(found.index, fill_value=0))
+
+    def deviance(mu) -> float:
+        y = found.actual_severity
+        return 2 * (y**0.4 / -0.24 + y * mu**-0.6 / 0.6 + mu**0.4 / 0.4).mean()
+
+    assert (found.expected_severity > 0).all()
+    assert deviance(found.expected_severity) < 0.85 * deviance(found.actual_severity.mean())
+
+
+def test_the_forecast_ignores_its_own_year_and_needs_no_past(bench, result, lake):
+    earlier = bench.described_incidents.where("event_year < 2025").repartition(3)
+    again = forecast.forecast_severity(earlier, bench.universe, lake).drop("actual_severity")
+    assert_same_rows(again, result(models.forecast_cell_severity)[again.columns].to_dict("records"))
+    quiet = forecast.forecast_severity(earlier.limit(0), bench.universe, lake)
+    assert all(0 < row.expected_severity < 1e-9 for row in quiet.collect())

@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from riskmesh.operators.joins import lookup_join
-from riskmesh.plans import incidents, maps
-from riskmesh.queries import features, spatial
+from riskmesh.plans import geocoding, incidents, maps
+from riskmesh.plans.refresh import MESH_TABLES
+from riskmesh.queries import features, models, spatial, streams
 from riskmesh.sources.tables import read_table
+from tests.support import numbered_reports, read_rows, setting, write_tables
 
 
 @pytest.fixture
@@ -27,21 +29,59 @@ def plan_of(capsys):
     [features.expand_scenarios, spatial.sector_highway_distance, spatial.poi_crime_exposure],
 )
 def test_no_step_pairs_all_rows_leaves_the_jvm_or_uses_one_task(
-    spark, small_dir, query, monkeypatch, plan_of
+    spark, small_dir, query, written, plan_of
 ):
-    written, write = [], DataFrameWriter.parquet
-
-    def spy(writer, *args, **options):
-        written.append(writer._df)
-        write(writer, *args, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
     result = query(spark, small_dir)
     assert written
     for plan in map(plan_of, [*written, result]):
         assert not re.search("Cartesian|NestedLoop|EvalPython|InArrow|SinglePartition", plan)
 
 
+def test_points_are_tested_against_polygons_once(spark, small_dir, no_broadcast, written, plan_of):
+    result = spatial.label_reports_by_polygon(spark, small_dir)
+    plans = (plan_of(frame, "simple") for frame in [*written, result])
+    assert sum(len(re.findall(r"Join \[level", plan)) for plan in plans) == 1
+
+
+@pytest.mark.parametrize(
+    "query", [models.prediction_quality_matrix, models.neighbourhood_alert_board]
+)
+def test_rows_are_scored_once_and_summaries_join_nothing(
+    spark, small_dir, query, no_broadcast, written, plan_of
+):
+    result = query(spark, small_dir, round_limit=2)
+    assert "Join" not in plan_of(result)
+    assert sum(plan_of(frame, "simple").count("ArrowEvalPython") for frame in written) == 1
+
+
+def test_stored_incidents_are_not_copied_on_their_way_to_training(spark, small_dir, written):
+    features.build_training_table(spark, small_dir)
+    assert sum("label_peso_risco" in frame.columns for frame in written) == 1
+
+
+def test_a_stream_spreads_a_hot_address_and_keeps_gps_rows_out_of_the_joins(
+    spark, small_dir, tmp_path, no_broadcast, monkeypatch
+):
+    hot = {"municipio": "Crowded", "bairro": "Centro", "dataocorrencia": "2024-01-01"}
+    reports = numbered_reports(*[hot, hot | {"latitude": "-23.5", "longitude": "-46.6"}] * 6000)
+    tables = {name: read_rows(small_dir, name) for name in MESH_TABLES}
+    per_task = []
+
+    def spy(facts, *args, **options):
+        joined = lookup_join(facts, *args, **options)
+        if "row_id" in facts.columns:
+            with setting(facts.sparkSession, "spark.sql.adaptive.enabled", "false"):
+                by_task = joined.groupBy(F.spark_partition_id())
+                tasks = by_task.agg(F.count("*"), F.max("address_cell"))
+                per_task.extend(rows for _, rows, _ in tasks.collect())
+        return joined
+
+    monkeypatch.setattr(geocoding, "lookup_join", spy)
+    with setting(spark, "spark.sql.shuffle.partitions", "64"):
+        streams.stream_cell_history(spark, write_tables(tmp_path, police_reports=reports, **tables))
+    assert sum(per_task) == 6000 and max(per_task) < 2 * 6000 / 64
+
+
 def test_only_the_needed_report_fields_are_read(spark, small_dir, plan_of):
     plan = plan_of(spatial.neighbour_cell_risk(spark, small_dir))
     (schema,) = re.findall("ReadSchema: struct<(.*)>", plan)

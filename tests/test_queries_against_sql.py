@@ -44,6 +44,7 @@ STATEMENTS = {
     mesh.locate_street_faces: mesh_sql.LOCATE_STREET_FACES,
     mesh.label_cells: mesh_sql.LABEL_CELLS,
     mesh.build_gazetteer: mesh_sql.GAZETTEER,
+    mesh.flatten_gazetteer: mesh_sql.STREET_DIRECTORY,
     mesh.cell_social_stats: mesh_sql.CELL_SOCIAL_STATS,
     mesh.cell_business_pivot: mesh_sql.CELL_BUSINESS_COUNTS,
     mesh.cell_universe: mesh_sql.CELL_UNIVERSE,
@@ -62,12 +63,16 @@ STATEMENTS = {
     incidents.cell_year_history: incidents_sql.CELL_YEAR_HISTORY,
     incidents.cell_severity_index: incidents_sql.CELL_SEVERITY_INDEX,
     incidents.neighbourhood_crime_rates: incidents_sql.NEIGHBOURHOOD_CRIME_RATES,
+    incidents.build_zoom_levels: incidents_sql.ZOOM_LEVELS,
+    incidents.hotspot_hit_rate: incidents_sql.HOTSPOT_HIT_RATES,
+    incidents.score_roads: incidents_sql.ROAD_SCORES,
     streams.stream_incident_ingestion: incidents_sql.INCIDENT_TABLE,
     streams.stream_cell_history: incidents_sql.CELL_YEAR_HISTORY,
     features.build_training_table: features_sql.TRAINING_TABLE,
     features.check_training_table: features_sql.TRAINING_TABLE_CHECKS,
     features.temporal_split: features_sql.TEMPORAL_SPLIT,
     features.severity_distribution: features_sql.SEVERITY_DISTRIBUTION,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     features.encode_categories: features_sql.CATEGORY_ENCODINGS,
     features.cell_profiles: features_sql.CELL_PROFILES,
     features.expand_scenarios: features_sql.SCENARIOS,
@@ -132,6 +137,8 @@ def test_result_is_the_same_when_nothing_may_be_broadcast(spark, odd_dir, no_bro
     mesh.mesh_coverage,
     mesh.upsert_registry_extracts,
     incidents.geocode_funnel,
+    incidents.build_zoom_levels,
+    incidents.hotspot_hit_rate,
     features.build_training_table,
     features.temporal_split,
     reports.monthly_city_trends,

@@ -9,7 +9,10 @@ import pytest
 
 from riskmesh.functions.privacy import Secrets
 from riskmesh.plans import publishing, refresh
+from riskmesh.queries import models
+from riskmesh.queries.incidents_sql import GEOCODE_FUNNEL
 from riskmesh.sources import filesystem
+from tests.support import run_sql
 
 
 @pytest.fixture
@@ -61,3 +64,20 @@ def test_inputs_are_checked_before_any_stage_starts(job, tmp_path):
     with pytest.raises(FileNotFoundError, match="police_reports"):
         refresh.run_refresh(replace(job, input_folder=str(tmp_path)))
     assert not Path(job.lake.root).exists()
+
+
+def test_the_operations_report_follows_the_audits_of_a_refresh(spark, small_dir):
+    rows = {row.stage: row for row in models.operations_report(spark, small_dir, 3).collect()}
+    stages, whole = [rows.pop(stage.name) for stage in refresh.STAGES], rows.pop("TOTAL")
+    (funnel,) = (row for row in run_sql(GEOCODE_FUNNEL, small_dir) if row["scope"] == "TOTAL")
+    recovery, nothing = (funnel["recovered"], funnel["kept_pct"]), (None, None, None)
+    assert not rows and whole[1:4] == (stages[-1].output_rows, *recovery) and whole.mae > 0
+    assert [row[2:5] for row in stages] == [
+        nothing, nothing, (*recovery, None), nothing, (None, None, whole.mae), nothing, nothing
+    ]
+    assert stages[2].output_rows == stages[3].output_rows == funnel["kept"]
+    times = [moment for row in stages for moment in (row.started_at, row.finished_at)]
+    assert times == sorted(times) and (whole.started_at, whole.finished_at) == (times[0], times[-1])
+    for row in [*stages, whole]:
+        seconds = (row.finished_at - row.started_at).total_seconds()
+        assert 0 < row.duration_s == pytest.approx(seconds, abs=0.0051)
