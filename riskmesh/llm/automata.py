@@ -137,7 +137,7 @@ def _by_class(counts: Counter) -> Counter:
 
 
 def _smoothed(counts: Counter, prior: dict[str, float]) -> dict[str, float]:
-    """Pull counts towards a prior, as strongly as best predicts each sighting from all the others."""
+    """Pull counts towards a prior, as strongly as best predicts each sighting from the others."""
     seen = counts.total()
 
     def held_out(strength: float) -> float:

@@ -33,7 +33,7 @@ def normalised_line(line: Column) -> Column:
 def judge_by_frequent_lines(
     documents: DataFrame, host: str = "source", limits: LineLimits = LineLimits()
 ) -> DataFrame:
-    """Per `doc_id`: its `removed_lines`, numbered from 0, `line_chars`, `lost_chars` and `depleted`.
+    """Per `doc_id`: `removed_lines`, numbered from 0, `line_chars`, `lost_chars` and `depleted`.
 
     Only 64-bit hashes of lines are shuffled. A line counts once per document, and the documents of
     a frequent line or a large host are counted in many tasks before they are added up.
@@ -76,7 +76,7 @@ def judge_by_frequent_lines(
 def remove_frequent_lines(
     documents: DataFrame, host: str = "source", limits: LineLimits = LineLimits()
 ) -> DataFrame:
-    """The documents that `judge_by_frequent_lines` keeps, with all columns but without those lines."""
+    """The documents that `judge_by_frequent_lines` keeps, whole but for the removed lines."""
     documents = one_row_per_id(documents)
     kept = judge_by_frequent_lines(documents, host, limits).where("NOT depleted")
     rows = texts_of(documents, F.struct("*").alias("row")).join(kept, "doc_id")

@@ -92,7 +92,7 @@ def mix_sources(
 def source_targets(
     measured: DataFrame, weights: DataFrame, share: float, max_epochs: int
 ) -> DataFrame:
-    """Each `source` with its `source_size` and `target`: its part by weight of `share` of all sizes.
+    """Per `source`, `source_size` and as `target` its part by weight of `share` of all sizes.
 
     A target stops at `max_epochs` times the source's size, and the excess is shared again by weight
     until none is above. A source without a positive weight gets nothing.

@@ -56,7 +56,7 @@ def non_negative_risk(
 
 
 def fit_weights(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The weights of least non-negative risk. That is not convex, so a convex fit gives the start."""
+    """The weights of least non-negative risk. It is not convex, so a convex fit starts it off."""
     return _descend(
         lambda weights: non_negative_risk(weights, positive, unlabelled, prior)[1],
         _tell_apart(positive, unlabelled),

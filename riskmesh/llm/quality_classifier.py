@@ -44,7 +44,7 @@ _USUAL_RANGE = (0.02, 0.98)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weighs how far each of a text's `MEASURES` lies below or above the trusted documents' range."""
+    """Weighs how far each of a text's `MEASURES` lies outside the trusted documents' range."""
 
     low: np.ndarray
     high: np.ndarray
@@ -133,7 +133,9 @@ def _fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     return QualityModel(low, high, scale, weights, prior)
 
 
-def _excess(measures: np.ndarray, low: np.ndarray, high: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _excess(
+    measures: np.ndarray, low: np.ndarray, high: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
     """A constant, then how far each measure is below the usual range, then how far above."""
     outside = np.hstack([(low - measures) / scale, (measures - high) / scale])
     return np.column_stack([np.ones(len(measures)), np.log1p(np.maximum(outside, 0))])

@@ -23,7 +23,7 @@ from riskmesh.sources.scratch import materialize, materialize_observed
 
 
 class Rule(NamedTuple):
-    """A match is a span if its `group`, the credential itself, has `shortest` characters or more."""
+    """A match is a span if its `group`, the credential itself, is at least `shortest` long."""
 
     kind: str
     pattern: re.Pattern

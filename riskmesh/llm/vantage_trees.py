@@ -1,7 +1,7 @@
 """Vantage-point trees (Yianilos, 1993) for finding all close pairs of 64-bit fingerprints.
 
 A node parts fingerprints by their Hamming distance to its vantage point. By the triangle
-inequality, two fingerprints within `reach` of each other differ by at most `reach` in that distance.
+inequality, two that lie within `reach` of each other differ by at most `reach` in that distance.
 The inner branch therefore overlaps the boundary by `reach`, and then no close pair straddles the
 two branches: each can be searched with no look at the other.
 
@@ -54,7 +54,7 @@ def route(tree: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np
 
 
 def close_pairs(points: np.ndarray, half: int, max_distance: int) -> Iterator[np.ndarray]:
-    """Lots of position pairs within `max_distance`. Both halves together find each at least once."""
+    """Lots of position pairs within `max_distance`. The two halves find each at least once."""
     for _, split, members in _grow(points, half, max_distance, LEAF_SIZE):
         if split is None:
             leaf, step = points[members], max(1, _COMPARISONS_AT_ONCE // max(len(members), 1))
