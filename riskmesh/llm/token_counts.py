@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from itertools import compress, repeat
-from operator import mul, not_
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmesh.llm.corpus import map_rows, texts_of
-from riskmesh.llm.tokenizer import SharedTokenizer
+from riskmesh.llm.corpus import map_rows, map_texts, texts_of
+from riskmesh.llm.tokenizer import SPECIAL, SharedTokenizer
 from riskmesh.operators.joins import lookup_join
 from riskmesh.sources.scratch import materialize
 
@@ -41,15 +40,17 @@ def count_tokens(
     common = _common_pieces(texts.sample(fraction=fraction, seed=1), tokenizer, common_pre_tokens)
     common = spark.sparkContext.broadcast(common)
 
-    def join_common(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, frequencies, specials in _frequencies(rows, tokenizer):
-            pieces = list(map(common.value.get, frequencies, repeat(0)))
-            counted = specials + sum(map(mul, pieces, frequencies.values()))
-            rare = list(compress(frequencies.items(), map(not_, pieces)))
-            yield doc_id, len(text.encode()), counted, rare
-
-    schema = "doc_id bigint, n_bytes bigint, common_tokens bigint, rare map<string,int>"
-    rows = map_rows(texts, join_common, schema)
+    def join_common(batch: pa.Array) -> list:
+        rows, pre_tokens, frequencies = _frequencies(batch, tokenizer)
+        places = pc.index_in(pre_tokens.dictionary, common.value["pre_token"])
+        pieces = common.value["pieces"].take(places).fill_null(0).to_numpy()[pre_tokens.indices]
+        counted = np.bincount(rows, pieces * frequencies, len(batch)).astype(np.int64)
+        left = np.flatnonzero(pieces == 0)
+        starts, names = _starts(rows[left], len(batch)), pre_tokens.take(left).dictionary_decode()
+        return [counted, pa.MapArray.from_arrays(starts, names, frequencies[left])]
+
+    sized = texts.withColumn("n_bytes", F.octet_length("text").cast("bigint"))
+    rows = map_texts(sized, join_common, "common_tokens bigint, rare map<string,bigint>")
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     rare = rows.select("row", F.explode("rare").alias("pre_token", "frequency"))
     pieces = materialize(_count_pieces(rare.select("pre_token").distinct(), tokenizer))
@@ -63,42 +64,40 @@ def count_tokens(
     )
 
 
-def _frequencies(rows: Iterator[tuple], tokenizer: SharedTokenizer) -> Iterator[tuple]:
-    """To each id and text, add its pre-token frequencies and its number of special strings."""
-    added = [token.content for token in tokenizer.library.get_added_tokens_decoder().values()]
-    special = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
-    for doc_id, text in rows:
-        frequencies, between = Counter(), special.split(text)
-        for part in between:
-            frequencies.update(tokenizer.pre_tokens(part))
-        yield doc_id, text, frequencies, len(between) - 1
+def _frequencies(texts: pa.Array, tokenizer: SharedTokenizer) -> tuple:
+    """For each text in turn and each distinct pre-token in it: the row, that, and its frequency."""
+    rows, pre_tokens = tokenizer.pre_tokens(texts)
+    pairs, frequencies = np.unique(rows << 32 | pre_tokens.indices.to_numpy(), return_counts=True)
+    distinct = pa.DictionaryArray.from_arrays(pairs.astype(np.int32), pre_tokens.dictionary)
+    return pairs >> 32, distinct, frequencies
+
+
+def _starts(rows: np.ndarray, count: int) -> np.ndarray:
+    """The list offsets of `count` rows, given the row of each entry."""
+    return np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)
 
 
 def _count_pieces(pre_tokens: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        model = tokenizer.library.model
-        return ((pre_token, len(model.tokenize(pre_token))) for (pre_token,) in rows)
+        cut = tokenizer.library.model.tokenize
+        return ((unit, 1 if unit == SPECIAL else len(cut(unit))) for (unit,) in rows)
 
     return map_rows(pre_tokens, count, "pre_token string, pieces bigint")
 
 
-def _common_pieces(sample: DataFrame, tokenizer: SharedTokenizer, most: int) -> dict[str, int]:
+def _common_pieces(sample: DataFrame, tokenizer: SharedTokenizer, most: int) -> pa.Table:
     """The piece counts of at most `most` short pre-tokens: those found in the most documents."""
 
-    def list_pre_tokens(rows: Iterator[tuple]) -> Iterator[tuple]:
-        seen = Counter()
-        for _, _, frequencies, _ in _frequencies(rows, tokenizer):
-            seen.update(frequencies.keys())
-            if len(seen) > most:
-                yield from seen.items()
-                seen.clear()
-        yield from seen.items()
+    def list_pre_tokens(batch: pa.Array) -> list[pa.Array]:
+        rows, pre_tokens, _ = _frequencies(batch, tokenizer)
+        return [pa.ListArray.from_arrays(_starts(rows, len(batch)), pre_tokens.dictionary_decode())]
 
     seen = materialize(
-        map_rows(sample, list_pre_tokens, "pre_token string, documents bigint")
-        .where(F.length("pre_token") <= LONGEST_COMMON_PRE_TOKEN)
+        map_texts(sample, list_pre_tokens, "pre_tokens array<string>")
+        .select(F.explode("pre_tokens").alias("pre_token"))
+        .where(F.octet_length("pre_token") <= LONGEST_COMMON_PRE_TOKEN)
         .groupBy("pre_token")
-        .agg(F.sum("documents").alias("documents"))
+        .agg(F.count("*").alias("documents"))
     )
     too_rare, taken = 0, 0
     for documents, pre_tokens in sorted(seen.groupBy("documents").count().collect(), reverse=True):
@@ -107,4 +106,4 @@ def _common_pieces(sample: DataFrame, tokenizer: SharedTokenizer, most: int) ->
             too_rare = documents
             break
     common = seen.where(F.col("documents") > too_rare).select("pre_token")
-    return dict(zip(*_count_pieces(common, tokenizer).toArrow().to_pydict().values()))
+    return _count_pieces(common, tokenizer).toArrow().combine_chunks()

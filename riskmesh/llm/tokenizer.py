@@ -12,23 +12,25 @@ import re
 import string
 import struct
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 from unicodedata import is_normalized
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from riskmesh.llm.corpus import WHITE_SPACE, in_lots, segments
+from riskmesh.llm.corpus import WHITE_SPACE, in_lots
 
 ID_BYTES = 4
+# The pre-token that stands for any special string.
+SPECIAL = ""
 CACHED_WORDS = 1_000_000
 LONGEST_CACHED_WORD = 48
 
 _LOT_BYTES = 16 << 20
-_SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+_SPACES = re.findall(f"[{WHITE_SPACE}]", "".join(map(chr, range(0x10000))))
 _NOT_PLAIN = "\0"
 _PROBE = "It's 12 o'clock.\n\nTwo  spaces,\ta camelCase \n and ΟΔΟΣ, é日本語x?! "
 
@@ -61,18 +63,23 @@ class SharedTokenizer:
         """Append to each row the `id_bytes` of the text that it ends with."""
         words = self._words()
         for lot in in_lots(rows, _LOT_BYTES):
-            split = words.split([row[-1] for row in lot])
+            split = words.split(pa.array([row[-1] for row in lot], pa.large_string()))
             coded = split.flatten().dictionary_encode()
-            distinct = map(words.ids.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
-            ids = pa.array(list(distinct), pa.large_binary()).take(coded.indices)
+            ids = words.ids.of_all(coded.dictionary, pa.large_binary()).take(coded.indices)
             by_text = pa.ListArray.from_arrays(split.offsets, ids)
             for row, joined in zip(lot, pc.binary_join(by_text, pa.scalar(b"", ids.type))):
                 yield *row, joined.as_py()
 
-    def pre_tokens(self, text: str) -> Iterator[str]:
-        """The units that the model cuts into pieces, for a text without special strings."""
-        words = chain.from_iterable(map(_SPACED_WORD.findall, segments(text)))
-        return chain.from_iterable(map(self._words().pre_tokens.__getitem__, words))
+    def pre_tokens(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+        """The units that the model cuts into pieces, preceded by the row of each one's text."""
+        words = self._words()
+        split = words.split(texts)
+        coded = split.flatten().dictionary_encode()
+        distinct = words.pre_tokens.of_all(coded.dictionary, pa.list_(pa.string()))
+        units = distinct.flatten().dictionary_encode()
+        by_word = pa.ListArray.from_arrays(distinct.offsets, units.indices).take(coded.indices)
+        rows = pc.list_parent_indices(split).take(pc.list_parent_indices(by_word))
+        return rows.to_numpy(), pa.DictionaryArray.from_arrays(by_word.flatten(), units.dictionary)
 
     def _words(self) -> _Words:
         state = self._state.value
@@ -93,6 +100,9 @@ class _Memo(dict):
             self[word] = value
         return value
 
+    def of_all(self, words: pa.Array, kind: pa.DataType) -> pa.Array:
+        return pa.array(list(map(self.__getitem__, words.to_numpy(zero_copy_only=False))), kind)
+
 
 class _Words:
     """One worker's tokenizer, with the `ids` and `pre_tokens` of words.
@@ -105,24 +115,20 @@ class _Words:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
+        self._special = re.compile("|".join(longest_first) or "(?!)")
         self._pieces, self._letters = self.library.model.tokenize, _Memo(self._spell_letter)
-        self._drops_space = self._encodes_like(_PROBE.split(), _PROBE)
-        if not self._encodes_like(_SPACED_WORD.findall(_PROBE), _PROBE):
+        drops_space = self._encodes_like(_PROBE.split(), _PROBE)
+        self.split = pc.ascii_split_whitespace if drops_space else _spaced_words
+        (spaced,) = _spaced_words(pa.array([_PROBE])).to_pylist()
+        if not self._encodes_like(spaced, _PROBE):
             raise ValueError("this tokenizer's tokens depend on neighbouring words")
 
         self.ids, self.pre_tokens = _Memo(self._spelt_ids), _Memo(self._spelt_pre_tokens)
-        added = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        probes = [*_SPACED_WORD.findall(_PROBE), *added]
-        if any(self.ids[word] != self._library_ids(word) for word in probes):
+        if any(self.ids[word] != self._library_ids(word) for word in spaced + added):
             self.ids, self.pre_tokens = _Memo(self._library_ids), _Memo(self._library_pre_tokens)
 
-    def split(self, texts: list[str]) -> pa.ListArray:
-        """Each text's words, with the white space before them unless the tokenizer drops it."""
-        if self._drops_space:
-            return pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-        words = map(_SPACED_WORD.findall, texts)
-        return pa.concat_arrays([pa.array([own], pa.list_(pa.large_string())) for own in words])
-
     def _encodes_like(self, words: list[str], text: str) -> bool:
         return b"".join(map(self._library_ids, words)) == self._library_ids(text)
 
@@ -130,9 +136,12 @@ class _Words:
         return id_bytes(*self.library.encode(word, add_special_tokens=False).ids)
 
     def _library_pre_tokens(self, word: str) -> tuple[str, ...]:
-        if (normalizer := self.library.normalizer) is not None:
-            word = normalizer.normalize_str(word)
-        return tuple([part for part, _ in self.library.pre_tokenizer.pre_tokenize_str(word)])
+        normalizer, cut = self.library.normalizer, self.library.pre_tokenizer.pre_tokenize_str
+        units = []
+        for plain in self._special.split(word):
+            plain = plain if normalizer is None else normalizer.normalize_str(plain)
+            units += [*(unit for unit, _ in cut(plain)), SPECIAL]
+        return tuple(units[:-1])
 
     def _spelt_ids(self, word: str) -> bytes:
         stem = word.rstrip(string.punctuation)
@@ -159,3 +168,21 @@ class _Words:
         before = "" if letter == " " else "a"
         parts = self._library_pre_tokens(f"{before}{letter}a")
         return parts[0][len(before) : -1] if len(parts) == 1 else _NOT_PLAIN
+
+
+def _spaced_words(texts: pa.Array) -> pa.ListArray:
+    """Cut each text before every space or line feed that surely follows no white space."""
+    texts = pa.concat_arrays([texts.cast(pa.large_string())])
+    _, bounds, data = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(texts) + 1)
+    raw = np.frombuffer(data, np.uint8, bounds[-1])
+    may_end_space = np.zeros((256, 256), bool)
+    for *leading, last in map(str.encode, _SPACES):
+        may_end_space[leading[-1] if leading else slice(None), last] = True
+    gaps = np.flatnonzero((raw == ord(" ")) | (raw == ord("\n")))
+    cuts = np.zeros(len(raw) + 1, bool)
+    cuts[gaps] = ~may_end_space[raw.take(gaps - 2, mode="clip"), raw.take(gaps - 1, mode="clip")]
+    cuts[bounds] = True
+    starts = np.flatnonzero(cuts)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), words)
