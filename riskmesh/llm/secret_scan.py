@@ -131,9 +131,12 @@ class _Background:
 
     def __init__(self, values: DataFrame) -> None:
         reading = "if(value = upper(value), lower(value), value)"
-        symbols = values.selectExpr(f"split(concat(' ', {reading}, ' '), '') AS all")
-        pairs = "transform(sequence(1, size(all) - 1), at -> concat(all[at - 1], all[at]))"
-        counted = symbols.selectExpr(f"explode({pairs}) AS pair").groupBy("pair").count()
+        counted = (
+            values.selectExpr(f"binary(concat(' ', {reading}, ' ')) AS padded")
+            .selectExpr("padded", "explode(sequence(1, length(padded) - 1)) AS place")
+            .groupBy(F.expr("string(substring(padded, place, 2))"))
+            .count()
+        )
         self._pairs, self._firsts = dict(counted.collect()), Counter()
         for pair, count in self._pairs.items():
             self._firsts[pair[0]] += count
