@@ -7,6 +7,7 @@ that it has not met before. A tokenizer that fails a probe of this is refused.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import string
@@ -26,11 +27,13 @@ from riskmesh.llm.corpus import WHITE_SPACE, in_lots
 ID_BYTES = 4
 # The pre-token that stands for any special string.
 SPECIAL = ""
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 48
 
 _LOT_BYTES = 16 << 20
 _SPACES = re.findall(f"[{WHITE_SPACE}]", "".join(map(chr, range(0x10000))))
+# Stands before each pre-token of a remembered word. UTF-8 never has this byte.
+_UNIT_MARK = b"\xff"
 _NOT_PLAIN = "\0"
 _PROBE = "It's 12 o'clock.\n\nTwo  spaces,\ta camelCase \n and ΟΔΟΣ, é日本語x?! "
 
@@ -46,7 +49,7 @@ def id_bytes(*ids: int) -> bytes:
 
 
 class SharedTokenizer:
-    """Made on the driver and used in tasks. It adds no tokens and never truncates or pads."""
+    """Made once per job and used in its tasks. It adds no tokens and never truncates or pads."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         definition = Path(path).read_text("utf-8")
@@ -75,8 +78,9 @@ class SharedTokenizer:
         words = self._words()
         split = words.split(texts)
         coded = split.flatten().dictionary_encode()
-        distinct = words.pre_tokens.of_all(coded.dictionary, pa.list_(pa.string()))
-        units = distinct.flatten().dictionary_encode()
+        marked = words.pre_tokens.of_all(coded.dictionary, pa.binary())
+        distinct = pc.list_slice(pc.split_pattern(marked, _UNIT_MARK), 1)
+        units = distinct.flatten().cast(pa.string()).dictionary_encode()
         by_word = pa.ListArray.from_arrays(distinct.offsets, units.indices).take(coded.indices)
         rows = pc.list_parent_indices(split).take(pc.list_parent_indices(by_word))
         return rows.to_numpy(), pa.DictionaryArray.from_arrays(by_word.flatten(), units.dictionary)
@@ -84,6 +88,8 @@ class SharedTokenizer:
     def _words(self) -> _Words:
         state = self._state.value
         if "words" not in state:
+            # An earlier job's words refer to each other, so only a collection frees them.
+            gc.collect()
             state["words"] = _Words(state["definition"])
         return state["words"]
 
@@ -135,13 +141,16 @@ class _Words:
     def _library_ids(self, word: str) -> bytes:
         return id_bytes(*self.library.encode(word, add_special_tokens=False).ids)
 
-    def _library_pre_tokens(self, word: str) -> tuple[str, ...]:
+    def _library_pre_tokens(self, word: str) -> bytes:
+        return b"".join(_UNIT_MARK + unit.encode() for unit in self._units(word))
+
+    def _units(self, word: str) -> list[str]:
         normalizer, cut = self.library.normalizer, self.library.pre_tokenizer.pre_tokenize_str
         units = []
         for plain in self._special.split(word):
             plain = plain if normalizer is None else normalizer.normalize_str(plain)
             units += [*(unit for unit, _ in cut(plain)), SPECIAL]
-        return tuple(units[:-1])
+        return units[:-1]
 
     def _spelt_ids(self, word: str) -> bytes:
         stem = word.rstrip(string.punctuation)
@@ -151,11 +160,11 @@ class _Words:
             return self.ids[stem] + self.ids[word[len(stem) :]]
         return id_bytes(*[piece.id for piece in self._pieces(spelt)])
 
-    def _spelt_pre_tokens(self, word: str) -> tuple[str, ...]:
+    def _spelt_pre_tokens(self, word: str) -> bytes:
         stem = word.rstrip(string.punctuation)
         if (spelt := self._spell(stem)) is None:
             return self._library_pre_tokens(word)
-        return spelt, *self.pre_tokens[word[len(stem) :]]
+        return _UNIT_MARK + spelt.encode() + self.pre_tokens[word[len(stem) :]]
 
     def _spell(self, stem: str) -> str | None:
         """The one pre-token of letters after an optional space; None for anything else."""
@@ -166,7 +175,7 @@ class _Words:
 
     def _spell_letter(self, letter: str) -> str:
         before = "" if letter == " " else "a"
-        parts = self._library_pre_tokens(f"{before}{letter}a")
+        parts = self._units(f"{before}{letter}a")
         return parts[0][len(before) : -1] if len(parts) == 1 else _NOT_PLAIN
 
 
