@@ -257,7 +257,7 @@ def _parser() -> ArgumentParser:
         job.add_argument("--database", default=publishing.DEFAULT_DATABASE)
     for job in (load, workbooks):
         job.add_argument("--years", type=int, nargs="+", help="delivery years; default all")
-    for job in (load, workbooks, stream):
+    for job in (load, workbooks, changed, stream):
         job.add_argument("--gps-only", action="store_true", help="do not match addresses")
     return parser
 

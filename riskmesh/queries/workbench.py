@@ -17,6 +17,7 @@ from riskmesh.plans.incidents import read_incidents
 from riskmesh.plans.mesh import Mesh, cell_universe
 from riskmesh.plans.refresh import MESH_TABLES, Refresh
 from riskmesh.session import run_together
+from riskmesh.sources import filesystem
 from riskmesh.sources.lake import Lake
 from riskmesh.sources.scratch import materialize
 from riskmesh.sources.tables import read_table, stream_table
@@ -144,8 +145,9 @@ class Workbench:
     @once
     def scoring_run(self) -> dossier.ScoringRun:
         """The stored dossier. It needs the model, but none of the audits of its training."""
-        model, _ = training.fit_risk_model(training.split(self.training_table), self.boosting)
-        model.save(self.lake, training.RISK_MODEL)
+        if not filesystem.exists(self.spark, self.lake.path(training.RISK_MODEL)):
+            model, _ = training.fit_risk_model(training.split(self.training_table), self.boosting)
+            model.save(self.lake, training.RISK_MODEL)
         return dossier.build_dossier(self.training_table, self.lake)
 
     @once
