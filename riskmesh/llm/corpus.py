@@ -83,7 +83,7 @@ def map_texts(frame: DataFrame, function: Callable[[pa.Array], Sequence], added:
             columns = [*(batch[name] for name in passed.names), *function(batch["text"])]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
-    return _in_small_batches(frame).mapInArrow(run, schema)
+    return in_small_batches(frame).mapInArrow(run, schema)
 
 
 def map_rows(
@@ -98,7 +98,7 @@ def map_rows(
         for made in in_lots(function(rows), BATCH_BYTES):
             yield pa.RecordBatch.from_arrays(list(map(list, zip(*made))), schema=arrow_schema)
 
-    return _in_small_batches(frame).mapInArrow(run, struct)
+    return in_small_batches(frame).mapInArrow(run, struct)
 
 
 def in_lots(rows: Iterable[tuple], lot_bytes: int) -> Iterator[list[tuple]]:
@@ -114,7 +114,7 @@ def in_lots(rows: Iterable[tuple], lot_bytes: int) -> Iterator[list[tuple]]:
         yield lot
 
 
-def _in_small_batches(frame: DataFrame) -> DataFrame:
+def in_small_batches(frame: DataFrame) -> DataFrame:
     """Lower the session's Arrow batch size, unless the caller chose one.
 
     Text takes many times its size once it is split into words, which the default does not expect.

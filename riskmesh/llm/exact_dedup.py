@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.llm.corpus import map_texts, one_row_per_id, single_spaced, texts_of
+from riskmesh.llm.id_filter import split_by_ids
 from riskmesh.operators.joins import lookup_join
 from riskmesh.sources.scratch import materialize, materialize_observed
 
@@ -116,7 +117,8 @@ def _confirm(texts: DataFrame, suspects: DataFrame, chunk_bytes: int) -> DataFra
     """
     confirmed = []
     while True:
-        chunks = _chunks(texts.join(suspects, "doc_id"), chunk_bytes)
+        doubtful, _ = split_by_ids(texts, suspects)
+        chunks = _chunks(doubtful.join(suspects, "doc_id"), chunk_bytes)
         disputes, seen = materialize_observed(
             chunks.groupBy("keep_id", "chunk_no")
             .agg(F.count_distinct("text").alias("variants"))

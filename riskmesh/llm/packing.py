@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.llm.corpus import map_rows, texts_of
+from riskmesh.llm.id_filter import split_by_ids
 from riskmesh.llm.tokenizer import ID_BYTES, SharedTokenizer, id_bytes
+from riskmesh.sources.scratch import materialize_observed
 
 SEQUENCE_SCHEMA = """
     sequence_id bigint, n_tokens bigint, ids binary,
@@ -64,8 +66,8 @@ def pack_documents(
     tokenizer, end = SharedTokenizer(documents.sparkSession, tokenizer_path), id_bytes(end_id)
 
     def pieces_of(rows: Iterable[tuple]) -> Iterator[Piece]:
-        for _, doc_id, copy, text in rows:
-            ids = tokenizer.encode(text) + end
+        for _, doc_id, copy, _, ids in rows:
+            ids += end
             tokens, start = len(ids) // ID_BYTES, 0
             for length in piece_lengths(tokens, capacity, slack):
                 stretch = ids[start * ID_BYTES : (start + length) * ID_BYTES]
@@ -73,7 +75,7 @@ def pack_documents(
                 start += length
 
     def pack_lanes(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for lane, in_lane in groupby(rows, itemgetter(0)):
+        for lane, in_lane in groupby(tokenizer.with_ids(rows), itemgetter(0)):
             for number, pieces in enumerate(fill_sequences(pieces_of(in_lane), capacity)):
                 yield lane << _POSITION_BITS | number, *_assemble(pieces, capacity, pad_id)
 
@@ -97,7 +99,7 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
 
 
 def piece_lengths(tokens: int, capacity: int, slack: int) -> Iterator[int]:
-    """Cut off the largest slot that can be filled, until the rest nearly fills a slot of its own."""
+    """Cut off the largest slot that can be filled, until the rest nearly fills its own slot."""
     while tokens:
         per_sequence = capacity // tokens
         fits_well = per_sequence and capacity // per_sequence - tokens <= slack
@@ -138,17 +140,18 @@ def _assemble(pieces: list[Piece], capacity: int, pad_id: int) -> tuple[int, byt
 
 def _deal_into_lanes(texts: DataFrame, lane_documents: int) -> DataFrame:
     """`lane`, `doc_id`, `copy` and `text`, with each lane together and in a repeatable order."""
-    rows, ids = texts.agg(F.count("*"), F.count_distinct(F.struct("doc_id"))).first()
-    lanes = max(1, round(rows / lane_documents))
-    if rows == ids:
-        counted = texts.withColumn("count", F.lit(1).cast("bigint"))
-    else:
-        counted = texts.groupBy("doc_id", "text").count()
+    lanes = max(1, round(texts.count() / lane_documents))
+    tasks = min(lanes, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    repeated, seen = materialize_observed(
+        texts.groupBy("doc_id").count().where("count > 1"), "count(*) AS ids"
+    )
+    doubtful, single = split_by_ids(texts, repeated) if seen["ids"] else (texts.limit(0), texts)
+    counted = doubtful.groupBy("doc_id", "text").count().union(single.select("*", F.lit(1)))
     # A text travels once to each lane that gets a copy, and is repeated only there.
     return (
         counted.withColumn("first", F.expr(f"explode(sequence(0, least(count, {lanes}) - 1))"))
         .withColumn("lane", F.expr(f"(pmod(xxhash64(doc_id), {lanes}) + first) % {lanes}"))
-        .repartitionById(lanes, F.col("lane").cast("int"))
+        .repartitionById(tasks, (F.col("lane") % tasks).cast("int"))
         .withColumn("copy", F.expr(f"explode(sequence(first, count - 1, {lanes}))"))
         .sortWithinPartitions("lane", "copy", F.xxhash64("doc_id", "copy"), "doc_id", "text")
         .select("lane", "doc_id", "copy", "text")

@@ -8,11 +8,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.llm import pu_learning
-from riskmesh.llm.corpus import map_texts, one_row_per_id, segments, texts_of
+from riskmesh.llm.corpus import (
+    in_small_batches,
+    map_texts,
+    one_row_per_id,
+    segments,
+    text_or_empty,
+    texts_of,
+)
 from riskmesh.operators.ordering import sample_exact
 
 MEASURES = (
@@ -58,12 +65,19 @@ class QualityModel:
         A null text scores as the empty one. Rows with a null or repeated id are scored like any
         other, and further columns are ignored.
         """
+        return in_small_batches(texts_of(documents)).select("doc_id", self._score().alias("score"))
+
+    def keep(self, documents: DataFrame, threshold: float) -> DataFrame:
+        """The whole rows whose `score` reaches the threshold. Nothing is shuffled."""
+        return in_small_batches(documents).where(self._score() >= threshold)
 
-        def of_batch(texts: pa.Array) -> list[np.ndarray]:
+    def _score(self) -> Column:
+        @F.arrow_udf("double")
+        def of_batch(texts: pa.Array) -> pa.Array:
             inputs = _excess(_measure_all(texts), self.low, self.high, self.scale)
-            return [pu_learning.sigmoid((inputs * self.weights).sum(axis=1))]
+            return pa.array(pu_learning.sigmoid((inputs * self.weights).sum(axis=1)))
 
-        return map_texts(texts_of(documents), of_batch, "score double")
+        return of_batch(text_or_empty("text"))
 
 
 def fit_quality_model(

@@ -13,7 +13,7 @@ from riskmesh.llm import chat_windows, mixing, packing, secret_scan
 from riskmesh.llm.corpus import one_row_per_id, read_corpus_table, single_spaced, texts_of
 from riskmesh.llm.exact_dedup import find_exact_duplicates
 from riskmesh.llm.line_frequency import judge_by_frequent_lines
-from riskmesh.llm.quality_classifier import fit_quality_model
+from riskmesh.llm.quality_classifier import QualityModel, fit_quality_model
 from riskmesh.llm.simhash import near_duplicate_groups
 from riskmesh.llm.text_statistics import text_statistics
 from riskmesh.llm.token_counts import count_tokens
@@ -108,7 +108,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
     documents = read_corpus_table(spark, folder, "documents")
-    return classify_quality(documents, read_corpus_table(spark, folder, "labels"))
+    scores = learn_quality(documents, read_corpus_table(spark, folder, "labels")).score(documents)
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,12 +141,9 @@ def plan_mix(documents: DataFrame) -> DataFrame:
     return mixing.mix_sources(measured, weights, max_epochs=MAX_EPOCHS)
 
 
-def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """`quality_scores` of any documents. Only good labels outside the held-out fold are used."""
-    trusted = labels.where((F.col("quality") == 1) & ~_is_held_out())
-    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
-    scores = fit_quality_model(documents, trusted).score(documents)
-    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+def learn_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model of `quality_scores`. Only good labels outside the held-out fold are used."""
+    return fit_quality_model(documents, labels.where((F.col("quality") == 1) & ~_is_held_out()))
 
 
 def _is_held_out() -> Column:
