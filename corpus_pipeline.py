@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmesh.llm import queries
 from riskmesh.llm.corpus import one_row_per_id, read_corpus_table
 from riskmesh.llm.exact_dedup import find_exact_duplicates
+from riskmesh.llm.id_filter import without_ids
 from riskmesh.llm.mixing import repeat_documents
 from riskmesh.llm.simhash import near_duplicate_groups
 from riskmesh.operators.frames import spread
@@ -22,21 +23,21 @@ from riskmesh.sources.scratch import materialize
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learnt from the good `labels` rejects; without any, drop nothing."""
     docs = one_row_per_id(docs)
-    verdicts = queries.classify_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return _without(docs, verdicts.where("predicted = 0"))
+    model = queries.learn_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return model.keep(docs, queries.MIN_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of texts that differ only in their white space."""
     docs = one_row_per_id(docs)
-    return _without(docs, find_exact_duplicates(docs).where("NOT kept"))
+    return without_ids(docs, find_exact_duplicates(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of linked SimHash fingerprints."""
     docs = one_row_per_id(docs)
     groups = near_duplicate_groups(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
-    return _without(docs, groups.where("doc_id != component_id"))
+    return without_ids(docs, groups.where("doc_id != component_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +67,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         written = materialize(stage(spark, docs, sf_dir))
         docs = spread(written)
     return written
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Storing the rejected ids gives them a size, so that few enough spare the texts a shuffle."""
-    return docs.join(materialize(rejected.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
