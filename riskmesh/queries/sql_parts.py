@@ -5,6 +5,8 @@ They restate the rules in the most literal way and import nothing from the Spark
 
 from __future__ import annotations
 
+_RESOLUTION = "/* resolution */ 9"
+
 
 class Statement(str):
     """A complete SELECT, which later statements can use under its name."""
@@ -22,9 +24,7 @@ class Statement(str):
 
     def at_resolution(self, resolution: int) -> str:
         """The same statement on the grid of another resolution."""
-        return self.replace("sqrt(7), 9 - 9)", f"sqrt(7), 9 - {resolution})").replace(
-            "printf('a9", f"printf('a{resolution:x}"
-        )
+        return self.replace(_RESOLUTION, str(resolution))
 
 
 UNKNOWN = "'DESCONHECIDO'"
@@ -81,12 +81,13 @@ def label(value: str) -> str:
 def cell_id(q: str, r: str) -> str:
     """The id of the cell with these axial coordinates."""
     number = f"({q} + 33554432)::BIGINT * 67108864 + ({r} + 33554432)::BIGINT"
-    return f"printf('a9%013x', {number})"
+    return f"printf('a%x%013x', {_RESOLUTION}, {number})"
 
 
 def with_cell(rows: str, lat: str, lon: str) -> str:
     """`rows` with the `q`, `r` and `cell` of the nearest of the four centres around the point."""
-    x, y = (f"{metres} / pow(sqrt(7), 9 - 9)" for metres in (plane_x(lon), plane_y(lat)))
+    zoom = f"pow(sqrt(7), 9 - {_RESOLUTION})"
+    x, y = f"{plane_x(lon)} / {zoom}", f"{plane_y(lat)} / {zoom}"
     return f"""(
         SELECT * EXCLUDE (_x, _y, _best), _best.q AS q, _best.r AS r,
             {cell_id("_best.q", "_best.r")} AS cell
