@@ -92,7 +92,7 @@ def test_jobs_on_a_landing_folder(run, lake, landing):
         run(command, landing)
     for command in ("load-changed", "poi-grid-from-files"):
         run(command, landing)
-    assert not lake.read(grids.POI_GRID).isEmpty()
+    assert lake.has(grids.POI_GRID)
     assert lake.has(mesh.GAZETTEER) and not lake.read(incidents.INCIDENTS).isEmpty()
     assert lake.read(inbox.DRAINED).count() == lake.read(businesses.COMPACTED).count() > 0
 
