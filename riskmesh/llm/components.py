@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,25 +15,32 @@ from riskmesh.sources.scratch import materialize, materialize_observed
 _LINKS_AT_ONCE = 1 << 20
 
 
-def lowest_linked(size: int, lots: Iterable[np.ndarray]) -> np.ndarray:
+def lowest_linked(size: int, pairs: Iterable[np.ndarray]) -> np.ndarray:
     """For each of `size` positions, the lowest one that a chain of the given pairs reaches."""
-    root, held, waiting = np.arange(size), [], 0
-    for pairs in lots:
-        held.append(pairs)
-        waiting += pairs.shape[1]
-        if waiting >= _LINKS_AT_ONCE:
-            root, held, waiting = _hook(root, *np.concatenate(held, axis=1)), [], 0
-    return _hook(root, *np.concatenate(held, axis=1)) if held else root
+    root = np.arange(size)
+    for lot in _in_lots(pairs, _LINKS_AT_ONCE):
+        root = _hook(root, *lot)
+    return root
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = _LINKS_AT_ONCE) -> DataFrame:
     """Turn links from a `node` to a `lower` one into one from each node to its component's lowest.
 
     Large-star and small-star steps alternate (Kiveris et al., 2014). They never add links, and a
-    chain of n nodes takes about log n of them. A component's lowest node gets no row.
+    chain of n nodes takes about log n of them. Before each pair of steps, tasks merge what they can
+    within lots of `links_at_once`. A component's lowest node gets no row.
     """
+
+    def merge_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in _in_lots((np.array(batch.columns) for batch in batches), links_at_once):
+            nodes, ends = np.unique(lot, return_inverse=True)
+            lowest = nodes[_hook(np.arange(len(nodes)), *ends)]
+            yield pa.record_batch({"node": nodes, "lower": lowest}).filter(nodes != lowest)
+
     while True:
-        links = materialize(links.distinct())
+        links, seen = materialize_observed(links.distinct(), "count(*) AS links")
+        links = links.coalesce(seen["links"] // links_at_once + 1)
+        links = materialize(links.mapInArrow(merge_lots, "node bigint, lower bigint"))
         ends = links.selectExpr("stack(2, node, lower, lower, NULL) AS (node, lower)")
         # The graph is a set of stars once no node with a lower neighbour has any other.
         least, seen = materialize_observed(
@@ -51,6 +59,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = least.union(small.select("lower", "least")).toDF("node", "lower")
 
 
+def _in_lots(pairs: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Regroup arrays of pairs, one pair per column, into arrays of at most `size` pairs."""
+    held, waiting = [], 0
+    for more in pairs:
+        held.append(more)
+        waiting += more.shape[1]
+        if waiting > size:
+            *full, rest = np.hsplit(np.hstack(held), range(size, waiting, size))
+            yield from full
+            held, waiting = [rest], rest.shape[1]
+    if held:
+        yield np.hstack(held)
+
+
 def _hook(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     while (apart := root[one] != root[other]).any():
         one, other = root[one[apart]], root[other[apart]]
