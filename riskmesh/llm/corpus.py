@@ -95,19 +95,19 @@ def map_rows(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for made in in_lots(function(rows), BATCH_BYTES):
+        for made in in_lots(function(rows)):
             yield pa.RecordBatch.from_arrays(list(map(list, zip(*made))), schema=arrow_schema)
 
     return in_small_batches(frame).mapInArrow(run, struct)
 
 
-def in_lots(rows: Iterable[tuple], lot_bytes: int) -> Iterator[list[tuple]]:
-    """Gather rows into lists of about `lot_bytes`."""
+def in_lots(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Gather rows into lists of about `BATCH_BYTES`."""
     lot, size = [], 0
     for row in rows:
         lot.append(row)
         size += sum(64 + len(value) if hasattr(value, "__len__") else 64 for value in row)
-        if size >= lot_bytes:
+        if size >= BATCH_BYTES:
             yield lot
             lot, size = [], 0
     if lot:

@@ -30,7 +30,6 @@ SPECIAL = ""
 CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 48
 
-_LOT_BYTES = 16 << 20
 _SPACES = re.findall(f"[{WHITE_SPACE}]", "".join(map(chr, range(0x10000))))
 # Stands before each pre-token of a remembered word. UTF-8 never has this byte.
 _UNIT_MARK = b"\xff"
@@ -65,7 +64,7 @@ class SharedTokenizer:
     def with_ids(self, rows: Iterable[tuple]) -> Iterator[tuple]:
         """Append to each row the `id_bytes` of the text that it ends with."""
         words = self._words()
-        for lot in in_lots(rows, _LOT_BYTES):
+        for lot in in_lots(rows):
             split = words.split(pa.array([row[-1] for row in lot], pa.large_string()))
             coded = split.flatten().dictionary_encode()
             ids = words.ids.of_all(coded.dictionary, pa.large_binary()).take(coded.indices)
