@@ -46,7 +46,8 @@ def format_conversations(
     tokenizer = SharedTokenizer(conversations.sparkSession, tokenizer_path)
 
     def format_chapters(rows: Iterator[tuple]) -> Iterator[tuple]:
-        header = len(tokenizer.library.encode(HEADER, add_special_tokens=False))
+        ((_, header_ids),) = tokenizer.with_ids([(HEADER,)])
+        header = len(header_ids) // ID_BYTES
         marked = ((*keys, role, *mark_turn(role, text)) for *keys, role, text in rows)
         for (conv_id, chapter), turns in groupby(tokenizer.with_ids(marked), itemgetter(0, 1)):
             _, _, carried, roles, starts, ends, markups, ids = zip(*turns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmesh.llm.corpus import map_rows, map_texts, texts_of
-from riskmesh.llm.tokenizer import SPECIAL, SharedTokenizer
+from riskmesh.llm.tokenizer import SharedTokenizer
 from riskmesh.operators.joins import lookup_join
 from riskmesh.sources.scratch import materialize
 
@@ -31,8 +31,9 @@ def count_tokens(
     the text lies; all others are joined by a shuffle, which is thus small and free of hot keys.
     The common ones are picked from about `sampled_documents`. That affects speed, never a count.
 
-    A null text is empty and has no tokens. A special string in a text is one token. Rows with a
-    null or repeated id are counted like any other, and further columns are ignored.
+    A null text is empty and has no tokens. A special string in a text is one token, but plain text
+    to SentencePiece. Rows with a null or repeated id are counted like any other, and further
+    columns are ignored.
     """
     spark = documents.sparkSession
     tokenizer, texts = SharedTokenizer(spark, tokenizer_path), texts_of(documents)
@@ -79,8 +80,7 @@ def _starts(rows: np.ndarray, count: int) -> np.ndarray:
 
 def _count_pieces(pre_tokens: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        cut = tokenizer.library.model.tokenize
-        return ((unit, 1 if unit == SPECIAL else len(cut(unit))) for (unit,) in rows)
+        return ((unit, tokenizer.count_pieces(unit)) for (unit,) in rows)
 
     return map_rows(pre_tokens, count, "pre_token string, pieces bigint")
 

@@ -1,4 +1,4 @@
-"""A vocabulary file of the `tokenizers` library, shipped to executors and run word by word.
+"""A `tokenizers` or SentencePiece vocabulary file, shipped to executors and run word by word.
 
 The tokenizers in use never let a token run from the end of a word into the white space after it.
 A text's tokens are then those of its words, and a worker need only ask the library about a word
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from riskmesh.llm.corpus import WHITE_SPACE, in_lots
@@ -34,6 +35,9 @@ _SPACES = re.findall(f"[{WHITE_SPACE}]", "".join(map(chr, range(0x10000))))
 # Stands before each pre-token of a remembered word. UTF-8 never has this byte.
 _UNIT_MARK = b"\xff"
 _NOT_PLAIN = "\0"
+# SentencePiece writes this for a space. Its words are runs of those with whatever follows.
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+_MARKED_WORD = re.compile(f"{_SPACE_MARK}+[^{_SPACE_MARK}]*")
 _PROBE = "It's 12 o'clock.\n\nTwo  spaces,\ta camelCase \n and ΟΔΟΣ, é日本語x?! "
 
 
@@ -48,16 +52,20 @@ def id_bytes(*ids: int) -> bytes:
 
 
 class SharedTokenizer:
-    """Made once per job and used in its tasks. It adds no tokens and never truncates or pads."""
+    """Made once per job and used in its tasks. It adds no tokens and never truncates or pads.
+
+    A path that ends in `.model` is read as SentencePiece, and any other as `tokenizers` JSON.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        definition = Path(path).read_text("utf-8")
-        self.vocabulary_size = max(_Words(definition).library.get_vocab().values()) + 1
+        self._load = _SentencePieceWords if path.endswith(".model") else _Words
+        definition = Path(path).read_bytes()
+        self.vocabulary_size = self._load(definition).vocabulary_size()
         # A worker keeps a broadcast value from task to task, and with it what is stored inside.
         self._state = spark.sparkContext.broadcast({"definition": definition})
 
     @property
-    def library(self) -> Tokenizer:
+    def library(self) -> Tokenizer | SentencePieceProcessor:
         """This worker's instance of the tokenizer."""
         return self._words().library
 
@@ -84,12 +92,16 @@ class SharedTokenizer:
         rows = pc.list_parent_indices(split).take(pc.list_parent_indices(by_word))
         return rows.to_numpy(), pa.DictionaryArray.from_arrays(by_word.flatten(), units.dictionary)
 
-    def _words(self) -> _Words:
+    def count_pieces(self, pre_token: str) -> int:
+        """How many tokens the model makes of one of the `pre_tokens`."""
+        return self._words().count_pieces(pre_token)
+
+    def _words(self) -> _Words | _SentencePieceWords:
         state = self._state.value
         if "words" not in state:
             # An earlier job's words refer to each other, so only a collection frees them.
             gc.collect()
-            state["words"] = _Words(state["definition"])
+            state["words"] = self._load(state["definition"])
         return state["words"]
 
 
@@ -116,8 +128,8 @@ class _Words:
     is therefore spelt out from what the library made of each letter, if the probe bears that out.
     """
 
-    def __init__(self, definition: str) -> None:
-        self.library = Tokenizer.from_str(definition)
+    def __init__(self, definition: bytes) -> None:
+        self.library = Tokenizer.from_buffer(definition)
         self.library.no_truncation()
         self.library.no_padding()
         added = [token.content for token in self.library.get_added_tokens_decoder().values()]
@@ -134,6 +146,12 @@ class _Words:
         if any(self.ids[word] != self._library_ids(word) for word in spaced + added):
             self.ids, self.pre_tokens = _Memo(self._library_ids), _Memo(self._library_pre_tokens)
 
+    def vocabulary_size(self) -> int:
+        return max(self.library.get_vocab().values()) + 1
+
+    def count_pieces(self, pre_token: str) -> int:
+        return 1 if pre_token == SPECIAL else len(self._pieces(pre_token))
+
     def _encodes_like(self, words: list[str], text: str) -> bool:
         return b"".join(map(self._library_ids, words)) == self._library_ids(text)
 
@@ -178,6 +196,38 @@ class _Words:
         return parts[0][len(before) : -1] if len(parts) == 1 else _NOT_PLAIN
 
 
+class _SentencePieceWords:
+    """The same for a SentencePiece model, whose pre-tokens are the words of the normalised text."""
+
+    def __init__(self, definition: bytes) -> None:
+        self.library = SentencePieceProcessor(model_proto=definition)
+        self.ids = _Memo(self._library_ids)
+        self.pre_tokens = _Memo(lambda word: _UNIT_MARK + word.encode())
+        pieces = map(self.library.id_to_piece, range(self.vocabulary_size()))
+        spans_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+        by_word = b"".join(map(self._library_ids, self._marked_words(_PROBE)))
+        if spans_words or by_word != id_bytes(*self.library.encode(_PROBE)):
+            raise ValueError("this tokenizer's tokens depend on neighbouring words")
+
+    def vocabulary_size(self) -> int:
+        return self.library.get_piece_size()
+
+    def count_pieces(self, pre_token: str) -> int:
+        return len(self._library_ids(pre_token)) // ID_BYTES
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._marked_words, texts.to_pylist()), pa.list_(pa.large_string()))
+
+    def _marked_words(self, text: str) -> list[str]:
+        return _MARKED_WORD.findall(self.library.normalize(text))
+
+    def _library_ids(self, word: str) -> bytes:
+        # The library puts a word's first mark back, as it does before any text but the empty one.
+        if word == _SPACE_MARK:
+            return id_bytes(self.library.piece_to_id(word))
+        return id_bytes(*self.library.encode(word.removeprefix(_SPACE_MARK)))
+
+
 def _spaced_words(texts: pa.Array) -> pa.ListArray:
     """Cut each text before every space or line feed that surely follows no white space."""
     texts = pa.concat_arrays([texts.cast(pa.large_string())])

@@ -8,6 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from riskmesh.llm.corpus import SEGMENT_CHARS
@@ -15,6 +16,7 @@ from riskmesh.llm.tokenizer import tokenizer_file
 from riskmesh.operators.frames import small_frame
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, source string"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 # Names that operators also give to columns of their own.
 CLASHING_NAMES = """
@@ -68,5 +70,12 @@ def library_tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file(name))
 
 
+@cache
+def sentence_piece_model(name: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=tokenizer_file(name))
+
+
 def library_ids(name: str, text: str | None) -> list[int]:
+    if name == PIECE_VOCABULARY:
+        return sentence_piece_model(name).encode(text or "")
     return library_tokenizer(name).encode(text or "", add_special_tokens=False).ids

@@ -18,7 +18,7 @@ from riskmesh.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from riskmesh.llm.tokenizer import SharedTokenizer, id_bytes, tokenizer_file
 from riskmesh.operators.frames import small_frame
 from riskmesh.sources.scratch import materialize
-from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, library_ids
+from tests.llm.support import LONG_TEXT, ODD_TEXTS, PIECE_VOCABULARY, documents, library_ids
 from tests.support import setting
 
 
@@ -96,11 +96,11 @@ def altered_tokenizer(spark, folder: Path, pre_tokenizer: dict) -> SharedTokeniz
     return SharedTokenizer(spark, str(folder / "altered.json"))
 
 
-@pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
+@pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY, PIECE_VOCABULARY])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, name):
     tokenizer = SharedTokenizer(spark, tokenizer_file(name))
-    tricky = [*" \n\t\xa0\x1c\x85'saA1!.ΣİK", "<|endoftext|>", "<|ENDOFTEXT|>"]
-    tricky += "\N{COMBINING ACUTE ACCENT}\N{EN QUAD}"
+    tricky = [*" \n\t\xa0\x1c\x85'saA1!.ΣİK", "<|endoftext|>", "<|ENDOFTEXT|>", "</s>"]
+    tricky += "\N{COMBINING ACUTE ACCENT}\N{EN QUAD}\N{LOWER ONE EIGHTH BLOCK}"
     tricky += "\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}"
     fragments = st.sampled_from(tricky) | st.characters(codec="utf-8")
 

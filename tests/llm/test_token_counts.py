@@ -7,7 +7,7 @@ import pytest
 from riskmesh.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from riskmesh.llm.token_counts import count_tokens
 from riskmesh.llm.tokenizer import tokenizer_file
-from tests.llm.support import ODD_TEXTS, documents, library_ids, prose
+from tests.llm.support import ODD_TEXTS, PIECE_VOCABULARY, documents, library_ids, prose
 
 ROWS = [
     *enumerate([*ODD_TEXTS, *(prose(100, seed) for seed in range(20))]),
@@ -16,7 +16,13 @@ ROWS = [
 
 
 @pytest.mark.parametrize(
-    "name, common", [(BYTE_VOCABULARY, 0), (BYTE_VOCABULARY, 400_000), (WORD_VOCABULARY, 50)]
+    "name, common",
+    [
+        (BYTE_VOCABULARY, 0),
+        (BYTE_VOCABULARY, 400_000),
+        (WORD_VOCABULARY, 50),
+        (PIECE_VOCABULARY, 50),
+    ],
 )
 def test_counts_are_exact_however_many_pre_tokens_are_common(spark, no_broadcast, name, common):
     found = count_tokens(documents(spark, ROWS), tokenizer_file(name), common, sampled_documents=20)

@@ -12,7 +12,7 @@ from riskmesh.llm.bit_packing import bits_for, pack_ids, unpack_ids
 from riskmesh.llm.queries import WORD_VOCABULARY
 from riskmesh.llm.token_files import TokenFiles, write_token_files
 from riskmesh.llm.tokenizer import id_bytes, tokenizer_file
-from tests.llm.support import ODD_TEXTS, documents, library_ids, prose
+from tests.llm.support import ODD_TEXTS, PIECE_VOCABULARY, documents, library_ids, prose
 from tests.support import setting
 
 # Beyond the vocabulary, so that ids take 17 bits and straddle bytes.
@@ -72,6 +72,15 @@ def test_random_access_by_document_and_by_position(files):
     assert files.document(5000).collect() == []
 
 
+def test_a_sentencepiece_vocabulary_takes_fifteen_bits(spark, tmp_path):
+    table, vocabulary = documents(spark, TEXTS.items()), tokenizer_file(PIECE_VOCABULARY)
+    written = write_token_files(table, str(tmp_path), vocabulary, end_id=2)
+    assert written.bits == 15
+    assert dict(written.documents().select("doc_id", "ids").collect()) == {
+        doc_id: id_bytes(*library_ids(PIECE_VOCABULARY, text), 2) for doc_id, text in TEXTS.items()
+    }
+
+
 def test_null_and_repeated_ids_are_all_written(spark, tmp_path):
     written = write(documents(spark, [(1, "a"), (None, "b"), (1, "a")]), tmp_path)
     places = written.documents().select("start", "doc_id").collect()
