@@ -58,7 +58,7 @@ class SharedTokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._load = _SentencePieceWords if path.endswith(".model") else _Words
+        self._load = _SentencePieceWords if Path(path).suffix == ".model" else _Words
         definition = Path(path).read_bytes()
         self.vocabulary_size = self._load(definition).vocabulary_size()
         # A worker keeps a broadcast value from task to task, and with it what is stored inside.
