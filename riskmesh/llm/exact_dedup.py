@@ -88,10 +88,10 @@ def polynomial_fingerprints(
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """A row per `chunk_no` of each normalised text, as bytes. An empty text has one empty chunk."""
     numbers = f"sequence(0, int(greatest(length(text) - 1, 0) div {chunk_bytes}))"
-    chunks = f"transform({numbers}, n -> substring(text, n * {chunk_bytes} + 1, {chunk_bytes}))"
+    chunk = F.expr(f"substring(text, chunk_no * {chunk_bytes} + 1, {chunk_bytes})")
     normalised = texts.withColumn("text", single_spaced(F.col("text")).cast("binary"))
-    others = texts.drop("text").columns
-    return normalised.selectExpr(*others, f"posexplode({chunks}) AS (chunk_no, text)")
+    # Cutting inside a lambda would copy the whole text once for every chunk.
+    return normalised.selectExpr("*", f"explode({numbers}) AS chunk_no").withColumn("text", chunk)
 
 
 def _powers(count: int, primes: Sequence[int]) -> np.ndarray:
