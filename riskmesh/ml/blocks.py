@@ -5,6 +5,7 @@ Boosting makes a pass per tree. The blocks are an RDD, because such a pass then
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from operator import add
@@ -19,6 +20,7 @@ from riskmesh.sources.scratch import materialize_observed
 
 _FAN_IN = 64
 _ROWS_WORTH_A_TASK = 25_000
+_OBJECTS_WORTH_FREEZING = 20_000
 _BLOCK_SCHEMA = "trains boolean, rows bigint, codes binary, numbers binary"
 
 
@@ -62,9 +64,10 @@ class BlockTable:
     def total(self, measure: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
         """The sum of a vector over all blocks, added up in tiers so that no one place gets many."""
         tiers = max(1, math.ceil(math.log(max(self._blocks.getNumPartitions(), 1), _FAN_IN)))
+        measured = self._blocks.mapPartitions(_with_frozen_imports).map(measure)
         if tiers == 1:
-            return np.zeros(size) + self._blocks.map(measure).fold(0, add)
-        return np.zeros(size) + self._blocks.map(measure).treeAggregate(0, add, add, tiers)
+            return np.zeros(size) + measured.fold(0, add)
+        return np.zeros(size) + measured.treeAggregate(0, add, add, tiers)
 
     def rewrite(self, change: Callable[[Block], Block]) -> None:
         """Replace every block, through a stored table, so that lineage does not grow."""
@@ -79,6 +82,17 @@ class BlockTable:
         self._blocks = stored.coalesce(tasks).rdd.map(_decode).persist()
 
 
+def _with_frozen_imports(blocks: Iterator[Block]) -> Iterator[Block]:
+    """Exempt what this worker has imported from the garbage collection that ends every task.
+
+    Walking those objects takes longer than a pass over a cached partition, and delays the next one.
+    """
+    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
+        gc.collect()
+        gc.freeze()
+    return blocks
+
+
 def _encode(block: Block) -> dict:
     return {
         "trains": block.trains,
