@@ -14,15 +14,17 @@ from riskmesh.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line goes if it is above both limits on its host's documents; too many lost reject one.
+    """A line goes if it is in over `max_documents` of its host; too many lost reject a document.
 
-    The count spares a few copies on a small host, and the share spares chance repeats on a large
-    one. `max_lost_share` is of a document's characters, in normalised lines.
+    A line shorter than `long_line_chars` has few words and can repeat by chance on a large host, so
+    it must also be in over `max_document_share` of the host's documents. For a long line the count
+    alone decides. `max_lost_share` is of a document's characters. Lengths are of normalised lines.
     """
 
     max_documents: int = 4
     max_document_share: float = 0.005
     max_lost_share: float = 0.5
+    long_line_chars: int = 20
 
 
 def normalised_line(line: Column) -> Column:
@@ -51,13 +53,13 @@ def judge_by_frequent_lines(
     hosts = materialize(lines.where("line_no = 0").groupBy("host").agg(F.count("*").alias("size")))
     repeated = materialize(
         lines.where("chars > 0")
-        .groupBy("host", "hash")
+        .groupBy("host", "hash", (F.col("chars") >= limits.long_line_chars).alias("long"))
         .agg(F.count_distinct("doc_id").alias("documents"))
         .where(F.col("documents") > limits.max_documents)
     )
     frequent = materialize(
         lookup_join(repeated, hosts, ["host"], "inner")
-        .where(F.col("documents") > F.col("size") * limits.max_document_share)
+        .where(F.col("long") | (F.col("documents") > F.col("size") * limits.max_document_share))
         .select("host", "hash", F.lit(True).alias("frequent"))
     )
     lost, chars = F.col("lost_chars"), F.col("line_chars")

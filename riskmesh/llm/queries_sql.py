@@ -39,7 +39,7 @@ QUALITY_RULES = r"""
         )
     ), judged AS (
         SELECT *, plain != '' AND count(DISTINCT doc_id) OVER (PARTITION BY source, plain)
-            > greatest(4, 0.005 * host_documents) AS frequent
+            > if(length(plain) >= 20, 4, greatest(4, 0.005 * host_documents)) AS frequent
         FROM lines
     ), per_document AS (
         SELECT doc_id,

@@ -9,7 +9,7 @@ import pytest
 
 from riskmesh.llm.line_frequency import LineLimits, judge_by_frequent_lines, remove_frequent_lines
 from riskmesh.llm.text_statistics import text_statistics
-from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents
+from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose
 
 LIMITS = LineLimits(max_documents=2, max_document_share=0.3, max_lost_share=0.5)
 
@@ -67,6 +67,18 @@ def test_lines_above_both_limits_of_their_host_are_removed(spark, either_join):
     ]
 
 
+def test_a_large_host_loses_long_shared_lines_and_keeps_short_chance_ones(spark):
+    # Made up: each shared line is in far fewer than 0.5% of the host's documents.
+    passage, notice = prose(50, seed=1).replace("\n", " "), "Shared under the Example Licence 2.0"
+    texts = [passage] * 36 + [f"{notice}\n{'x' * (50 + number)}" for number in range(5)]
+    texts += ["Thank you."] * 36 + [passage[::-1]] * 4
+    texts += [f"Page {chr(0x4E00 + number)}" for number in range(20_000)]
+    verdicts = judge_by_frequent_lines(documents(spark, enumerate(texts))).where("lost_chars > 0")
+    assert sorted(verdicts.select("doc_id", "removed_lines", "depleted").collect()) == [
+        (number, [0], number < 36) for number in range(41)
+    ]
+
+
 def test_kept_documents_lose_only_those_lines(spark):
     table = documents(spark, PAGES)
     cleaned = remove_frequent_lines(table, limits=LIMITS)
