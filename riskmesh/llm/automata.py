@@ -3,6 +3,7 @@
 Two states merge when Hoeffding's bound finds no difference in what follows them, as in ALERGIA
 (Carrasco and Oncina, 1994). Only states of the same depth merge (Ron, Singer and Tishby, 1995),
 since the length of a credential and the places of its fixed characters are part of its format.
+The states at depth `HEAD_LENGTH` loop, so a bounded automaton learns and scores any length.
 """
 
 from __future__ import annotations
@@ -27,6 +28,15 @@ _CLASS_OF = {character: members for members in _CLASSES for character in members
 # How many sightings a prior may be worth.
 _STRENGTHS = [4.0**power for power in range(-1, 8)]
 
+HEAD_LENGTH = 256
+
+
+class Outline(NamedTuple):
+    """What is learnt from a string: its first characters in order, and the counts of the rest."""
+
+    head: str
+    tail: dict[str, int]
+
 
 class Automaton(NamedTuple):
     """Per state, the log2 chance and next state of each character, and the log2 chance to end."""
@@ -52,9 +62,15 @@ class _State:
     following: dict[str, _State] = field(default_factory=dict)
 
 
-def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Automaton:
+def outline(example: str) -> Outline:
+    """The `Outline` of a string, whose size does not grow with its length."""
+    return Outline(example[:HEAD_LENGTH], Counter(example[HEAD_LENGTH:]))
+
+
+def infer_automaton(examples: Iterable[str | Outline], significance: float = 0.001) -> Automaton:
     """Learn a format. A lower `significance` merges more states, and so generalises further."""
-    examples = sorted(filter(None, examples))
+    outlines = (outline(one) if isinstance(one, str) else one for one in examples if one)
+    examples = sorted(outlines, key=lambda example: example.head)
     margin = math.sqrt(math.log(2 / significance) / 2)
     states, level = [], [_prefix_tree(examples)]
     while level:
@@ -71,7 +87,7 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Aut
             else:
                 level.append(state)
 
-    overall = _by_class(Counter("".join(examples)))
+    overall = _by_class(sum((state.counts for state in states), Counter()))
     numbers = {state: number for number, state in enumerate(states)}
     return Automaton(
         [_smoothed_moves(state, overall, numbers) for state in states],
@@ -79,17 +95,19 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Aut
     )
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
+def _prefix_tree(examples: Iterable[Outline]) -> _State:
+    """A tail is counted in the state where its head ends, with no state to follow: a loop."""
     root = _State()
-    for example in examples:
+    for head, tail in examples:
         state = root
-        for character in example:
+        for character in head:
             state.visits += 1
             state.counts[character] += 1
             if character not in state.following:
                 state.following[character] = _State()
             state = state.following[character]
-        state.visits += 1
+        state.counts.update(tail)
+        state.visits += sum(tail.values()) + 1
         state.ends += 1
     return root
 
@@ -163,7 +181,7 @@ def _smoothed_moves(state: _State, overall: Counter, numbers: dict[_State, int])
     evenly = {one: chance / len(members) for members, chance in classes.items() for one in members}
     traffic, goes_on = Counter(), state.counts.total() / state.visits
     for character, count in state.counts.items():
-        traffic[state.following[character]] += count
+        traffic[state.following.get(character, state)] += count
     usual = max(traffic, key=traffic.get)
     return {
         character: (math.log2(chance * goes_on), numbers[state.following.get(character, usual)])

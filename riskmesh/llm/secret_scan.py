@@ -6,6 +6,7 @@ teaches an automaton per kind, which then recognises the same format with no key
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter
@@ -16,8 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmesh.llm.automata import Automaton, infer_automaton
-from riskmesh.llm.corpus import map_rows, texts_of
+from riskmesh.llm.automata import Automaton, Outline, infer_automaton, outline
+from riskmesh.llm.corpus import map_rows, text_or_empty, texts_of
 from riskmesh.operators.ordering import sample_exact
 from riskmesh.sources.scratch import materialize, materialize_observed
 
@@ -38,7 +39,6 @@ RULES = (
     Rule("hex", re.compile("[0-9a-f]{32,}"), 0, 32),
 )
 LEARNT_KIND = "format"
-LONGEST_EXAMPLE = 256
 
 # Sixteen or more characters of base 64 in either alphabet, with any dotted parts and padding.
 _CANDIDATE = re.compile(r"(?<![\w+/-])[\w+/-]{16,}(?:\.[\w+/-]{8,})*={0,2}", re.ASCII)
@@ -60,7 +60,7 @@ def scan_secrets(
     pairs do. A candidate in capitals is also tried in lower case. Spans go by start, then by rule.
 
     `labelled` may add credentials as `kind` and `value`. Each of the few kinds is learnt from at
-    most `examples_per_kind` distinct values of up to `LONGEST_EXAMPLE` characters, drawn by hash.
+    most `examples_per_kind` distinct values of any length, drawn by hash.
     Credentials pass through the scratch folder, so protect it like the corpus.
 
     A null text is empty and has no spans. With no credentials to learn from, none are added. Rows
@@ -92,17 +92,29 @@ def scan_secrets(
 
 def learn_formats(credentials: DataFrame, examples_per_kind: int) -> dict[str, Automaton]:
     """An automaton for each `kind`, from a bounded sample of its distinct `value`s."""
-    usable = F.col("kind").isNotNull() & F.length("value").between(1, LONGEST_EXAMPLE)
+    usable = credentials.select(F.col("kind").cast("string"), text_or_empty("value"))
+    usable = usable.where("kind IS NOT NULL AND value != ''")
+    schema = "kind string, key string, head string, tail string, counts array<bigint>"
     distinct, seen = materialize_observed(
-        credentials.where(usable).distinct(), "collect_set(kind) AS kinds"
+        map_rows(usable, _outline_all, schema).distinct(), "collect_set(kind) AS kinds"
     )
     formats = {}
     for kind in sorted(seen["kinds"]):
-        drawn = sample_exact(distinct.where(F.col("kind") == kind), "value", examples_per_kind, 0)
-        formats[kind] = infer_automaton(row.value for row in drawn.collect())
+        drawn = sample_exact(distinct.where(F.col("kind") == kind), "key", examples_per_kind, 0)
+        formats[kind] = infer_automaton(
+            Outline(row.head, dict(zip(row.tail, row.counts))) for row in drawn.collect()
+        )
     return formats
 
 
+def _outline_all(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Each credential's key and outline, so that no huge value is shuffled or collected."""
+    for kind, value in rows:
+        head, tail = outline(value)
+        key = head + hashlib.sha256(value.encode()).hexdigest() if tail else head
+        yield kind, key, head, "".join(tail), list(tail.values())
+
+
 def _find(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Each text's spans by rule, and the candidates that those do not wholly cover."""
     for doc_id, text in rows:

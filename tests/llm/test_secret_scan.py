@@ -81,6 +81,16 @@ def test_learnt_formats_find_held_out_credentials_and_leave_words_alone(spark):
     assert all(len(spans) == 1 for spans in found[-len(assigned) :])
 
 
+def test_long_credentials_are_learnt_and_found_without_a_keyword(spark):
+    known = made_up("demo_session_", ALPHANUMERIC, 300, 40, seed=1)
+    known += made_up("demo_session_", ALPHANUMERIC, 3000, 5, seed=2)
+    bare = [known[0], known[-1], *made_up("demo_session_", ALPHANUMERIC, 450, 3, seed=3)]
+    clean = made_up("", ALPHANUMERIC, 313, 3, seed=4)
+    texts = [*(f"Bearer {key}" for key in bare), *clean, *(f"token={key}" for key in known)]
+    found = spans_in(spark, texts)
+    assert found[: -len(known)] == [[("format", key)] for key in bare] + [[]] * len(clean)
+
+
 def test_without_credentials_or_rows_there_are_no_spans(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
     table = documents(spark, [(None, "x" * 40), (1, None), (1, None)])
