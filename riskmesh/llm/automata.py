@@ -53,6 +53,15 @@ class Automaton(NamedTuple):
             total, state = total + move[0], move[1]
         return total + self.ends[state]
 
+    def shortest(self) -> float:
+        """The length of the shortest string that the format can produce; infinity if none."""
+        states = {0}
+        for length in range(len(self.moves)):
+            if any(self.ends[state] > -math.inf for state in states):
+                return length
+            states = {after for state in states for _, after in self.moves[state].values()}
+        return math.inf
+
 
 @dataclass(eq=False)
 class _State:

@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,9 +41,13 @@ RULES = (
 )
 LEARNT_KIND = "format"
 
-# Sixteen or more characters of base 64 in either alphabet, with any dotted parts and padding.
-_CANDIDATE = re.compile(r"(?<![\w+/-])[\w+/-]{16,}(?:\.[\w+/-]{8,})*={0,2}", re.ASCII)
-# Those characters, and a space for either end.
+_LONG = 16
+_PADDING = 2
+# Sixteen or more characters of base 64 in either alphabet, with any dotted parts.
+_LONG_TOKEN = rf"[\w+/-]{{{_LONG},}}(?:\.[\w+/-]{{8,}})*"
+# Fewer of them, dots included.
+_SHORT_TOKEN = rf"(?!\.)[\w+/.-]{{1,{_LONG - 1}}}(?<!\.)(?![\w+/-])"
+# Those characters, padding, and a space for either end.
 _SYMBOLS = 69
 _SPAN = "struct<kind:string, start:int, end:int, value:string>"
 
@@ -59,6 +64,9 @@ def scan_secrets(
     of `LEARNT_KIND` if some format makes it `min_bits` likelier than the candidates' own character
     pairs do. A candidate in capitals is also tried in lower case. Spans go by start, then by rule.
 
+    Strings of under 16 characters are candidates from the shortest length that a format accepts.
+    They are mostly words, so they are weighed against each other, and cost a second pass.
+
     `labelled` may add credentials as `kind` and `value`. Each of the few kinds is learnt from at
     most `examples_per_kind` distinct values of any length, drawn by hash.
     Credentials pass through the scratch folder, so protect it like the corpus.
@@ -72,12 +80,19 @@ def scan_secrets(
     if labelled is not None:
         credentials = credentials.union(labelled.select("kind", "value"))
     formats = learn_formats(credentials, examples_per_kind).values()
-    background = _Background(found.select(F.explode("candidates.value").alias("value")))
+    shortest = min((known.shortest() for known in formats), default=math.inf)
+    if shortest < _LONG + _PADDING:
+        find = partial(_find, shortest=shortest)
+        found = materialize(map_rows(texts_of(documents), find, schema))
+    values = found.select(F.explode("candidates.value").alias("value"))
+    long_tokens = _Background(values.where(F.length("value") >= _LONG))
+    words = _Background(values.where(F.length("value") < _LONG)) if shortest < _LONG else None
 
     def bits_of(value: str) -> float:
         readings = (value, value.lower()) if value.isupper() else (value,)
         likelihoods = [known.log_likelihood(reading) for known in formats for reading in readings]
         best = max(likelihoods, default=-math.inf)
+        background = words if len(value) < _LONG else long_tokens
         return best - background.log_likelihood(readings[-1]) if best > -math.inf else best
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -115,8 +130,16 @@ def _outline_all(rows: Iterator[tuple]) -> Iterator[tuple]:
         yield kind, key, head, "".join(tail), list(tail.values())
 
 
-def _find(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Each text's spans by rule, and the candidates that those do not wholly cover."""
+def _find(rows: Iterator[tuple], shortest: int | None = None) -> Iterator[tuple]:
+    """Each text's spans by rule, and the candidates that those do not wholly cover.
+
+    Long tokens are always candidates, and short ones from the `shortest` length on, if it is given.
+    """
+    token, least = _LONG_TOKEN, _LONG
+    if shortest is not None:
+        least = min(shortest, _LONG)
+        token += rf"|(?=[\w+/.=-]{{{least}}}){_SHORT_TOKEN}"
+    candidate = re.compile(rf"(?<![\w+/-])(?:{token})={{0,{_PADDING}}}", re.ASCII)
     for doc_id, text in rows:
         ruled = [
             (rule.kind, *match.span(), match[rule.group])
@@ -129,8 +152,8 @@ def _find(rows: Iterator[tuple]) -> Iterator[tuple]:
             covered[start:end] = b"\1" * (end - start)
         candidates = [
             (LEARNT_KIND, *match.span(), match[0])
-            for match in _CANDIDATE.finditer(text)
-            if covered.find(0, *match.span()) >= 0
+            for match in candidate.finditer(text)
+            if len(match[0]) >= least and covered.find(0, *match.span()) >= 0
         ]
         yield doc_id, ruled, candidates
 

@@ -91,6 +91,14 @@ def test_long_credentials_are_learnt_and_found_without_a_keyword(spark):
     assert found[: -len(known)] == [[("format", key)] for key in bare] + [[]] * len(clean)
 
 
+@pytest.mark.parametrize(("prefix", "length"), [("demo_", 10), ("zq.", 5)])
+def test_short_formats_are_found_without_a_keyword(spark, prefix, length):
+    assigned = [f"token={key}" for key in made_up(prefix, ALPHANUMERIC, length, 60, seed=1)]
+    bare = made_up(prefix, ALPHANUMERIC, length, 2, seed=2)
+    found = spans_in(spark, [*(f"Use {key}. Thanks" for key in bare), prose(3000, 1), *assigned])
+    assert found[: -len(assigned)] == [[("format", key)] for key in bare] + [[]]
+
+
 def test_without_credentials_or_rows_there_are_no_spans(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
     table = documents(spark, [(None, "x" * 40), (1, None), (1, None)])
