@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 import string
+from collections import Counter
+from collections.abc import Hashable, Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,7 @@ MEASURES = (
     "symbols",
 )
 
+_LINE = re.compile(rb"[^\n]+")
 _STOPS = ".,"
 _COUNTED_CHARACTERS = [
     list(characters.encode())
@@ -107,18 +112,22 @@ def fit_quality_model(
 
 
 def measure_text(text: str) -> list[float]:
-    """The `MEASURES` of a text, all as logarithms. Repetition is counted within long segments."""
+    """The `MEASURES` of a whole text, all as logarithms."""
     counts = np.zeros(256, np.int64)
-    words = lines = repeated_pairs = repeated_bytes = variety = 0
+    words, last_word, distinct_words, distinct_pairs = 0, [], _Distinct(), _Distinct()
     for segment in segments(text):
         data = segment.encode()
-        split, rows = data.split(), [line for line in data.split(b"\n") if line]
+        split = data.split()
         counts += np.bincount(np.frombuffer(data, np.uint8), minlength=256)
         words += len(split)
-        lines += len(rows)
-        variety += len(split) * math.log(2 + len(set(split))) / math.log(2 + len(split))
-        repeated_pairs += len(split[1:]) - len(set(zip(split, split[1:])))
-        repeated_bytes += sum(map(len, rows)) - sum(map(len, set(rows)))
+        distinct_words.add(split)
+        distinct_pairs.add(pairwise(last_word + split))
+        last_word = split[-1:]
+    rows = Counter(line[0] for line in _LINE.finditer(text.encode()))
+    lines = rows.total()
+    variety = words * math.log(2 + distinct_words.count()) / math.log(2 + words)
+    repeated_pairs = max(words - 1, 0) - distinct_pairs.count()
+    repeated_bytes = sum(len(line) * (count - 1) for line, count in rows.items())
     size = int(counts.sum())
     word_bytes = size - int(counts[list(string.whitespace.encode())].sum())
     shares = [
@@ -131,6 +140,28 @@ def measure_text(text: str) -> list[float]:
     return [*map(math.log1p, lengths), *(math.log(0.02 + share) for share in shares)]
 
 
+class _Distinct:
+    """Counts different items. Earlier lots are kept as 64-bit hashes, so that a huge text fits."""
+
+    def __init__(self) -> None:
+        self._latest, self._earlier = set(), []
+
+    def add(self, lot: Iterable[Hashable]) -> None:
+        if self._latest:
+            self._earlier.append(self._hashes())
+        self._latest = set(lot)
+
+    def count(self) -> int:
+        if not self._earlier:
+            return len(self._latest)
+        hashes = np.concatenate([*self._earlier, self._hashes()])
+        hashes.sort()
+        return 1 + np.count_nonzero(hashes[1:] != hashes[:-1])
+
+    def _hashes(self) -> np.ndarray:
+        return np.fromiter(map(hash, self._latest), np.int64, len(self._latest))
+
+
 def _measure_all(texts: pa.Array) -> np.ndarray:
     return np.array([measure_text(text) for text in texts.to_pylist()])
 

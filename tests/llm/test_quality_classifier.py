@@ -5,9 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from riskmesh.llm import pu_learning
-from riskmesh.llm.quality_classifier import fit_quality_model
-from tests.llm.support import ODD_TEXTS, documents, prose
+from riskmesh.llm import corpus, pu_learning
+from riskmesh.llm.quality_classifier import MEASURES, fit_quality_model, measure_text
+from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose
 
 # Ways to corrupt made-up prose on purpose.
 CORRUPTIONS = (
@@ -56,6 +56,14 @@ def test_the_risk_is_never_negative_and_its_gradient_is_right(prior):
     assert risk >= 0 and slope == pytest.approx((np.array(moved) - risk) / 1e-7, abs=1e-6)
 
 
+def test_repetition_is_measured_across_segments(monkeypatch):
+    pasted = "\n".join([LONG_TEXT[:300_000]] * 10)
+    measures = measure_text(pasted)
+    assert np.exp(measures[MEASURES.index("repeated_lines")]) - 0.02 == pytest.approx(0.9, abs=0.01)
+    monkeypatch.setattr(corpus, "SEGMENT_CHARS", len(pasted))
+    assert measures == measure_text(pasted)
+
+
 def test_unseen_documents_are_told_apart_without_any_bad_example(table, model):
     scores = model.score(table.where("doc_id >= 400")).collect()
     assert model.prior == pytest.approx(0.8, abs=0.06)
