@@ -3,6 +3,8 @@
 The unlabelled examples are a mix of both classes. Given the share of positives among them, the
 loss on negatives is the loss on the mix less that share of the loss on positives. That estimate is
 unbiased, and keeping it from falling below zero stops overfitting (Kiryo et al., 2017).
+
+Where `counts` are given, each unlabelled row stands for that many examples.
 """
 
 from __future__ import annotations
@@ -21,55 +23,74 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(
+    positive: np.ndarray, unlabelled: np.ndarray, counts: np.ndarray | None = None
+) -> float:
     """The share of positives among the unlabelled rows, by the best bin (Garg et al., 2021).
 
     Rows are ranked by a model that tells the two samples apart and has not seen them. Above some
     rank nearly all are positive, and there the ratio of the two samples' shares is the prior. Too
     high a prior hides negatives, while a low one does no harm, so a small sample's is shaded down.
     """
-    if min(len(positive), len(unlabelled)) < 2:
+    counts = _or_ones(counts, unlabelled)
+    if min(len(positive), counts.sum()) < 2:
         return 1.0
-    known, mixed = np.empty(len(positive)), np.empty(len(unlabelled))
+    # The examples are dealt to the two folds in turn.
+    odd = np.diff(np.cumsum(counts) // 2, prepend=0)
+    folds = np.array([counts - odd, odd])
+    known, mixed = np.empty(len(positive)), np.empty(folds.shape)
     for fold in (0, 1):
-        weights = _tell_apart(positive[1 - fold :: 2], unlabelled[1 - fold :: 2])
-        known[fold::2], mixed[fold::2] = positive[fold::2] @ weights, unlabelled[fold::2] @ weights
-    known, mixed = np.sort(known), np.sort(mixed)
+        seen = folds[1 - fold] > 0
+        weights = _tell_apart(positive[1 - fold :: 2], unlabelled[seen], folds[1 - fold, seen])
+        known[fold::2], mixed[fold] = positive[fold::2] @ weights, unlabelled @ weights
+    known, order = np.sort(known), np.argsort(mixed, axis=None)
+    below = np.append(0, np.cumsum(folds.flat[order])) / counts.sum()
     known_above = 1 - np.searchsorted(known, known) / len(known)
-    mixed_above = 1 - np.searchsorted(mixed, known) / len(mixed)
-    doubt = 1.5 * (len(known) ** -0.5 + len(mixed) ** -0.5)
+    mixed_above = 1 - below[np.searchsorted(mixed.flat[order], known)]
+    doubt = 1.5 * (len(known) ** -0.5 + counts.sum() ** -0.5)
     best = np.argmin((mixed_above + doubt) / known_above)
     return float(min(mixed_above[best] / known_above[best], 1.0) * (1 - len(known) ** -0.5 / 2))
 
 
 def non_negative_risk(
-    weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float
+    weights: np.ndarray,
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    counts: np.ndarray | None = None,
 ) -> tuple[float, np.ndarray]:
     """The risk under the sigmoid loss, and its gradient."""
+    counts = _or_ones(counts, unlabelled)
     known, mixed = sigmoid(positive @ weights), sigmoid(unlabelled @ weights)
     known_slope = (known * (1 - known)) @ positive / len(positive)
     risk, slope = prior * (1 - known.mean()), -prior * known_slope
-    if (on_negatives := mixed.mean() - prior * known.mean()) > 0:
-        mixed_slope = (mixed * (1 - mixed)) @ unlabelled / len(unlabelled)
+    if (on_negatives := np.average(mixed, weights=counts) - prior * known.mean()) > 0:
+        mixed_slope = (counts * mixed * (1 - mixed)) @ unlabelled / counts.sum()
         risk, slope = risk + on_negatives, slope + mixed_slope - prior * known_slope
     return risk, slope
 
 
-def fit_weights(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def fit_weights(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, counts: np.ndarray | None = None
+) -> np.ndarray:
     """The weights of least non-negative risk. It is not convex, so a convex fit starts it off."""
     return _descend(
-        lambda weights: non_negative_risk(weights, positive, unlabelled, prior)[1],
-        _tell_apart(positive, unlabelled),
+        lambda weights: non_negative_risk(weights, positive, unlabelled, prior, counts)[1],
+        _tell_apart(positive, unlabelled, _or_ones(counts, unlabelled)),
         len(positive),
     )
 
 
-def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def _or_ones(counts: np.ndarray | None, rows: np.ndarray) -> np.ndarray:
+    return np.ones(len(rows), np.int64) if counts is None else counts
+
+
+def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Logistic regression of which sample a row is from, with both samples weighing alike."""
 
     def slope(weights: np.ndarray) -> np.ndarray:
         up = sigmoid(-positive @ weights) @ positive / len(positive)
-        return sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - up
+        return (counts * sigmoid(unlabelled @ weights)) @ unlabelled / counts.sum() - up
 
     return _descend(slope, np.zeros(positive.shape[1]), len(positive))
 

@@ -25,6 +25,7 @@ from riskmesh.llm.corpus import (
     texts_of,
 )
 from riskmesh.operators.ordering import sample_exact
+from riskmesh.sources.scratch import materialize, materialize_observed
 
 MEASURES = (
     "words",
@@ -52,6 +53,11 @@ _COUNTED_CHARACTERS = [
 ]
 # The trusted documents' usual range of a measure lies between these quantiles.
 _USUAL_RANGE = (0.02, 0.98)
+_FINEST_BIN = 1 / 16
+# The widest bins only say whether each measure is below, within or above its usual range.
+_MOST_BINS = 3 ** len(MEASURES)
+# Excesses are added up as whole numbers of this, so that sums do not depend on the order of rows.
+_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -91,24 +97,16 @@ def fit_quality_model(
     """Learn from the documents whose `doc_id` is in `trusted`, against the corpus as a whole.
 
     The trusted documents should be a fair sample of the good ones, since what they lack is learnt
-    as bad. At most `sample_rows` of them and as many unlabelled ones are drawn by a hash of their
-    id, so reruns agree. Rows without an id are not drawn, and a repeated id is drawn once at most.
+    as bad. At most `sample_rows` of them are drawn by a hash of their id, so reruns agree. Every
+    document counts as unlabelled. Rows without an id are left out, and a repeated id counts once.
     With no trusted document in the corpus nothing can be learnt, and every score is 0.5.
     """
     texts = texts_of(one_row_per_id(documents))
-    ids = texts.select("doc_id")
-    positives = ids.join(trusted.select("doc_id"), "doc_id", "left_semi")
-    positive_ids, unlabelled_ids = (
-        sample_exact(pool, "doc_id", sample_rows, seed).withColumn("known", F.lit(known))
-        for pool, known in ((positives, True), (ids, False))
-    )
-    drawn = texts.join(F.broadcast(positive_ids.union(unlabelled_ids)), "doc_id")
     schema = ", ".join(f"{name} double" for name in MEASURES)
-    sample = map_texts(drawn, lambda batch: _measure_all(batch).T, schema).toArrow()
-    sample = sample.sort_by("draw_no")
-    measures = np.column_stack([sample[name].to_numpy() for name in MEASURES])
-    known = sample["known"].to_numpy()
-    return _fit(measures[known], measures[~known])
+    measured = materialize(map_texts(texts, lambda batch: _measure_all(batch).T, schema))
+    positives = materialize(measured.join(trusted.select("doc_id"), "doc_id", "left_semi"))
+    sample = sample_exact(positives, "doc_id", sample_rows, seed).toArrow().sort_by("draw_no")
+    return _fit(_matrix(sample), measured)
 
 
 def measure_text(text: str) -> list[float]:
@@ -166,18 +164,54 @@ def _measure_all(texts: pa.Array) -> np.ndarray:
     return np.array([measure_text(text) for text in texts.to_pylist()])
 
 
-def _fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+def _matrix(table: pa.Table) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy() for name in MEASURES])
+
+
+def _fit(positive: np.ndarray, measured: DataFrame) -> QualityModel:
     if not len(positive):
         zeros = np.zeros(len(MEASURES))
         return QualityModel(zeros, zeros, zeros + 1, np.zeros(2 * len(MEASURES) + 1), math.nan)
     low, high = np.quantile(positive, _USUAL_RANGE, axis=0)
     scale = (high - low) / 4 + 0.1
-    positive, unlabelled = (_excess(rows, low, high, scale) for rows in (positive, unlabelled))
-    prior = pu_learning.estimate_prior(positive, unlabelled)
-    weights = pu_learning.fit_weights(positive, unlabelled, prior)
+    positive = _excess(positive, low, high, scale)
+    unlabelled, counts = _binned_excess(measured, low, high, scale)
+    prior = pu_learning.estimate_prior(positive, unlabelled, counts)
+    weights = pu_learning.fit_weights(positive, unlabelled, prior, counts)
     return QualityModel(low, high, scale, weights, prior)
 
 
+def _binned_excess(
+    measured: DataFrame, low: np.ndarray, high: np.ndarray, scale: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean `_excess` of each bin of like documents, and how many it holds.
+
+    Every document is in a bin, however rare its kind. Bins widen until they are few enough to fit.
+    """
+    signed = []
+    for name, least, most, step in zip(MEASURES, low.tolist(), high.tolist(), scale.tolist()):
+        outside = F.col(name) - F.least(F.greatest(name, F.lit(least)), F.lit(most))
+        signed.append((F.signum(outside) * F.log1p(F.abs(outside) / step)).alias(name))
+    excess, keys = measured.select(signed), [f"{name}_bin" for name in MEASURES]
+    sums = [F.sum(F.rint(F.col(name) / _UNIT).cast("bigint")).alias(name) for name in MEASURES]
+    width = _FINEST_BIN
+    while True:
+        places = [
+            (F.signum(name) * F.ceil(F.abs(name) / width)).cast("smallint").alias(key)
+            for name, key in zip(MEASURES, keys)
+        ]
+        bins, seen = materialize_observed(
+            excess.groupBy(places).agg(F.count("*").alias("documents"), *sums), "count(*) AS bins"
+        )
+        if seen["bins"] <= _MOST_BINS:
+            break
+        width *= 2
+    table = bins.toArrow().sort_by([(key, "ascending") for key in keys])
+    counts = table["documents"].to_numpy()
+    means = _matrix(table) * _UNIT / counts[:, None]
+    return np.column_stack([np.ones(len(means)), np.maximum(np.hstack([-means, means]), 0)]), counts
+
+
 def _excess(
     measures: np.ndarray, low: np.ndarray, high: np.ndarray, scale: np.ndarray
 ) -> np.ndarray:

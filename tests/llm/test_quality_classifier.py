@@ -70,6 +70,21 @@ def test_unseen_documents_are_told_apart_without_any_bad_example(table, model):
     assert np.mean([(score >= 0.3) == (doc_id % 5 > 0) for doc_id, score in scores]) > 0.98
 
 
+def test_the_bound_on_trusted_rows_leaves_the_unlabelled_corpus_whole(table, model):
+    trusted = table.where("doc_id % 5 > 0 AND doc_id < 400")
+    tight = fit_quality_model(table, trusted, sample_rows=trusted.count())
+    assert (tight.prior, tight.weights.tolist()) == (model.prior, model.weights.tolist())
+
+
+def test_counted_rows_are_learnt_like_repeated_ones():
+    positive, rows, counts = two_clouds(200, 0, 1), two_clouds(60, 40, 2), np.arange(100) % 7 + 1
+    repeated = np.repeat(rows, counts, axis=0)
+    prior = pu_learning.estimate_prior(positive, rows, counts)
+    assert prior == pytest.approx(pu_learning.estimate_prior(positive, repeated))
+    weights = pu_learning.fit_weights(positive, rows, prior, counts)
+    assert weights == pytest.approx(pu_learning.fit_weights(positive, repeated, prior))
+
+
 def test_a_rerun_on_other_partitions_gives_the_same_model(table, model):
     trusted = table.where("doc_id % 5 > 0 AND doc_id < 400")
     again = fit_quality_model(table.repartition(5), trusted.union(trusted), sample_rows=600)
