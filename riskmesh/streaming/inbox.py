@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from functools import partial
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from riskmesh.operators.frames import small_frame
@@ -20,7 +22,10 @@ from riskmesh.streaming import sinks
 DRAINED = "businesses_drained"
 
 _TAKEN = f"streams/{DRAINED}/taken"
-_FILE_SCHEMA = "file_path string, content binary"
+_WAVE = f"streams/{DRAINED}/wave"
+_FILE_SCHEMA = "file_path string, content binary, batch bigint"
+_MOST_BATCHES_AT_ONCE = 256
+_WAVE_GROWTH = 4
 
 
 def drain_business_inbox(files: DataFrame, lake: Lake, files_per_batch: int = 100) -> DataFrame:
@@ -52,31 +57,65 @@ def _drain(files: DataFrame, lake: Lake, files_per_batch: int) -> None:
     numbered = with_position(waiting, ["file_path"], "place").selectExpr(
         "file_path", f"{first} + (place - 1) div {files_per_batch} AS batch"
     )
-    # Laid out by batch, the landing is scanned once rather than once for each of them.
+    waves = list(_waves(range(first, first + math.ceil(seen["files"] / files_per_batch))))
+    wave_of = ((batch, wave.start) for wave in waves for batch in wave)
+    numbered = numbered.join(small_frame(lake.spark, wave_of, "batch bigint, wave bigint"), "batch")
+    # Laid out by wave, the landing is scanned once rather than once for each of them.
     queue = Lake.scratch(lake.spark)
-    queue.write("files", files["file_path", "content"].join(numbered, "file_path"), ["batch"])
-    for number in range(first, first + math.ceil(seen["files"] / files_per_batch)):
-        batch = queue.read(f"files/batch={number}", _FILE_SCHEMA)
-        lake.write(f"{_TAKEN}/batch={number}", batch.select("file_path").coalesce(1))
-        sinks.append_batch(partial(_compact, batch), lake, DRAINED, number)
+    queue.write("files", files["file_path", "content"].join(numbered, "file_path"), ["wave"])
+    for wave in waves:
+        unreadable = _compact(queue.read(f"files/wave={wave.start}", _FILE_SCHEMA), lake)
+        for batch in wave:
+            lake.write_figures(f"{sinks.batch_audit(DRAINED)}/batch={batch}", unreadable[batch])
+            sinks.seal(lake, DRAINED, batch)
+            _move_into_place(lake, batch)
+
+
+def _waves(batches: range) -> Iterator[range]:
+    """The batches that are worked on side by side, since one alone leaves a cluster idle.
+
+    Waves start small, so repeated runs get as far as a batch that fails every time.
+    """
+    size = 1
+    while batches:
+        yield batches[:size]
+        batches, size = batches[size:], min(size * _WAVE_GROWTH, _MOST_BATCHES_AT_ONCE)
 
 
 def _finished_batches(lake: Lake) -> tuple[int, DataFrame]:
     """How many batches are sealed, and their paths. The last is moved into place if need be."""
-    count = len(filesystem.children(lake.spark, lake.path(_TAKEN)))
-    if count and not sinks.is_sealed(lake, DRAINED, count - 1):
-        count -= 1
+    begun = range(len(filesystem.children(lake.spark, lake.path(_TAKEN))))
+    # Batches are sealed in order, so the unfinished ones come last.
+    count = bisect_left(begun, True, key=lambda batch: not sinks.is_sealed(lake, DRAINED, batch))
     if not count:
         return 0, small_frame(lake.spark, [], "file_path string")
+    _move_into_place(lake, count - 1)
+    # A batch that was staged by itself has its files beside its seal.
     staged = sinks.staged_batch(lake, DRAINED, count - 1)
     filesystem.move_data_files(lake.spark, staged, lake.path(DRAINED))
     taken = lake.read(_TAKEN, "file_path string, batch int")
     return count, taken.where(F.col("batch") < count).drop("batch")
 
 
-def _compact(files: DataFrame) -> sinks.Appended:
-    # At most one entry for each file of a batch.
-    unreadable = F.expr("collect_list(if(reason IS NULL, NULL, struct(file_path, reason))) files")
+def _move_into_place(lake: Lake, batch: int) -> None:
+    staged = lake.path(f"{_WAVE}/batch={batch}")
+    filesystem.move_data_files(lake.spark, staged, lake.path(DRAINED), f"batch-{batch}-")
+
+
+def _compact(files: DataFrame, lake: Lake) -> dict[int, list[Row]]:
+    """Stage the paths and the rows of each batch of a wave, and return its unreadable files."""
+    paths = files.select("file_path", "batch").distinct()
+    writer = paths.hint("rebalance", "batch").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(lake.path(_TAKEN), "overwrite", ["batch"], compression="zstd")
+
+    # Both the paths and this list have at most one entry for each file of the wave.
+    failures = F.expr("collect_list(if(reason IS NULL, NULL, struct(batch, file_path, reason)))")
     typed, skipped = shards.with_types(decode_lazily(files, shards.BUSINESS_SHARDS)), Observation()
-    rows = shards.only_located(typed.hint("rebalance").observe(skipped, unreadable))
-    return sinks.Appended(rows, audit=lambda _: skipped.get["files"])
+    typed = typed.join(F.broadcast(paths), "file_path").hint("rebalance", "batch")
+    rows = shards.only_located(typed.observe(skipped, failures.alias("files")), "batch")
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(lake.path(_WAVE), "overwrite", ["batch"], compression="zstd")
+    unreadable = defaultdict(list)
+    for batch, file_path, reason in skipped.get["files"]:
+        unreadable[batch].append(Row(file_path=file_path, reason=reason))
+    return unreadable

@@ -21,7 +21,7 @@ from riskmesh.sources import filesystem
 from riskmesh.sources.landing import read_folder
 from riskmesh.sources.tables import read_table, stream_table
 from riskmesh.sources.upserts import KeyedTable
-from riskmesh.streaming import inbox, reports
+from riskmesh.streaming import inbox, reports, sinks
 from riskmesh.streaming.sinks import batch_audit
 from tests.file_builders import shard
 from tests.support import arrow_table, assert_same_rows, read_rows, run_sql
@@ -173,6 +173,38 @@ def test_a_failed_inbox_batch_is_left_for_the_next_run(waiting, drain, module, s
     assert drain()[0] == [f"{name}.parquet" for name in "abcdef"]
 
 
+def test_inbox_batches_share_jobs_but_keep_their_own_files(lake, waiting, drain, written):
+    names = [f"{number:02}.parquet" for number in range(42)]
+    # The file that is cut short is made up for the test.
+    for name in names:
+        (waiting / name).write_bytes(b"PAR1" if name == "31.parquet" else SHARD)
+    found, stored = drain()
+    assert found == names[:31] + names[32:]
+    assert len(stored) == 21 and all(pq.read_table(file).num_rows <= 2 for file in stored)
+    assert len(written) < len(stored)
+    audit = lake.read_audit(batch_audit(inbox.DRAINED)).select("batch", "file_path")
+    assert audit.collect() == [(15, "businesses/batch/31.parquet")]
+
+
+@pytest.mark.parametrize("module, step", [(sinks, "seal"), (filesystem, "move_data_files")])
+def test_an_inbox_stopped_within_a_wave_carries_on(waiting, drain, module, step):
+    def crash_in_third_batch(*args, run=getattr(module, step), calls=itertools.count()):
+        if next(calls) == 2:
+            raise InterruptedError("made-up crash")
+        return run(*args)
+
+    # The first batch has no rows, and so no file.
+    for name in "bcdefghijk":
+        (waiting / f"{name}.parquet").write_bytes(shard([]) if name in "bc" else SHARD)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(module, step, crash_in_third_batch)
+        drain()
+    (waiting / "a.parquet").write_bytes(SHARD)
+    resumed = drain()
+    assert resumed[0] == [f"{name}.parquet" for name in "adefghijk"]
+    assert drain() == resumed
+
+
 def test_the_drained_table_of_landed_files_holds_the_compacted_rows(spark, medium_dir):
     drained = streams.drain_business_inbox(spark, medium_dir)
     assert_same_rows(drained.drop("file_path"), files.compact_business_fragments(spark, medium_dir))
