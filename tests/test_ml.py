@@ -17,6 +17,7 @@ from riskmesh.ml.binning import to_bins, to_steps
 from riskmesh.ml.boosted import BoostedModel
 from riskmesh.ml.boosting import BoostingSettings
 from riskmesh.ml.encoding import CategoryEncoder, category_text, fold_of
+from riskmesh.ml.histograms import Histograms
 from riskmesh.ml.linear import LinearModel
 from riskmesh.ml.metrics import regression_metrics
 from riskmesh.ml.split import IS_TRAIN, IS_VALIDATION, split_by_time
@@ -115,6 +116,62 @@ def test_training_survives_the_loss_of_its_cache(spark, planted, fitted, monkeyp
     assert BoostedModel.fit(planted, *FEATURES, SETTINGS)[0].ensemble == fitted[0].ensemble
 
 
+def test_storing_the_margins_does_not_change_the_model(planted, fitted, monkeypatch):
+    monkeypatch.setattr(blocks, "_REWRITES_BETWEEN_STORES", 1)
+    assert BoostedModel.fit(planted, *FEATURES, SETTINGS)[0].ensemble == fitted[0].ensemble
+
+
+def numbered_rows(spark, count: int, splits: int):
+    columns = "true AS trains", "double(id) AS label", "1D AS weight", "array(1D) AS inputs"
+    return spark.range(count, numPartitions=splits).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("splits", [1, 23])
+def test_a_pass_gives_each_core_one_task_however_the_rows_were_split(spark, monkeypatch, splits):
+    monkeypatch.setattr(blocks, "_ROWS_WORTH_A_TASK", 1000)
+    cores = spark.sparkContext.defaultParallelism
+
+    def measure(share):
+        rows = sum(len(block.label) for block in share)
+        return np.array([rows, 0 < rows < 100_000])
+
+    with blocks.BlockTable(numbered_rows(spark, cores * 50_000, splits), 1) as table:
+        assert table.total(measure, 2).tolist() == [cores * 50_000, cores]
+
+
+def test_margins_are_updated_in_the_cache_and_leave_no_copy_behind(spark, written):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    others = set(cached())
+    with blocks.BlockTable(numbered_rows(spark, 100, 2), 1) as table:
+        for rewrites in (1, 2, 3):
+            table.rewrite(lambda block: block._replace(margin=block.margin + 1))
+            assert len(written) == 1
+            total = table.total(lambda share: sum(block.margin.sum() for block in share), 1)
+            assert total == 100 * rewrites and len(set(cached()) - others) == 1
+    assert set(cached()) <= others
+
+
+@pytest.mark.parametrize("depths", [[], [0], [5, 4, 3, 2, 1, 0], [10, 9, 2]])
+def test_joint_histograms_equal_those_taken_one_by_one(depths):
+    chance, bins = np.random.default_rng(7), [64, 2, 5, 51, 3, 17, 2]
+    codes = np.array([chance.integers(count, size=3000) for count in bins], np.uint8)
+    terms = chance.integers(1000, size=(2, 3000)).astype(float)
+    borders = [(feature, above) for feature, count in enumerate(bins) for above in range(count - 1)]
+    growing = [[borders[k] for k in chance.permutation(len(borders))[:depth]] for depth in depths]
+    growing += [splits[::-1] for splits in growing[:1]]
+    joint = Histograms(growing, bins)
+    joint.add(codes[:, :1000], terms[:, :1000])
+    joint.add(codes[:, 1000:], terms[:, 1000:])
+
+    first_leaves = np.cumsum([0, *(1 << len(splits) for splits in growing)])
+    expected = np.zeros((2, sum(bins), first_leaves[-1]))
+    for splits, first_leaf in zip(growing, first_leaves):
+        for term, feature in itertools.product(range(2), range(len(bins))):
+            places = codes[feature] + sum(bins[:feature]), answers(codes, splits) + first_leaf
+            np.add.at(expected[term], places, terms[term])
+    assert np.array_equal(joint.sums(), expected)
+
+
 def training_arrays(model, planted):
     """The bins, labels and weights of the training rows."""
     rows = model.encoder.apply(planted.where(IS_TRAIN), fold_of("id", SETTINGS.seed)).toPandas()
