@@ -22,6 +22,7 @@ from riskmesh.ml.linear import LinearModel
 from riskmesh.ml.metrics import regression_metrics
 from riskmesh.ml.split import IS_TRAIN, IS_VALIDATION, split_by_time
 from riskmesh.ml.trees import Tree, answers
+from riskmesh.ml.tweedie import TweedieLoss
 from riskmesh.operators import ordering
 from riskmesh.operators.frames import small_frame
 from riskmesh.sources.scratch import materialize
@@ -172,6 +173,31 @@ def test_joint_histograms_equal_those_taken_one_by_one(depths):
     assert np.array_equal(joint.sums(), expected)
 
 
+def test_many_questions_on_few_features_share_one_joint_histogram():
+    questions = iter((feature, above) for above in range(5) for feature in range(3))
+    growing = [list(itertools.islice(questions, depth)) for depth in (5, 4, 3, 2, 1, 0)]
+    ((_, table),) = Histograms(growing, [64, 64, 64])._tables
+    assert len(table) == 6**3 * 3 * 64
+
+
+def test_cached_blocks_do_not_carry_their_class(spark):
+    with blocks.BlockTable(numbered_rows(spark, 100, 2), 1) as table:
+        assert {type(block) for block in table._blocks.collect()} == {tuple}
+        table.rewrite(lambda block: block._replace(margin=block.margin + 1))
+        assert {type(block) for block in table._blocks.collect()} == {tuple}
+
+
+@pytest.mark.parametrize("value, size", [(200, 1), (256, 4), (0.5, 4), (0.1, 8), (1e60, 8)])
+def test_binned_blocks_are_small_and_give_the_same_loss_terms(value, size):
+    numbers, loss = np.array([0, 1, value], float), TweedieLoss(1.6, 3)
+    wide = blocks.Block(True, np.array([[0, 4, 9]], np.uint16), numbers, numbers, np.ones(3))
+    small = blocks.binned(wide, [[0, 5]])
+    assert small.codes.tolist() == [[0, 1, 2]]
+    assert small.label.itemsize == small.weight.itemsize == size
+    expected = loss.scaling(wide.margin) * [numbers * numbers, numbers]
+    assert np.array_equal(loss.terms(small.label, small.weight, small.margin), expected)
+
+
 def training_arrays(model, planted):
     """The bins, labels and weights of the training rows."""
     rows = model.encoder.apply(planted.where(IS_TRAIN), fold_of("id", SETTINGS.seed)).toPandas()
