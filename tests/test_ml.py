@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from riskmesh.ml import blocks, boosting
 from riskmesh.ml.binning import to_bins, to_steps
-from riskmesh.ml.boosted import BoostedModel
+from riskmesh.ml.boosted import BoostedModel, _bins
 from riskmesh.ml.boosting import BoostingSettings
 from riskmesh.ml.encoding import CategoryEncoder, category_text, fold_of
 from riskmesh.ml.histograms import Histograms
 from riskmesh.ml.linear import LinearModel
 from riskmesh.ml.metrics import regression_metrics
 from riskmesh.ml.split import IS_TRAIN, IS_VALIDATION, split_by_time
-from riskmesh.ml.trees import Tree, answers
+from riskmesh.ml.trees import Ensemble, Tree, answers
 from riskmesh.ml.tweedie import TweedieLoss
 from riskmesh.operators import ordering
 from riskmesh.operators.frames import small_frame
 from riskmesh.sources.scratch import materialize
-from tests.support import evaluate
+from tests.support import evaluate, setting
 
 FEATURES = ("id", ["shift", "spot"], ["size", "noise", "constant"], "label")
 SETTINGS = BoostingSettings(round_limit=60, rate=0.15)
@@ -277,6 +277,27 @@ def test_a_reloaded_model_explains_even_null_and_unseen_input(spark, fitted, lak
         assert row.shap_constant == 0
 
 
+def test_small_batches_are_scored_together_and_keep_their_order(monkeypatch):
+    monkeypatch.setattr("riskmesh.ml.boosted._ROWS_SCORED_AT_ONCE", 5)
+    inputs = pa.array([[float(number)] for number in range(15)])
+    ensemble = Ensemble(to_steps(inputs, 1).tolist(), 0.0, [])
+    lots = list(_bins(ensemble, (inputs[start : start + 2] for start in range(0, 15, 2))))
+    assert [lot.shape[1] for lot in lots] == [6, 6, 3]
+    assert np.hstack(lots).tolist() == [list(range(15))]
+    assert not list(_bins(ensemble, []))
+
+
+def test_scores_do_not_depend_on_the_size_of_batches(spark, planted, fitted, monkeypatch):
+    def scores():
+        return [sorted(score(planted).collect()) for score in ways]
+
+    ways = fitted[0].predict, fitted[0].explain
+    whole = scores()
+    monkeypatch.setattr("riskmesh.ml.boosted._ROWS_SCORED_AT_ONCE", 700)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "300"):
+        assert scores() == whole
+
+
 def test_shapley_values_equal_the_average_over_all_orders_of_features():
     chance, splits = np.random.default_rng(2), [(4, 1), (0, 3), (4, 5), (2, 0), (7, 2)]
     rows = chance.integers(0, 9, 32) * (np.arange(32) // 4 != 1)
