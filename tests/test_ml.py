@@ -298,6 +298,29 @@ def test_scores_do_not_depend_on_the_size_of_batches(spark, planted, fitted, mon
         assert scores() == whole
 
 
+@pytest.mark.parametrize("rows_at_once, lots", [(40_000, 1), (700, 7)])
+def test_a_group_gets_its_contributions_once_per_lot(
+    spark, planted, fitted, monkeypatch, rows_at_once, lots
+):
+    monkeypatch.setattr("riskmesh.ml.boosted._ROWS_SCORED_AT_ONCE", rows_at_once)
+    model, keys, names = fitted[0], ["town", "quarter"], "array(NULL, '', 'a', 'aa')"
+    rows = planted.coalesce(1).selectExpr(
+        "*", f"{names}[int(id % 4)] AS town", f"{names}[spot % 4] AS quarter"
+    )
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "300"):
+        by_row, by_group = (
+            explained.toArrow().sort_by("id").to_pandas()
+            for explained in (model.explain(rows), model.explain_groups(rows, keys))
+        )
+    assert by_group.prediction.equals(by_row.prediction)
+    assert set(by_group[model.shap_columns].count()) == {16 * lots}
+    expected, found = (
+        explained.groupby(keys, dropna=False)[model.shap_columns].sum().to_numpy()
+        for explained in (by_row, by_group)
+    )
+    assert found == pytest.approx(expected, abs=1e-9)
+
+
 def test_shapley_values_equal_the_average_over_all_orders_of_features():
     chance, splits = np.random.default_rng(2), [(4, 1), (0, 3), (4, 5), (2, 0), (7, 2)]
     rows = chance.integers(0, 9, 32) * (np.arange(32) // 4 != 1)
