@@ -54,6 +54,12 @@ def test_rows_are_scored_once_and_summaries_join_nothing(
     assert sum(plan_of(frame, "simple").count("ArrowEvalPython") for frame in written) == 1
 
 
+def test_a_scoring_stream_stores_no_places_with_its_features(spark, small_dir, written):
+    assert streams.stream_risk_scoring(spark, small_dir, round_limit=2).count()
+    *_, to_score = (frame for frame in written if "fs_vol_crimes_ano_ant" in frame.columns)
+    assert not {"latitude", "longitude", "cidade", "bairro"} & set(to_score.columns)
+
+
 def test_stored_incidents_are_not_copied_on_their_way_to_training(spark, small_dir, written):
     features.build_training_table(spark, small_dir)
     assert sum("label_peso_risco" in frame.columns for frame in written) == 1
