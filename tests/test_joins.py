@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskmesh.ml.encoding import CategoryEncoder
 from riskmesh.operators import joins
+from riskmesh.plans.geocoding import Geocoder
 
 
 @pytest.mark.parametrize("key", ["id", "if(id % 2 = 0, 7, nullif(id, 9))"])
@@ -25,3 +28,20 @@ def test_facts_are_sorted_only_if_a_lookup_may_not_fit_a_task(
     assert sorts and join(unique_keys=True) == (False, expected)
     monkeypatch.setattr(joins, "_HASHED_BYTES_PER_TASK", 10)
     assert join(unique_keys=True) == (True, expected)
+
+
+def test_reports_are_not_sorted_to_match_their_addresses(spark, no_broadcast, capsys):
+    streets = spark.sql("SELECT 'A' cidade, 'B' bairro, 'C' rua, 'a98000002000000' cell")
+    addresses = spark.sql("SELECT 'A' city, 'B' neighbourhood, 'C' street, 'C' street_prefix")
+    matched = Geocoder.build(streets).match(addresses)
+    matched.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert [row.address_stage for row in matched.collect()] == ["exact"]
+
+
+def test_rows_are_not_sorted_to_encode_many_categories(spark, no_broadcast, capsys):
+    rows = spark.range(300).selectExpr("id % 100 AS spot", "2D AS label")
+    encoded = CategoryEncoder.fit(rows, ["spot"], "label", F.lit(0)).apply(rows)
+    encoded.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert [row["_encoded_spot"] for row in encoded.collect()] == [2.0] * 300
