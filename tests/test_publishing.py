@@ -99,3 +99,11 @@ def test_scores_that_fail_a_check_leave_the_published_ones_in_place(spark, lake)
         with pytest.raises(QualityError, match=failed_check):
             publishing.publish_cell_scores(scores, lake, "checked")
     assert spark.table("checked.cell_risk_scores").collect() == cell_scores(spark, 3.0).collect()
+
+
+def test_reading_the_view_does_not_sort_the_dossier(spark, lake, no_broadcast, capsys):
+    view = publishing.publish_report(*scored(spark, "1"), lake, "hashed")
+    view.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert [row.shap_cell for row in view.collect()] == [0.5] * 40
