@@ -34,3 +34,18 @@ def test_rows_are_explained_in_short_strides_with_the_same_result(monkeypatch, r
     assert np.array_equal(contributions, expected)
     assert np.array_equal(prediction, np.exp(0.5 + margin))
     assert np.array_equal(prediction, ensemble.predict(bins))
+
+
+@pytest.mark.parametrize("choices, count, most", [(3, 0, 0), (3, 50, 1), (4, 50, 35), (8, 50, 50)])
+def test_trees_that_ask_alike_are_merged_and_score_the_same(choices, count, most):
+    chance = np.random.default_rng(13)
+    bins = chance.integers(9, size=(8, 3000)).astype(np.uint8)
+    questions = chance.integers(choices, size=(count, 6, 2)).tolist()
+    forest = [Tree(splits, chance.normal(size=64).tolist(), [1] * 64) for splits in questions]
+    ensemble, per_leaf = Ensemble([], 0.5, forest), [tree.shapley_values() for tree in forest]
+    merged, shares = ensemble.merged(per_leaf)
+    assert len(merged.trees) <= most and all(len(tree.values) <= 1024 for tree in merged.trees)
+    prediction, contributions = merged.explain(bins, shares)
+    assert prediction == pytest.approx(ensemble.predict(bins), rel=1e-12)
+    assert np.allclose(contributions, ensemble.explain(bins, per_leaf)[1], rtol=0, atol=1e-12)
+    assert np.array_equal(prediction, ensemble.merged()[0].predict(bins))
