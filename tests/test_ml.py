@@ -345,3 +345,10 @@ def test_shapley_values_equal_the_average_over_all_orders_of_features():
             expectation(leaf, (*known, feature)) - expectation(leaf, known) for known in earlier
         ]
         assert values[leaf] == pytest.approx(np.mean(gains))
+
+
+def test_scoring_joins_one_number_per_category(planted, fitted, either_join):
+    encoder, rows = fitted[0].encoder, planted.withColumn("spot", F.expr("nullif(spot + 5, 9)"))
+    narrow = replace(encoder, table=encoder.table.drop("by_fold"))
+    expected = encoder.apply(rows, F.lit(len(encoder.priors) - 1))
+    assert sorted(narrow.apply(rows).collect()) == sorted(expected.collect())

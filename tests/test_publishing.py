@@ -107,3 +107,13 @@ def test_reading_the_view_does_not_sort_the_dossier(spark, lake, no_broadcast, c
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
     assert [row.shap_cell for row in view.collect()] == [0.5] * 40
+
+
+def test_cell_scores_are_exact_without_decimal_arithmetic(spark, capsys):
+    dossier, _ = scored(spark, "(50 + id) / 100", rows=951)
+    group = "'a' AS cell", "'NOITE' AS sazon_periodo", "date'2026-06-15' AS dataocorrencia"
+    dossier = dossier.drop("dataocorrencia").selectExpr("*", *group)
+    scores = publishing.cell_scores(dossier, spark.sql("SELECT 'a' cell, 'A' cidade, 'B' bairro"))
+    scores.explain()
+    assert "decimal" not in capsys.readouterr().out
+    assert scores.first().score_risco_final == sum(range(50, 1001, 2)) / 100 / 476
