@@ -117,3 +117,16 @@ def test_cell_scores_are_exact_without_decimal_arithmetic(spark, capsys):
     scores.explain()
     assert "decimal" not in capsys.readouterr().out
     assert scores.first().score_risco_final == sum(range(50, 1001, 2)) / 100 / 476
+
+
+def test_the_impact_of_every_risk_is_exact_without_decimal_arithmetic(spark, capsys):
+    dossier, _ = scored(spark, "(50 + id div 6) / 100", rows=951 * 6)
+    board = publishing.alert_board(
+        dossier.drop("bairro").selectExpr(
+            "*", "dossier_id cell", "string(risco_predito_ia) bairro", "'DIA_UTIL' feat_tipo_dia"
+        )
+    )
+    board.explain()
+    assert "decimal" not in capsys.readouterr().out
+    expected = {cents / 100: 3 * ((cents**2 + 500) // 1000) / 100 for cents in range(50, 1001)}
+    assert dict(board.select("max_risk", "impact").collect()) == expected
