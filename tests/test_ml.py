@@ -352,3 +352,15 @@ def test_scoring_joins_one_number_per_category(planted, fitted, either_join):
     narrow = replace(encoder, table=encoder.table.drop("by_fold"))
     expected = encoder.apply(rows, F.lit(len(encoder.priors) - 1))
     assert sorted(narrow.apply(rows).collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize("known", [["6", "a", "a.0", "DESCONHECIDO"], ["6", "a.0"]])
+def test_few_categories_are_looked_up_without_cleaning_each_row(spark, capsys, known):
+    texts = ["6", "6.0", "6.0.0", "a", "a.0", "a.0.0", None, "", ".0", "nan.0", "<NA>", "new"]
+    rows = materialize(small_frame(spark, zip([*texts, "DESCONHECIDO.0"]), "v string"))
+    inline = {category: [float(number)] * 6 for number, category in enumerate(known)}
+    encoded = CategoryEncoder(["v"], None, [-1.0] * 6, {"v": inline}).apply(rows)
+    encoded.explain()
+    assert "endswith" not in capsys.readouterr().out.lower()
+    for category, value in encoded.select(category_text("v"), "_encoded_v").collect():
+        assert value == (known.index(category) if category in known else -1)
