@@ -49,3 +49,21 @@ def test_trees_that_ask_alike_are_merged_and_score_the_same(choices, count, most
     assert prediction == pytest.approx(ensemble.predict(bins), rel=1e-12)
     assert np.allclose(contributions, ensemble.explain(bins, per_leaf)[1], rtol=0, atol=1e-12)
     assert np.array_equal(prediction, ensemble.merged()[0].predict(bins))
+
+
+def test_top_levels_that_trees_share_are_answered_once():
+    class Watched(np.ndarray):
+        def __getitem__(self, feature):
+            read.append(feature)
+            return np.asarray(self)[feature]
+
+    read, chance = [], np.random.default_rng(17)
+    bins = chance.integers(4, size=(5, 200)).astype(np.uint8)
+    forest, expected = [], np.zeros(200)
+    for features in ([0, 1, 2], [0, 1, 3], [0, 1], [0, 4, 3]):
+        values = chance.normal(size=1 << len(features))
+        forest.append(Tree([(feature, 1) for feature in features], values.tolist(), []))
+        expected += values[2 ** np.arange(len(features))[::-1] @ (bins[features] > 1)]
+    margin = Ensemble([], 0.0, forest).add_trees(bins.view(Watched), np.zeros(200))
+    assert np.array_equal(margin, expected)
+    assert read == [0, 1, 2, 3, 4, 3]
