@@ -10,6 +10,7 @@ from datetime import date, timedelta
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from riskmesh.ml import blocks, boosting
@@ -364,3 +365,14 @@ def test_few_categories_are_looked_up_without_cleaning_each_row(spark, capsys, k
     assert "endswith" not in capsys.readouterr().out.lower()
     for category, value in encoded.select(category_text("v"), "_encoded_v").collect():
         assert value == (known.index(category) if category in known else -1)
+
+
+def test_the_code_of_a_pass_is_pickled_once_per_training(planted, monkeypatch):
+    def note(pickler, value, reduce=cloudpickle.Pickler.reducer_override):
+        pickled.append(value is Histograms)
+        return reduce(pickler, value)
+
+    pickled = []
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", note)
+    BoostedModel.fit(planted, *FEATURES, replace(SETTINGS, round_limit=3))
+    assert sum(pickled) == 1
