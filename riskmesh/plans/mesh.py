build_zoom_levels: share faces and report totals between levels

Symptom: Each zoom level located all street faces again, then copied, rescanned and shuffled the reports one by one.
Evidence: Three levels of 1 million reports read 24.75 million rows, shuffled 483 MB in 87 exchanges, and took 111 CPU seconds and 0.48 GB of disk.
Fix: Locate the faces once and regrid them for the other levels. Total the reports once, by GPS cells or by address, and let each level place those totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1597 -> 1069 s, shuffle 4.40 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.51 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 296 -> 296 MB; at 6 GB of input CPU 5757 -> 4276 s, shuffle 30.87 -> 26.86 GB, spill 0.00 -> 0.00 GB, read 28.47 -> 15.78 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 503 -> 604 MB; with hot keys, at 1 GB of input CPU 1361 -> 1154 s, shuffle 4.32 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.45 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 296 -> 296 MB.

@@ -137,6 +137,11 @@ class Mesh:
         located = located.where("cell IS NOT NULL")
         return cls(located, materialize(describe_cells(located, boundaries)), seen["off_earth"])
 
+    def regrid(self, resolution: int, boundaries: PolygonTiles) -> Mesh:
+        """The same faces in cells of another size, which are described and named anew."""
+        faces = self.faces.withColumn("cell", hexgrid.cell_at("lat", "lon", resolution))
+        return Mesh(faces, materialize(describe_cells(faces, boundaries)), self.faces_off_earth)
+
     def names(self) -> DataFrame:
         """Each cell's city and neighbourhood."""
         return self.cells.select("cell", *AREA)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskmesh.functions import hexgrid, text
 from riskmesh.plans import reports as report_plans
 from riskmesh.plans.geocoding import CLUES, GPS, Geocoder, keep_placed, with_clues
-from riskmesh.plans.mesh import AREA, Mesh
+from riskmesh.plans.mesh import AREA, Mesh, index_boundaries
 from riskmesh.session import run_together
 from riskmesh.sources.lake import Lake
 from riskmesh.sources.scratch import materialize
@@ -31,26 +31,64 @@ def build_zoom_levels(
     """Store, per resolution, the names, faces and crime of every cell that has faces or crime.
 
     Hexagons do not nest, so each resolution gets its own mesh and matches addresses anew. The
-    reports are parsed only once.
+    reports are parsed and totalled only once, and the faces are located only once.
     """
     resolutions = sorted(set(resolutions))
-    parsed = report_plans.with_offence(with_clues(reports))
-    clues, *meshes = run_together(
+    (fixes, addresses), meshes = run_together(
         lake.spark,
-        lambda: materialize(parsed.select("row_id", "lat", "lon", "severity", *CLUES)),
-        *(partial(Mesh.build, faces, census, shapes, resolution) for resolution in resolutions),
+        lambda: _report_totals(reports, resolutions),
+        lambda: _meshes(faces, census, shapes, resolutions),
     )
-    levels = (partial(_crime_map, clues, *level) for level in zip(meshes, resolutions))
+    levels = (partial(_crime_map, fixes, addresses, *level) for level in zip(meshes, resolutions))
     maps = reduce(DataFrame.union, run_together(lake.spark, *levels))
     return lake.write(ZOOM_LEVELS, maps, ["resolution"])
 
 
-def _crime_map(clues: DataFrame, mesh: Mesh, resolution: int) -> DataFrame:
-    by_gps = F.when(F.isnotnull("cell_number"), hexgrid.cell_number_at("lat", "lon", resolution))
-    placed = keep_placed(clues.withColumn("cell_number", by_gps), Geocoder.build(mesh.streets()))
+def _gps_cell(resolution: int) -> str:
+    return f"gps_cell_{resolution}"
+
+
+def _report_totals(reports: DataFrame, resolutions: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """Count and severity of the reports that every resolution places alike: `(fixes, addresses)`.
+
+    Reports with a GPS fix are totalled by their cells, and the others by their address.
+    """
+    has_fix = F.isnotnull("cell_number")
+    gps_cells = {
+        _gps_cell(resolution): F.when(has_fix, hexgrid.cell_number_at("lat", "lon", resolution))
+        for resolution in resolutions
+    }
+    totals = materialize(
+        report_plans.with_offence(with_clues(reports))
+        .withColumns(gps_cells)
+        .groupBy(*gps_cells, *CLUES)
+        .agg(F.expr("count(*) AS reports"), F.expr("sum(severity) AS severity"))
+    )
+    # Stored once here, or else the geocoder of each resolution would store its own copy.
+    addresses = materialize(totals.where(~has_fix).drop(*gps_cells))
+    return totals.where(has_fix), addresses
+
+
+def _meshes(
+    faces: DataFrame, census: DataFrame, shapes: DataFrame, resolutions: Sequence[int]
+) -> list[Mesh]:
+    """One mesh per resolution. Only the first reads the raw faces and the census."""
+    first, *others = resolutions
+    mesh = Mesh.build(faces, census, shapes, first)
+    if not others:
+        return [mesh]
+    boundaries = index_boundaries(shapes)
+    regridded = (partial(mesh.regrid, resolution, boundaries) for resolution in others)
+    return [mesh, *run_together(faces.sparkSession, *regridded)]
+
+
+def _crime_map(fixes: DataFrame, addresses: DataFrame, mesh: Mesh, resolution: int) -> DataFrame:
+    by_address = keep_placed(addresses, Geocoder.build(mesh.streets()))
+    by_gps = keep_placed(fixes.withColumn("cell_number", F.col(_gps_cell(resolution))), None)
+    placed = by_address.union(by_gps.select(*by_address.columns))
     crime = placed.groupBy("cell").agg(
-        F.expr("count(*) AS incidents"),
-        F.expr(f"count_if(match_stage != '{GPS}') AS by_address"),
+        F.expr("sum(reports) AS incidents"),
+        F.expr(f"sum(if(match_stage = '{GPS}', 0, reports)) AS by_address"),
         F.expr("sum(severity) AS severity_sum"),
     )
     cells = mesh.cells.select("cell", *AREA, "faces").join(crime, "cell", "full")
