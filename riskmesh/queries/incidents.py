@@ -39,16 +39,20 @@ def replace_incident_years(
     """The incident table as loaded on one day, after some years are rebuilt with late reports."""
     bench = Workbench(spark, data_dir)
     key = ["row_id", "published_at"]
+    on_time = F.col("published_at") < F.lit(loaded_on).cast("timestamp_ntz")
+    rebuilt = F.col(incidents.YEAR).isin(*years)
     drafts, geocoder = bench.beside_geocoder(
-        lambda reports: incidents.draft_incidents(reports, EXAMPLE_SECRETS.pepper, key)
+        lambda reports: incidents.draft_incidents(
+            reports.where(on_time | rebuilt), EXAMPLE_SECRETS.pepper, key
+        )
     )
+    placed = incidents.finish_for_many_loads(drafts, geocoder)
 
     def load(known: DataFrame, years: Sequence[int] | None) -> DataFrame:
-        rows = incidents.finish_incidents(known.drop("published_at"), geocoder)
-        return incidents.store_years(rows, bench.lake, years)
+        return incidents.store_years(known.drop("published_at"), bench.lake, years)
 
-    load(drafts.where(F.col("published_at") < F.lit(loaded_on).cast("timestamp_ntz")), None)
-    return load(drafts.where(F.col(incidents.YEAR).isin(*years)), years).select(
+    load(placed.where(on_time), None)
+    return load(placed.where(rebuilt), years).select(
         "row_id", "ano_arquivo", "num_bo", "dataocorrencia", "cell", "match_stage", "sazon_periodo"
     )
 
